@@ -1,19 +1,27 @@
 """Helpers for comparing Spark results with DuckDB, and for building small inputs."""
 
+import contextlib
+import csv
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from winledger.definitions import sql_definition
 from winledger.operators.frames import literal_rows
 from winledger.sources.schemas import SCHEMAS
+from winledger.storage.tables import Table, Version
 
 
 def data_dir(scale: str) -> str:
@@ -29,6 +37,11 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def records(definition: str, folder: str, columns: str = "*") -> list[dict[str, Any]]:
+    """Some columns of what a SQL definition computes, as dictionaries."""
+    return run_sql(f"SELECT {columns} FROM ({sql_definition(definition)})", folder).to_pylist()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in a fixed order, in which doubles count last."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
@@ -37,11 +50,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[index] is None, row[index]) for index in by_kind])
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same column names, types and rows; doubles may differ in their last digits."""
-    ours, theirs = actual.toArrow(), expected if isinstance(expected, pa.Table) else expected.toArrow()
-    assert [(field.name, field.type) for field in ours.schema] == [(field.name, field.type) for field in theirs.schema]
-    assert ours.num_rows == theirs.num_rows
+    ours, theirs = (result if isinstance(result, pa.Table) else result.toArrow() for result in (actual, expected))
+    assert ours.column_names == theirs.column_names, f"{ours.column_names} != {theirs.column_names}"
+    assert ours.schema.types == theirs.schema.types, f"{ours.schema.types} != {theirs.schema.types}"
+    assert ours.num_rows == theirs.num_rows, f"{ours.num_rows} rows != {theirs.num_rows} rows"
     for our_row, their_row in zip(rows_of(ours), rows_of(theirs)):
         assert all(map(_agree, our_row, their_row)), f"{our_row} != {their_row}"
 
@@ -52,6 +66,19 @@ def _agree(ours: Any, theirs: Any) -> bool:
     return ours == theirs
 
 
+def in_background(request: pytest.FixtureRequest, compute: Callable[..., Any]) -> Iterator[Callable[..., Any]]:
+    """For a module's fixture: start `compute` for the parameters of each selected test that uses it.
+
+    Small Spark jobs mostly wait, so running several at once shortens the suite severalfold.
+    """
+    users = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in users if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        running = {frozenset(case.items()): pool.submit(compute, **case) for case in cases}
+        yield lambda **case: running[frozenset(case.items())].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def source_frame(spark: SparkSession, source: str, records: Iterable[Mapping[str, Any]]) -> DataFrame:
     """A source table from dictionaries; columns that are left out are null."""
     schema = SCHEMAS[source]
@@ -68,3 +95,35 @@ def write_sources(folder: Path, **tables: Sequence[Mapping[str, Any]]) -> str:
     for source in SCHEMAS:
         write_source(folder / f"{source}.parquet", source, tables.get(source, []))
     return str(folder)
+
+
+def write_export(folder: Path, export: str, name: str, lines: Iterable[str]) -> None:
+    (folder / export).mkdir(parents=True, exist_ok=True)
+    (folder / export / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+
+def csv_lines(export: str, records: Iterable[Mapping[str, Any]]) -> list[str]:
+    """A header line and one line per record."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, SCHEMAS[export].names, lineterminator="\n")
+    writer.writeheader()
+    writer.writerows(records)
+    return text.getvalue().split("\n")[:-1]
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextlib.contextmanager
+def stopping_before(table_name: str) -> Iterator[None]:
+    """Stop whatever runs inside when it has written the named table but not yet published it."""
+    publish = Table.publish
+
+    def stop_or_publish(table: Table, version: Version) -> None:
+        if table.path.endswith(f"/{table_name}") and version.parts != table.current().parts:
+            raise Stop(table_name)
+        publish(table, version)
+
+    with mock.patch.object(Table, "publish", stop_or_publish), pytest.raises(Exception, match=table_name):
+        yield

@@ -11,8 +11,9 @@ import uuid
 from collections.abc import Iterator
 
 from py4j.protocol import Py4JError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from winledger.operators.frames import named
 from winledger.storage.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -50,19 +51,16 @@ def _remove_own_folders() -> None:
 class ScratchTable:
     """A DataFrame written once to a folder of its own.
 
-    `rows` reads it back. `measures` holds the given aggregates, taken while the rows were written.
+    `rows` reads it back. `measures` holds the values of the given aggregates over all rows.
     As a context manager it removes its files on exit.
     """
 
     def __init__(self, frame: DataFrame, **measures: Column) -> None:
         spark = frame.sparkSession
         self._path = new_folder(spark)
-        observation = Observation()
-        if measures:
-            frame = frame.observe(observation, *[value.alias(name) for name, value in measures.items()])
         frame.write.parquet(self._path)
         self.rows = spark.read.schema(frame.schema).parquet(self._path)
-        self.measures = observation.get if measures else {}
+        self.measures = self.rows.agg(*named(**measures)).collect()[0].asDict() if measures else {}
 
     def discard(self) -> None:
         """Free the space now; `rows` must not be used afterwards."""
