@@ -139,7 +139,7 @@ def test_suggestions_are_new_to_the_customer_and_beat_the_best_sellers(run):
         for account, basket in early.items()
     )
     assert ours >= 1.2 * theirs
-    assert tuple(stored("product_suggestions_quality").first()) == (len(early), ours, theirs)
+    assert tuple(stored("product_suggestions_quality").first()) == (ours, theirs)
 
 
 def test_ratings_equal_the_direct_solution(spark, awkward_dir):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from winledger.operators.frames import literal_rows
 from winledger.storage.scratch import CHECKPOINT_SETTING, ScratchTable, shared_folder
-from winledger.storage.tables import WHOLE
+from winledger.storage.tables import WHOLE, Table
 from winledger.storage.upserts import KeyedTable
 from winledger.storage.warehouse import RAW, STAGING, Warehouse
 
@@ -62,6 +62,22 @@ def test_a_retried_batch_is_appended_once(table, things):
     assert rows_of(table.read_other_batches(2)) == [("a", 0), ("a", 1)]
 
 
+def test_a_long_run_of_batches_is_merged_into_few_parts(spark, table, things):
+    for batch in range(26):
+        table.append(things(("a", batch)), batch)
+    reopened = Table(spark, table.path)
+    assert rows_of(reopened.read()) == [("a", batch) for batch in range(26)]
+    assert len(reopened.current().parts) == 3 and reopened.has_batch(25)
+
+
+def test_superseded_folders_are_listed_but_kept(warehouse, table, things):
+    table.replace(things(("a", 1)))
+    first = table.current()
+    table.replace(things(("a", 2)))
+    assert warehouse.unused_folders() == [table.data_path(first.parts[WHOLE])]
+    assert rows_of(table.read(first)) == [("a", 1)]
+
+
 def test_replacing_parts_keeps_the_files_of_the_others(table, things):
     table.replace_parts(things(("a", 1), ("b", 2), ("c", 3)), F.col("key"))
     before = table.current().parts

@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, run in (("refresh", _refresh), ("load", _load)):
         command(name, run).add_argument("--source", required=True, help="the folder of <export>/<file>.csv")
     command("rebuild", _rebuild).add_argument("--force", action="store_true", help="rebuild finished tables too")
+    command("unused", _unused)
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
@@ -83,6 +84,12 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh.record_checks(warehouse)
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the data folders that no current table needs. Nothing is removed."""
+    for folder in _warehouse(spark, options).unused_folders():
+        print(folder)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job. Those that need dimensions take them from the warehouse's staging layer."""
     writer = _writer(_warehouse(spark, options), options.job, options.source)

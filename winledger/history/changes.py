@@ -1,10 +1,13 @@
 """The order of a deal's changes, shared by every job that reads the change feed."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.operators.ordering import OrderedGroups
 from winledger.operators.selection import latest_per_key
+from winledger.storage.scratch import materialize
 
 DEAL = ["opportunity_id"]
 
@@ -22,13 +25,20 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, DEAL, CHANGE_ORDER)
 
 
-def deal_timelines(changes: DataFrame, *columns: Column | str) -> tuple[OrderedGroups, DataFrame]:
-    """The given columns of staged changes, and the ordering in which to compare neighbouring ones.
+def along_deals(
+    changes: DataFrame, columns: Sequence[Column | str], compare: Callable[[OrderedGroups, DataFrame], DataFrame]
+) -> DataFrame:
+    """Run `compare` on the given columns of staged changes, with the ordering for its windows.
 
-    A repeated delivery sorts next to its original and equals it, so it never shows as a difference
-    and need not be dropped. Copies are dropped only when some deal is too large for one task,
-    since cutting it by time would leave them all together.
+    A repeated delivery sorts next to its original and equals it, so it never shows as a difference.
+    Ordinary deals therefore keep their copies and take a single shuffle. Deals too large for one task
+    go their own way: their copies are dropped, since no cut could part them, and the rest is sliced.
     """
     rows = changes.select(*DEAL, *CHANGE_ORDER, *columns)
     timelines = OrderedGroups.measure(rows, DEAL, CHANGE_ORDER)
-    return timelines, rows.distinct() if timelines.is_sliced else rows
+    if not timelines.is_sliced:
+        return compare(timelines, rows)
+    ordinary, large = timelines.separate(rows)
+    return compare(OrderedGroups(DEAL, CHANGE_ORDER), ordinary).unionByName(
+        compare(timelines, materialize(large.distinct()))
+    )

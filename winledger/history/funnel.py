@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from winledger.functions.arithmetic import ratio
 from winledger.functions.labels import OPEN_STAGES, WON
 from winledger.functions.periods import MICROS_PER_DAY
-from winledger.history.changes import CHANGE_ORDER, DEAL, deal_timelines, latest_changes
+from winledger.history.changes import CHANGE_ORDER, DEAL, along_deals, latest_changes
 from winledger.layers.fact import enrich
 from winledger.operators.frames import fan_out, named
+from winledger.operators.ordering import OrderedGroups
 from winledger.operators.percentiles import FREQUENCY, exact_percentiles
 from winledger.storage.scratch import materialize
 
@@ -23,10 +24,13 @@ def stays(changes: DataFrame, *carry: str) -> DataFrame:
 
     `next_stage` and `micros`, the length of the stay, are null while the deal is still there.
     """
+
+    def entries(timelines: OrderedGroups, rows: DataFrame) -> DataFrame:
+        entered = timelines.window(rows, previous={"came_from": F.col("stage")}).where("NOT (stage <=> came_from)")
+        return timelines.window(entered, following={"next": F.struct("stage", "changed_at")})
+
     stage = F.when(F.col("is_deleted"), DELETED).otherwise(F.col("deal_stage"))
-    timelines, rows = deal_timelines(changes, stage.alias("stage"), *carry)
-    entered = timelines.window(rows, previous={"came_from": F.col("stage")}).where("NOT (stage <=> came_from)")
-    return timelines.window(entered, following={"next": F.struct("stage", "changed_at")}).selectExpr(
+    return along_deals(changes, [stage.alias("stage"), *carry], entries).selectExpr(
         *DEAL,
         *carry,
         "stage",

@@ -1,13 +1,16 @@
 """Open deal value over time, at list price."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winledger.functions.arithmetic import total
 from winledger.functions.periods import month_start, quarter_start, utc_date, utc_day
-from winledger.history.changes import deal_timelines, leaves_deal_open
+from winledger.history.changes import along_deals, leaves_deal_open
 from winledger.layers.fact import enrich
 from winledger.operators.frames import fan_out, named
+from winledger.operators.ordering import OrderedGroups
 
 # Mondays are numbered from 1970-01-05, which is this many days after 1970-01-01.
 _FIRST_MONDAY = 4
@@ -19,13 +22,12 @@ def weekly_snapshots(changes: DataFrame, products: DataFrame, roster: DataFrame)
     A deal is not copied to each week that it lives through. Each of its states adds to the first
     Monday on which it holds and subtracts from the first on which it does not; the sums then run on.
     """
-    timelines, rows = deal_timelines(
-        changes, "sales_agent", "product", "deal_stage", "expected_close_date", leaves_deal_open().alias("is_open")
-    )
     next_monday = _monday_after(utc_day("changed_at"))
     horizon = changes.agg(F.max(next_monday)).scalar()
+    columns = ["sales_agent", "product", "deal_stage", "expected_close_date"]
+    with_end = partial(OrderedGroups.window, following={"superseded": F.col("since")})
     states = (
-        timelines.window(rows.withColumn("since", next_monday), following={"superseded": F.col("since")})
+        along_deals(changes, [*columns, *named(is_open=leaves_deal_open(), since=next_monday)], with_end)
         .withColumn("until", F.coalesce("superseded", horizon))
         .where("is_open AND since < until")
     )
@@ -48,8 +50,8 @@ def monthly_waterfall(changes: DataFrame, products: DataFrame) -> DataFrame:
     """Each month's opening and closing open value, and what was added, repriced, won, lost or deleted."""
     fate = F.expr("CASE WHEN is_deleted THEN 'deleted' WHEN is_won THEN 'won' WHEN is_lost THEN 'lost' END")
     value = F.when(leaves_deal_open(), F.coalesce("list_price", F.lit(0)))
-    timelines, rows = deal_timelines(enrich(changes, "products", products), *named(fate=fate, value=value))
-    moves = timelines.window(rows, previous={"before": F.struct("value")})
+    with_before = partial(OrderedGroups.window, previous={"before": F.struct("value")})
+    moves = along_deals(enrich(changes, "products", products), named(fate=fate, value=value), with_before)
 
     new, old = F.col("value"), F.col("before.value")
     flows = {

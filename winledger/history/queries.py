@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winledger.dataset import SalesData
-from winledger.history import funnel, open_value, restatements, slippage, versions
+from winledger.history import funnel, handoffs, open_value, restatements, slippage, versions
 from winledger.storage.warehouse import ANALYTICS, Warehouse
 
 
@@ -49,6 +49,12 @@ def close_date_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     return slippage.close_date_slippage(SalesData(spark, data_dir).changes())
 
 
+def deal_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each office's deals pass to another rep, and whether those deals are won less often."""
+    data = SalesData(spark, data_dir)
+    return handoffs.handoff_outcomes(data.changes(), data.staged("sales_teams"))
+
+
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's won revenue as known at month end, against the figure after all later changes."""
     return restatements.revenue_restatements(SalesData(spark, data_dir).changes())

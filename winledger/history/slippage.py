@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winledger.functions.periods import quarter_start
-from winledger.history.changes import CHANGE_ORDER, DEAL, deal_timelines, leaves_deal_open
+from winledger.history.changes import CHANGE_ORDER, DEAL, along_deals, leaves_deal_open
 from winledger.operators.frames import named
+from winledger.operators.ordering import OrderedGroups
 
 
 def close_date_slippage(changes: DataFrame) -> DataFrame:
@@ -13,9 +14,12 @@ def close_date_slippage(changes: DataFrame) -> DataFrame:
 
     Only estimates given while the deal was open count. Rep and stage are its last ones before any deletion.
     """
+    estimate = F.when(leaves_deal_open(), F.col("expected_close_date")).alias("estimate")
+    return along_deals(changes.where("NOT is_deleted"), ["sales_agent", "deal_stage", estimate], _pushed_deals)
+
+
+def _pushed_deals(timelines: OrderedGroups, rows: DataFrame) -> DataFrame:
     estimate, earlier = F.col("estimate"), F.col("earlier_estimate")
-    given = F.when(leaves_deal_open(), F.col("expected_close_date")).alias("estimate")
-    timelines, rows = deal_timelines(changes.where("NOT is_deleted"), "sales_agent", "deal_stage", given)
     position = F.struct(*CHANGE_ORDER)
     estimate_position = F.when(estimate.isNotNull(), position)
     return (

@@ -1,11 +1,10 @@
 """The versioned history of every deal (a slowly changing dimension of type 2)."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winledger.history.changes import deal_timelines
+from winledger.history.changes import along_deals
+from winledger.operators.ordering import OrderedGroups
 
 # A save that changes none of these opens no version.
 TRACKED = [
@@ -23,12 +22,7 @@ TRACKED = [
 
 def deal_versions(changes: DataFrame) -> DataFrame:
     """One row per version of a deal, deletions included, valid until the next version begins."""
-    timelines, rows = deal_timelines(changes, F.struct(*TRACKED).alias("state"))
-    compared = timelines.window(rows, previous={"earlier_state": F.col("state")})
-    openings = compared.where("NOT (state <=> earlier_state)").drop("earlier_state")
-    versions = timelines.window(
-        openings, following={"valid_to": F.col("changed_at")}, running={"version_no": F.lit(1)}
-    )
+    versions = along_deals(changes, [F.struct(*TRACKED).alias("state")], _numbered_versions)
     return versions.selectExpr(
         "opportunity_id",
         "version_no",
@@ -40,7 +34,7 @@ def deal_versions(changes: DataFrame) -> DataFrame:
     )
 
 
-def deals_as_of(versions: DataFrame, instant: datetime) -> DataFrame:
-    """The version of each deal that was valid at an instant; deals deleted by then have none."""
-    had_begun, has_ended = F.col("valid_from") <= instant, F.col("valid_to") <= instant
-    return versions.where(had_begun & ~has_ended.eqNullSafe(True) & ~F.col("is_deleted"))
+def _numbered_versions(timelines: OrderedGroups, changes: DataFrame) -> DataFrame:
+    compared = timelines.window(changes, previous={"earlier_state": F.col("state")})
+    openings = compared.where("NOT (state <=> earlier_state)").drop("earlier_state")
+    return timelines.window(openings, following={"valid_to": F.col("changed_at")}, running={"version_no": F.lit(1)})

@@ -16,7 +16,7 @@ def quarterly_metrics(fact: DataFrame) -> DataFrame:
     """
     size = F.col("deal_size_category")
     return (
-        fact.where("deal_close_quarter IS NOT NULL")
+        fact.where("close_date IS NOT NULL")
         .groupBy("deal_close_quarter", "regional_office")
         .agg(
             *_outcomes(),

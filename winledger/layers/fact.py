@@ -1,7 +1,7 @@
 """The sales fact: one wide row per deal, joined to its product, account and rep by name."""
 
 from collections.abc import Mapping
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from winledger.functions.labels import deal_size, sales_cycle
 from winledger.functions.periods import quarter_label
 from winledger.functions.text import match_key
+from winledger.operators.frames import run_together
 from winledger.operators.joins import lookup
 from winledger.operators.selection import least_per_key
 from winledger.sources.schemas import DIMENSION_NAMES, SCHEMAS
+from winledger.storage.scratch import materialize
 
 # The column that holds the match key of each dimension's name.
 DIMENSION_KEYS = {"products": "product_key", "accounts": "account_key", "sales_teams": "agent_key"}
@@ -38,10 +40,18 @@ def entries(dimension: str, staged: DataFrame) -> DataFrame:
     revenue, so the least row is used everywhere; `quality.integrity.duplicate_keys` reports the rest.
     """
     key = DIMENSION_KEYS[dimension]
+    if key in staged.columns:
+        return staged
     keyed = staged.select(match_key(DIMENSION_NAMES[dimension]).alias(key), *SCHEMAS[dimension].names)
     return least_per_key(keyed, [key])
 
 
+def resolved(dimensions: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The `entries` of staged dimensions, computed once. A job with many batches passes these in their place."""
+    written = run_together(partial(materialize, entries(name, staged)) for name, staged in dimensions.items())
+    return dict(zip(dimensions, written))
+
+
 def attributes(dimension: str, staged: DataFrame) -> DataFrame:
     """A dimension's match keys with the columns that it gives to the fact."""
     return entries(dimension, staged).selectExpr(DIMENSION_KEYS[dimension], *_ATTRIBUTES[dimension])

@@ -19,34 +19,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.functions.text import match_key
-from winledger.operators.frames import literal_rows, run_together, union_all
+from winledger.operators.frames import literal_rows, named, run_together, union_all
 from winledger.operators.joins import lookup
 from winledger.storage.scratch import ScratchTable
 from winledger.storage.warehouse import MODELS, Warehouse
 
-INPUTS = ["sales_agent", "manager", "regional_office", "product", "series", "list_price", "account", "sector", "employees"]
-
-_CATEGORIES = ["regional_office", "product", "series", "sector"]
+_ENTITIES = ["manager", "sales_agent", "account"]
+INPUTS = [*_ENTITIES, "regional_office", "product", "series", "list_price", "sector", "employees"]
 
-# Logarithms, centred on a typical value so that a missing one can count as 0.
-_MEASURES = {
+# The regression's terms. Numbers are centred on a typical value, so that a missing one can count as 0.
+_SIZE_BAND = "round(2 * ln(employees / 400)) / 2"
+_TERMS = {
+    **{f"{name}_term": f"lower({name})" for name in ("regional_office", "product", "series", "sector")},
     "log_price": "nvl(ln(list_price / 1000), 0)",
-    "log_size": "nvl(ln(employees / 400), 0)",
-    "log_size_squared": "nvl(pow(ln(employees / 400), 2) - 4, 0)",
+    "log_size": f"nvl({_SIZE_BAND}, 0)",
+    "log_size_squared": f"nvl(pow({_SIZE_BAND}, 2) - 4, 0)",
     "is_unpriced": "(list_price > 0) IS NOT TRUE",
 }
 _HASHED_FEATURES = 2**13
 
 # How many average deals each coefficient and effect is pulled towards zero by.
 _PRIOR_DEALS = {"regression": 20, "manager": 60, "sales_agent": 25, "account": 25}
-_ENTITIES = ["manager", "sales_agent", "account"]
+
+# The variance of a yes-or-no outcome at even odds, by which log-odds are weighted.
+_COIN_VARIANCE = 0.25
+
+Regression = LogisticRegressionModel | LinearRegressionModel
 
 
 @dataclass(frozen=True)
 class DealModel:
     """A fitted model. Its `score` is on the scale of the label, or in log-odds for a yes-or-no label."""
 
-    regression: LogisticRegressionModel | LinearRegressionModel
+    regression: Regression
     effects: dict[str, DataFrame]
 
     @classmethod
@@ -54,20 +59,12 @@ class DealModel:
         """Fit a model to rows with `INPUTS` and a `label`, and publish it in the warehouse as `name`."""
         spark, folder = warehouse.spark, f"fits/{uuid.uuid4().hex}"
         path = f"{warehouse.path(MODELS, name)}/{folder}"
-        examples, count = training.select(*INPUTS, "label"), training.count()
-        if not count:
-            examples = union_all([examples, literal_rows(spark, [[0.0], [float(is_binary)]], "label double")])
-        # The variance of a yes-or-no outcome, by which log-odds are weighted, is about a quarter.
-        penalty = _PRIOR_DEALS["regression"] / max(count, 1) / (4 if is_binary else 1)
-        settings = {"regParam": penalty, "standardization": False, "maxIter": 50, "tol": 1e-5}
-        estimator = LogisticRegression(**settings) if is_binary else LinearRegression(solver="l-bfgs", **settings)
-        regression = estimator.fit(_with_features(examples))
-
+        examples = training.select(*INPUTS, "label")
+        regression = _fit_regression(examples, is_binary)
         with ScratchTable(_residuals(regression, examples)) as residuals:
             writes = [partial(rows.write.parquet, f"{path}/{entity}") for entity, rows in _effects(residuals.rows)]
             run_together([partial(regression.save, f"{path}/regression"), *writes])
-        record = literal_rows(spark, [[folder, is_binary, count]], "folder string, is_binary boolean, deals bigint")
-        warehouse.store(MODELS, name, record)
+        warehouse.store(MODELS, name, literal_rows(spark, [[folder, is_binary]], "folder string, is_binary boolean"))
         return cls(regression, _read_effects(warehouse, path))
 
     @classmethod
@@ -92,29 +89,47 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    terms = {f"{name}_term": f"lower({name})" for name in _CATEGORIES} | _MEASURES
-    hasher = FeatureHasher(inputCols=list(terms), outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in terms.items()]))
+def _fit_regression(examples: DataFrame, is_binary: bool) -> Regression:
+    """Deals with equal terms become one weighted row, so the solver's passes do not grow with the deals."""
+    count = examples.count()
+    if not count:
+        neutral = literal_rows(examples.sparkSession, [[0.0], [float(is_binary)]], "label double")
+        examples = union_all([examples, neutral])
+    profiles = (
+        _with_terms(examples)
+        .groupBy(*_TERMS, *(["label"] if is_binary else []))
+        .agg(*named(mean_label=F.avg("label"), deals=F.count("*")))
+    )
+    estimator = LogisticRegression if is_binary else partial(LinearRegression, solver="l-bfgs")
+    penalty = _PRIOR_DEALS["regression"] * (_COIN_VARIANCE if is_binary else 1) / max(count, 1)
+    settings = {"labelCol": "mean_label", "weightCol": "deals", "standardization": False, "maxIter": 25}
+    return estimator(regParam=penalty, **settings).fit(_hashed(profiles))
+
+
+def _with_terms(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in _TERMS.items()])
 
 
-def _with_regression_score(regression: LogisticRegressionModel | LinearRegressionModel, rows: DataFrame) -> DataFrame:
+def _hashed(rows: DataFrame) -> DataFrame:
+    return FeatureHasher(inputCols=list(_TERMS), outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)
+
+
+def _with_regression_score(regression: Regression, rows: DataFrame) -> DataFrame:
     is_binary = isinstance(regression, LogisticRegressionModel)
     score = vector_to_array("rawPrediction")[1] if is_binary else F.col("prediction")
-    return regression.transform(_with_features(rows)).select(*rows.columns, score.alias("score"))
+    return regression.transform(_hashed(_with_terms(rows))).select(*rows.columns, score.alias("score"))
 
 
-def _residuals(regression: LogisticRegressionModel | LinearRegressionModel, examples: DataFrame) -> DataFrame:
+def _residuals(regression: Regression, examples: DataFrame) -> DataFrame:
     """Each deal's error and its weight in average deals, scaled so that their ratio is a step in the score."""
-    expected, weight, scale = F.col("score"), F.lit(1.0), 1
+    label, score = F.col("label"), F.col("score")
     if isinstance(regression, LogisticRegressionModel):
-        expected, scale = probability(expected), 4
-        weight = scale * expected * (1 - expected)
-    return _with_regression_score(regression, examples).select(
-        *[match_key(entity).alias(f"{entity}_key") for entity in _ENTITIES],
-        (scale * (F.col("label") - expected)).alias("error"),
-        weight.alias("weight"),
-    )
+        chance = probability(score)
+        error, weight = (label - chance) / _COIN_VARIANCE, chance * (1 - chance) / _COIN_VARIANCE
+    else:
+        error, weight = label - score, F.lit(1.0)
+    keys = [match_key(entity).alias(f"{entity}_key") for entity in _ENTITIES]
+    return _with_regression_score(regression, examples).select(*keys, *named(error=error, weight=weight))
 
 
 def _effects(residuals: DataFrame) -> list[tuple[str, DataFrame]]:

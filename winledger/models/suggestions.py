@@ -2,27 +2,28 @@
 
 Customers tend to stay with a product series. The chance of a product is the customer's taste for its
 series, times the product's share of buyers within the series. With few purchases the taste leans on
-that of the customer's sector, and the sector's on everybody's. Purchases are never paired.
+that of the customer's sector.
+
+Customers are not paired with the whole catalogue. Someone who has bought `n` products from a ranked
+list finds the `count` best unbought ones among its first `n + count`, so only those are looked up.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winledger.functions.text import match_key
 from winledger.layers.fact import entries
-from winledger.operators.frames import named
+from winledger.operators.frames import named, union_all
 from winledger.operators.joins import lookup
 from winledger.storage.scratch import ScratchTable
 from winledger.storage.warehouse import MODELS, Warehouse
 
-# Every task ranks from the whole catalogue, so its size is checked.
-LARGEST_CATALOGUE = 20_000
-
-# How many purchases the sector's taste counts for in a customer's, and everybody's in a sector's.
+# How many purchases the taste of the whole sector counts for in that of one customer.
 _SECTOR_WEIGHT = 2.0
-_OVERALL_WEIGHT = 50.0
+
+_PURCHASE = ["account_key", "product_key"]
 
 
 def suggest_products(
@@ -33,77 +34,85 @@ def suggest_products(
     Stores them, and how many customers bought one afterwards, beside the same for the best sellers.
     """
     listed = entries("products", products).selectExpr("product_key", "nvl(lower(series), '') AS series")
-    with ScratchTable(_baskets(deals, accounts, listed, cutoff)) as baskets:
-        purchases = baskets.rows.select("sector", F.inline("bought"))
-        sector_counts = purchases.groupBy("sector", "series").count()
-        tastes = sector_counts.groupBy("sector").agg(
-            F.expr("map_from_entries(collect_list(struct(series, count))) AS sector_taste"),
-            F.sum("count").alias("sector_purchases"),
-        )
-        with _catalogue(listed, purchases) as catalogue:
-            everything = catalogue.rows.agg(F.collect_list(F.struct("*"))).scalar()
-            unbought = F.expr("filter(catalogue, item -> NOT array_contains(bought.product_key, item.product_key))")
-            ranked = (
-                lookup(baskets.rows, tastes, ["sector"])
-                .withColumn("catalogue", everything)
-                .withColumn("unbought", unbought)
-                .select(
-                    "account_key",
-                    "bought_later",
-                    _best(_chance(catalogue.measures["purchases"]), count).alias("suggested"),
-                    _best("item.buyers", count).alias("best_sellers"),
-                )
-            )
-            stored = warehouse.store(MODELS, "product_suggestions", ranked)
-
-    hits = {
-        f"{name}_hits": F.count_if(F.arrays_overlap(name, "bought_later")) for name in ("suggested", "best_sellers")
-    }
-    warehouse.store(MODELS, "product_suggestions_quality", stored.agg(*named(accounts=F.count("*"), **hits)))
-    listing = stored.selectExpr("account_key", "posexplode(suggested) AS (position, product_key)")
-    return listing.selectExpr("account_key", "bigint(position + 1) AS suggestion_rank", "product_key")
-
-
-def _baskets(deals: DataFrame, accounts: DataFrame, listed: DataFrame, cutoff: date) -> DataFrame:
-    """Per customer: the different listed products `bought` before the cutoff, and `bought_later`."""
-    wins = deals.where("is_won").select(
-        *named(account_key=match_key("account"), product_key=match_key("product"), is_early=F.col("close_date") < cutoff)
-    )
-    baskets = (
-        lookup(wins, listed, ["product_key"], "inner")
-        .groupBy("account_key")
-        .agg(
-            F.expr("collect_set(CASE WHEN is_early THEN struct(product_key, series) END) AS bought"),
-            F.expr("collect_set(CASE WHEN NOT is_early THEN product_key END) AS bought_later"),
-        )
+    with ScratchTable(_purchases(deals, accounts, listed, cutoff)) as purchases:
+        early = purchases.rows.where("is_early")
+        with ScratchTable(_catalogue(listed, early)) as catalogue:
+            offers = warehouse.store(MODELS, "product_suggestions", _ranked_offers(early, catalogue.rows, count))
+        taken_up = offers.join(purchases.rows.where("NOT is_early"), _PURCHASE, "left_semi")
+        hits = [
+            F.count_distinct(F.when(F.col(f"{source}_rank") <= count, F.col("account_key"))).alias(f"{source}_hits")
+            for source in ("suggestion", "best_seller")
+        ]
+        warehouse.store(MODELS, "product_suggestions_quality", taken_up.agg(*hits))
+    suggested = offers.where(F.col("suggestion_rank") <= count)
+    return suggested.selectExpr("account_key", "bigint(suggestion_rank)", "product_key")
+
+
+def _purchases(deals: DataFrame, accounts: DataFrame, listed: DataFrame, cutoff: date) -> DataFrame:
+    """Which listed accounts bought which listed products, before the cutoff and after it."""
+    is_early = F.col("close_date") < cutoff
+    wins = deals.where("is_won AND close_date IS NOT NULL").select(
+        *named(account_key=match_key("account"), product_key=match_key("product"), is_early=is_early)
     )
     sectors = entries("accounts", accounts).selectExpr("account_key", "nvl(lower(sector), '') AS sector")
-    return baskets.where("size(bought) > 0").join(sectors, "account_key")
+    return lookup(lookup(wins.distinct(), listed, ["product_key"], "inner"), sectors, ["account_key"], "inner")
+
 
+def _catalogue(listed: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each product's `share` of its series' buyers, and its places in the series and among all products.
 
-def _catalogue(listed: DataFrame, purchases: DataFrame) -> ScratchTable:
-    """Every listed product with its `buyers`, and the `series_buyers` summed over its series."""
+    The windows span the product catalogue, which does not grow with sales.
+    """
     buyers = purchases.groupBy("product_key").agg(F.count("*").alias("buyers"))
-    counted = listed.join(buyers, "product_key", "left").fillna({"buyers": 0})
-    catalogue = ScratchTable(
-        counted.selectExpr("*", "sum(buyers) OVER (PARTITION BY series) AS series_buyers"),
-        products=F.count("*"),
-        purchases=F.expr("greatest(sum(buyers), 1)"),
+    series, best_first = Window.partitionBy("series"), [F.desc("buyers"), "product_key"]
+    places = {
+        "share": F.col("buyers") / F.greatest(F.sum("buyers").over(series), F.lit(1)),
+        "series_place": F.row_number().over(series.orderBy(*best_first)),
+        "overall_place": F.row_number().over(Window.orderBy(*best_first)),
+    }
+    return listed.join(buyers, "product_key", "left").fillna({"buyers": 0}).withColumns(places)
+
+
+def _ranked_offers(purchases: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
+    """The unbought products that are among a customer's likeliest, or among the best sellers."""
+    account = Window.partitionBy("account_key")
+    ranks = {
+        "suggestion_rank": F.row_number().over(account.orderBy(F.desc_nulls_last("chance"), "overall_place")),
+        "best_seller_rank": F.row_number().over(account.orderBy("overall_place")),
+    }
+    return (
+        union_all([_candidates(purchases, catalogue, count), purchases.selectExpr(*_PURCHASE, "1 AS bought")])
+        .groupBy(*_PURCHASE)
+        .agg(*[F.max(name).alias(name) for name in ("chance", "overall_place", "bought")])
+        .where("bought IS NULL")
+        .select(*_PURCHASE, *named(**ranks))
+        .where(F.least(*ranks) <= count)
     )
-    if catalogue.measures["products"] > LARGEST_CATALOGUE:
-        raise ValueError(f"suggestions rank the whole catalogue, which may list {LARGEST_CATALOGUE} products")
-    return catalogue
 
 
-def _chance(all_purchases: int) -> str:
-    overall = f"item.series_buyers / {all_purchases}"
-    in_sector = "nvl(try_element_at(sector_taste, item.series), 0)"
-    sector = f"({in_sector} + {_OVERALL_WEIGHT}D * {overall}) / (sector_purchases + {_OVERALL_WEIGHT}D)"
-    own = "size(bought) - size(array_remove(bought.series, item.series))"
-    return f"({own} + {_SECTOR_WEIGHT}D * {sector}) * item.buyers / greatest(item.series_buyers, 1)"
+def _candidates(purchases: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
+    """The heads of three lists: each series bought from, the sector's favourites, and the best sellers."""
+
+    def heads(*keys: str, place: str) -> DataFrame:
+        bought = purchases.groupBy("account_key", "sector", *keys).count()
+        return bought.selectExpr("*", f"explode(sequence(1, int(count) + {count})) AS {place}")
+
+    sector = Window.partitionBy("sector")
+    taste = _SECTOR_WEIGHT * F.count("*") / F.sum(F.count("*")).over(sector)
+    tastes = purchases.groupBy("sector", "series").agg(taste.alias("taste"))
+    favourites = (
+        tastes.join(catalogue, "series")
+        .withColumn("chance", _chance(own_purchases=F.lit(0)))
+        .withColumn("sector_place", F.row_number().over(sector.orderBy(F.desc("chance"), "overall_place")))
+    )
+    in_own_series = lookup(heads("series", place="series_place"), favourites, ["sector", "series", "series_place"], "inner")
+    lists = [
+        in_own_series.withColumn("chance", _chance(own_purchases=F.col("count"))),
+        lookup(heads(place="sector_place"), favourites, ["sector", "sector_place"], "inner"),
+        lookup(heads(place="overall_place"), catalogue, ["overall_place"], "inner"),
+    ]
+    return union_all(lists).select(*_PURCHASE, "chance", "overall_place")
 
 
-def _best(merit: str, count: int) -> Column:
-    """The keys of the unbought products with the most merit; ties go to the least key."""
-    ordered = f"sort_array(transform(unbought, item -> struct(-({merit}) AS rank, item.product_key AS key)))"
-    return F.expr(f"slice({ordered}, 1, {count}).key")
+def _chance(own_purchases: Column) -> Column:
+    return (own_purchases + F.col("taste")) * F.col("share")

@@ -64,6 +64,12 @@ class OrderedGroups:
         """Whether any group is large enough to be cut."""
         return self.cuts is not None
 
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the groups that stay whole, and those of the groups that are cut."""
+        large = F.broadcast(self.cuts.select(*self.keys))
+        whole, cut = (lookup(rows, large, self.keys, how, nulls_match=True) for how in ("left_anti", "left_semi"))
+        return whole, cut
+
     def window(
         self,
         rows: DataFrame,

@@ -45,11 +45,12 @@ def publish_fact_if_passed(
     Either way the results are stored, and returned, so that a refusal can be explained.
     """
     published = all(check.passes(allowed_percent) for check in checks)
-    if published:
-        publish_fact(warehouse, deals, dimensions)
     results = literal_rows(
         warehouse.spark,
         [(*check, check.passes(allowed_percent), published) for check in checks],
         "check_name string, failing bigint, checked bigint, passed boolean, published boolean",
     )
-    return warehouse.store(QUALITY, GATE_RESULTS, results.coalesce(1))
+    stored = warehouse.store(QUALITY, GATE_RESULTS, results.coalesce(1))
+    if published:
+        publish_fact(warehouse, deals, dimensions)
+    return stored

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from winledger.history.changes import DEAL
 from winledger.layers.aggregates import quarterly_metrics
-from winledger.layers.fact import sales_fact
+from winledger.layers.fact import resolved, sales_fact
 from winledger.operators.joins import lookup
 from winledger.plans.merging import CHANGE_COLUMNS, accepted_changes, as_unchanged
 from winledger.storage.scratch import ScratchTable
@@ -27,12 +27,12 @@ class LiveQuarters:
         self.fact_table = warehouse.table(ANALYTICS, "live_sales_fact")
         self.metrics_table = warehouse.table(ANALYTICS, "live_quarterly_metrics")
         self._warehouse = warehouse
-        self._dimensions = dimensions
+        self._dimensions = resolved(dimensions)
 
     def start(self, deals: DataFrame) -> None:
         """Store both tables from the staged export, unless an earlier run has."""
         if not self.fact_table.exists():
-            self.fact_table.replace_parts(self._fact_rows(as_unchanged(deals)), _quarter())
+            self.fact_table.replace_parts(_by_quarter(self._fact_rows(as_unchanged(deals))), _quarter())
         self._update_metrics()
 
     def apply(self, changes: DataFrame) -> None:
@@ -46,7 +46,7 @@ class LiveQuarters:
             if quarters := changed.measures["touched"]:
                 new_rows = changed.rows.drop("left_quarters")
                 kept = lookup(self.fact_table.read(version, quarters), new_rows.select(*DEAL), DEAL, "left_anti")
-                self.fact_table.replace_parts(kept.unionByName(new_rows), _quarter(), quarters)
+                self.fact_table.replace_parts(kept.unionByName(_by_quarter(new_rows)), _quarter(), quarters)
         self._update_metrics()
 
     def fact(self) -> DataFrame:
@@ -71,9 +71,14 @@ class LiveQuarters:
             stale = {quarter for quarter, _ in version.parts.items() ^ (built_from or {}).items()}
             rows = quarterly_metrics(self.fact_table.read(version, stale).where("NOT is_deleted"))
             self.metrics_table.replace_parts(
-                self._warehouse.stamped(rows), _quarter(), stale, built_from=version.parts
+                _by_quarter(self._warehouse.stamped(rows)), _quarter(), stale, built_from=version.parts
             )
 
 
+def _by_quarter(rows: DataFrame) -> DataFrame:
+    """Gather each quarter into few files, yet split one that is too large for a task."""
+    return rows.hint("rebalance", "deal_close_quarter")
+
+
 def _quarter() -> Column:
     return F.coalesce("deal_close_quarter", F.lit(UNDATED))

@@ -9,7 +9,7 @@ from winledger.functions.labels import UNKNOWN
 from winledger.operators.frames import run_together
 from winledger.operators.joins import lookup
 from winledger.quality.counts import require_same_rows
-from winledger.storage.scratch import cached
+from winledger.storage.scratch import ScratchTable
 from winledger.storage.warehouse import QUALITY, Warehouse
 
 PASSED = "passed_deals"
@@ -25,17 +25,18 @@ RULES = {
 }
 
 
-def with_reasons(deals: DataFrame) -> DataFrame:
-    """Staged deals with `reasons`: the rules that each breaks, joined by commas; empty if none."""
-    repeated = deals.groupBy("opportunity_id").agg(F.count("*").alias("id_rows")).where("id_rows > 1")
-    reasons = F.concat_ws(",", *[F.when(F.expr(broken), name) for name, broken in RULES.items()])
-    return lookup(deals, repeated, ["opportunity_id"]).withColumn("reasons", reasons).drop("id_rows")
-
-
 def quarantine_deals(warehouse: Warehouse, deals: DataFrame) -> None:
-    """Store consistent and suspect deals in two tables, published only if no row went missing."""
+    """Store consistent and suspect deals in two tables, published only if no row went missing.
+
+    A suspect deal gets `reasons`: the rules that it breaks, joined by commas.
+    """
     tables = {name: warehouse.table(QUALITY, name) for name in (PASSED, QUARANTINED)}
-    with cached(warehouse.stamped(with_reasons(deals))) as judged:
+    id_counts = deals.groupBy("opportunity_id").agg(F.count("*").alias("id_rows"))
+    reasons = F.concat_ws(",", *[F.when(F.expr(broken), name) for name, broken in RULES.items()])
+    # Once written, the repeated ids have a known size; if they are few, the deals are not shuffled.
+    with ScratchTable(id_counts.where("id_rows > 1")) as repeated:
+        counted = lookup(deals, repeated.rows, ["opportunity_id"])
+        judged = warehouse.stamped(counted.withColumn("reasons", reasons).drop("id_rows"))
         passed, quarantined = run_together(
             [
                 partial(tables[PASSED].draft, judged.where("reasons = ''").drop("reasons")),

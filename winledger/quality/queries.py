@@ -1,16 +1,19 @@
 """The quality checks, run on a folder of sources. `target` is the warehouse for those that store tables."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winledger.dataset import SalesData
+from winledger.defaults import AS_OF
 from winledger.layers import aggregates
 from winledger.layers.staging import PARSERS
 from winledger.operators.frames import run_together, union_all
 from winledger.plans.publishing import FACT, publish_fact_if_passed
-from winledger.quality import counts, gate, integrity, profiles, quarantine
+from winledger.quality import counts, feeds, gate, integrity, profiles, quarantine
+from winledger.sources.schemas import FEEDS
 from winledger.storage.warehouse import ANALYTICS, QUALITY, Warehouse
 
 
@@ -72,6 +75,18 @@ def orphan_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_suggestions(_key_usage(spark, data_dir))
 
 
+def dq_feed_delivery(spark: SparkSession, data_dir: str, late_after_hours: int = 72) -> DataFrame:
+    """Events, repeated deliveries and late arrivals of the two feeds, day by day."""
+    data = SalesData(spark, data_dir)
+    return feeds.delivery_profile({feed: data.raw(feed) for feed in FEEDS}, late_after_hours)
+
+
+def dq_export_drift(spark: SparkSession, data_dir: str, exported_on: date = AS_OF) -> DataFrame:
+    """The deals on which the CRM's export and its change feed disagree, and in which columns."""
+    data = SalesData(spark, data_dir)
+    return feeds.export_drift(data.deals(), data.changes(), exported_on)
+
+
 def dq_deal_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store consistent and suspect deals apart, and list the suspect ones with the rules that they break."""
     warehouse = Warehouse(spark, target)

@@ -38,6 +38,11 @@ def win_rate_trend(
     return regions.win_rate_trend(SalesData(spark, data_dir).quarterly_metrics(), excluded_quarters)
 
 
+def win_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarters whose win rate is too far from the others to be real, and should be left out of trends."""
+    return regions.win_rate_anomalies(SalesData(spark, data_dir).quarterly_metrics())
+
+
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly won revenue per office, with quarter-to-date, trailing-year and year-over-year figures."""
     return regions.revenue_trend(SalesData(spark, data_dir).fact("sales_teams"))

@@ -12,6 +12,7 @@ from winledger.functions import metrics
 from winledger.functions.arithmetic import (
     exact_tenths,
     percent_change,
+    ratio,
     rounded_decimal,
     rounded_percent,
     rounded_ratio,
@@ -96,6 +97,21 @@ def win_rate_trend(quarterly: DataFrame, excluded_quarters: Sequence[str] = ())
     )
 
 
+def win_rate_anomalies(quarterly: DataFrame, least_points: float = 10, least_deviations: float = 4) -> DataFrame:
+    """Each quarter's win rate against that of all others, to find quarters that were not fully recorded.
+
+    A quarter is suspect if the gap is both large and more than its number of deals can explain.
+    """
+    # The window spans all rows, of which there is one per calendar quarter.
+    wins, deals, every_quarter = F.col("won_deals"), F.col("total_deals"), Window.partitionBy()
+    usual = ratio(F.sum(wins).over(every_quarter) - wins, F.sum(deals).over(every_quarter) - deals)
+    excess = wins / deals - usual
+    deviations = ratio(excess, F.sqrt(usual * (1 - usual) / deals))
+    is_suspect = (F.abs(100 * excess) >= least_points) & (F.abs(deviations) >= least_deviations)
+    figures = named(excess_points=100 * excess, deviations=deviations, is_suspect=is_suspect.eqNullSafe(True))
+    return win_rate_trend(quarterly).select("*", *figures).orderBy("deal_close_quarter")
+
+
 def revenue_trend(fact: DataFrame) -> DataFrame:
     """Won revenue per office and month, with quarter-to-date, trailing-year and year-ago figures."""
     monthly = (

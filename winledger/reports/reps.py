@@ -48,7 +48,7 @@ def top_open_value(reps: DataFrame, k: int = 10) -> DataFrame:
 def g4g_heatmap(fact: DataFrame) -> DataFrame:
     """Each rep's status against peers in every quarter, the status before, and the run of Red quarters."""
     cells = materialize(
-        fact.where("deal_close_quarter IS NOT NULL")
+        fact.where("close_date IS NOT NULL")
         .groupBy("sales_agent", "deal_close_quarter", "manager", quarter_number("close_date").alias("quarter"))
         .agg(*named(total_deals=metrics.deal_count(), win_rate_pct=metrics.win_rate()))
     )

@@ -19,7 +19,7 @@ _GRAINS = ["office_quarter", "office", "quarter", "all"]
 
 def quarterly_sketches(fact: DataFrame) -> DataFrame:
     """One sketch of the accounts, and the exact number of deals, per office and close quarter."""
-    deals = fact.where(F.isnotnull("deal_close_quarter") & is_filled("account"))
+    deals = fact.where(F.isnotnull("close_date") & is_filled("account"))
     sketch = F.hll_sketch_agg(match_key("account"), _LOG2_REGISTERS)
     return deals.groupBy(*_CELL).agg(*named(total_deals=F.count("*"), accounts=sketch))
 

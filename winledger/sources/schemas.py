@@ -43,6 +43,9 @@ EXPORTS = tuple(EXPORT_LIMITS)
 # The column that names a dimension's entries, both in the dimension and on a deal.
 DIMENSION_NAMES = {"products": "product", "accounts": "account", "sales_teams": "sales_agent"}
 
+# Each feed's column that identifies an event, and the one that says when it happened.
+FEEDS = {"opportunity_changes": ("change_id", "changed_at"), "bookings": ("booking_id", "booked_at")}
+
 
 def _text(*names: str) -> list[StructField]:
     return [StructField(name, StringType()) for name in names]

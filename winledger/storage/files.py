@@ -21,10 +21,6 @@ class Location:
         """Whether anything is stored here."""
         return self._system.exists(self._path)
 
-    def count_matches(self) -> int:
-        """How many files match this path as a pattern."""
-        return len(self._system.globStatus(self._path) or ())
-
     def matching_names(self) -> list[str]:
         """The names of the files and folders that match this path as a pattern."""
         return [status.getPath().getName() for status in self._system.globStatus(self._path) or ()]

@@ -19,6 +19,10 @@ from winledger.storage.files import Location
 
 WHOLE = "whole"
 
+# After this many appended batches, the earlier parts under this size are merged into one.
+_BATCHES_PER_MERGE = 24
+_SMALL_PART_BYTES = 256 * 2**20
+
 
 @dataclass(frozen=True)
 class Version:
@@ -36,18 +40,22 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._last_seen = Version(StructType())
 
     def current(self) -> Version:
         """The newest published version; its number is 0 if there is none."""
-        number = Location(self.spark, f"{self.path}/versions/*.json").count_matches()
-        if not number:
-            return Version(StructType())
-        record = json.loads(self._record(number).read_text())
-        return Version(StructType.fromJson(record["schema"]), record["parts"], record["marks"], number)
+        # Numbers have no gaps, so the newest is found in growing leaps without listing the folder.
+        number, leap = self._last_seen.number, 1
+        while leap:
+            number, leap = (number + leap, leap * 2) if self._record(number + leap).exists() else (number, leap // 2)
+        if number != self._last_seen.number:
+            record = json.loads(self._record(number).read_text())
+            self._last_seen = Version(StructType.fromJson(record["schema"]), record["parts"], record["marks"], number)
+        return self._last_seen
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self._record(1).exists()
+        return self.current().number > 0
 
     def create(self, schema: StructType) -> None:
         """Publish the table without rows, unless it exists."""
@@ -59,19 +67,15 @@ class Table:
         version = version or self.current()
         if not version.number:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        folders = [
-            f"{self.path}/data/{folder}"
-            for name, folder in version.parts.items()
-            if parts is None or name in parts
-        ]
-        if not folders:
+        paths = [self.data_path(folder) for name, folder in version.parts.items() if parts is None or name in parts]
+        if not paths:
             return literal_rows(self.spark, [], version.schema)
-        return self.spark.read.schema(version.schema).parquet(*folders)
+        return self.spark.read.schema(version.schema).parquet(*paths)
 
     def draft(self, rows: DataFrame, part: str = WHOLE, keep: Collection[str] = (), **marks: Any) -> Version:
         """Write `rows` as one part of the next version, which nobody sees until it is published."""
         before, folder = self.current(), uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
+        rows.write.parquet(self.data_path(folder))
         parts = {name: before.parts[name] for name in keep} | {part: folder}
         return Version(rows.schema, parts, marks, before.number + 1)
 
@@ -79,42 +83,65 @@ class Table:
         """Make a draft the current version. Fails if another writer has published since."""
         record = {"schema": version.schema.jsonValue(), "parts": version.parts, "marks": version.marks}
         self._record(version.number).create_text(json.dumps(record))
+        self._last_seen = version
 
     def replace(self, rows: DataFrame, **marks: Any) -> None:
         """Publish `rows` in place of the whole table; they may be derived from it."""
         self.publish(self.draft(rows, **marks))
 
+    def replace_parts(self, rows: DataFrame, part: Column, names: Collection[str] = (), **marks: Any) -> None:
+        """Put `rows` in place of the parts in `names`, and leave the files of all others alone.
+
+        `part` names each row's part, in letters, digits and hyphens. A part without rows disappears.
+        """
+        before, folder = self.current(), uuid.uuid4().hex
+        rows.withColumn("part", part).write.partitionBy("part").parquet(self.data_path(folder))
+        parts = {name: kept for name, kept in before.parts.items() if name not in names}
+        for written in Location(self.spark, self.data_path(f"{folder}/part=*")).matching_names():
+            parts[written.removeprefix("part=")] = f"{folder}/{written}"
+        self.publish(Version(rows.schema, parts, marks, before.number + 1))
+
     def has_batch(self, batch: int) -> bool:
         """Whether a numbered batch is already reflected, so that its retry must write nothing."""
         return self.current().marks.get("batch", -1) >= batch
 
-    def append(self, rows: DataFrame, batch: int, **marks: Any) -> None:
+    def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a numbered batch, once however often it is retried."""
-        if not self.has_batch(batch):
-            self.publish(self.draft(rows, f"batch-{batch}", self.current().parts, batch=batch, **marks))
+        if self.has_batch(batch):
+            return
+        if batch % _BATCHES_PER_MERGE == 0:
+            self._merge_small_parts()
+        self.publish(self.draft(rows, f"batch-{batch}", self.current().parts, batch=batch))
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch appended."""
+        """The rows of the batch that was appended last."""
         return self.read(parts=[f"batch-{batch}"])
 
     def read_other_batches(self, batch: int) -> DataFrame:
-        """All rows but those that one batch appended."""
+        """All rows but those of the batch that was appended last."""
         version = self.current()
         return self.read(version, version.parts.keys() - {f"batch-{batch}"})
 
-    def replace_parts(self, rows: DataFrame, part: Column, names: Collection[str] = (), **marks: Any) -> None:
-        """Put `rows` in place of the parts in `names`, and leave the files of all others alone.
+    def part_sizes(self, version: Version) -> dict[str, int]:
+        """The bytes in each part of a version."""
+        return {name: Location(self.spark, self.data_path(folder)).size() for name, folder in version.parts.items()}
 
-        `part` names each row's part, in letters, digits and hyphens. A part without rows disappears.
-        """
-        before, folder = self.current(), uuid.uuid4().hex
-        # Rebalancing gathers each part into few files, yet splits a part that is too large for a task.
-        labelled = rows.withColumn("part", part).hint("rebalance", "part")
-        labelled.write.partitionBy("part").parquet(f"{self.path}/data/{folder}")
-        parts = {name: kept for name, kept in before.parts.items() if name not in names}
-        for written in Location(self.spark, f"{self.path}/data/{folder}/part=*").matching_names():
-            parts[written.removeprefix("part=")] = f"{folder}/{written}"
-        self.publish(Version(rows.schema, parts, marks, before.number + 1))
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and unpublished drafts. Removing them is left to the operator."""
+        used = {folder.partition("/")[0] for folder in self.current().parts.values()}
+        written = Location(self.spark, self.data_path("*")).matching_names()
+        return [self.data_path(folder) for folder in written if folder not in used]
+
+    def data_path(self, folder: str) -> str:
+        """The full path of a folder that a version names."""
+        return f"{self.path}/data/{folder}"
+
+    def _merge_small_parts(self) -> None:
+        version = self.current()
+        small = {name for name, size in self.part_sizes(version).items() if size < _SMALL_PART_BYTES}
+        if len(small) > 1:
+            rows, large = self.read(version, small).hint("rebalance"), version.parts.keys() - small
+            self.publish(self.draft(rows, f"merged-{version.number}", large, **version.marks))
 
     def _record(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/versions/{number:08d}.json")

@@ -14,7 +14,6 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from winledger.operators.joins import lookup
 from winledger.operators.selection import latest_per_key
-from winledger.storage.files import Location
 from winledger.storage.tables import WHOLE, Table, Version
 
 _WRITTEN_IN = "written_in"
@@ -67,10 +66,7 @@ class KeyedTable:
     def compact(self) -> None:
         """Merge the stored updates with each other, or into the settled rows once they are large."""
         version = self.table.current()
-        sizes = {
-            name: Location(self.table.spark, f"{self.table.path}/data/{folder}").size()
-            for name, folder in version.parts.items()
-        }
+        sizes = self.table.part_sizes(version)
         settled = sizes.pop(WHOLE, 0)
         if sum(sizes.values()) >= self.fold_share * settled:
             self.table.replace(self._resolved(version), **version.marks)

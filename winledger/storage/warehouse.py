@@ -21,6 +21,7 @@ STAGING = "staging_data"
 ANALYTICS = "analytics_data"
 QUALITY = "quality_data"
 MODELS = "model_data"
+LAYERS = (RAW, STAGING, ANALYTICS, QUALITY, MODELS)
 
 
 class Warehouse:
@@ -38,6 +39,7 @@ class Warehouse:
         self.root = Location(spark, root or new_folder(spark)).absolute()
         self.prefix = prefix if root else f"trial_{uuid.uuid4().hex[:12]}_{prefix}"
         self.loaded_at = datetime.now(timezone.utc)
+        self._tables: dict[str, Table] = {}
 
     def path(self, layer: str, name: str) -> str:
         """The folder of a table, model or stream checkpoint."""
@@ -45,7 +47,8 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> Table:
         """A table of this warehouse, whether or not it has been published yet."""
-        return Table(self.spark, self.path(layer, name))
+        path = self.path(layer, name)
+        return self._tables.setdefault(path, Table(self.spark, path))
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The current rows of a table, without the time at which they were loaded."""
@@ -92,7 +95,7 @@ class Warehouse:
         namespace, sql = f"{self.prefix}{layer}", self.spark.sql
         qualified, folders = f"{namespace}.{name}", list(version.parts.values())
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        files = _quoted(f"{self.path(layer, name)}/data/{pattern}")
+        files = _quoted(self.table(layer, name).data_path(pattern))
         if self.spark.catalog.tableExists(qualified):
             known = self.spark.table(qualified).columns
             if added := [column for column in version.schema if column.name not in known]:
@@ -103,6 +106,15 @@ class Warehouse:
             sql(f"CREATE TABLE {qualified} ({_definitions(version.schema)}) USING parquet LOCATION {files}")
         return qualified
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that no current table needs, for a retention job to expire while no load runs."""
+        return [
+            folder
+            for layer in LAYERS
+            for name in Location(self.spark, self.path(layer, "*")).matching_names()
+            for folder in self.table(layer, name).unused_folders()
+        ]
+
 
 def _definitions(columns: Iterable[StructField]) -> str:
     def sql_type(column: StructField) -> str:

@@ -36,21 +36,20 @@ class IdleDealAlerts:
         return for_each_batch(feed, self._warehouse, "idle_deal_alerts", self.write_batch)
 
     def write_batch(self, feed: DataFrame, batch: int) -> None:
-        """Review the deals that a batch touches, and those whose silence it makes too long."""
+        """Look again at the deals that a batch touches, and those whose silence it makes too long."""
         if self.alerts.table.has_batch(batch):
             return
-        changes = stage_changes(feed)
-        self.activity.append(self._per_period(changes), batch)
+        self.activity.append(self._per_period(stage_changes(feed)), batch)
 
         earlier_clock = F.lit(self.alerts.table.current().marks.get("clock")).cast("bigint")
         (clock,) = feed.agg(F.greatest(F.max(F.unix_micros("changed_at")), earlier_clock)).first()
         activity = self.activity.read()
         overdue = activity.where(F.col("last.at").between(earlier_clock - self._limit, F.lit(clock) - self._limit))
-        reviewed = union_all([changes.select(*DEAL), overdue.select(*DEAL)]).distinct()
+        affected = union_all([self.activity.read_batch(batch), overdue]).select(*DEAL).distinct()
 
-        due = self._due_alerts(lookup(activity, reviewed, DEAL, "left_semi"), F.lit(clock))
+        due = self._due_alerts(lookup(activity, affected, DEAL, "left_semi"), F.lit(clock))
         self.alerts.create(due.schema)
-        standing = self.alerts.rows_for(reviewed).where("NOT is_withdrawn")
+        standing = self.alerts.rows_for(affected).where("NOT is_withdrawn")
         differences = (
             union_all([due, standing.withColumn("is_withdrawn", F.lit(True))])
             .groupBy(*_ALERT)

@@ -10,7 +10,7 @@ from winledger.functions.arithmetic import rounded_percent, total
 from winledger.functions.metrics import if_won
 from winledger.functions.text import match_key
 from winledger.history.changes import CHANGE_ORDER, DEAL, latest_changes, leaves_deal_open
-from winledger.layers.fact import enrich, sales_fact
+from winledger.layers.fact import enrich, resolved, sales_fact
 from winledger.layers.staging import stage_changes
 from winledger.operators.frames import fan_out, named, union_all
 from winledger.plans.merging import live_deals
@@ -43,7 +43,7 @@ class FactChanges:
     def __init__(self, warehouse: Warehouse, dimensions: Mapping[str, DataFrame]) -> None:
         self.table = warehouse.table(ANALYTICS, "fact_changes")
         self._warehouse = warehouse
-        self._dimensions = dimensions
+        self._dimensions = resolved(dimensions)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """The job over the raw change feed."""
