@@ -20,7 +20,9 @@ _MANAGERS = ["Mia Ross", "MIA ROSS", "Ned Ito", "Oz", "", None]
 _OFFICES = ["East", "EAST", " West", "Río", "", None]
 _SECTORS = ["mining", "Mining ", "retail", "", None]
 _COUNTRIES = ["Aland", "Borland", " cland", "", None]
-_STAGES = ["Won"] * 5 + ["Lost"] * 3 + [" WON ", "lost", "Engaging", "Engaging", "prospecting", "On Hold", "Won\t", None]
+_STAGES = ["Won"] * 5 + ["Lost"] * 3 + ["Engaging"] * 2 + [" WON ", "lost", "prospecting", "On Hold", "Won\t", None]
+_QUARTERS = ["2025-Q3", "2025-Q4", "2026-Q2", "2026-Q3", "2026-Q3", " 2026-Q3", "2026-Q4", "2026-Q5", "Q3"]
+_AMOUNTS = [None, *map(Decimal, ["0", "1200", "-1200", "0.01", "100.05", "9999.5", "10000.99"])]
 _ODD_NUMBERS = [None, "", " ", "0", "-12.5", "12.5", ".5", "7.", "1e3", "+9 ", "1,054", "$5", "NaN", "9" * 20, "5\t"]
 _ODD_NUMBERS += ["10000", "9999", "30000", "29999", "-40000"]
 _ODD_DATES = [None, "", "tbd", "2025-02-30", "2025-3-1", " 2026-08-17 ", "2026-08-16", "2026-07-01", "2049-12-31"]
@@ -55,7 +57,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 class _Maker(random.Random):
     def name(self, names: list[str]) -> str | None:
         name = names[0] if self.random() < 0.33 else self.choice(names)
-        spoiled = [name.upper(), f"  {name} ", f"{name}\t", f"{name} ", name[1:], f"x{name}é", "Nobody", " ", None]
+        spoiled = [name.upper(), f"  {name} ", f"{name}\t", f"{name}\u00a0", name[1:], f"x{name}é", "Nobody", " ", None]
         return name if self.random() < 0.75 else self.choice(spoiled)
 
     def number(self, most: int) -> str | None:
@@ -107,7 +109,7 @@ class _Maker(random.Random):
         return {"sales_agent": name, "manager": self.choice(_MANAGERS), "regional_office": self.choice(_OFFICES)}
 
     def quarter(self) -> str:
-        return self.choice(["2025-Q3", "2025-Q4", "2026-Q2", "2026-Q3", "2026-Q3", " 2026-Q3", "2026-Q4", "2026-Q5", "Q3"])
+        return self.choice(_QUARTERS)
 
     def quota(self) -> dict:
         return {
@@ -142,7 +144,7 @@ class _Maker(random.Random):
             "booking_id": booking_id,
             "opportunity_id": "D0" if self.random() < 0.2 else self.deal_id(200),
             "account": self.name(_ACCOUNTS),
-            "amount": self.choice([None, *map(Decimal, ["0", "1200", "-1200", "0.01", "100.05", "9999.5", "10000.99"])]),
+            "amount": self.choice(_AMOUNTS),
             "contract_months": self.choice([None, 0, -6, 1, 1, 2, 7, 8, 12, 24, 2**31 - 1]),
             "booked_at": booked_at,
             "received_at": self.arrival(booked_at),

@@ -23,10 +23,10 @@ def test_fields_land_unchanged(spark, tmp_path):
         ',"",': (None, None, None),
         "x\ry,\\,\t": ("x\ry", "\\", "\t"),
         "twice,,\r\r": ("twice", None, "\r"),
-        "﻿" + HEADER: ("﻿product", "series", "sales_price"),
+        "\ufeff" + HEADER: ("\ufeffproduct", "series", "sales_price"),
         "#,𝒳" + "é" * 99 + ",": ("#", "𝒳" + "é" * 99, None),
     }
-    write_export(tmp_path, "products", "p.csv", ["﻿" + HEADER, *expected, "", "  \r"])
+    write_export(tmp_path, "products", "p.csv", ["\ufeff" + HEADER, *expected, "", "  \r"])
     landed, rejected, skipped = load(spark, tmp_path)
     assert {row[1:] for row in landed} == set(expected.values())
     assert (len(landed), rejected, skipped) == (len(expected), {}, 3)

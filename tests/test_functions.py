@@ -45,12 +45,13 @@ def test_dates_are_year_month_day(check):
 
 def test_other_text_is_no_date(check):
     texts = ["2017-02-30", "2023-02-29", "2017-13-01", "03/01/2017", "2017-03-01 10:00:00", "2017-03-01T", "2017"]
-    texts += ["2017-03", "0000-01-01", "12017-01-01", "+2017-1-01", "2017-03-01\n", "\t2017-03-01", "2017-3-1 x", "", None]
+    texts += ["2017-03", "0000-01-01", "12017-01-01", "+2017-1-01", "2017-03-01\n", "\t2017-03-01"]
+    texts += ["2017-3-1 x", "", None]
     check(parse_date, "string", dict.fromkeys(texts))
 
 
 def test_match_keys_ignore_only_case_and_outer_spaces(check):
-    check(match_key, "string", {" RÍO  Co ": "río  co", "A\t": "a\t", "A ": "a ", "  ": "", None: None})
+    check(match_key, "string", {" RÍO  Co ": "río  co", "A\t": "a\t", "A\u00a0": "a\u00a0", "  ": "", None: None})
     check(filled_key, "string", {" A": "a", "  ": None, "\t": "\t"})
 
 
@@ -80,7 +81,7 @@ def test_quarters(check):
 
 
 def test_days_are_utc_whatever_the_session_zone(spark):
-    instants = [datetime(2025, 12, 31, 23, 59, 59, 999999, timezone.utc), datetime(1969, 12, 31, 23, tzinfo=timezone.utc)]
+    instants = [datetime(year, 12, 31, 23, 59, 59, 999999, timezone.utc) for year in (2025, 1969)]
     days = literal_rows(spark, [[instant] for instant in instants], "at timestamp").select(periods.utc_date("at"))
     assert [row[0] for row in days.collect()] == [instant.date() for instant in instants]
 

@@ -50,7 +50,8 @@ def test_only_touched_quarters_are_rewritten_and_emptied_ones_disappear(spark, w
         return [table.current().parts for table in (quarters.fact_table, quarters.metrics_table)]
 
     quarters = LiveQuarters(warehouse, SalesData(spark, empty_dir).dimensions())
-    export = [won("settled", "2024-01-05"), won("moves", "2024-04-05"), won("moves", "2024-07-05"), won("goes", "2024-07-06")]
+    export = [won("settled", "2024-01-05"), won("moves", "2024-04-05")]
+    export += [won("moves", "2024-07-05"), won("goes", "2024-07-06")]
     quarters.start(stage("opportunities", source_frame(spark, "opportunities", export)))
     at_start = files()
 

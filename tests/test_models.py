@@ -104,7 +104,8 @@ def test_revenue_forecasts_beat_the_prior_quarter(run):
     reps, stored = run("rep_revenue_forecast", "sf0.1")
     listed = {rep["agent_key"] for rep in records("listed_reps", data_dir("sf0.1"))}
     revenue = defaultdict(Counter)
-    for deal in records("deals_with_reps", data_dir("sf0.1"), "is_won, lower(sales_agent), deal_close_quarter, close_value"):
+    columns = "is_won, lower(sales_agent), deal_close_quarter, close_value"
+    for deal in records("deals_with_reps", data_dir("sf0.1"), columns):
         is_won, rep, quarter, value = deal.values()
         if is_won and quarter and rep in listed:
             revenue[rep][quarter] += value or 0

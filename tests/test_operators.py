@@ -43,9 +43,9 @@ def test_lookup_matches_nulls_only_on_request(spark):
 
 
 def test_choosing_one_row_per_key(spark):
-    values = [(1, None, 0), (1, "é", 1), (1, "z", None), (1, "z", 10), (1, "z", 9), (2, "𝒳", 1), (2, "￮", None)]
+    values = [(1, None, 0), (1, "é", 1), (1, "z", None), (1, "z", 10), (1, "z", 9), (2, "𝒳", 1), (2, "\uffee", None)]
     rows = literal_rows(spark, values, "key int, text string, number int")
-    assert rows_of(least_per_key(rows, ["key"])) == [(1, "z", 9), (2, "￮", None)]
+    assert rows_of(least_per_key(rows, ["key"])) == [(1, "z", 9), (2, "\uffee", None)]
     assert rows_of(latest_per_key(rows, ["key"], ["number"])) == [(1, "z", 10), (2, "𝒳", 1)]
 
 
@@ -53,7 +53,10 @@ def test_choosing_one_row_per_key(spark):
 def test_windows_are_the_same_however_groups_are_sliced(spark, configure, slice_rows):
     chance = random.Random(1)
     keys = ["hot"] * 40 + [None] * 20 + [f"cold {number}" for number in range(40)]
-    rows = [(chance.choice(keys), place, chance.randint(-9, 9), chance.choice([None] * 99 + [place])) for place in range(3_000)]
+    rows = [
+        (chance.choice(keys), place, chance.randint(-9, 9), chance.choice([None] * 99 + [place]))
+        for place in range(3_000)
+    ]
     frame = literal_rows(spark, chance.sample(rows, len(rows)), "key string, place int, amount int, mark int")
     configure(SLICE_ROWS_SETTING, slice_rows)
 
@@ -130,6 +133,17 @@ def test_one_edit_links_connect_like_all_pairs_but_stay_few(spark):
     assert len(links) < 2 * len(names) < len(pairs)
 
 
+def test_one_edit_is_found_anywhere_in_a_long_name(spark):
+    chance, pairs = random.Random(8), []
+    for length, place in [(255, 255), (256, 0), (256, 255), (256, 256), (257, 256), (600, 511), (600, 512)]:
+        for added, removed in [("é", 0), ("é", 1), ("", 1)]:
+            name = "".join(chance.choices("abc", k=length))
+            pairs.append((name, name[:place] + added + name[place + removed :]))
+    names = {name for pair in pairs for name in pair} | {f"é{name[1:-1]}é" for name, _ in pairs[-6:]}
+    links = rows_of(one_edit_links(literal_rows(spark, [[name] for name in names], "name string")))
+    assert least_connected(links) == least_connected(pairs)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     chance = random.Random(5)
     chain = chance.sample(range(500), 500)
@@ -144,8 +158,10 @@ def test_roots_and_subtree_sums_with_chains_hubs_and_loops(spark, depth):
     parents = {0: None, 500: None, **{node: node - 1 for node in range(1, depth + 1)}}
     parents |= {node: depth // 2 for node in range(100, 200)}
     parents |= {300: 300, 301: 302, 302: 303, 303: 301, **{node: node - 1 for node in range(304, 400)}}
-    nodes = literal_rows(spark, [(*link, link[0] * 10**15) for link in parents.items()], "node int, parent int, value bigint")
-    nodes = nodes.withColumn("value", F.when(F.col("node") < 300, F.col("node")).otherwise(F.col("value")))
+    # The values in and below the loops are large enough to overflow a bigint if they circulate.
+    values = {node: node if node < 300 else node * 10**15 for node in parents}
+    rows = [(node, parent, values[node]) for node, parent in parents.items()]
+    nodes = literal_rows(spark, rows, "node int, parent int, value bigint")
 
     lines = {}
     for node in parents:
@@ -154,7 +170,6 @@ def test_roots_and_subtree_sums_with_chains_hubs_and_loops(spark, depth):
             line.append(parents[line[-1]])
         if parents[line[-1]] is None:
             lines[node] = line
-    values = dict(nodes.select("node", "value").collect())
     assert rows_of(find_roots(nodes)) == sorted((node, line[-1], len(line) - 1) for node, line in lines.items())
     assert rows_of(subtree_sums(nodes, ["value"])) == sorted(
         (top, sum(values[node] for node, line in lines.items() if top in line)) for top in lines
@@ -164,7 +179,7 @@ def test_roots_and_subtree_sums_with_chains_hubs_and_loops(spark, depth):
 @pytest.mark.parametrize("broadcast_levels", [1_000, 3])
 def test_ridge_effects_solve_the_normal_equations(spark, broadcast_levels):
     chance = random.Random(6)
-    rows = [(chance.choice("aaabcd"), chance.choice("aaaaaxyz"), chance.choice("pq"), chance.randint(0, 1)) for _ in range(200)]
+    rows = [tuple(map(chance.choice, ["aaabcd", "aaaaaxyz", "pq", [0, 1]])) for _ in range(200)]
     factors = ["rep", "account", "product"]
     frame = literal_rows(spark, rows, "rep string, account string, product string, won int")
 
@@ -174,4 +189,5 @@ def test_ridge_effects_solve_the_normal_equations(spark, broadcast_levels):
     design = np.array([[level in zip(factors, row) for level in levels] for row in rows], float)
     won = np.array([row[-1] for row in rows])
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(len(levels)), design.T @ (won - won.mean()))
-    assert {(row.factor, row.level): row.effect for row in found.collect()} == pytest.approx(dict(zip(levels, effects)), abs=1e-9)
+    solution = {(row.factor, row.level): row.effect for row in found.collect()}
+    assert solution == pytest.approx(dict(zip(levels, effects)), abs=1e-9)

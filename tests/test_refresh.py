@@ -104,7 +104,8 @@ def test_files_are_loaded_once_through_stops_and_resends(warehouse, tmp_path, st
     assert load_new_files(next_run(warehouse), str(inbox), files_per_load=1) == 4
     assert load_new_files(next_run(warehouse), str(inbox)) == 0
 
-    entries = [(f"{number}.csv", "products", 4, 2, 1, 1) for number in range(4)] + [("1.csv", "sales_teams", 2, 1, 0, 1)]
+    entries = [(f"{number}.csv", "products", 4, 2, 1, 1) for number in range(4)]
+    entries.append(("1.csv", "sales_teams", 2, 1, 0, 1))
     assert rows_of(audited_ledger(warehouse)) == sorted(entries)
     assert warehouse.read(QUALITY, raw.REJECTED_LINES).count() == 4
 

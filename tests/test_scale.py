@@ -22,6 +22,7 @@ SLICING_QUERIES = [
     "stalled_deals",
     "stage_win_probability",
     "close_date_slippage",
+    "deal_handoffs",
     "account_concentration",
     "manager_discounting",
 ]
@@ -57,7 +58,8 @@ def test_a_hot_account_is_joined_by_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    deals = spark.range(0, 90_000, numPartitions=16).selectExpr("xxhash64(id) AS id", "string(if(id % 3 = 0, 0, id)) AS account")
+    numbers = spark.range(0, 90_000, numPartitions=16)
+    deals = numbers.selectExpr("xxhash64(id) AS id", "string(if(id % 3 = 0, 0, id)) AS account")
     accounts = spark.range(30_000).selectExpr(*[f"string(id) AS {name}" for name in SCHEMAS["accounts"].names])
     assert largest_task_share(enrich(deals, "accounts", accounts)) < 0.1
 

@@ -25,13 +25,15 @@ def fact_of(spark):
 
 
 def test_a_name_listed_twice_does_not_multiply_deals(fact_of):
-    accounts = [{"account": "north co", "sector": "a"}, {"account": "North Co"}, {"account": "North Co ", "sector": "b"}]
+    sectors = {"north co": "a", "North Co": None, "North Co ": "b"}
+    accounts = [{"account": name, "sector": sector} for name, sector in sectors.items()]
     fact = fact_of([{"account": " NORTH CO"}, {"account": "Ghost Ltd"}, {}], accounts=accounts)
     assert rows_of(fact.select("account", "sector")) == [("Ghost Ltd", None), ("NORTH CO", "b"), (None, None)]
 
 
 def test_reps_take_the_spelling_of_the_roster(fact_of):
-    fact = fact_of([{"sales_agent": "ANN"}, {"sales_agent": "BO"}], sales_teams=[{"sales_agent": "Ann", "manager": "M"}])
+    roster = [{"sales_agent": "Ann", "manager": "M"}]
+    fact = fact_of([{"sales_agent": "ANN"}, {"sales_agent": "BO"}], sales_teams=roster)
     assert rows_of(fact.select("sales_agent", "manager")) == [("Ann", "M"), ("BO", None)]
 
 
@@ -47,7 +49,8 @@ def test_speed_classes(fact_of):
 
 
 def test_statuses(fact_of):
-    deals = [{"sales_agent": str(wins), "deal_stage": "Won" if n < wins else "Lost"} for wins in (4, 5, 6, 7) for n in range(10)]
+    outcomes = {str(wins): ["Won"] * wins + ["Lost"] * (10 - wins) for wins in (4, 5, 6, 7)}
+    deals = [{"sales_agent": rep, "deal_stage": outcome} for rep in outcomes for outcome in outcomes[rep]]
     statuses = rep_scorecard(fact_of(deals)).select("win_rate_pct", "g4g_status")
     assert dict(statuses.collect()) == {40.0: "Red", 50.0: "Red", 60.0: "Yellow", 70.0: "Green"}
 

@@ -21,9 +21,11 @@ from winledger.sources.csv_exports import stream_lines
 from winledger.sources.parquet import stream_source
 from winledger.streaming.alerts import IdleDealAlerts
 from winledger.streaming.batches import catch_up
-from winledger.streaming.bookings import DailyBookings, WinBookingMatch
-from winledger.streaming.deals import CurrentDeals, FactChanges, RepTotals
+from winledger.streaming.bookings import DailyBookings
+from winledger.streaming.deals import CurrentDeals, FactChanges
 from winledger.streaming.exports import ExportStaging
+from winledger.streaming.matching import WinBookingMatch
+from winledger.streaming.rep_totals import RepTotals
 
 TABLES = awkward_tables()
 CHANGES, BOOKINGS = "opportunity_changes", "bookings"
@@ -57,10 +59,25 @@ def test_the_final_result_is_that_of_the_whole_feed(spark, warehouse, awkward_di
     assert_same(job.result(), run_sql(sql_definition(name), awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["idle_deal_alerts", "win_bookings"])
+def test_skipping_old_files_loses_nothing_when_feeds_come_in_order_of_arrival(
+    spark, warehouse, awkward_dir, tmp_path, name
+):
+    make, feeds, _ = JOBS[name]
+    for feed in feeds:
+        rows = sorted(TABLES[feed], key=lambda row: row["received_at"])
+        for number, start in enumerate(range(0, len(rows), len(rows) // 5)):
+            write_source(tmp_path / feed / f"{number}.parquet", feed, rows[start : start + len(rows) // 5])
+    job = make(warehouse, None)
+    catch_up(job.writer(*[stream_source(spark, str(tmp_path / feed), feed, files_per_batch=1) for feed in feeds]))
+    assert_same(job.result(), run_sql(sql_definition(name), awkward_dir))
+
+
 def test_export_files_are_staged_once(spark, warehouse, tmp_path):
     def send_and_run(*numbers):
         for number in numbers:
-            lines = csv_lines("opportunities", [{"opportunity_id": f"D{number}", "deal_stage": " won"}, {"account": "x"}])
+            deals = [{"opportunity_id": f"D{number}", "deal_stage": " won"}, {"account": "no id"}]
+            lines = csv_lines("opportunities", deals)
             write_export(tmp_path / "inbox", "opportunities", f"{number}.csv", [*lines, lines[0], "cut,short"])
         job = ExportStaging(warehouse)
         catch_up(job.writer(stream_lines(spark, str(tmp_path / "inbox"), "opportunities")))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winledger.functions import metrics
-from winledger.functions.arithmetic import ratio, total
+from winledger.functions.arithmetic import ratio, total, totals
 from winledger.functions.labels import is_open
 from winledger.functions.text import filled_key, is_filled, match_key
 from winledger.layers.fact import entries
@@ -48,8 +48,8 @@ def efficiency(deals: DataFrame, accounts: DataFrame, territory_sheet: DataFrame
         )
     )
     stacked = union_all([placed.selectExpr("territory", "1 AS accounts"), work, _names(territory_sheet)])
-    totals = stacked.groupBy("territory").agg(*[total(name).alias(name) for name in stacked.columns[1:]])
-    return totals.withColumns(
+    sums = stacked.groupBy("territory").agg(*totals(*stacked.drop("territory").columns))
+    return sums.withColumns(
         {"revenue_per_account": ratio("won_revenue", "accounts"), "revenue_per_rep": ratio("won_revenue", "reps")}
     )
 

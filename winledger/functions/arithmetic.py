@@ -59,3 +59,8 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     if where is not None:
         value = F.when(where, F.col(value) if isinstance(value, str) else value)
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def totals(*names: str) -> list[Column]:
+    """Aggregates: the `total` of each column, under its own name."""
+    return [total(name).alias(name) for name in names]

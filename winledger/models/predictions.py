@@ -94,10 +94,10 @@ def ranking_quality(tested: DataFrame) -> DataFrame:
 
 def _splits(fact: DataFrame, cutoff: date, labelled: Column, actual: str) -> ScratchTable:
     """The deals to train on or to score, with their `split`; the fact is joined only this once."""
-    closed = F.col("close_date")
-    split = F.when(is_open(), "open").when(labelled & (closed < cutoff), "train").when(labelled & (closed >= cutoff), "test")
-    outcome = F.when(~is_open(), F.col(actual))
-    return ScratchTable(fact.select("opportunity_id", *INPUTS, *named(split=split, actual=outcome)).dropna(subset="split"))
+    is_early = F.col("close_date") < cutoff
+    split = F.when(is_open(), "open").when(labelled & is_early, "train").when(labelled & ~is_early, "test")
+    deals = fact.select("opportunity_id", *INPUTS, *named(split=split, actual=F.when(~is_open(), F.col(actual))))
+    return ScratchTable(deals.where("split IS NOT NULL"))
 
 
 def _training(deals: DataFrame, label: Column) -> DataFrame:

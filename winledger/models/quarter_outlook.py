@@ -19,7 +19,7 @@ from statistics import stdev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winledger.functions.arithmetic import total
+from winledger.functions.arithmetic import total, totals
 from winledger.functions.metrics import if_won
 from winledger.functions.periods import first_day_of, quarter_of, utc_date
 from winledger.functions.text import match_key
@@ -32,6 +32,7 @@ from winledger.storage.scratch import materialize
 
 _TRAILING_DAYS = 90
 _GROUP = ["deal_stage", "idle_band", "is_due"]
+_POSITION = ["quota", "won_revenue", "from_open_deals", "from_new_deals", "variance"]
 
 # A few quarters cannot prove that the whole estimate is closer than this.
 _LEAST_RELATIVE_ERROR = 0.05
@@ -49,6 +50,15 @@ class _Vantage:
     quarter_end: date
 
 
+@dataclass(frozen=True)
+class _Experience:
+    """What earlier quarters tell about deals yet to come, and about the error of the whole estimate."""
+
+    new_share: float
+    new_deal_size: float
+    relative_error: float
+
+
 def quarter_outlook(
     deals: DataFrame,
     changes: DataFrame,
@@ -62,8 +72,6 @@ def quarter_outlook(
     Only wins closed, and changes received, before `as_of` are used, so past days can be replayed.
     The feed must reach back half a year; until then only the revenue already won is counted.
     """
-    quarter = quarter_of(as_of)
-    start = first_day_of(quarter)
     known = changes.where(utc_date("received_at") < as_of)
     vantages = _vantages(known, as_of, earlier_quarters)
     priced = {name: dimensions[name] for name in ("products", "accounts")}
@@ -72,45 +80,13 @@ def quarter_outlook(
             match_key("sales_agent").alias("agent_key"), "close_date", "close_value", "list_price", _size_band()
         )
     )
-    views = materialize(_with_worth(_views(known, vantages), priced, wins))
-    outlooks = _with_yields(views)
-    new_share, new_deal_size, relative_error = _calibrate(outlooks, wins, vantages)
+    outlooks = _with_yields(materialize(_with_worth(_views(known, vantages), priced, wins)))
+    experience = _experience(outlooks, wins, vantages)
 
-    closed, value = F.col("close_date"), F.col("close_value")
-    trailing_start = as_of - timedelta(_TRAILING_DAYS)
-    contributions = union_all(
-        [
-            standing_quotas(quota_sheet).where(F.col("quarter") == start).select("agent_key", "quota"),
-            wins.select(
-                "agent_key",
-                F.when(closed >= start, value).alias("won_revenue"),
-                F.when((closed >= trailing_start) & (value > 0), value * new_share).alias("from_new_deals"),
-            ),
-            outlooks.where("back = 0").select("agent_key", "from_open_deals", "variance"),
-        ]
-    )
-    sums = [total(name).alias(name) for name in contributions.columns[1:]]
-    reps = contributions.groupBy("agent_key").agg(*sums).where("quota > 0")
-    offices = enrich(reps, "sales_teams", dimensions["sales_teams"]).groupBy("regional_office").agg(*sums)
-
-    to_come = F.col("from_open_deals") + F.col("from_new_deals")
-    expected = F.col("won_revenue") + to_come
-    spread = F.sqrt(F.col("variance") + F.col("from_new_deals") * new_deal_size + (relative_error * to_come) ** 2)
-    chance = F.coalesce(_normal_share(F.try_divide(expected - F.col("quota"), spread)), F.lit(0.0))
-    return offices.select(
-        "regional_office",
-        F.lit(quarter).alias("quota_quarter"),
-        "quota",
-        "won_revenue",
-        "from_open_deals",
-        "from_new_deals",
-        *named(
-            expected_revenue=expected,
-            low_revenue=F.greatest(expected - _DECILE_DEVIATIONS * spread, "won_revenue"),
-            high_revenue=expected + _DECILE_DEVIATIONS * spread,
-            hit_probability=F.when(F.expr("won_revenue >= quota"), 1.0).otherwise(chance),
-        ),
-    )
+    reps = _rep_positions(standing_quotas(quota_sheet), wins, outlooks, as_of, experience)
+    offices = enrich(reps, "sales_teams", dimensions["sales_teams"]).groupBy("regional_office")
+    positions = offices.agg(F.lit(quarter_of(as_of)).alias("quota_quarter"), *totals(*_POSITION))
+    return _with_odds(positions, experience)
 
 
 def _vantages(changes: DataFrame, as_of: date, earlier_quarters: int) -> list[_Vantage]:
@@ -193,8 +169,8 @@ def _with_yields(views: DataFrame) -> DataFrame:
     )
 
 
-def _calibrate(outlooks: DataFrame, wins: DataFrame, vantages: list[_Vantage]) -> tuple[float, float, float]:
-    """From the earlier vantages: new deals' share and size, and the overall error."""
+def _experience(outlooks: DataFrame, wins: DataFrame, vantages: list[_Vantage]) -> _Experience:
+    """Collects one row per earlier vantage."""
     is_new, closed = ~F.col("is_open"), F.col("close_date")
     per_vantage = outlooks.where("back > 0").groupBy("back").agg(
         *named(
@@ -213,7 +189,39 @@ def _calibrate(outlooks: DataFrame, wins: DataFrame, vantages: list[_Vantage]) -
     new_deal_size = sum(row.new_squares for row in past) / new_revenue if new_revenue else 0.0
     estimates = [(row.brought, row.from_open_deals + new_share * trailing[row.back]) for row in past]
     misses = [brought / estimate for brought, estimate in estimates if estimate]
-    return new_share, new_deal_size, max(stdev(misses) if len(misses) > 1 else 0.0, _LEAST_RELATIVE_ERROR)
+    return _Experience(new_share, new_deal_size, max(stdev(misses) if len(misses) > 1 else 0.0, _LEAST_RELATIVE_ERROR))
+
+
+def _rep_positions(
+    quotas: DataFrame, wins: DataFrame, outlooks: DataFrame, as_of: date, experience: _Experience
+) -> DataFrame:
+    """The `_POSITION` of every rep who has a quota for the quarter."""
+    start, trailing_start = first_day_of(quarter_of(as_of)), as_of - timedelta(_TRAILING_DAYS)
+    closed, value = F.col("close_date"), F.col("close_value")
+    from_wins = named(
+        won_revenue=F.when(closed >= start, value),
+        from_new_deals=F.when((closed >= trailing_start) & (value > 0), value * experience.new_share),
+    )
+    contributions = [
+        quotas.where(F.col("quarter") == start).select("agent_key", "quota"),
+        wins.select("agent_key", *from_wins),
+        outlooks.where("back = 0").select("agent_key", "from_open_deals", "variance"),
+    ]
+    return union_all(contributions).groupBy("agent_key").agg(*totals(*_POSITION)).where("quota > 0")
+
+
+def _with_odds(positions: DataFrame, experience: _Experience) -> DataFrame:
+    won, quota, new = F.col("won_revenue"), F.col("quota"), F.col("from_new_deals")
+    to_come = F.col("from_open_deals") + new
+    spread = F.sqrt(F.col("variance") + new * experience.new_deal_size + (experience.relative_error * to_come) ** 2)
+    chance = F.coalesce(_normal_share(F.try_divide(won + to_come - quota, spread)), F.lit(0.0))
+    odds = {
+        "expected_revenue": won + to_come,
+        "low_revenue": F.greatest(won + to_come - _DECILE_DEVIATIONS * spread, won),
+        "high_revenue": won + to_come + _DECILE_DEVIATIONS * spread,
+        "hit_probability": F.when(won >= quota, 1.0).otherwise(chance),
+    }
+    return positions.withColumns(odds).drop("variance")
 
 
 def _size_band() -> Column:

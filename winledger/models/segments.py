@@ -1,14 +1,12 @@
 """Customer segments by company size, age and buying."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.layers.fact import entries
-from winledger.operators.frames import literal_rows, run_together
+from winledger.operators.frames import literal_rows
 from winledger.reports.customers import won_per_account
 from winledger.storage.scratch import ScratchTable
 from winledger.storage.warehouse import MODELS, Warehouse
@@ -32,10 +30,9 @@ def segment_accounts(warehouse: Warehouse, deals: DataFrame, accounts: DataFrame
             "account_key", "employees", "year_established", "nvl(won_deals, 0) AS won_deals"
         ),
         accounts=F.count("*"),
-        **{f"{name}_mean": F.expr(f"avg({sql})") for name, sql in FEATURES.items()},
-        **{f"{name}_spread": F.expr(f"if(min({sql}) < max({sql}), stddev_pop({sql}), 0)") for name, sql in FEATURES.items()},
+        **{name: _mean_and_spread(F.expr(feature)) for name, feature in FEATURES.items()},
     )
-    scaling = [(name, profiles.measures[f"{name}_mean"], profiles.measures[f"{name}_spread"]) for name in FEATURES]
+    scaling = [(name, *profiles.measures[name]) for name in FEATURES]
     scaled = [(F.expr(FEATURES[name]) - mean) / spread if spread else F.lit(0.0) for name, mean, spread in scaling]
     points = profiles.rows.withColumn("features", array_to_vector(F.array(*scaled)))
 
@@ -44,16 +41,20 @@ def segment_accounts(warehouse: Warehouse, deals: DataFrame, accounts: DataFrame
         assigned, centres = model.transform(points), [centre.tolist() for centre in model.clusterCenters()]
     else:
         assigned, centres = points.withColumn("prediction", F.lit(0)), [[0.0] * len(FEATURES)]
+    _store_model(warehouse, scaling, centres)
+    return assigned.selectExpr(*profiles.rows.columns, "bigint(prediction + 1) AS segment")
+
+
+def _mean_and_spread(feature: Column) -> Column:
+    """The spread of a constant feature is null, and not the rounding error that it would be divided by."""
+    return F.array(F.avg(feature), F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature)))
 
+
+def _store_model(warehouse: Warehouse, scaling: list[tuple], centres: list[list[float]]) -> None:
+    numbered = [(segment, *centre) for segment, centre in enumerate(centres, start=1)]
+    coordinates = ", ".join(f"{name} double" for name in FEATURES)
     tables = {
-        "segment_scaling": (scaling, "feature string, mean double, spread double"),
-        "segment_centres": (
-            [(number, *centre) for number, centre in enumerate(centres, start=1)],
-            ", ".join(["segment bigint", *[f"{name} double" for name in FEATURES]]),
-        ),
+        "segment_scaling": literal_rows(warehouse.spark, scaling, "feature string, mean double, spread double"),
+        "segment_centres": literal_rows(warehouse.spark, numbered, f"segment bigint, {coordinates}"),
     }
-    run_together(
-        partial(warehouse.store, MODELS, name, literal_rows(warehouse.spark, *table).coalesce(1))
-        for name, table in tables.items()
-    )
-    return assigned.selectExpr(*profiles.rows.columns, "bigint(prediction + 1) AS segment")
+    warehouse.replace_all(MODELS, {name: warehouse.stamped(rows.coalesce(1)) for name, rows in tables.items()})

@@ -105,7 +105,8 @@ def _candidates(purchases: DataFrame, catalogue: DataFrame, count: int) -> DataF
         .withColumn("chance", _chance(own_purchases=F.lit(0)))
         .withColumn("sector_place", F.row_number().over(sector.orderBy(F.desc("chance"), "overall_place")))
     )
-    in_own_series = lookup(heads("series", place="series_place"), favourites, ["sector", "series", "series_place"], "inner")
+    series_heads = heads("series", place="series_place")
+    in_own_series = lookup(series_heads, favourites, ["sector", "series", "series_place"], "inner")
     lists = [
         in_own_series.withColumn("chance", _chance(own_purchases=F.col("count"))),
         lookup(heads(place="sector_place"), favourites, ["sector", "sector_place"], "inner"),

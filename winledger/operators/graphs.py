@@ -1,7 +1,7 @@
 """Graph operators that finish in a logarithmic number of passes, however long the chains are.
 
-Every pass is written to the shared folder and its predecessor is removed. Hubs are safe: values
-flow to a hub through aggregations, and from it through joins that adaptive execution can split.
+Every pass is written to the shared folder, so a lost executor costs one pass at most. Hubs are safe:
+values flow to a hub through aggregations, and from it through joins that adaptive execution splits.
 """
 
 from collections.abc import Sequence

@@ -13,6 +13,9 @@ from winledger.operators.frames import union_all
 from winledger.operators.joins import lookup
 from winledger.storage.scratch import ScratchTable
 
+# Wildcard patterns are hashed in stretches of this many characters.
+_STRETCH = 256
+
 # More blocks make the kept part longer and so more selective, at the price of more rows per name.
 _BLOCKS = 5
 
@@ -22,15 +25,12 @@ _SMALL_SIDE = 16
 
 
 def one_edit_links(names: DataFrame) -> DataFrame:
-    """Edges (`node`, `neighbour`) that connect distinct `name`s just as all one-edit pairs would.
+    """Edges (`node`, `neighbour`) that connect distinct, non-empty `name`s just as all one-edit pairs would.
 
     Each name yields its patterns with one wildcard, on a character or between two. Names that share
     a pattern are all one edit apart, so linking each to the least of them is enough.
     """
-    halves = "left(name, slot DIV 2), substr(name, (slot + 1) DIV 2 + 1)"
-    patterns = names.selectExpr("name", "explode(sequence(0, 2 * length(name))) AS slot").selectExpr(
-        "name", f"xxhash64(1, {halves}) AS pattern", f"xxhash64(2, {halves}) AS checksum"
-    )
+    patterns = _wildcard_patterns(names)
     key = ["pattern", "checksum"]
     shared = patterns.groupBy(*key).count().where("count > 1").drop("count")
     members = ScratchTable(lookup(patterns, shared, key, "left_semi")).rows
@@ -38,6 +38,29 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     return lookup(members, least, key).where("name != neighbour").selectExpr("name AS node", "neighbour")
 
 
+def _wildcard_patterns(names: DataFrame) -> DataFrame:
+    """A 128-bit hash of each pattern. `added` is 1 if the wildcard stands between characters, else 0.
+
+    The text around a stretch is hashed once for all wildcards in it, which keeps very long names cheap.
+    """
+    start = f"stretch * {_STRETCH}"
+    around = f"left(name, {start}), substr(name, {start} + {_STRETCH} - added + 1)"
+    inside = "left(text, slot), substr(text, slot + 2 - added)"
+    return (
+        names.selectExpr("name", "explode(array(0, 1)) AS added")
+        .selectExpr("*", f"explode(sequence(0, (length(name) + added - 1) DIV {_STRETCH})) AS stretch")
+        .selectExpr(
+            "name",
+            "added",
+            f"substr(name, {start} + 1, {_STRETCH} - added) AS text",
+            f"xxhash64(1, {around}) AS one_hash",
+            f"xxhash64(2, {around}) AS other_hash",
+        )
+        .selectExpr("*", "explode(sequence(0, length(text) + added - 1)) AS slot")
+        .selectExpr("name", f"xxhash64(one_hash, {inside}) AS pattern", f"xxhash64(other_hash, {inside}) AS checksum")
+    )
+
+
 def nearest_within_two_edits(probes: DataFrame, listed: DataFrame, small_side: int = _SMALL_SIDE) -> DataFrame:
     """For each of `probes`, the `nearest` of the `listed` names of its scope and its `distance`.
 

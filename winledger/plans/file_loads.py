@@ -38,7 +38,7 @@ def load_new_files(
     """Load every file in `folder` that the ledger lacks, and return how many there were.
 
     Files are taken `files_per_load` at a time until none is left. `before_append` is told the name
-    of each table before a load reaches it. Use a warehouse that `refresh` does not also fill.
+    of each table before a load reaches it. A warehouse is filled either this way or by `refresh`.
     """
     _create_tables(warehouse)
     ledger = warehouse.table(RAW, LEDGER)
@@ -54,7 +54,7 @@ def audited_ledger(warehouse: Warehouse) -> DataFrame:
 
     A file's lines still add up only if no load lost or doubled a row.
     """
-    rows = union_all(warehouse.read(RAW, name).select(F.lit(name).alias("source_table"), "file_name") for name in EXPORTS)
+    rows = union_all(warehouse.read(RAW, export).withColumn("source_table", F.lit(export)) for export in EXPORTS)
     stored = rows.groupBy(*FILE_KEY).agg(F.count("*").alias("landed_rows"))
     ledger = warehouse.read(RAW, LEDGER).drop("landed_rows")
     return ledger.join(stored, ["file_name", "source_table"], "left").fillna({"landed_rows": 0})

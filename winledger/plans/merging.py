@@ -37,7 +37,9 @@ def accepted_changes(stored: DataFrame, changes: DataFrame, *also: Column) -> Da
 def merge_changes(deals: KeyedTable, changes: DataFrame) -> None:
     """Apply a batch of staged changes to a table of deals: inserts, updates and deletes in one commit."""
     stored = deals.all_versions()
-    deals.upsert(accepted_changes(stored, changes.select(*stored.columns)))
+    # A row that is older than the whole batch outranks none of it, so Parquet may skip the settled files.
+    rivals = stored.where(F.col("changed_at") >= changes.agg(F.min("changed_at")).scalar())
+    deals.upsert(accepted_changes(rivals, changes.select(*stored.columns)))
 
 
 def live_deals(deals: KeyedTable) -> DataFrame:

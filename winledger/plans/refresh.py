@@ -14,6 +14,7 @@ from winledger.layers import aggregates, raw
 from winledger.layers.fact import sales_fact
 from winledger.layers.staging import stage, staged_name
 from winledger.operators.frames import run_together
+from winledger.plans.file_loads import LEDGER
 from winledger.quality import counts, integrity, profiles
 from winledger.sources.schemas import DIMENSION_NAMES, EXPORTS
 from winledger.storage.scratch import ScratchTable
@@ -56,6 +57,8 @@ DERIVATIONS = [derivation for wave in WAVES for derivation in wave]
 
 def refresh(warehouse: Warehouse, source_folder: str) -> None:
     """Replace all eleven tables from the CSV exports in `source_folder`, and record the checks."""
+    if warehouse.table(RAW, LEDGER).exists():
+        raise ValueError(f"{warehouse.root} is loaded file by file; replacing its raw tables would void the ledger")
     raw.ingest_csv(warehouse, source_folder)
     rebuild(warehouse)
     record_checks(warehouse)

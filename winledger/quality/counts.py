@@ -1,17 +1,24 @@
 """Row counts, and their reconciliation from layer to layer."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winledger.functions.arithmetic import total
+from winledger.functions.arithmetic import total, totals
 from winledger.layers.staging import is_record, staged_name
-from winledger.operators.frames import fan_out, named, union_all
+from winledger.operators.frames import named, union_all
 from winledger.quality import QualityError
 from winledger.sources.schemas import EXPORTS
 
 
+class _Step(NamedTuple):
+    source: str
+    target: str
+    drops: Column
+
+
 def row_counts(tables: Mapping[str, DataFrame], column: str = "row_count") -> DataFrame:
     """One row per table with its number of rows. Parquet answers this from its footers."""
     return union_all(
@@ -22,8 +29,7 @@ def row_counts(tables: Mapping[str, DataFrame], column: str = "row_count") -> Da
 def side_by_side(*counts: DataFrame) -> DataFrame:
     """Merge frames of counts by `table_name`; a count that a table lacks is 0."""
     stacked = union_all(counts)
-    figures = [total(name).alias(name) for name in stacked.columns if name != "table_name"]
-    return stacked.groupBy("table_name").agg(*figures)
+    return stacked.groupBy("table_name").agg(*totals(*stacked.drop("table_name").columns))
 
 
 def require_same_rows(source: DataFrame, target: DataFrame, what: str) -> None:
@@ -39,33 +45,14 @@ def row_reconciliation(tables: Mapping[str, DataFrame]) -> DataFrame:
     `tables` holds the four raw, four staging and three analytics tables by name. An aggregate counts
     with the deals that it covers. Each table is scanned once.
     """
-    steps = [(export, staged_name(export), ~is_record(export)) for export in EXPORTS] + [
-        ("stg_opportunities", "sales_fact", F.lit(False)),
-        ("sales_fact", "quarterly_metrics_agg", F.isnull("close_date")),
-        ("sales_fact", "rep_performance_agg", F.lit(False)),
+    steps = [_Step(export, staged_name(export), ~is_record(export)) for export in EXPORTS] + [
+        _Step("stg_opportunities", "sales_fact", F.lit(False)),
+        _Step("sales_fact", "quarterly_metrics_agg", F.isnull("close_date")),
+        _Step("sales_fact", "rep_performance_agg", F.lit(False)),
     ]
-
-    def sides(name: str, rows: DataFrame) -> DataFrame:
-        size, none = total("total_deals") if "total_deals" in rows.columns else F.count("*"), F.lit(0)
-
-        def side(source: str, target: str, dropped: Column) -> Column:
-            is_source = source == name
-            return F.struct(
-                *named(
-                    source=F.lit(source),
-                    target=F.lit(target),
-                    source_rows=size if is_source else none,
-                    target_rows=none if is_source else size,
-                    expected_drops=F.count_if(dropped) if is_source else none,
-                )
-            )
-
-        own = [side(*step) for step in steps if name in step[:2]]
-        return rows.agg(F.array(*own).alias("sides")).select(F.inline("sides"))
-
     difference = F.sum("target_rows") - F.sum("source_rows")
     return (
-        union_all(sides(name, rows) for name, rows in tables.items())
+        union_all(_counts_for_steps(name, rows, steps) for name, rows in tables.items())
         .groupBy("source", "target")
         .agg(
             *named(
@@ -77,3 +64,22 @@ def row_reconciliation(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     )
+
+
+def _counts_for_steps(table: str, rows: DataFrame, steps: Sequence[_Step]) -> DataFrame:
+    """One row for each step that a table takes part in, with the counts of the table's own side."""
+    size = total("total_deals") if "total_deals" in rows.columns else F.count("*")
+    sides = [
+        F.struct(
+            *named(
+                source=F.lit(step.source),
+                target=F.lit(step.target),
+                source_rows=size if table == step.source else F.lit(0),
+                target_rows=size if table == step.target else F.lit(0),
+                expected_drops=F.count_if(step.drops) if table == step.source else F.lit(0),
+            )
+        )
+        for step in steps
+        if table in (step.source, step.target)
+    ]
+    return rows.agg(F.array(*sides).alias("sides")).select(F.inline("sides"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winledger.functions.arithmetic import total
+from winledger.functions.arithmetic import total, totals
 from winledger.functions.metrics import if_won
 from winledger.functions.text import match_key
 from winledger.operators.frames import fan_out, literal_rows, named, union_all
@@ -25,7 +25,7 @@ def key_usage(deals: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
     """
     names = [{"dimension": F.lit(name), "match_key": match_key(DIMENSION_NAMES[name])} for name in dimensions]
     used = deals.select(fan_out(names), *named(deals=F.lit(1), won_revenue=if_won("close_value")))
-    figures = [total(name).alias(name) for name in ("row_count", "variants", "deals", "won_revenue")]
+    figures = totals("row_count", "variants", "deals", "won_revenue")
     return union_all([used, _variants(dimensions)]).groupBy(*_KEY).agg(*figures)
 
 

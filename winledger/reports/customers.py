@@ -21,16 +21,9 @@ def new_vs_expansion(deals: DataFrame) -> DataFrame:
         .groupBy(filled_key("account").alias("account_key"), "close_date")
         .agg(*named(won_deals=F.count("*"), revenue=total("close_value")))
     )
-    previous_day = F.lag("close_date").over(Window.partitionBy("account_key").orderBy("close_date"))
-    is_customer, month = F.isnotnull("account_key"), month_start("close_date")
-    typed = purchase_days.withColumn("previous_day", previous_day).withColumns(
-        {
-            "close_month": month,
-            "revenue_type": F.when(~is_customer, "unattributed")
-            .when(F.isnull("previous_day"), "new")
-            .otherwise("expansion"),
-        }
-    )
+    is_first = F.col("close_date") == F.min("close_date").over(Window.partitionBy("account_key"))
+    revenue_type = F.when(F.isnull("account_key"), "unattributed").when(is_first, "new").otherwise("expansion")
+    typed = purchase_days.withColumns({"close_month": month_start("close_date"), "revenue_type": revenue_type})
     monthly = typed.groupBy("close_month", "revenue_type").agg(
         *named(won_deals=F.sum("won_deals"), customers=F.count_distinct("account_key"), revenue=F.sum("revenue"))
     )

@@ -6,7 +6,8 @@ WITH purchases AS (
     FROM stg_opportunities
     WHERE is_won AND close_date IS NOT NULL AND account <> ''
 )
-SELECT year(cohort) || '-Q' || quarter(cohort) AS cohort_quarter, date_diff('month', cohort, bought) // 3 AS quarters_since,
+SELECT year(cohort) || '-Q' || quarter(cohort) AS cohort_quarter,
+    date_diff('month', cohort, bought) // 3 AS quarters_since,
     cohort_size, count(DISTINCT customer) AS buying_customers, buying_customers / cohort_size AS retention,
     coalesce(sum(close_value), 0)::BIGINT AS revenue
 FROM purchases

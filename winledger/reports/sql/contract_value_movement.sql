@@ -7,7 +7,8 @@ WITH terms AS (
     WHERE amount IS NOT NULL AND contract_months > 0 AND account_key <> ''
 ), balances AS (
     SELECT account_key, month_start, sum(CASE
-        WHEN date_diff('month', began, month_start) BETWEEN 0 AND contract_months - 1 THEN acv_cents ELSE 0 END) AS later
+        WHEN date_diff('month', began, month_start) BETWEEN 0 AND contract_months - 1 THEN acv_cents
+        ELSE 0 END) AS later
     FROM terms, (SELECT unnest(generate_series(min(began), max(began), INTERVAL 1 MONTH)) AS month_start FROM terms)
     GROUP BY ALL
 )

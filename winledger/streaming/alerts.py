@@ -42,14 +42,19 @@ class IdleDealAlerts:
         self.activity.append(self._per_period(stage_changes(feed)), batch)
 
         earlier_clock = F.lit(self.alerts.table.current().marks.get("clock")).cast("bigint")
-        (clock,) = feed.agg(F.greatest(F.max(F.unix_micros("changed_at")), earlier_clock)).first()
-        activity = self.activity.read()
-        overdue = activity.where(F.col("last.at").between(earlier_clock - self._limit, F.lit(clock) - self._limit))
+        saved_at = F.unix_micros("changed_at")
+        since, clock = feed.agg(
+            F.least(F.min(saved_at), earlier_clock), F.greatest(F.max(saved_at), earlier_clock)
+        ).first()
+
+        # An alert that fell due before `since` cannot be affected, so older activity is not read.
+        recent = self.activity.read().where(F.col("last.at") >= F.lit(since) - self._limit)
+        overdue = recent.where(F.col("last.at").between(earlier_clock - self._limit, F.lit(clock) - self._limit))
         affected = union_all([self.activity.read_batch(batch), overdue]).select(*DEAL).distinct()
 
-        due = self._due_alerts(lookup(activity, affected, DEAL, "left_semi"), F.lit(clock))
+        due = self._due_alerts(lookup(recent, affected, DEAL, "left_semi"), F.lit(clock))
         self.alerts.create(due.schema)
-        standing = self.alerts.rows_for(affected).where("NOT is_withdrawn")
+        standing = self.alerts.rows_for(affected).where(~F.col("is_withdrawn") & (F.unix_micros("alert_at") >= since))
         differences = (
             union_all([due, standing.withColumn("is_withdrawn", F.lit(True))])
             .groupBy(*_ALERT)
@@ -72,7 +77,8 @@ class IdleDealAlerts:
         next_touch = F.coalesce(F.lead("first_at").over(Window.partitionBy(*DEAL).orderBy("period")), clock)
         silences = _merged(activity).select(*DEAL, "last.*", next_touch.alias("until"))
         alerts = silences.where(f"is_open AND until - at > {self._limit}")
-        return alerts.selectExpr(*_ALERT[:-1], f"timestamp_micros(at + {self._limit}) AS alert_at", "false AS is_withdrawn")
+        timed = alerts.withColumn("alert_at", F.timestamp_micros(F.col("at") + self._limit))
+        return timed.selectExpr(*_ALERT, "false AS is_withdrawn")
 
 
 def _merged(activity: DataFrame) -> DataFrame:

@@ -35,3 +35,9 @@ def first_deliveries(batch: DataFrame, seen: Table, key: str) -> DataFrame:
         return rows
     least, greatest = batch.agg(F.min(key), F.max(key)).first()
     return rows.join(seen.read().where(F.col(key).between(least, greatest)), key, "left_anti")
+
+
+def append_first_deliveries(rows: DataFrame, seen: Table, key: str, batch: int) -> DataFrame:
+    """Append a batch's `first_deliveries` to `seen` and read them back; a retry gets the same rows."""
+    seen.append(first_deliveries(rows, seen, key), batch)
+    return seen.read_batch(batch)

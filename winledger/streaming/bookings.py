@@ -1,4 +1,4 @@
-"""Live views of the billing feed: daily totals, and bookings matched with the CRM's wins."""
+"""Running daily totals of the billing feed."""
 
 from functools import partial
 
@@ -6,18 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from winledger.functions.arithmetic import total
-from winledger.functions.periods import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
-from winledger.layers.staging import stage_changes
+from winledger.functions.arithmetic import totals
+from winledger.functions.periods import MICROS_PER_HOUR, utc_date
 from winledger.operators.frames import named, run_together, union_all
-from winledger.storage.tables import Table
-from winledger.storage.upserts import KeyedTable
 from winledger.storage.warehouse import ANALYTICS, QUALITY, STAGING, Warehouse
-from winledger.streaming.batches import first_deliveries, for_each_batch
-
-# The columns that matching keeps of each feed, starting with the one that identifies a row.
-_WIN = ["change_id", "opportunity_id", "changed_at", "close_value"]
-_BOOKING = ["booking_id", "opportunity_id", "booked_at", "amount"]
+from winledger.streaming.batches import append_first_deliveries, for_each_batch
 
 
 class DailyBookings:
@@ -36,9 +29,8 @@ class DailyBookings:
 
     def write_batch(self, bookings: DataFrame, batch: int) -> None:
         """Record the bookings that are new in a batch, and add them to the totals and the late list."""
-        _record_new(self.received, bookings, "booking_id", batch)
+        fresh = append_first_deliveries(bookings, self.received, "booking_id", batch)
         is_late = F.unix_micros("received_at") - F.unix_micros("booked_at") > self._allowed_delay
-        fresh = self.received.read_batch(batch)
         run_together(
             [partial(self.late.append, fresh.where(is_late), batch), partial(self._add, fresh, is_late, batch)]
         )
@@ -58,80 +50,5 @@ class DailyBookings:
             figures[f"{kind}_amount"] = F.when(applies, F.col("amount")).cast("decimal(38,2)")
         rows = fresh.select(utc_date("booked_at").alias("booking_date"), *named(**figures))
         rows = union_all([rows, self.totals.read()]) if self.totals.exists() else rows
-        sums = rows.groupBy("booking_date").agg(*[total(name).alias(name) for name in figures])
+        sums = rows.groupBy("booking_date").agg(*totals(*figures))
         self.totals.replace(sums, batch=batch)
-
-
-class WinBookingMatch:
-    """Pairs each win in the CRM feed with the bookings of its deal that lie close to it in time.
-
-    A win without a booking is listed at once, and that row is withdrawn when one arrives. Both sides
-    are kept in tables and not in join state, so no match is lost however late either side comes.
-    """
-
-    def __init__(self, warehouse: Warehouse, days_before: int = 7, days_after: int = 30) -> None:
-        self.wins = warehouse.table(STAGING, "matchable_wins")
-        self.bookings = warehouse.table(STAGING, "matchable_bookings")
-        self.matches = KeyedTable(warehouse.table(ANALYTICS, "win_bookings"), ["change_id", "booking_id"])
-        self._warehouse = warehouse
-        self._before = days_before * MICROS_PER_DAY
-        self._after = days_after * MICROS_PER_DAY
-
-    def writer(self, change_feed: DataFrame, billing_feed: DataFrame) -> DataStreamWriter:
-        """The job over both raw feeds. They form one stream, so one checkpoint covers both."""
-        wins = stage_changes(change_feed).where("is_won AND NOT is_deleted").select(*_WIN)
-        events = union_all([wins, billing_feed.select(*_BOOKING)])
-        return for_each_batch(events, self._warehouse, "win_booking_match", self.write_batch)
-
-    def write_batch(self, events: DataFrame, batch: int) -> None:
-        """Record a batch's new wins and bookings, and write the pairs that they complete."""
-        if self.matches.table.has_batch(batch):
-            return
-        sides = [(self.wins, _WIN), (self.bookings, _BOOKING)]
-        run_together(
-            partial(_record_new, table, events.where(F.isnotnull(names[0])).select(*names), names[0], batch)
-            for table, names in sides
-        )
-        new_wins, new_bookings = self.wins.read_batch(batch), self.bookings.read_batch(batch)
-        near_bookings, near_wins = run_together(
-            [
-                partial(_near, self.bookings.read(), "booked_at", new_wins, "changed_at", self._before, self._after),
-                partial(
-                    _near, self.wins.read_other_batches(batch), "changed_at", new_bookings, "booked_at", self._after, self._before
-                ),
-            ]
-        )
-        first_pairs, later_pairs = self._pairs(new_wins, near_bookings), self._pairs(near_wins, new_bookings)
-        unmatched = new_wins.join(first_pairs.select("change_id").distinct(), "change_id", "left_anti")
-        standing = union_all([first_pairs, later_pairs, unmatched]).withColumn("is_withdrawn", F.lit(False))
-        withdrawn = later_pairs.select("change_id").distinct().withColumn("is_withdrawn", F.lit(True))
-        self.matches.upsert(union_all([standing, withdrawn]), batch=batch)
-
-    def result(self) -> DataFrame:
-        """The matching pairs, and the wins that no booking has matched so far."""
-        return self.matches.read().where("NOT is_withdrawn").selectExpr(
-            "change_id", "booking_id", *_WIN[1:], "booked_at", "double(amount) AS amount"
-        )
-
-    def _pairs(self, wins: DataFrame, bookings: DataFrame) -> DataFrame:
-        """A band join: a win meets only the bookings in the one or two time bands that its window touches."""
-        width = self._before + self._after + 1
-        won, booked = F.unix_micros("changed_at"), F.unix_micros("booked_at")
-        earliest, latest = won - self._before, won + self._after
-
-        def band(instant: Column) -> Column:
-            return instant - F.pmod(instant, F.lit(width))
-
-        banded = wins.withColumn("band", F.explode(F.array_distinct(F.array(band(earliest), band(latest)))))
-        candidates = banded.join(bookings.withColumn("band", band(booked)), ["opportunity_id", "band"])
-        return candidates.where(booked.between(earliest, latest)).drop("band")
-
-
-def _record_new(table: Table, rows: DataFrame, key: str, batch: int) -> None:
-    table.append(first_deliveries(rows, table, key), batch)
-
-
-def _near(stored: DataFrame, column: str, fresh: DataFrame, anchor: str, before: int, after: int) -> DataFrame:
-    """The stored rows within reach of any fresh one, as a range filter that lets Parquet skip the rest."""
-    first, last = fresh.agg(F.min(F.unix_micros(anchor)) - before, F.max(F.unix_micros(anchor)) + after).first()
-    return stored.where(F.col(column).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))

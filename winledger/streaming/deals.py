@@ -1,20 +1,14 @@
-"""Live tables of deals and reps, from the CRM's change feed."""
+"""Live tables of deals, from the CRM's change feed."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from winledger.functions.arithmetic import rounded_percent, total
-from winledger.functions.metrics import if_won
-from winledger.functions.text import match_key
-from winledger.history.changes import CHANGE_ORDER, DEAL, latest_changes, leaves_deal_open
-from winledger.layers.fact import enrich, resolved, sales_fact
+from winledger.history.changes import DEAL, latest_changes
+from winledger.layers.fact import resolved, sales_fact
 from winledger.layers.staging import stage_changes
-from winledger.operators.frames import fan_out, named, union_all
 from winledger.plans.merging import live_deals
-from winledger.storage.scratch import ScratchTable
 from winledger.storage.upserts import KeyedTable
 from winledger.storage.warehouse import ANALYTICS, STAGING, Warehouse
 from winledger.streaming.batches import first_deliveries, for_each_batch
@@ -94,67 +88,3 @@ class CurrentDeals:
     def result(self) -> DataFrame:
         """The deals that are not deleted."""
         return live_deals(self.deals)
-
-
-class RepTotals:
-    """Keeps each rep's won, lost and open deals, taking back what a deal counted before it changed.
-
-    A second table remembers what each deal counts for. Only the reps whose deals changed are rewritten.
-    """
-
-    FIGURES = ("won_deals", "lost_deals", "open_deals", "won_revenue", "open_value")
-
-    def __init__(self, warehouse: Warehouse, products: DataFrame) -> None:
-        self.totals = KeyedTable(warehouse.table(ANALYTICS, "rep_totals"), ["agent_key"])
-        self.counted = KeyedTable(warehouse.table(STAGING, "counted_deals"), DEAL)
-        self._warehouse = warehouse
-        self._products = products
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        """The job over the raw change feed."""
-        return for_each_batch(stage_changes(feed), self._warehouse, "rep_totals", self.write_batch)
-
-    def write_batch(self, changes: DataFrame, batch: int) -> None:
-        """Move the totals by the difference that a batch of staged changes makes.
-
-        The totals are written first. If the job stops before the deals follow, the retry finds the
-        same difference, and the totals already have its batch number.
-        """
-        if self.counted.table.has_batch(batch):
-            return
-        with ScratchTable(self._replacements(changes)) as replaced:
-            if not self.totals.table.has_batch(batch):
-                self.totals.upsert(self._moved_totals(replaced.rows), batch=batch)
-            self.counted.upsert(replaced.rows.drop("before"), batch=batch)
-
-    def result(self) -> DataFrame:
-        """The totals of the reps who hold a deal."""
-        deals = F.expr("won_deals + lost_deals + open_deals")
-        return self.totals.read().where(deals > 0).withColumn("win_rate_pct", rounded_percent(F.col("won_deals"), deals))
-
-    def _replacements(self, changes: DataFrame) -> DataFrame:
-        """What each deal with a newer change `counts` for now, and what it counted for `before`."""
-        is_open, exists = leaves_deal_open(), ~F.col("is_deleted")
-        figures = [F.col("is_won"), F.col("is_lost"), is_open, if_won("close_value"), F.when(is_open, F.col("list_price"))]
-        counts = F.struct(
-            match_key("sales_agent").alias("agent_key"),
-            *[figure.cast("bigint").alias(name) for name, figure in zip(self.FIGURES, figures)],
-        )
-        priced = enrich(changes, "products", self._products)
-        incoming = latest_changes(priced.select(*DEAL, *CHANGE_ORDER, F.when(exists, counts).alias("counts")))
-        self.counted.create(incoming.schema)
-        known = self.counted.rows_for(changes.select(*DEAL).distinct()).select(
-            *DEAL, *named(known_position=F.struct(*CHANGE_ORDER), before=F.col("counts"))
-        )
-        is_newer = F.isnull("known_position") | (F.struct(*CHANGE_ORDER) > F.col("known_position"))
-        return incoming.join(known, DEAL, "left").where(is_newer).drop("known_position")
-
-    def _moved_totals(self, replaced: DataFrame) -> DataFrame:
-        added = replaced.where("counts IS NOT NULL").select("counts.*")
-        taken_back = replaced.where("before IS NOT NULL").selectExpr(
-            "before.agent_key", *[f"-before.{name} AS {name}" for name in self.FIGURES]
-        )
-        steps = union_all([added, taken_back])
-        self.totals.create(steps.schema)
-        standing = self.totals.rows_for(steps.select("agent_key").distinct())
-        return union_all([standing, steps]).groupBy("agent_key").agg(*[total(name).alias(name) for name in self.FIGURES])
