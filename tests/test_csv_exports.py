@@ -65,6 +65,14 @@ def test_a_file_split_over_many_tasks_survives_the_trip(spark, tmp_path, configu
     assert load(spark, tmp_path) == (sorted(("p.csv", *record) for record in records), {}, 1)
 
 
+def test_headers_are_still_found_after_the_cached_lines_are_lost(spark, tmp_path):
+    for number in range(12):
+        write_export(tmp_path, "products", f"{number}.csv", ["not,a,record", "a,b,1"])
+    with csv_exports.classified_lines(csv_exports.read_lines(spark, str(tmp_path))) as lines:
+        spark.catalog.clearCache()
+        assert rows_of(csv_exports.landed_rows(lines, "products").drop("file_name")) == [("a", "b", "1")] * 12
+
+
 def test_file_names_with_special_characters(spark, tmp_path):
     name = "week 1+2 [é] {50%}.csv"
     write_export(tmp_path, "products", name, [HEADER, "a,b,1"])

@@ -91,19 +91,16 @@ def probability(log_odds: Column) -> Column:
 
 def _fit_regression(examples: DataFrame, is_binary: bool) -> Regression:
     """Deals with equal terms become one weighted row, so the solver's passes do not grow with the deals."""
-    count = examples.count()
-    if not count:
+    if examples.isEmpty():
         neutral = literal_rows(examples.sparkSession, [[0.0], [float(is_binary)]], "label double")
         examples = union_all([examples, neutral])
-    profiles = (
-        _with_terms(examples)
-        .groupBy(*_TERMS, *(["label"] if is_binary else []))
-        .agg(*named(mean_label=F.avg("label"), deals=F.count("*")))
-    )
+    grouped = _with_terms(examples).groupBy(*_TERMS, *(["label"] if is_binary else []))
     estimator = LogisticRegression if is_binary else partial(LinearRegression, solver="l-bfgs")
-    penalty = _PRIOR_DEALS["regression"] * (_COIN_VARIANCE if is_binary else 1) / max(count, 1)
     settings = {"labelCol": "mean_label", "weightCol": "deals", "standardization": False, "maxIter": 25}
-    return estimator(regParam=penalty, **settings).fit(_hashed(profiles))
+    weighted = grouped.agg(*named(mean_label=F.avg("label"), deals=F.count("*")))
+    with ScratchTable(weighted, deals=F.sum("deals")) as profiles:
+        penalty = _PRIOR_DEALS["regression"] * (_COIN_VARIANCE if is_binary else 1) / profiles.measures["deals"]
+        return estimator(regParam=penalty, **settings).fit(_hashed(profiles.rows))
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:

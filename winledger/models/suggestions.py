@@ -17,7 +17,7 @@ from winledger.functions.text import match_key
 from winledger.layers.fact import entries
 from winledger.operators.frames import named, union_all
 from winledger.operators.joins import lookup
-from winledger.storage.scratch import ScratchTable
+from winledger.storage.scratch import ScratchTable, materialize
 from winledger.storage.warehouse import MODELS, Warehouse
 
 # How many purchases the taste of the whole sector counts for in that of one customer.
@@ -100,7 +100,7 @@ def _candidates(purchases: DataFrame, catalogue: DataFrame, count: int) -> DataF
     sector = Window.partitionBy("sector")
     taste = _SECTOR_WEIGHT * F.count("*") / F.sum(F.count("*")).over(sector)
     tastes = purchases.groupBy("sector", "series").agg(taste.alias("taste"))
-    favourites = (
+    favourites = materialize(
         tastes.join(catalogue, "series")
         .withColumn("chance", _chance(own_purchases=F.lit(0)))
         .withColumn("sector_place", F.row_number().over(sector.orderBy(F.desc("chance"), "overall_place")))

@@ -38,6 +38,12 @@ def fan_out(variants: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*[F.struct(*named(**variant)) for variant in variants]))
 
 
+def spread(stored: DataFrame) -> DataFrame:
+    """Give every core a share of a compactly stored table whose rows are about to be multiplied."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if len(stored.inputFiles()) < cores else stored
+
+
 def run_together(actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few independent Spark actions at once, so that small ones do not idle the cluster."""
     spark = SparkSession.active()

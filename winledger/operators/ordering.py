@@ -118,7 +118,9 @@ class OrderedGroups:
         summary = F.struct(*[value.alias(name) for name, value in carried.items()])
         summaries = self._sliced(rows, "inner").groupBy(*piece).agg(summary.alias("_carried"))
         joined = lookup(self._sliced(rows, "left"), F.broadcast(summaries), piece, nulls_match=True)
-        return joined.withColumns(columns).drop("_slice", "_carried")
+        # A stated partition count keeps adaptive execution from merging the slices again.
+        apart = joined.repartition(_shuffle_partitions(rows.sparkSession), *piece)
+        return apart.withColumns(columns).drop("_slice", "_carried")
 
     def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
         """Add `_slice`, the number of cuts below each row, by a binary search unrolled for codegen."""

@@ -9,9 +9,9 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winledger.operators.frames import union_all
+from winledger.operators.frames import spread, union_all
 from winledger.operators.joins import lookup
-from winledger.storage.scratch import ScratchTable
+from winledger.storage.scratch import ScratchTable, materialize
 
 # Wildcard patterns are hashed in stretches of this many characters.
 _STRETCH = 256
@@ -30,10 +30,9 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     Each name yields its patterns with one wildcard, on a character or between two. Names that share
     a pattern are all one edit apart, so linking each to the least of them is enough.
     """
-    patterns = _wildcard_patterns(names)
-    key = ["pattern", "checksum"]
-    shared = patterns.groupBy(*key).count().where("count > 1").drop("count")
-    members = ScratchTable(lookup(patterns, shared, key, "left_semi")).rows
+    patterns, key = _wildcard_patterns(spread(names)), ["pattern", "checksum"]
+    with ScratchTable(patterns.groupBy("pattern").count().where("count > 1").drop("count")) as shared:
+        members = materialize(lookup(patterns, shared.rows, ["pattern"], "left_semi"))
     least = members.groupBy(*key).agg(F.min("name").alias("neighbour"))
     return lookup(members, least, key).where("name != neighbour").selectExpr("name AS node", "neighbour")
 
@@ -75,13 +74,15 @@ def nearest_within_two_edits(probes: DataFrame, listed: DataFrame, small_side: i
         side.selectExpr("scope", "name", f"{is_listed} AS is_listed", "xxhash64(scope) AS bucket", "name AS rest")
         for side, is_listed in ((probes, False), (listed, True))
     )
-    settled = []
-    while True:
-        bucketed = ScratchTable(_shared_buckets(entries, small_side), crowded=F.count_if("is_crowded"))
-        settled.append(bucketed.rows.where("NOT is_crowded"))
-        if not bucketed.measures["crowded"]:
-            break
-        entries = bucketed.rows.where("is_crowded").distinct()
+    settled, is_crowded = [], True
+    while is_crowded:
+        finer = _cut(spread(entries))
+        buckets = ScratchTable(_shared_buckets(finer, small_side), is_crowded=F.bool_or("is_crowded"))
+        # Spark sizes exploded rows like their input, so `finer` must not be a side that it may broadcast.
+        members = materialize(lookup(finer, buckets.rows, ["bucket"], "left_semi"))
+        crowded, is_crowded = buckets.rows.where("is_crowded"), buckets.measures["is_crowded"]
+        settled.append(lookup(members, crowded, ["bucket"], "left_anti") if is_crowded else members)
+        entries = lookup(members, crowded, ["bucket"], "left_semi").distinct()
 
     entries = union_all(settled)
     candidates = entries.where("is_listed").selectExpr("scope", "bucket", "name AS nearest")
@@ -92,20 +93,18 @@ def nearest_within_two_edits(probes: DataFrame, listed: DataFrame, small_side: i
 
 
 def _shared_buckets(entries: DataFrame, small_side: int) -> DataFrame:
-    """Divide entries into finer buckets and keep those that hold both a probe and a listed name.
+    """The buckets that hold both a probe and a listed name, and whether each `is_crowded`.
 
     Listed names with a rest of two characters differ in two places only. The alphabet bounds their
     number, so such a bucket never counts as crowded, which also ends the refinement.
     """
-    finer = _cut(entries)
-    sizes = finer.groupBy("bucket").agg(
+    sizes = entries.groupBy("bucket").agg(
         F.expr("least(count_if(is_listed), count_if(NOT is_listed)) AS smaller_side"),
         F.expr("max(CASE WHEN is_listed THEN length(rest) END) AS listed_rest"),
     )
-    shared = sizes.where("smaller_side > 0").selectExpr(
+    return sizes.where("smaller_side > 0").selectExpr(
         "bucket", f"smaller_side > {small_side} AND listed_rest > 2 AS is_crowded"
     )
-    return lookup(finer, shared, ["bucket"], "inner")
 
 
 def _cut(entries: DataFrame) -> DataFrame:
