@@ -41,7 +41,7 @@ def fan_out(variants: Iterable[Mapping[str, Column]]) -> Column:
 def spread(stored: DataFrame) -> DataFrame:
     """Give every core a share of a compactly stored table whose rows are about to be multiplied."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if len(stored.inputFiles()) < cores else stored
+    return stored.repartition(max(cores, len(stored.inputFiles())))
 
 
 def run_together(actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -5,6 +5,7 @@ are cut out of each. Names meet only where they agree on everything outside such
 """
 
 from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,17 @@ _BLOCKS = 5
 _SMALL_SIDE = 16
 
 
+class _Cut(NamedTuple):
+    """Two gaps, each from one block up to another, and how much longer each is in the probe."""
+
+    from_1: int
+    to_1: int
+    growth_1: int
+    from_2: int = _BLOCKS
+    to_2: int = _BLOCKS
+    growth_2: int = 0
+
+
 def one_edit_links(names: DataFrame) -> DataFrame:
     """Edges (`node`, `neighbour`) that connect distinct, non-empty `name`s just as all one-edit pairs would.
 
@@ -70,9 +82,9 @@ def nearest_within_two_edits(probes: DataFrame, listed: DataFrame, small_side: i
     bucket with the probe once these are cut out. In a crowded bucket, as when many names share a
     long prefix, the edits lie in what was cut out, and the same step is repeated on that rest.
     """
-    entries = union_all(
-        side.selectExpr("scope", "name", f"{is_listed} AS is_listed", "xxhash64(scope) AS bucket", "name AS rest")
-        for side, is_listed in ((probes, False), (listed, True))
+    sides = [probes.withColumn("is_listed", F.lit(False)), listed.withColumn("is_listed", F.lit(True))]
+    entries = union_all(sides).selectExpr(
+        "scope", "name", "is_listed", "xxhash64(scope) AS bucket", "name AS rest", "bigint(NULL) AS listed_size"
     )
     settled, is_crowded = [], True
     while is_crowded:
@@ -86,7 +98,7 @@ def nearest_within_two_edits(probes: DataFrame, listed: DataFrame, small_side: i
 
     entries = union_all(settled)
     candidates = entries.where("is_listed").selectExpr("scope", "bucket", "name AS nearest")
-    pairs = entries.where("NOT is_listed").join(candidates, ["scope", "bucket"])
+    pairs = spread(entries.where("NOT is_listed")).join(candidates, ["scope", "bucket"])
     near = pairs.withColumn("distance", F.levenshtein("name", "nearest", 2)).where("distance >= 0")
     best = near.groupBy("scope", "name").agg(F.min(F.struct("distance", "nearest")).alias("best"))
     return best.select("scope", "name", "best.nearest", "best.distance")
@@ -100,61 +112,60 @@ def _shared_buckets(entries: DataFrame, small_side: int) -> DataFrame:
     """
     sizes = entries.groupBy("bucket").agg(
         F.expr("least(count_if(is_listed), count_if(NOT is_listed)) AS smaller_side"),
-        F.expr("max(CASE WHEN is_listed THEN length(rest) END) AS listed_rest"),
+        F.max("listed_size").alias("listed_size"),
     )
     return sizes.where("smaller_side > 0").selectExpr(
-        "bucket", f"smaller_side > {small_side} AND listed_rest > 2 AS is_crowded"
+        "bucket", f"smaller_side > {small_side} AND listed_size > 2 AS is_crowded"
     )
 
 
 def _cut(entries: DataFrame) -> DataFrame:
     """One row per way to cut two blocks out of `rest`: the kept text goes into the bucket.
 
-    Blocks are laid out on the listed name. A probe does not know that name, so it tries each amount
-    by which its own gaps may be longer or shorter.
+    Blocks are laid out on the rest of the listed name, which has `listed_size` characters. A probe
+    does not know that name, so it tries each amount by which its own gaps may be longer or shorter.
     """
-    probe_cuts = _cuts()
-    listed_cuts = [cut for cut in probe_cuts if cut[2] == cut[5] == 0]
-    fields = "from_1, to_1, growth_1, from_2, to_2, growth_2"
-
-    def literal(cuts: list[tuple[int, ...]]) -> str:
-        return "array(" + ", ".join(f"struct{cut}" for cut in cuts) + ")"
-
-    def edge(block: str) -> str:
-        return f"{block} * (size - growth_1 - growth_2) DIV {_BLOCKS}"
 
     def piece(start: str, end: str) -> str:
         return f"substr(rest, {start} + 1, {end} - {start})"
 
-    kept = f"{piece('0', 'start_1')}, {piece('end_1', 'start_2')}, {piece('end_2', 'size')}"
+    probe_cuts = _cuts()
+    listed_cuts = [cut for cut in probe_cuts if cut.growth_1 == cut.growth_2 == 0]
+    own_cuts = f"if(is_listed, {_as_sql(listed_cuts)}, {_as_sql(probe_cuts)})"
+    kept = f"left(rest, start_1), {piece('end_1', 'start_2')}, substr(rest, end_2 + 1)"
     return (
-        entries.selectExpr("*", "length(rest) AS size")
-        .selectExpr("*", f"inline(if(is_listed, {literal(listed_cuts)}, {literal(probe_cuts)})) AS ({fields})")
+        entries.selectExpr("*", f"inline({own_cuts}) AS ({', '.join(_Cut._fields)})")
+        .selectExpr("*", "length(rest) - growth_1 - growth_2 AS size")
         .selectExpr(
             "*",
-            f"{edge('from_1')} AS start_1",
-            f"{edge('to_1')} + growth_1 AS end_1",
-            f"{edge('from_2')} + growth_1 AS start_2",
-            f"{edge('to_2')} + growth_1 + growth_2 AS end_2",
+            f"from_1 * size DIV {_BLOCKS} AS start_1",
+            f"to_1 * size DIV {_BLOCKS} + growth_1 AS end_1",
+            f"from_2 * size DIV {_BLOCKS} + growth_1 AS start_2",
+            f"to_2 * size DIV {_BLOCKS} + growth_1 + growth_2 AS end_2",
         )
-        .where("size >= growth_1 + growth_2 AND end_1 >= start_1 AND end_2 >= start_2")
+        .where("size >= 0 AND size = nvl(listed_size, size) AND end_1 >= start_1 AND end_2 >= start_2")
         .selectExpr(
             "scope",
             "name",
             "is_listed",
-            f"xxhash64(bucket, size - growth_1 - growth_2, from_1, from_2, {kept}) AS bucket",
+            f"xxhash64(bucket, size, from_1, from_2, {kept}) AS bucket",
             f"concat({piece('start_1', 'end_1')}, {piece('start_2', 'end_2')}) AS rest",
+            "end_1 - start_1 - growth_1 + end_2 - start_2 - growth_2 AS listed_size",
         )
     )
 
 
-def _cuts() -> list[tuple[int, ...]]:
-    """Two gaps, each as first block, block after the last, and growth. Neighbouring blocks form one gap."""
+def _cuts() -> list[_Cut]:
+    """Neighbouring blocks form a single gap, which also covers two edits within one block."""
     cuts = []
     for first, second in combinations(range(_BLOCKS), 2):
         if second == first + 1:
-            cuts += [(first, second + 1, growth, _BLOCKS, _BLOCKS, 0) for growth in range(-2, 3)]
+            cuts += [_Cut(first, second + 1, growth) for growth in range(-2, 3)]
         else:
             growths = product((-1, 0, 1), repeat=2)
-            cuts += [(first, first + 1, one, second, second + 1, other) for one, other in growths]
+            cuts += [_Cut(first, first + 1, one, second, second + 1, other) for one, other in growths]
     return cuts
+
+
+def _as_sql(cuts: list[_Cut]) -> str:
+    return "array(" + ", ".join(f"struct{tuple(cut)}" for cut in cuts) + ")"

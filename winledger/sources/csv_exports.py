@@ -90,7 +90,10 @@ def _located(text: DataFrame) -> DataFrame:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    """Only the lines of a file's first split get a `position`; it rises in the order of reading."""
+    """Split and judge each line. One that lands keeps only its fields, which halves what is cached.
+
+    The lines of a file's first split get a `position`, which rises in the order of reading.
+    """
     position = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
     line = F.col("line_text")
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
@@ -98,7 +101,8 @@ def _parsed(lines: DataFrame) -> DataFrame:
     fields = fields.when(line.rlike(_WELL_QUOTED), F.transform(quoted_fields, _unquoted))
     verdicts = [F.when(F.col("source_table") == export, _verdict(export)) for export in EXPORTS]
     outcome = F.coalesce(F.when(F.trim(line) == "", SKIPPED), *verdicts, F.lit("unknown_source"))
-    return lines.withColumns({"position": position, "fields": fields}).withColumn("outcome", outcome)
+    judged = lines.withColumns({"position": position, "fields": fields}).withColumn("outcome", outcome)
+    return judged.withColumn("line_text", F.when(F.col("outcome") != LANDED, line))
 
 
 def _unquoted(field: Column) -> Column:

@@ -55,13 +55,7 @@ class IdleDealAlerts:
         due = self._due_alerts(lookup(recent, affected, DEAL, "left_semi"), F.lit(clock))
         self.alerts.create(due.schema)
         standing = self.alerts.rows_for(affected).where(~F.col("is_withdrawn") & (F.unix_micros("alert_at") >= since))
-        differences = (
-            union_all([due, standing.withColumn("is_withdrawn", F.lit(True))])
-            .groupBy(*_ALERT)
-            .agg(*named(is_withdrawn=F.bool_and("is_withdrawn"), sides=F.count("*")))
-            .where("sides = 1")
-        )
-        self.alerts.upsert(differences.drop("sides"), batch=batch, clock=clock)
+        self.alerts.upsert(_differences(due, standing), batch=batch, clock=clock)
 
     def result(self) -> DataFrame:
         """The alerts that stand."""
@@ -83,3 +77,10 @@ class IdleDealAlerts:
 
 def _merged(activity: DataFrame) -> DataFrame:
     return activity.groupBy(*DEAL, "period").agg(*named(first_at=F.min("first_at"), last=F.max("last")))
+
+
+def _differences(due: DataFrame, standing: DataFrame) -> DataFrame:
+    """The alerts that are newly due, and, as withdrawn, the standing ones that no longer are."""
+    both = union_all([due, standing.withColumn("is_withdrawn", F.lit(True))])
+    compared = both.groupBy(*_ALERT).agg(*named(is_withdrawn=F.bool_and("is_withdrawn"), sides=F.count("*")))
+    return compared.where("sides = 1").drop("sides")
