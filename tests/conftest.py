@@ -34,7 +34,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid.uuid4().hex[:8]}_")
+    return Warehouse(spark, str(tmp_path / "the team's warehouse"), prefix=f"test_{uuid.uuid4().hex[:8]}_")
 
 
 @pytest.fixture

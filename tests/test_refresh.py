@@ -1,5 +1,6 @@
 """The daily run and the incremental file load, with stops in between."""
 
+import codecs
 from unittest import mock
 
 import pytest
@@ -10,6 +11,7 @@ from winledger.definitions import sql_definition
 from winledger.layers import raw
 from winledger.plans import refresh
 from winledger.plans.file_loads import LEDGER, audited_ledger, load_new_files
+from winledger.plans.publishing import GATE_RESULTS, fact_gate
 from winledger.quality import QualityError
 from winledger.sources.schemas import EXPORT_LIMITS, EXPORTS
 from winledger.storage.warehouse import ANALYTICS, QUALITY, RAW, Warehouse
@@ -79,6 +81,21 @@ def test_a_fact_that_multiplies_deals_is_not_published(warehouse, exports):
     assert not warehouse.table(ANALYTICS, "sales_fact").exists()
 
 
+def test_a_failed_gate_keeps_the_previous_fact_and_says_why(warehouse, tmp_path):
+    def run(product):
+        write_export(tmp_path / "csv", "products", "a.csv", ["header", "Alpha,A,5"])
+        write_export(tmp_path / "csv", "opportunities", "a.csv", ["header", f"1,,{product},,Engaging,,,"])
+        raw.ingest_csv(warehouse, str(tmp_path / "csv"))
+        refresh.rebuild(warehouse, audit=fact_gate(warehouse, allowed_percent=10))
+
+    run("Alpha")
+    with pytest.raises(QualityError, match="orphan_product failed"):
+        run("Alpah")
+    assert rows_of(warehouse.read(ANALYTICS, "sales_fact").select("product", "list_price")) == [("Alpha", 5)]
+    failed = warehouse.read(QUALITY, GATE_RESULTS).where("NOT passed")
+    assert rows_of(failed) == [("orphan_product", 1, 1, False, False)]
+
+
 def test_an_export_without_files_is_empty(warehouse, tmp_path):
     write_export(tmp_path / "csv", "opportunities", "a.csv", ["header", "1,Ann,,,Won,2025-01-01,2025-01-11,70"])
     refresh.refresh(warehouse, str(tmp_path / "csv"))
@@ -110,6 +127,19 @@ def test_files_are_loaded_once_through_stops_and_resends(warehouse, tmp_path, st
     assert warehouse.read(QUALITY, raw.REJECTED_LINES).count() == 4
 
 
+def test_nested_stray_and_lineless_files_all_reach_the_ledger(warehouse, tmp_path):
+    inbox = tmp_path / "in box"
+    write_export(inbox, "products/2026", "a.csv", ["header", "P,S,1"])
+    write_export(inbox, "", "notes.txt", ["header", "a note"])
+    (inbox / "products" / "mark.csv").write_bytes(codecs.BOM_UTF8)
+    assert [load_new_files(warehouse, str(inbox)) for _ in range(2)] == [3, 0]
+    assert rows_of(audited_ledger(warehouse)) == [
+        ("2026/a.csv", "products", 2, 1, 0, 1),
+        ("mark.csv", "products", 0, 0, 0, 0),
+        ("notes.txt", "", 2, 1, 1, 0),
+    ]
+
+
 def test_incremental_loads_refuse_tables_that_a_full_load_filled(warehouse, exports):
     raw.ingest_csv(warehouse, exports)
     with pytest.raises(ValueError, match="ledger"):

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from winledger.catalog import all_queries
 from winledger.layers.staging import staged_name
 from winledger.plans import file_loads, refresh
+from winledger.plans.publishing import fact_gate
+from winledger.quality.gate import POLICIES
 from winledger.session import build_session
 from winledger.sources.csv_exports import stream_lines
 from winledger.sources.parquet import stream_source
@@ -51,9 +53,12 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("--prefix", default="", help="put before the names of the catalog namespaces")
         return own
 
-    for name, run in (("refresh", _refresh), ("load", _load)):
-        command(name, run).add_argument("--source", required=True, help="the folder of <export>/<file>.csv")
-    command("rebuild", _rebuild).add_argument("--force", action="store_true", help="rebuild finished tables too")
+    full, load, rebuild = command("refresh", _refresh), command("load", _load), command("rebuild", _rebuild)
+    for own in (full, load):
+        own.add_argument("--source", required=True, help="the folder of <export>/<file>.csv")
+    for own in (full, rebuild):
+        own.add_argument("--policy", choices=POLICIES, help="publish the fact only if the load passes its checks")
+    rebuild.add_argument("--force", action="store_true", help="rebuild finished tables too")
     command("unused", _unused)
 
     stream = command("stream", _stream)
@@ -71,7 +76,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace all tables from a full set of CSV exports."""
-    refresh.refresh(_warehouse(spark, options), options.source)
+    warehouse = _warehouse(spark, options)
+    refresh.refresh(warehouse, options.source, _gate(warehouse, options))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -82,7 +88,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring staging and analytics up to date with the raw tables, resuming a run that stopped."""
     warehouse = _warehouse(spark, options)
-    print("rebuilt:", ", ".join(refresh.rebuild(warehouse, options.force)) or "nothing")
+    rebuilt = refresh.rebuild(warehouse, options.force, _gate(warehouse, options))
+    print("rebuilt:", ", ".join(rebuilt) or "nothing")
     refresh.record_checks(warehouse)
 
 
@@ -116,6 +123,10 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.prefix)
 
 
+def _gate(warehouse: Warehouse, options: argparse.Namespace) -> refresh.Audit | None:
+    return fact_gate(warehouse, POLICIES[options.policy]) if options.policy else None
+
+
 def _writer(warehouse: Warehouse, job: str, source: str) -> DataStreamWriter:
     def feed(name: str = "opportunity_changes") -> DataFrame:
         return stream_source(warehouse.spark, f"{source}/{name}", name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from winledger.layers.raw import REJECTED_LINES, with_limits
-from winledger.operators.frames import named, run_together, union_all
+from winledger.operators.frames import literal_rows, named, run_together, union_all
 from winledger.sources import csv_exports
 from winledger.sources.csv_exports import FILE_KEY, LANDED, SKIPPED
 from winledger.sources.schemas import EXPORTS, SCHEMAS
@@ -44,7 +44,7 @@ def load_new_files(
     ledger = warehouse.table(RAW, LEDGER)
     loaded = 0
     while files := ledger.current().marks.get("claimed") or _claim(ledger, folder, files_per_load):
-        _load(warehouse, csv_exports.read_lines(warehouse.spark, folder, files), before_append)
+        _load(warehouse, folder, files, before_append)
         loaded += len(files)
     return loaded
 
@@ -78,7 +78,9 @@ def _claim(ledger: Table, folder: str, most: int) -> list[list[str]]:
     return files
 
 
-def _load(warehouse: Warehouse, lines: DataFrame, before_append: Callable[[str], None] | None) -> None:
+def _load(
+    warehouse: Warehouse, folder: str, files: list[list[str]], before_append: Callable[[str], None] | None
+) -> None:
     number = warehouse.table(RAW, LEDGER).current().marks.get("batch", 0) + 1
 
     def append(layer: str, name: str, rows: DataFrame) -> None:
@@ -86,21 +88,23 @@ def _load(warehouse: Warehouse, lines: DataFrame, before_append: Callable[[str],
             before_append(name)
         warehouse.append(layer, name, rows, number)
 
-    with csv_exports.classified_lines(lines) as classified:
+    with csv_exports.classified_lines(csv_exports.read_lines(warehouse.spark, folder, files)) as classified:
         rejected = warehouse.stamped(csv_exports.rejected_lines(classified))
         landed = {name: with_limits(csv_exports.landed_rows(classified, name), name) for name in EXPORTS}
         run_together(
             [partial(append, RAW, name, rows) for name, rows in landed.items()]
             + [partial(append, QUALITY, REJECTED_LINES, rejected)]
         )
-        append(RAW, LEDGER, warehouse.stamped(_ledger_entries(classified)))
+        append(RAW, LEDGER, warehouse.stamped(_ledger_entries(classified, files)))
 
 
-def _ledger_entries(classified: DataFrame) -> DataFrame:
+def _ledger_entries(classified: DataFrame, files: list[list[str]]) -> DataFrame:
+    """One entry per claimed file, also for one that turns out to hold no line."""
+    claimed = literal_rows(classified.sparkSession, files, _LEDGER_SCHEMA[: len(FILE_KEY)])
     outcome = F.col("outcome")
-    return classified.groupBy(*FILE_KEY).agg(
+    return union_all([classified, claimed]).groupBy(*FILE_KEY).agg(
         *named(
-            total_lines=F.count("*"),
+            total_lines=F.count(outcome),
             skipped_lines=F.count_if(outcome == SKIPPED),
             rejected_lines=F.count_if(~outcome.isin(SKIPPED, LANDED)),
             landed_rows=F.count_if(outcome == LANDED),

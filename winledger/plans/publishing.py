@@ -6,11 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from winledger.layers.fact import sales_fact
+from winledger.layers.staging import staged_name
 from winledger.operators.frames import literal_rows, run_together
-from winledger.quality import integrity
+from winledger.plans.refresh import Audit
+from winledger.quality import QualityError, integrity
 from winledger.quality.counts import require_same_rows
-from winledger.quality.gate import Check
-from winledger.storage.warehouse import ANALYTICS, QUALITY, Warehouse
+from winledger.quality.gate import Check, run_checks
+from winledger.sources.schemas import DIMENSION_NAMES
+from winledger.storage.warehouse import ANALYTICS, QUALITY, RAW, STAGING, Warehouse
 
 FACT = "sales_fact"
 GATE_RESULTS = "gate_results"
@@ -42,15 +45,33 @@ def publish_fact_if_passed(
 ) -> DataFrame:
     """`publish_fact` if all `checks` are within the allowance; otherwise the old fact stays.
 
-    Either way the results are stored, and returned, so that a refusal can be explained.
+    Returns the stored results, which explain a refusal.
     """
-    published = all(check.passes(allowed_percent) for check in checks)
+    if not _record_failures(warehouse, checks, allowed_percent):
+        publish_fact(warehouse, deals, dimensions)
+    return warehouse.read(QUALITY, GATE_RESULTS)
+
+
+def fact_gate(warehouse: Warehouse, allowed_percent: float) -> Audit:
+    """An audit for the daily run that stops it before the fact is published, if any check fails."""
+
+    def audit(table: str, _rows: DataFrame) -> None:
+        if table == FACT:
+            dimensions = {name: warehouse.read(STAGING, staged_name(name)) for name in DIMENSION_NAMES}
+            checks = run_checks(warehouse.read(RAW, "opportunities"), dimensions)
+            if failed := _record_failures(warehouse, checks, allowed_percent):
+                raise QualityError(f"{FACT} was not published: {', '.join(failed)} failed")
+
+    return audit
+
+
+def _record_failures(warehouse: Warehouse, checks: Sequence[Check], allowed_percent: float) -> list[str]:
+    """Store the results of all checks, and return the names of those that failed."""
+    failed = [check.name for check in checks if not check.passes(allowed_percent)]
     results = literal_rows(
         warehouse.spark,
-        [(*check, check.passes(allowed_percent), published) for check in checks],
+        [(*check, check.name not in failed, not failed) for check in checks],
         "check_name string, failing bigint, checked bigint, passed boolean, published boolean",
     )
-    stored = warehouse.store(QUALITY, GATE_RESULTS, results.coalesce(1))
-    if published:
-        publish_fact(warehouse, deals, dimensions)
-    return stored
+    warehouse.store(QUALITY, GATE_RESULTS, results.coalesce(1))
+    return failed

@@ -55,12 +55,12 @@ WAVES = (
 DERIVATIONS = [derivation for wave in WAVES for derivation in wave]
 
 
-def refresh(warehouse: Warehouse, source_folder: str) -> None:
+def refresh(warehouse: Warehouse, source_folder: str, audit: Audit | None = None) -> None:
     """Replace all eleven tables from the CSV exports in `source_folder`, and record the checks."""
     if warehouse.table(RAW, LEDGER).exists():
         raise ValueError(f"{warehouse.root} is loaded file by file; replacing its raw tables would void the ledger")
     raw.ingest_csv(warehouse, source_folder)
-    rebuild(warehouse)
+    rebuild(warehouse, audit=audit)
     record_checks(warehouse)
 
 

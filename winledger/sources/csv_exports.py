@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from winledger.operators.joins import lookup
 from winledger.sources.parquet import KEEP_OLD_FILES
 from winledger.sources.schemas import EXPORT_LIMITS, EXPORTS, SCHEMAS
+from winledger.storage.files import Location
 from winledger.storage.scratch import ScratchTable, cached
 
 SKIPPED = "skipped"
@@ -32,18 +33,19 @@ _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 def read_lines(spark: SparkSession, folder: str, files: Iterable[Iterable[str]] | None = None) -> DataFrame:
     """The lines of all export files in `folder`, or of the given (export, file name) pairs."""
     paths = [folder] if files is None else [f"{folder}/{_literal('/'.join(file))}" for file in files]
-    return _located(spark.read.format("text").schema(_LINES).options(**_TEXT_OPTIONS).load(paths))
+    return _located(spark.read.format("text").schema(_LINES).options(**_TEXT_OPTIONS).load(paths), folder)
 
 
 def stream_lines(spark: SparkSession, folder: str, export: str, files_per_batch: int = 1_000) -> DataFrame:
     """The lines of one export's files as a stream. A file name is read once, even if it is sent again."""
     reader = spark.readStream.format("text").schema(_LINES).option("maxFilesPerTrigger", files_per_batch)
-    return _located(reader.options(**_TEXT_OPTIONS, **KEEP_OLD_FILES).load(f"{folder}/{export}"))
+    return _located(reader.options(**_TEXT_OPTIONS, **KEEP_OLD_FILES).load(f"{folder}/{export}"), folder)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`source_table` and `file_name` of every non-empty export file. No content is read."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select(*_origin())
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(*_origin(spark, folder))
 
 
 @contextlib.contextmanager
@@ -75,15 +77,18 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return rejected.select(*FILE_KEY, "line_text", F.col("outcome").alias("reason"))
 
 
-def _origin() -> list[Column]:
+def _origin(spark: SparkSession, folder: str) -> list[Column]:
+    """A file's export is the first folder below `folder`, and its name is the rest of its path."""
+    depth = len(re.findall("[^/]+", Location(spark, folder).absolute()))
+    layout = rf"(?s)\A(?:[^/]+/+){{{depth}}}(?:([^/]+)/)?(.+)"
     # The path is a URI, in which a plus sign stands for itself.
-    path = "split(url_decode(replace(_metadata.file_path, '+', '%2B')), '/')"
-    return [F.expr(f"element_at({path}, -2) AS source_table"), F.expr(f"element_at({path}, -1) AS file_name")]
+    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    return [F.regexp_extract(path, layout, group).alias(name) for group, name in enumerate(FILE_KEY, start=1)]
 
 
-def _located(text: DataFrame) -> DataFrame:
+def _located(text: DataFrame, folder: str) -> DataFrame:
     return text.select(
-        *_origin(),
+        *_origin(text.sparkSession, folder),
         F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
         F.expr("_metadata.file_block_start = 0 AS in_first_split"),
     )
