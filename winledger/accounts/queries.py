@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winledger.accounts import duplicates, ownership, territories
+from winledger.accounts import duplicates, overlap, ownership, rebalancing, territories
 from winledger.dataset import SalesData
 
 
@@ -24,7 +24,7 @@ def account_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_rep_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that several reps work at the same time, a sign of poor territory carving."""
-    return territories.rep_overlap(SalesData(spark, data_dir).deals())
+    return overlap.rep_overlap(SalesData(spark, data_dir).deals())
 
 
 def territory_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,4 +36,4 @@ def territory_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 def territory_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """A more even carving: accounts move out of overloaded territories, and unclaimed ones get one."""
     data = SalesData(spark, data_dir)
-    return territories.rebalance(data.deals(), data.staged("accounts"), data.raw("territories"))
+    return rebalancing.rebalance(data.deals(), data.staged("accounts"), data.raw("territories"))

@@ -1,17 +1,15 @@
-"""Territory carving: how well it works today, and how to even it out."""
+"""Which territory each account belongs to, and how well that carving works."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.functions import metrics
-from winledger.functions.arithmetic import ratio, total, totals
-from winledger.functions.labels import is_open
+from winledger.functions.arithmetic import ratio, totals
 from winledger.functions.text import filled_key, is_filled, match_key
 from winledger.layers.fact import entries
-from winledger.operators.frames import fan_out, named, union_all
+from winledger.operators.frames import named, union_all
 from winledger.operators.joins import lookup
-from winledger.operators.ordering import sliced_window
-from winledger.storage.scratch import ScratchTable, materialize
+from winledger.storage.scratch import materialize
 
 _PATCH = ["office_location", "sector"]
 
@@ -22,6 +20,11 @@ def claims(territory_sheet: DataFrame) -> DataFrame:
     return usable.select(F.trim("territory").alias("territory"), *_patch_keys())
 
 
+def territory_names(territory_sheet: DataFrame) -> DataFrame:
+    """Every named territory, whether or not it holds an account."""
+    return claims(territory_sheet).select("territory").distinct()
+
+
 def account_territories(accounts: DataFrame, territory_sheet: DataFrame) -> DataFrame:
     """Each account key with its territory: of several claimants the least by name, of none null."""
     owners = claims(territory_sheet).groupBy(*_PATCH).agg(F.min("territory").alias("territory"))
@@ -47,124 +50,12 @@ def efficiency(deals: DataFrame, accounts: DataFrame, territory_sheet: DataFrame
             )
         )
     )
-    stacked = union_all([placed.selectExpr("territory", "1 AS accounts"), work, _names(territory_sheet)])
+    stacked = union_all([placed.selectExpr("territory", "1 AS accounts"), work, territory_names(territory_sheet)])
     sums = stacked.groupBy("territory").agg(*totals(*stacked.drop("territory").columns))
     return sums.withColumns(
         {"revenue_per_account": ratio("won_revenue", "accounts"), "revenue_per_rep": ratio("won_revenue", "reps")}
     )
 
 
-def rep_overlap(deals: DataFrame) -> DataFrame:
-    """Per account: the deals that began while another rep was working it, and the most running at once.
-
-    Deals are not paired with each other. Their starts and ends are summed per rep and day, and a
-    sweep over the days counts who is active; a deal is contested if it starts with two reps active.
-    """
-    timed = deals.where(
-        is_filled("account")
-        & is_filled("sales_agent")
-        & F.isnotnull("engage_date")
-        & (is_open() | (F.col("days_to_close") >= 0))
-    )
-    boundaries = [
-        {"day": F.col("engage_date"), "step": F.lit(1)},
-        {"day": F.when(~is_open(), F.date_add("close_date", 1)), "step": F.lit(-1)},
-    ]
-    rep = Window.partitionBy("account_key", "agent_key").orderBy("day")
-    held = F.sum("step").over(rep)
-    rep_days = (
-        timed.select(*named(account_key=match_key("account"), agent_key=match_key("sales_agent")), fan_out(boundaries))
-        .where("day IS NOT NULL")
-        .groupBy("account_key", "agent_key", "day")
-        .agg(*named(step=F.sum("step"), starts=F.expr("count_if(step > 0)")))
-        .withColumns(
-            {
-                "rep_step": (held > 0).cast("int") - (held - F.col("step") > 0).cast("int"),
-                "is_first_day": F.row_number().over(rep) == 1,
-            }
-        )
-    )
-    account = Window.partitionBy("account_key").orderBy("day")
-    account_days = rep_days.groupBy("account_key", "day").agg(
-        *named(
-            starts=F.sum("starts"),
-            new_reps=F.count_if("is_first_day"),
-            running_deals=F.sum(F.sum("step")).over(account),
-            active_reps=F.sum(F.sum("rep_step")).over(account),
-        )
-    )
-    return account_days.groupBy("account_key").agg(
-        *named(
-            deals=F.sum("starts"),
-            reps=F.sum("new_reps"),
-            contested_deals=total("starts", F.col("active_reps") > 1),
-            peak_running_deals=F.max("running_deals"),
-        )
-    )
-
-
-def rebalance(deals: DataFrame, accounts: DataFrame, territory_sheet: DataFrame) -> DataFrame:
-    """Propose a territory for every account, so that none exceeds the mean load by more than one account.
-
-    A territory's load is its number of deals. An overloaded one keeps its busiest accounts until it
-    reaches the mean, and all idle ones. The rest, and the accounts that no territory claims, fill the
-    territories that have room. Loads are multiplied by the number of territories to stay whole.
-    """
-    counts = deals.groupBy(match_key("account").alias("account_key")).agg(F.count("*").alias("deals"))
-    current = materialize(
-        account_territories(accounts, territory_sheet).join(counts, "account_key", "left").fillna({"deals": 0})
-    )
-    loads = ScratchTable(
-        union_all([current, _names(territory_sheet)]).groupBy("territory").agg(total("deals").alias("load")),
-        territories=F.count("territory"),
-        all_deals=total("load"),
-    )
-    scale, mean = loads.measures["territories"], loads.measures["all_deals"]
-    if not scale:
-        return _proposal(current.withColumn("new_territory", F.col("territory")))
-
-    weight = F.col("deals") * scale
-    queued = sliced_window(
-        current.withColumn("busiest_first", -F.col("deals")),
-        keys=["territory"],
-        order=["busiest_first", "account_key"],
-        running={"filled": weight},
-    )
-    stays = F.isnotnull("territory") & ((F.col("filled") - weight < mean) | (weight == 0))
-    receivers = loads.rows.selectExpr("territory AS receiver", f"{mean} - load * {scale} AS room")
-    moved = _fill(
-        receivers.where("receiver IS NOT NULL AND room >= 0"),
-        queued.where(~stays).select(*current.columns, weight.alias("weight")),
-    )
-    return _proposal(union_all([queued.where(stays).withColumn("new_territory", F.col("territory")), moved]))
-
-
-def _fill(receivers: DataFrame, movers: DataFrame) -> DataFrame:
-    """Lay the receivers' room end to end, and the movers' weights beside it; each goes where it begins.
-
-    Accounts without deals weigh nothing and are scattered over the same line by a hash of their key.
-    """
-    room, weight = F.col("room"), F.col("weight")
-    stretches = sliced_window(receivers, [], ["receiver"], running={"upto": room})
-    lined_up = sliced_window(movers, [], ["account_key"], running={"upto": weight})
-    length = receivers.agg(F.greatest(F.sum(room), F.lit(1))).scalar()
-    begins = F.when(weight > 0, F.col("upto") - weight).otherwise(F.pmod(F.xxhash64("account_key"), length))
-    line = union_all(
-        [stretches.withColumn("begins", F.col("upto") - room), lined_up.withColumn("begins", begins)]
-    )
-    # At one point of the line, receivers come before accounts, and the one that has room comes last.
-    order = ["begins", "account_key", "room", "receiver"]
-    placed = sliced_window(line, [], order, previous={"new_territory": F.col("receiver")})
-    return placed.where("account_key IS NOT NULL")
-
-
-def _proposal(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("account_key", "deals", "territory AS old_territory", "new_territory")
-
-
-def _names(territory_sheet: DataFrame) -> DataFrame:
-    return claims(territory_sheet).select("territory")
-
-
 def _patch_keys() -> list[Column]:
     return [match_key(name).alias(name) for name in _PATCH]

@@ -1,6 +1,6 @@
 """How far the revenue reported at each month's end was changed afterwards."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winledger.functions.arithmetic import total
@@ -10,40 +10,11 @@ from winledger.operators.frames import fan_out, named
 
 
 def revenue_restatements(changes: DataFrame) -> DataFrame:
-    """Each month's wins as known when it ended, against the same month after all later changes.
-
-    Changes are reduced to a deal's latest per month of arrival before the window, so even a deal
-    with very many changes reaches it as one row per month.
-    """
-    won_in = F.when(F.expr("is_won AND NOT is_deleted"), month_start("close_date"))
-    state = F.struct(*CHANGE_ORDER, *named(won_in=won_in, value=F.coalesce("close_value", F.lit(0))))
-    deal = Window.partitionBy(*DEAL).orderBy("arrived_in")
-    views = (
-        changes.groupBy(*DEAL, month_start(utc_date("received_at")).alias("arrived_in"))
-        .agg(F.max(state).alias("latest"))
-        .withColumns(
-            {
-                "known": F.max("latest").over(deal),
-                "known_until": F.lead("arrived_in").over(deal),
-                "final": F.max("latest").over(deal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
-        )
-    )
-    known, final, is_last = F.col("known"), F.col("final"), F.isnull("known_until")
-    was_reported = (known.won_in >= F.col("arrived_in")) & (is_last | (known.won_in < F.col("known_until")))
-    absent = F.lit(None).cast("bigint")
-    entries = [
-        {
-            "close_month": F.when(was_reported, known.won_in),
-            "reported": known.value,
-            "upheld_at": F.when(final.won_in == known.won_in, final.value),
-            "final": absent,
-        },
-        {"close_month": F.when(is_last, final.won_in), "reported": absent, "upheld_at": absent, "final": final.value},
-    ]
+    """Each month's wins as known when it ended, against the same month after all later changes."""
     upheld = F.count("upheld_at")
     return (
-        views.select(fan_out(entries))
+        _states_by_month_of_arrival(changes)
+        .select(fan_out([_as_reported(), _as_final()]))
         .where("close_month IS NOT NULL")
         .groupBy("close_month")
         .agg(
@@ -58,3 +29,48 @@ def revenue_restatements(changes: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _states_by_month_of_arrival(changes: DataFrame) -> DataFrame:
+    """What was `known` of a deal from each month in which news of it arrived until the next, and its `last` state.
+
+    Changes are reduced to one per deal and month before the window, however many a deal has.
+    """
+    won_in = F.when(F.expr("is_won AND NOT is_deleted"), month_start("close_date"))
+    state = F.struct(*CHANGE_ORDER, *named(won_in=won_in, value=F.coalesce("close_value", F.lit(0))))
+    so_far = Window.partitionBy(*DEAL).orderBy("known_from")
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    per_month = changes.groupBy(*DEAL, month_start(utc_date("received_at")).alias("known_from"))
+    return per_month.agg(F.max(state).alias("latest")).select(
+        "known_from",
+        *named(
+            known_until=F.lead("known_from").over(so_far),
+            known=F.max("latest").over(so_far),
+            last=F.max("latest").over(ever),
+        ),
+    )
+
+
+def _as_reported() -> dict[str, Column]:
+    """A win was reported if it was the known state at the end of its own month.
+
+    `upheld_at` is its final value, if it still counts for that month.
+    """
+    known, last, until = F.col("known"), F.col("last"), F.col("known_until")
+    was_reported = (known.won_in >= F.col("known_from")) & (until.isNull() | (known.won_in < until))
+    return {
+        "close_month": F.when(was_reported, known.won_in),
+        "reported": known.value,
+        "upheld_at": F.when(last.won_in == known.won_in, last.value),
+        "final": F.lit(None),
+    }
+
+
+def _as_final() -> dict[str, Column]:
+    """A deal's final state is counted on its last row only."""
+    return {
+        "close_month": F.when(F.isnull("known_until"), F.col("last.won_in")),
+        "reported": F.lit(None),
+        "upheld_at": F.lit(None),
+        "final": F.col("last.value"),
+    }

@@ -31,8 +31,7 @@ def publish_fact_with_report(
     warehouse: Warehouse, deals: DataFrame, dimensions: Mapping[str, DataFrame]
 ) -> None:
     """`publish_fact`, and beside it the list of dimension keys for which one row had to be chosen."""
-    repeated = integrity.duplicate_keys(integrity.key_usage(deals, dimensions))
-    report = partial(warehouse.store, QUALITY, "duplicate_keys", repeated)
+    report = partial(warehouse.store, QUALITY, "repeated_keys", integrity.repeated_keys(dimensions))
     run_together([partial(publish_fact, warehouse, deals, dimensions), report])
 
 

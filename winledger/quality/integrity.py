@@ -60,6 +60,11 @@ def duplicate_keys(usage: DataFrame) -> DataFrame:
     )
 
 
+def repeated_keys(dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The names listed more than once, without reading any deals."""
+    return _variants(dimensions).groupBy(*_KEY).agg(*totals("row_count", "variants")).where("row_count > 1")
+
+
 def orphan_suggestions(usage: DataFrame) -> DataFrame:
     """Each unknown name on deals, with the nearest listed name if that is at most two typos away."""
     keys = materialize(

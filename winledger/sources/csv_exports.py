@@ -95,7 +95,7 @@ def _located(text: DataFrame, folder: str) -> DataFrame:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    """Split and judge each line. One that lands keeps only its fields, which halves what is cached.
+    """Split and check each line. One that lands keeps only its fields, which halves what is cached.
 
     The lines of a file's first split get a `position`, which rises in the order of reading.
     """

@@ -42,7 +42,8 @@ def new_folder(spark: SparkSession) -> str:
 
 
 @atexit.register
-def _remove_own_folders() -> None:
+def remove_own_folders() -> None:
+    """Runs at exit. A long-lived session may call it once no earlier result or running stream is needed."""
     with contextlib.suppress(Py4JError, OSError):
         while _own_folders:
             _own_folders.popitem()[1].remove()
