@@ -31,6 +31,7 @@ from winledger.reports.targets import standing_quotas
 from winledger.storage.scratch import materialize
 
 _TRAILING_DAYS = 90
+_FEED_WARM_UP_DAYS = 90
 _GROUP = ["deal_stage", "idle_band", "is_due"]
 _POSITION = ["quota", "won_revenue", "from_open_deals", "from_new_deals", "variance"]
 
@@ -101,7 +102,7 @@ def _vantages(changes: DataFrame, as_of: date, earlier_quarters: int) -> list[_V
         for back in range(earlier_quarters + 1)
     )
     began = changes.agg(utc_date(F.min("changed_at"))).first()[0] or as_of
-    return [today, *[at for at in earlier if (at.day - began).days >= _TRAILING_DAYS]]
+    return [today, *[at for at in earlier if (at.day - began).days >= _FEED_WARM_UP_DAYS]]
 
 
 def _views(changes: DataFrame, vantages: list[_Vantage]) -> DataFrame:
