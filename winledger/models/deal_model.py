@@ -18,6 +18,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from winledger.functions.arithmetic import totals
 from winledger.functions.text import match_key
 from winledger.operators.frames import literal_rows, named, run_together, union_all
 from winledger.operators.joins import lookup
@@ -136,8 +137,9 @@ def _effects(residuals: DataFrame) -> list[tuple[str, DataFrame]]:
         effect = F.expr(f"sum(error) / (sum(weight) + {_PRIOR_DEALS[entity]}) AS {entity}_effect")
         return rows.groupBy(f"{entity}_key").agg(effect)
 
-    managers = shrunken(residuals, "manager")
-    within_team = lookup(residuals, managers, ["manager_key"]).withColumn(
+    reps = residuals.groupBy("manager_key", "sales_agent_key").agg(*totals("error", "weight"))
+    managers = shrunken(reps, "manager")
+    within_team = lookup(reps, managers, ["manager_key"]).withColumn(
         "error", F.expr("error - weight * nvl(manager_effect, 0)")
     )
     return list(zip(_ENTITIES, [managers, shrunken(within_team, "sales_agent"), shrunken(residuals, "account")]))
