@@ -6,7 +6,7 @@ import pytest
 from tests.awkward_data import awkward_tables
 from tests.support import data_dir, write_export, write_source
 from winledger.cli import main
-from winledger.storage.warehouse import ANALYTICS
+from winledger.storage.warehouse import ANALYTICS, RAW
 
 
 def test_list_describes_every_query(capsys):
@@ -28,8 +28,10 @@ def test_an_unknown_parameter_is_explained(spark):
 def test_load_rebuild_and_stream_share_a_warehouse(spark, warehouse, tmp_path):
     inbox, place = tmp_path / "inbox", ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
     write_export(inbox, "opportunities", "a.csv", ["header", "1,Ann,Alpha,,Engaging,2025-01-01,,"])
-    write_export(inbox, "products", "a.csv", ["header", "Alpha,A,500"])
+    write_export(inbox, "products", "a.csv", ["header", "Alpha,A,500", "product,series,sales_price"])
     main(["load", "--source", str(inbox), *place], spark)
+    main(["delete-headers", *place], spark)
+    assert warehouse.read(RAW, "products").count() == 1
     main(["rebuild", *place], spark)
     assert warehouse.read(ANALYTICS, "rep_performance_agg").first().open_value == 500
 

@@ -6,7 +6,17 @@ from unittest import mock
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same, csv_lines, rows_of, run_sql, stopping_before, write_export, write_sources
+from tests.support import (
+    assert_same,
+    csv_lines,
+    rows_of,
+    run_sql,
+    source_frame,
+    stopping_before,
+    write_export,
+    write_sources,
+)
+from winledger.catalog import all_queries
 from winledger.definitions import sql_definition
 from winledger.layers import raw
 from winledger.plans import refresh
@@ -38,20 +48,35 @@ def exports(tmp_path):
     return str(tmp_path / "csv")
 
 
-def test_a_refresh_builds_every_table_and_a_second_changes_only_the_stamp(warehouse, exports, tmp_path):
-    expected = write_sources(tmp_path / "landed", **{export: landed(export) for export in EXPORTS})
+@pytest.fixture
+def landed_dir(tmp_path):
+    return write_sources(tmp_path / "landed", quotas=TABLES["quotas"], **{export: landed(export) for export in EXPORTS})
+
+
+def test_a_refresh_builds_every_table_and_a_second_changes_only_the_stamp(warehouse, exports, landed_dir):
     for run in (warehouse, next_run(warehouse)):
         refresh.refresh(run, exports)
         for derived in refresh.DERIVATIONS:
             stored = run.spark.table(f"{run.prefix}{derived.layer}.{derived.name}").toArrow()
-            assert_same(stored.drop_columns("loaded_at"), run_sql(sql_definition(derived.name), expected))
+            assert_same(stored.drop_columns("loaded_at"), run_sql(sql_definition(derived.name), landed_dir))
             assert set(stored["loaded_at"].to_pylist()) == {run.loaded_at}
     for check in ("row_reconciliation", "null_counts", "referential_integrity", "duplicate_keys"):
-        assert_same(warehouse.read(QUALITY, check), run_sql(sql_definition(f"dq_{check}"), expected))
+        assert_same(warehouse.read(QUALITY, check), run_sql(sql_definition(f"dq_{check}"), landed_dir))
     too_long = sum(len(TABLES[export]) - len(landed(export)) for export in EXPORTS)
     assert warehouse.read(QUALITY, raw.REJECTED_LINES).count() == too_long > 0
 
 
+def test_queries_on_a_warehouse_read_its_stored_tables(spark, warehouse, exports, landed_dir):
+    refresh.refresh(warehouse, exports)
+    source_frame(spark, "quotas", TABLES["quotas"]).write.parquet(f"{warehouse.root}/quotas.parquet")
+    queries = all_queries()
+    names = ["quarter_region_rank", "g4g_distribution", "peer_thresholds", "top_open_value_reps", "quota_coverage"]
+    for name in [*names, "raw_column_profile", "dq_row_reconciliation"]:
+        assert_same(queries[name](spark, warehouse.root), run_sql(sql_definition(name), landed_dir))
+    read = queries["quarter_region_rank"](spark, warehouse.root).inputFiles()
+    assert read and all("/quarterly_metrics_agg/" in file for file in read)
+
+
 def test_the_catalog_declares_the_length_limits_of_raw_tables(warehouse, exports):
     raw.ingest_csv(warehouse, exports)
     columns = warehouse.spark.sql(f"DESCRIBE {warehouse.prefix}{RAW}.products").select("col_name", "data_type")

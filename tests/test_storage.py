@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from winledger.operators.frames import literal_rows
-from winledger.storage.scratch import CHECKPOINT_SETTING, ScratchTable, shared_folder
+from winledger.storage.scratch import CHECKPOINT_SETTING, ScratchTable, materialize, remove_own_folders, shared_folder
 from winledger.storage.tables import WHOLE, Table
 from winledger.storage.upserts import KeyedTable
 from winledger.storage.warehouse import RAW, STAGING, Warehouse
@@ -132,6 +132,14 @@ def test_scratch_tables_live_in_the_shared_folder_and_remove_only_themselves(spa
     assert set(shared.iterdir()) == before
 
 
+def test_cleaning_up_spares_what_other_processes_wrote(spark):
+    foreign = Path(spark.conf.get(CHECKPOINT_SETTING)) / "winledger-of-another-process"
+    foreign.mkdir()
+    materialize(spark.range(5))
+    remove_own_folders()
+    assert list(foreign.parent.glob("winledger-*")) == [foreign]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -1,39 +1,39 @@
-"""The account and territory analyses, computed straight from a folder of sources."""
+"""The account and territory analyses, on a warehouse or a folder of sources."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from winledger.accounts import duplicates, overlap, ownership, rebalancing, territories
-from winledger.dataset import SalesData
+from winledger.dataset import open_data
 
 
 def account_ultimate_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's ultimate parent at any depth, exposing ownership loops."""
-    return ownership.ultimate_parents(SalesData(spark, data_dir).staged("accounts"))
+    return ownership.ultimate_parents(open_data(spark, data_dir).staged("accounts"))
 
 
 def account_family_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won revenue rolled up the ownership tree."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return ownership.family_revenue(data.deals(), data.staged("accounts"))
 
 
 def account_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account records grouped where their names differ only by punctuation or chains of typos."""
-    return duplicates.duplicate_clusters(SalesData(spark, data_dir).staged("accounts"))
+    return duplicates.duplicate_clusters(open_data(spark, data_dir).staged("accounts"))
 
 
 def account_rep_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that several reps work at the same time, a sign of poor territory carving."""
-    return overlap.rep_overlap(SalesData(spark, data_dir).deals())
+    return overlap.rep_overlap(open_data(spark, data_dir).deals())
 
 
 def territory_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts, coverage, reps and revenue for each territory."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return territories.efficiency(data.deals(), data.staged("accounts"), data.raw("territories"))
 
 
 def territory_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """A more even carving: accounts move out of overloaded territories, and unclaimed ones get one."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return rebalancing.rebalance(data.deals(), data.staged("accounts"), data.raw("territories"))

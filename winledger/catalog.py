@@ -1,4 +1,4 @@
-"""The queries that can be run on a folder of sources, found in each package's `queries` module."""
+"""The queries that can be run on a data folder, found in each package's `queries` module."""
 
 import importlib
 import inspect

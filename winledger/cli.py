@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from winledger.catalog import all_queries
+from winledger.layers.raw import delete_header_rows
 from winledger.layers.staging import staged_name
 from winledger.plans import file_loads, refresh
 from winledger.plans.publishing import fact_gate
@@ -59,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     for own in (full, rebuild):
         own.add_argument("--policy", choices=POLICIES, help="publish the fact only if the load passes its checks")
     rebuild.add_argument("--force", action="store_true", help="rebuild finished tables too")
+    command("delete-headers", _delete_headers)
     command("unused", _unused)
 
     stream = command("stream", _stream)
@@ -68,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, on_warehouse=False)
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--data", required=True, help="the folder of <source>.parquet")
+    query.add_argument("--data", required=True, help="a warehouse, or a folder of <source>.parquet")
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="may be repeated")
     query.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
     return parser
@@ -93,6 +95,11 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh.record_checks(warehouse)
 
 
+def _delete_headers(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the raw tables without the header lines that were loaded as data."""
+    delete_header_rows(_warehouse(spark, options))
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the data folders that no current table needs. Nothing is removed."""
     for folder in _warehouse(spark, options).unused_folders():
@@ -109,7 +116,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one query on a folder of Parquet sources."""
+    """Run one query."""
     query = all_queries()[options.name]
     parameters = dict(_parameter(query, setting) for setting in options.set)
     result = query(spark, options.data, **parameters)

@@ -1,4 +1,4 @@
-"""A folder of source tables, and everything that can be derived from it without storing anything."""
+"""The tables that a query reads from its data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,9 @@ from winledger.layers import aggregates
 from winledger.layers.fact import sales_fact
 from winledger.layers.staging import stage, stage_changes, staged_name
 from winledger.sources.parquet import read_source
-from winledger.sources.schemas import DIMENSION_NAMES, EXPORTS
+from winledger.sources.schemas import DIMENSION_NAMES, EXPORTS, SCHEMAS
+from winledger.storage.files import Location
+from winledger.storage.warehouse import ANALYTICS, RAW, STAGING, Warehouse
 
 
 class SalesData:
@@ -45,9 +47,55 @@ class SalesData:
         return {name: self.staged(name) for name in names or DIMENSION_NAMES}
 
     def fact(self, *dimensions: str) -> DataFrame:
-        """The sales fact with the attributes of the named dimensions; by default of all three."""
+        """The sales fact, with at least the attributes of the named dimensions; by default of all three."""
         return sales_fact(self.deals(), self.dimensions(*dimensions))
 
     def quarterly_metrics(self) -> DataFrame:
         """The metrics per close quarter and office."""
         return aggregates.quarterly_metrics(self.fact("sales_teams"))
+
+    def rep_results(self, *further_dimensions: str) -> DataFrame:
+        """Each rep's own figures. Their open value needs the dimension `products`."""
+        return aggregates.rep_results(self.fact("sales_teams", *further_dimensions))
+
+    def scorecard(self, *further_dimensions: str) -> DataFrame:
+        """`rep_results`, classified against all reps."""
+        return aggregates.rep_scorecard(self.fact("sales_teams", *further_dimensions))
+
+
+class StoredSalesData(SalesData):
+    """The same views on a warehouse's published tables, so that nothing is cleaned or joined again.
+
+    Feeds and spreadsheets are still read as `<source>.parquet`, from the warehouse's folder.
+    """
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.spark, warehouse.root)
+        self._warehouse = warehouse
+
+    def raw(self, source: str) -> DataFrame:
+        if source not in EXPORTS:
+            return super().raw(source)
+        return self._warehouse.read(RAW, source).select(*SCHEMAS[source].names)
+
+    def staged(self, export: str) -> DataFrame:
+        return self._warehouse.read(STAGING, staged_name(export))
+
+    def fact(self, *dimensions: str) -> DataFrame:
+        return self._warehouse.read(ANALYTICS, "sales_fact")
+
+    def quarterly_metrics(self) -> DataFrame:
+        return self._warehouse.read(ANALYTICS, "quarterly_metrics_agg")
+
+    def rep_results(self, *further_dimensions: str) -> DataFrame:
+        return self.scorecard()
+
+    def scorecard(self, *further_dimensions: str) -> DataFrame:
+        return self._warehouse.read(ANALYTICS, "rep_performance_agg")
+
+
+def open_data(spark: SparkSession, data_dir: str) -> SalesData:
+    """The tables in a folder, which is either a built warehouse or a set of Parquet sources."""
+    if Location(spark, f"{data_dir}/{RAW}").exists():
+        return StoredSalesData(Warehouse(spark, data_dir))
+    return SalesData(spark, data_dir)

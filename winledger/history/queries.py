@@ -1,60 +1,60 @@
-"""The analyses of the change feed, computed straight from a folder of sources."""
+"""The analyses of the change feed, on a warehouse or a folder of sources."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winledger.dataset import SalesData
+from winledger.dataset import open_data
 from winledger.history import funnel, handoffs, open_value, restatements, slippage, versions
 from winledger.storage.warehouse import ANALYTICS, Warehouse
 
 
 def deal_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every version of every deal with its validity interval, in the warehouse `target`."""
-    history = versions.deal_versions(SalesData(spark, data_dir).changes())
+    history = versions.deal_versions(open_data(spark, data_dir).changes())
     return Warehouse(spark, target).store(ANALYTICS, "deal_history", history)
 
 
 def weekly_open_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open deals and their value as they stood every Monday, by office and stage."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return open_value.weekly_snapshots(data.changes(), data.staged("products"), data.staged("sales_teams"))
 
 
 def open_value_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in open deal value: added, repriced, won, lost and deleted."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return open_value.monthly_waterfall(data.changes(), data.staged("products"))
 
 
 def funnel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each stage leads to each other one, and how long that takes."""
-    return funnel.transitions(SalesData(spark, data_dir).changes())
+    return funnel.transitions(open_data(spark, data_dir).changes())
 
 
 def stalled_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open deals that, at the feed's latest save, have sat in their stage longer than nine in ten did."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     now = data.raw("opportunity_changes").agg(F.max("changed_at")).scalar()
     return funnel.stalled_deals(data.changes(), data.staged("products"), now)
 
 
 def stage_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per manager, the chance that a deal in each open stage ends up won."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return funnel.stage_win_probability(data.changes(), data.staged("sales_teams"))
 
 
 def close_date_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals whose expected close date was pushed out: how often, how far, over how many quarter ends."""
-    return slippage.close_date_slippage(SalesData(spark, data_dir).changes())
+    return slippage.close_date_slippage(open_data(spark, data_dir).changes())
 
 
 def deal_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each office's deals pass to another rep, and whether those deals are won less often."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return handoffs.handoff_outcomes(data.changes(), data.staged("sales_teams"))
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's won revenue as known at month end, against the figure after all later changes."""
-    return restatements.revenue_restatements(SalesData(spark, data_dir).changes())
+    return restatements.revenue_restatements(open_data(spark, data_dir).changes())

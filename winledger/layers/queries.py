@@ -8,8 +8,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winledger.dataset import SalesData
-from winledger.layers import aggregates, raw
+from winledger.dataset import SalesData, open_data
+from winledger.layers import raw
 from winledger.layers.staging import staged_name
 from winledger.plans.publishing import FACT, publish_fact_with_report
 from winledger.quality.counts import row_counts, side_by_side
@@ -29,7 +29,7 @@ def raw_landing(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 def find_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the CSV header lines that were loaded as data, to look at before they are deleted."""
-    return raw.header_rows(SalesData(spark, data_dir).exports())
+    return raw.header_rows(open_data(spark, data_dir).exports())
 
 
 def raw_header_cleanup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def quarterly_metrics_agg(spark: SparkSession, data_dir: str, target: str | None
 
 def rep_performance_agg(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The rep scorecard: each rep's results and open value, classified against all reps."""
-    scorecard = aggregates.rep_scorecard(SalesData(spark, data_dir).fact("sales_teams", "products"))
+    scorecard = SalesData(spark, data_dir).scorecard("products")
     return Warehouse(spark, target).store(ANALYTICS, "rep_performance_agg", scorecard)
 
 

@@ -1,4 +1,4 @@
-"""The models, trained straight from a folder of sources.
+"""The models, trained on a warehouse or a folder of sources.
 
 `target` is the warehouse for models, scores and their test quality. Without one, a job makes a trial
 run in the shared checkpoint folder.
@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winledger.dataset import SalesData
+from winledger.dataset import open_data
 from winledger.defaults import AS_OF, FORECAST_QUARTER, TRAINING_CUTOFF
 from winledger.models import predictions
 from winledger.models.quarter_outlook import quarter_outlook
@@ -22,33 +22,33 @@ from winledger.storage.warehouse import MODELS, Warehouse
 
 def adjusted_rep_ratings(spark: SparkSession, data_dir: str, penalty: float = 10.0) -> DataFrame:
     """Rate reps on winning, after allowing for how easy their accounts and products are."""
-    return adjusted_ratings(SalesData(spark, data_dir).deals(), penalty)
+    return adjusted_ratings(open_data(spark, data_dir).deals(), penalty)
 
 
 def win_probability_model(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn from closed deals which ones are won, and give every open deal a win probability."""
-    return predictions.win_probabilities(Warehouse(spark, target), SalesData(spark, data_dir).fact(), cutoff)
+    return predictions.win_probabilities(Warehouse(spark, target), open_data(spark, data_dir).fact(), cutoff)
 
 
 def deal_value_model(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Estimate what each open deal would bring if won, more closely than its list price does."""
-    return predictions.deal_values(Warehouse(spark, target), SalesData(spark, data_dir).fact(), cutoff)
+    return predictions.deal_values(Warehouse(spark, target), open_data(spark, data_dir).fact(), cutoff)
 
 
 def days_to_close_model(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Predict how many days each engaged, open deal needs from engagement to a win."""
-    return predictions.days_to_close(Warehouse(spark, target), SalesData(spark, data_dir).fact(), cutoff)
+    return predictions.days_to_close(Warehouse(spark, target), open_data(spark, data_dir).fact(), cutoff)
 
 
 def account_segments(spark: SparkSession, data_dir: str, target: str | None = None, k: int = 4) -> DataFrame:
     """Learn customer segments from company size, age and buying."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return segment_accounts(Warehouse(spark, target), data.deals(), data.staged("accounts"), k)
 
 
@@ -56,7 +56,7 @@ def rep_revenue_forecast(
     spark: SparkSession, data_dir: str, target: str | None = None, quarter: str = FORECAST_QUARTER
 ) -> DataFrame:
     """Forecast each rep's won revenue for a quarter, and record the error beside that of the prior quarter."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     forecasts = forecast_rep_revenue(data.deals(), data.staged("sales_teams"), quarter)
     guesses = {"forecast": F.col("forecast_revenue"), "prior_quarter": F.col("prior_revenue")}
     errors = predictions.absolute_errors(forecasts, "actual_revenue", **guesses)
@@ -68,11 +68,11 @@ def next_product_suggestions(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Suggest five products that each customer has not bought yet."""
-    data, warehouse = SalesData(spark, data_dir), Warehouse(spark, target)
+    data, warehouse = open_data(spark, data_dir), Warehouse(spark, target)
     return suggest_products(warehouse, data.deals(), data.staged("accounts"), data.staged("products"), cutoff)
 
 
 def quarter_hit_probability(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The probability that each office reaches this quarter's quota, with the revenue to expect."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return quarter_outlook(data.deals(), data.changes(), data.dimensions(), data.raw("quotas"), as_of)

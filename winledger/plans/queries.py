@@ -8,7 +8,7 @@ import contextlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winledger.dataset import SalesData
+from winledger.dataset import open_data
 from winledger.functions.arithmetic import total
 from winledger.functions.metrics import won_revenue
 from winledger.history.changes import DEAL
@@ -34,7 +34,7 @@ def rebuild_after_stop(
             raise _DrillStop(name)
 
     warehouse = Warehouse(spark, target)
-    warehouse.replace_all(RAW, SalesData(spark, data_dir).exports())
+    warehouse.replace_all(RAW, open_data(spark, data_dir).exports())
     with contextlib.suppress(_DrillStop):
         rebuild(warehouse, audit=stop)
     resumed = Warehouse(spark, warehouse.root, warehouse.prefix)
@@ -44,7 +44,7 @@ def rebuild_after_stop(
 
 def opportunity_upsert(spark: SparkSession, data_dir: str, target: str | None = None, batches: int = 3) -> DataFrame:
     """Bring the staged deals up to date by merging the change feed into them, batch by batch."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     deals = KeyedTable(Warehouse(spark, target).table(STAGING, "merged_opportunities"), DEAL)
     deals.replace(merging.as_unchanged(data.deals()))
     for batch in _with_replay(merging.arrival_batches(data.changes(), batches)):
@@ -56,7 +56,7 @@ def incremental_quarterly_metrics(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Bring the fact and the quarterly metrics up to date, rewriting only the quarters that change."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     quarters = LiveQuarters(Warehouse(spark, target), data.dimensions())
     quarters.start(data.deals())
     for batch in _with_replay(merging.arrival_batches(data.changes(), batches)):

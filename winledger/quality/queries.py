@@ -1,4 +1,4 @@
-"""The quality checks, run on a folder of sources. `target` is the warehouse for those that store tables."""
+"""The quality checks, on a warehouse or a folder of sources. Those that store tables do so in `target`."""
 
 from datetime import date
 from functools import partial
@@ -6,9 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winledger.dataset import SalesData
+from winledger.dataset import open_data
 from winledger.defaults import AS_OF
-from winledger.layers import aggregates
 from winledger.layers.staging import PARSERS
 from winledger.operators.frames import run_together, union_all
 from winledger.plans.publishing import FACT, publish_fact_if_passed
@@ -19,44 +18,43 @@ from winledger.storage.warehouse import ANALYTICS, QUALITY, Warehouse
 
 def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each export as delivered, leaked header lines included: the first look after a load."""
-    return counts.row_counts(SalesData(spark, data_dir).exports())
+    return counts.row_counts(open_data(spark, data_dir).exports())
 
 
 def staging_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each staging table."""
-    return counts.row_counts(SalesData(spark, data_dir).staging_tables())
+    return counts.row_counts(open_data(spark, data_dir).staging_tables())
 
 
 def dq_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all eleven tables, and show whether any step loses or multiplies rows."""
-    data = SalesData(spark, data_dir)
-    by_rep = data.fact("sales_teams")
+    data = open_data(spark, data_dir)
     analytics = {
         "sales_fact": data.fact(),
-        "quarterly_metrics_agg": aggregates.quarterly_metrics(by_rep),
-        "rep_performance_agg": aggregates.rep_results(by_rep),
+        "quarterly_metrics_agg": data.quarterly_metrics(),
+        "rep_performance_agg": data.rep_results(),
     }
     return counts.row_reconciliation(data.exports() | data.staging_tables() | analytics)
 
 
 def stage_value_frequency(spark: SparkSession, data_dir: str, column: str = "deal_stage") -> DataFrame:
     """The raw values of a deal column by frequency, which exposes leaked headers and stray labels."""
-    return profiles.value_frequency(SalesData(spark, data_dir).raw("opportunities"), column)
+    return profiles.value_frequency(open_data(spark, data_dir).raw("opportunities"), column)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, padding, length and the commonest value of every raw column."""
-    return profiles.column_profile(SalesData(spark, data_dir).exports())
+    return profiles.column_profile(open_data(spark, data_dir).exports())
 
 
 def dq_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls and empty texts in every column of the staging tables."""
-    return profiles.null_counts(SalesData(spark, data_dir).staging_tables())
+    return profiles.null_counts(open_data(spark, data_dir).staging_tables())
 
 
 def dq_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """What safe parsing turns into null: missing, blank, parsed and failed values of each typed column."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return profiles.parse_failures({export: data.raw(export) for export in PARSERS if PARSERS[export]})
 
 
@@ -77,27 +75,27 @@ def orphan_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_feed_delivery(spark: SparkSession, data_dir: str, late_after_hours: int = 72) -> DataFrame:
     """Events, repeated deliveries and late arrivals of the two feeds, day by day."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return feeds.delivery_profile({feed: data.raw(feed) for feed in FEEDS}, late_after_hours)
 
 
 def dq_export_drift(spark: SparkSession, data_dir: str, exported_on: date = AS_OF) -> DataFrame:
     """The deals on which the CRM's export and its change feed disagree, and in which columns."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return feeds.export_drift(data.deals(), data.changes(), exported_on)
 
 
 def dq_deal_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store consistent and suspect deals apart, and list the suspect ones with the rules that they break."""
     warehouse = Warehouse(spark, target)
-    quarantine.quarantine_deals(warehouse, SalesData(spark, data_dir).deals())
+    quarantine.quarantine_deals(warehouse, open_data(spark, data_dir).deals())
     suspects = warehouse.read(QUALITY, quarantine.QUARANTINED)
     return suspects.select("opportunity_id", "deal_stage", "engage_date", "close_date", "close_value", "reasons")
 
 
 def dq_gated_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Offer the fact to one warehouse per policy, and report each check and what was published."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     deals, dimensions, schema = data.deals(), data.dimensions(), data.fact().schema
     checks = gate.run_checks(data.raw("opportunities"), dimensions)
 
@@ -112,5 +110,5 @@ def dq_gated_publish(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def _key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return integrity.key_usage(data.deals(), data.dimensions())

@@ -1,11 +1,11 @@
-"""The reports, computed straight from a folder of sources. Each reads only the sources that it needs."""
+"""The reports, on a warehouse or a folder of sources. Each reads only the tables that it needs."""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winledger.dataset import SalesData
+from winledger.dataset import open_data
 from winledger.defaults import AS_OF, INCOMPLETE_QUARTERS
 from winledger.layers import aggregates
 from winledger.reports import billing, customers, deals, regions, reps, targets
@@ -13,12 +13,12 @@ from winledger.reports import billing, customers, deals, regions, reps, targets
 
 def win_rate_by_region_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive view: volume, win rate, formatted revenue and speed by office and manager."""
-    return regions.win_rate_by_manager(SalesData(spark, data_dir).fact("sales_teams"))
+    return regions.win_rate_by_manager(open_data(spark, data_dir).fact("sales_teams"))
 
 
 def quarter_region_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each office's win rate against its quarter's average, and its rank in the quarter."""
-    return regions.quarter_ranking(SalesData(spark, data_dir).quarterly_metrics())
+    return regions.quarter_ranking(open_data(spark, data_dir).quarterly_metrics())
 
 
 def region_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,138 +28,136 @@ def region_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_vs_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each office's rank by deal volume beside its rank by win rate, per quarter."""
-    return regions.volume_vs_quality(SalesData(spark, data_dir).quarterly_metrics())
+    return regions.volume_vs_quality(open_data(spark, data_dir).quarterly_metrics())
 
 
 def win_rate_trend(
     spark: SparkSession, data_dir: str, excluded_quarters: Sequence[str] = INCOMPLETE_QUARTERS
 ) -> DataFrame:
     """The company's win rate per quarter, without the quarters whose records are incomplete."""
-    return regions.win_rate_trend(SalesData(spark, data_dir).quarterly_metrics(), excluded_quarters)
+    return regions.win_rate_trend(open_data(spark, data_dir).quarterly_metrics(), excluded_quarters)
 
 
 def win_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarters whose win rate is too far from the others to be real, and should be left out of trends."""
-    return regions.win_rate_anomalies(SalesData(spark, data_dir).quarterly_metrics())
+    return regions.win_rate_anomalies(open_data(spark, data_dir).quarterly_metrics())
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly won revenue per office, with quarter-to-date, trailing-year and year-over-year figures."""
-    return regions.revenue_trend(SalesData(spark, data_dir).fact("sales_teams"))
+    return regions.revenue_trend(open_data(spark, data_dir).fact("sales_teams"))
 
 
 def org_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals from the company down to office, manager and rep, per quarter and for all time."""
-    return regions.org_drilldown(SalesData(spark, data_dir).fact("sales_teams"))
+    return regions.org_drilldown(open_data(spark, data_dir).fact("sales_teams"))
 
 
 def rep_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reps who start and stop engaging deals in each office and quarter, and the deals they leave."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return regions.rep_turnover(data.deals(), data.staged("sales_teams"))
 
 
 def closing_speed_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reps fall in each closing-speed class of the scorecard, and their range of days."""
-    scorecard = aggregates.rep_scorecard(SalesData(spark, data_dir).fact("sales_teams"))
-    return reps.closing_speed_distribution(scorecard)
+    return reps.closing_speed_distribution(open_data(spark, data_dir).scorecard())
 
 
 def g4g_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reps, mean win rate and mean revenue for each Green, Yellow or Red status of the scorecard."""
-    return reps.g4g_distribution(aggregates.rep_scorecard(SalesData(spark, data_dir).fact("sales_teams")))
+    return reps.g4g_distribution(open_data(spark, data_dir).scorecard())
 
 
 def peer_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cut points and means behind the scorecard, to draw as lines on dashboards."""
-    return aggregates.peer_thresholds(aggregates.rep_results(SalesData(spark, data_dir).fact("sales_teams")))
+    return aggregates.peer_thresholds(open_data(spark, data_dir).rep_results())
 
 
 def top_open_value_reps(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The reps who hold the most open deal value at list price."""
-    fact = SalesData(spark, data_dir).fact("sales_teams", "products")
-    return reps.top_open_value(aggregates.rep_results(fact), k)
+    return reps.top_open_value(open_data(spark, data_dir).rep_results("products"), k)
 
 
 def g4g_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rep's status against peers quarter by quarter, with runs of Red quarters."""
-    return reps.g4g_heatmap(SalesData(spark, data_dir).fact("sales_teams"))
+    return reps.g4g_heatmap(open_data(spark, data_dir).fact("sales_teams"))
 
 
 def manager_discounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a team's low deal values come from small accounts, cheap products or discounts."""
-    return reps.manager_discounting(SalesData(spark, data_dir).fact())
+    return reps.manager_discounting(open_data(spark, data_dir).fact())
 
 
 def stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, value and speed per cleaned stage."""
-    return deals.stage_summary(SalesData(spark, data_dir).deals())
+    return deals.stage_summary(open_data(spark, data_dir).deals())
 
 
 def pipegen_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """New deal value created per quarter, with open deals at list price."""
-    return deals.value_created(SalesData(spark, data_dir).fact("products"))
+    return deals.value_created(open_data(spark, data_dir).fact("products"))
 
 
 def aov_by_segment(spark: SparkSession, data_dir: str, segment: str = "sector") -> DataFrame:
     """The average order value per customer segment, which may be any account attribute."""
-    return deals.order_value_by_segment(SalesData(spark, data_dir).fact("accounts"), segment)
+    return deals.order_value_by_segment(open_data(spark, data_dir).fact("accounts"), segment)
 
 
 def deal_size_cycle_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product series' wins split by deal size and sales cycle."""
-    return deals.size_cycle_mix(SalesData(spark, data_dir).fact("products"))
+    return deals.size_cycle_mix(open_data(spark, data_dir).fact("products"))
 
 
 def time_to_close_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The share of each series' deals still open at each age, unfinished deals included."""
-    return deals.time_to_close_curve(SalesData(spark, data_dir).fact("products"), as_of)
+    return deals.time_to_close_curve(open_data(spark, data_dir).fact("products"), as_of)
 
 
 def rep_quota_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Quota attainment per rep and quarter, and who is at risk of missing the current one."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return targets.quota_risk(data.deals(), data.staged("sales_teams"), data.raw("quotas"), as_of)
 
 
 def quota_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How many times each office's open deal value covers the quota still to be won this quarter."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return targets.quota_coverage(data.fact("products"), data.staged("sales_teams"), data.raw("quotas"), as_of)
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's first and last forecast for a quarter against the revenue won."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return targets.forecast_accuracy(data.fact("sales_teams"), data.raw("forecast_calls"))
 
 
 def new_vs_expansion_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won revenue per month, split into customers' first purchases and their later ones."""
-    return customers.new_vs_expansion(SalesData(spark, data_dir).deals())
+    return customers.new_vs_expansion(open_data(spark, data_dir).deals())
 
 
 def account_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-purchase quarter buy again in later quarters."""
-    return customers.cohort_retention(SalesData(spark, data_dir).deals())
+    return customers.cohort_retention(open_data(spark, data_dir).deals())
 
 
 def account_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by won revenue, showing how much depends on the largest."""
-    return customers.concentration(SalesData(spark, data_dir).deals())
+    return customers.concentration(open_data(spark, data_dir).deals())
 
 
 def annual_contract_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking's amount per contract year."""
-    return billing.annual_contract_values(SalesData(spark, data_dir).raw("bookings"))
+    return billing.annual_contract_values(open_data(spark, data_dir).raw("bookings"))
 
 
 def bookings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won deals in the CRM against bookings in the billing system, deal by deal."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return billing.reconciliation(data.deals(), data.raw("bookings"))
 
 
 def contract_value_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly bridge of annual value under contract: new, expansion, contraction and churn."""
-    return billing.contract_value_bridge(SalesData(spark, data_dir).raw("bookings"))
+    return billing.contract_value_bridge(open_data(spark, data_dir).raw("bookings"))

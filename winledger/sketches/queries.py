@@ -1,8 +1,8 @@
-"""The approximate analyses, computed straight from a folder of sources."""
+"""The approximate analyses, on a warehouse or a folder of sources."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winledger.dataset import SalesData
+from winledger.dataset import open_data
 from winledger.sketches import distinct_accounts, distributions
 from winledger.storage.warehouse import ANALYTICS, Warehouse
 
@@ -11,22 +11,22 @@ PROFILED_COLUMNS = ("opportunity_id", "sales_agent", "product", "account", "deal
 
 def approx_active_accounts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Distinct accounts per office and quarter, and their totals, from sketches stored in `target`."""
-    sketches = distinct_accounts.quarterly_sketches(SalesData(spark, data_dir).fact("sales_teams"))
+    sketches = distinct_accounts.quarterly_sketches(open_data(spark, data_dir).fact("sales_teams"))
     stored = Warehouse(spark, target).store(ANALYTICS, "account_sketches", sketches)
     return distinct_accounts.active_accounts(stored)
 
 
 def approx_rolling_accounts(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
     """For each day and office, about how many different accounts were worked in the trailing days."""
-    data = SalesData(spark, data_dir)
+    data = open_data(spark, data_dir)
     return distinct_accounts.rolling_accounts(data.changes(), data.staged("sales_teams"), days)
 
 
 def approx_deal_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut points for the value and duration of won deals in each office."""
-    return distributions.deal_percentiles(SalesData(spark, data_dir).fact("sales_teams"))
+    return distributions.deal_percentiles(open_data(spark, data_dir).fact("sales_teams"))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant raw values of the change feed's text columns, such as placeholders and hot accounts."""
-    return distributions.frequent_values(SalesData(spark, data_dir).raw("opportunity_changes"), PROFILED_COLUMNS)
+    return distributions.frequent_values(open_data(spark, data_dir).raw("opportunity_changes"), PROFILED_COLUMNS)
