@@ -25,7 +25,7 @@ def test_an_unknown_parameter_is_explained(spark):
         main(["query", "rep_quota_risk", "--data", data_dir("sf0.001"), "--set", "day=2026-01-01"], spark)
 
 
-def test_load_rebuild_and_stream_share_a_warehouse(spark, warehouse, tmp_path):
+def test_load_rebuild_merge_and_stream_share_a_warehouse(spark, warehouse, tmp_path):
     inbox, place = tmp_path / "inbox", ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
     write_export(inbox, "opportunities", "a.csv", ["header", "1,Ann,Alpha,,Engaging,2025-01-01,,"])
     write_export(inbox, "products", "a.csv", ["header", "Alpha,A,500", "product,series,sales_price"])
@@ -39,3 +39,9 @@ def test_load_rebuild_and_stream_share_a_warehouse(spark, warehouse, tmp_path):
     write_source(tmp_path / "feeds" / feed / "0.parquet", feed, awkward_tables()[feed])
     main(["stream", "rep-totals", "--source", str(tmp_path / "feeds"), *place], spark)
     assert warehouse.table(ANALYTICS, "rep_totals").read().where("open_value >= 500").count() > 0
+
+    for _ in range(2):
+        main(["merge", "--changes", str(tmp_path / "feeds" / feed), *place], spark)
+    started_and_merged_once = 2
+    assert warehouse.table(ANALYTICS, "live_quarterly_metrics").current().number == started_and_merged_once
+    assert warehouse.read(ANALYTICS, "live_quarterly_metrics").count() > 0

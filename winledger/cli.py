@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from winledger.catalog import all_queries
+from winledger.dataset import StoredSalesData
 from winledger.layers.raw import delete_header_rows
-from winledger.layers.staging import staged_name
+from winledger.layers.staging import stage_changes
 from winledger.plans import file_loads, refresh
 from winledger.plans.publishing import fact_gate
+from winledger.plans.quarters import LiveQuarters
 from winledger.quality.gate import POLICIES
 from winledger.session import build_session
 from winledger.sources.csv_exports import stream_lines
 from winledger.sources.parquet import stream_source
-from winledger.sources.schemas import DIMENSION_NAMES
-from winledger.storage.warehouse import STAGING, Warehouse
+from winledger.sources.schemas import SCHEMAS
+from winledger.storage.warehouse import Warehouse
 from winledger.streaming.alerts import IdleDealAlerts
 from winledger.streaming.batches import catch_up
 from winledger.streaming.bookings import DailyBookings
@@ -60,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     for own in (full, rebuild):
         own.add_argument("--policy", choices=POLICIES, help="publish the fact only if the load passes its checks")
     rebuild.add_argument("--force", action="store_true", help="rebuild finished tables too")
+    command("merge", _merge).add_argument("--changes", required=True, help="a Parquet file or folder of changes")
     command("delete-headers", _delete_headers)
     command("unused", _unused)
 
@@ -95,6 +98,15 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh.record_checks(warehouse)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply a batch of the change feed to the live fact and quarterly metrics, which start from staging."""
+    warehouse = _warehouse(spark, options)
+    data = StoredSalesData(warehouse)
+    quarters = LiveQuarters(warehouse, data.dimensions())
+    quarters.start(data.deals())
+    quarters.apply(stage_changes(spark.read.schema(SCHEMAS["opportunity_changes"]).parquet(options.changes)))
+
+
 def _delete_headers(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the raw tables without the header lines that were loaded as data."""
     delete_header_rows(_warehouse(spark, options))
@@ -138,18 +150,16 @@ def _writer(warehouse: Warehouse, job: str, source: str) -> DataStreamWriter:
     def feed(name: str = "opportunity_changes") -> DataFrame:
         return stream_source(warehouse.spark, f"{source}/{name}", name)
 
-    def staged(dimension: str) -> DataFrame:
-        return warehouse.read(STAGING, staged_name(dimension))
-
+    data = StoredSalesData(warehouse)
     match job:
         case "exports":
             return ExportStaging(warehouse).writer(stream_lines(warehouse.spark, source, "opportunities"))
         case "fact-changes":
-            return FactChanges(warehouse, {name: staged(name) for name in DIMENSION_NAMES}).writer(feed())
+            return FactChanges(warehouse, data.dimensions()).writer(feed())
         case "current-deals":
             return CurrentDeals(warehouse).writer(feed())
         case "rep-totals":
-            return RepTotals(warehouse, staged("products")).writer(feed())
+            return RepTotals(warehouse, data.staged("products")).writer(feed())
         case "daily-bookings":
             return DailyBookings(warehouse).writer(feed("bookings"))
         case "win-bookings":

@@ -1,12 +1,14 @@
 """Customer segments by company size, age and buying."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.layers.fact import entries
-from winledger.operators.frames import literal_rows
+from winledger.operators.frames import literal_rows, run_together
 from winledger.reports.customers import won_per_account
 from winledger.storage.scratch import ScratchTable
 from winledger.storage.warehouse import MODELS, Warehouse
@@ -17,6 +19,9 @@ FEATURES = {
     "log_won_deals": "log1p(won_deals)",
 }
 
+# K-means can settle in a poor local optimum, so the best of a few starts is kept.
+_SEEDS = (0, 1, 2)
+
 
 def segment_accounts(warehouse: Warehouse, deals: DataFrame, accounts: DataFrame, k: int = 4) -> DataFrame:
     """Number each account that has a founding year and a head count with one of `k` k-means segments.
@@ -37,7 +42,8 @@ def segment_accounts(warehouse: Warehouse, deals: DataFrame, accounts: DataFrame
     points = profiles.rows.withColumn("features", array_to_vector(F.array(*scaled)))
 
     if profiles.measures["accounts"] and k > 1:
-        model = KMeans(k=k, seed=0, maxIter=200, tol=1e-3).fit(points)
+        fits = run_together(partial(KMeans(k=k, seed=seed, maxIter=200, tol=1e-3).fit, points) for seed in _SEEDS)
+        model = min(fits, key=lambda fit: fit.summary.trainingCost)
         assigned, centres = model.transform(points), [centre.tolist() for centre in model.clusterCenters()]
     else:
         assigned, centres = points.withColumn("prediction", F.lit(0)), [[0.0] * len(FEATURES)]

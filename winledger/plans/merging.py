@@ -54,6 +54,7 @@ def arrival_batches(changes: DataFrame, count: int) -> list[DataFrame]:
     first, last = changes.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return [changes] * count
-    bounds = [F.timestamp_micros(F.lit(first + (last + 1 - first) * step // count)) for step in range(count + 1)]
+    span = last + 1 - first
+    bounds = [F.timestamp_micros(F.lit(first + span * step // count)) for step in range(count + 1)]
     received = F.col("received_at")
     return [changes.where((received >= start) & (received < end)) for start, end in pairwise(bounds)]

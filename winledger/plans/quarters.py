@@ -70,9 +70,7 @@ class LiveQuarters:
         if built_from != version.parts:
             stale = {quarter for quarter, _ in version.parts.items() ^ (built_from or {}).items()}
             rows = quarterly_metrics(self.fact_table.read(version, stale).where("NOT is_deleted"))
-            self.metrics_table.replace_parts(
-                _by_quarter(self._warehouse.stamped(rows)), _quarter(), stale, built_from=version.parts
-            )
+            self.metrics_table.replace_parts(self._warehouse.stamped(rows), _quarter(), stale, built_from=version.parts)
 
 
 def _by_quarter(rows: DataFrame) -> DataFrame:
