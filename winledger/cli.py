@@ -37,8 +37,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, on the given session or on one of its own."""
     options = _parser().parse_args(argv)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items()))
     else:
         options.run(spark or build_session(), options)
 

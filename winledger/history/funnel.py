@@ -93,12 +93,12 @@ def stage_win_probability(changes: DataFrame, roster: DataFrame) -> DataFrame:
     finished = stays(changes, "sales_agent").where(F.col("stage").isin(*OPEN_STAGES) & F.isnotnull("next_stage"))
     ends = [*OPEN_STAGES, WON, "gone"]
     moves = enrich(finished, "sales_teams", roster).withColumn(
-        "end", F.when(F.col("next_stage").isin(*ends), F.col("next_stage")).otherwise("gone")
+        "goes_to", F.when(F.col("next_stage").isin(*ends), F.col("next_stage")).otherwise("gone")
     )
     chains = moves.groupBy("manager").agg(
         *[F.expr(f"count_if(stage = '{start}') AS {start}_stays") for start in OPEN_STAGES],
         *[
-            F.expr(f"double(count_if(stage = '{start}' AND end = '{end}')) AS {start}_to_{end}")
+            F.expr(f"double(count_if(stage = '{start}' AND goes_to = '{end}')) AS {start}_to_{end}")
             for start in OPEN_STAGES
             for end in ends
         ],

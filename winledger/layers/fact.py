@@ -20,17 +20,14 @@ DIMENSION_KEYS = {"products": "product_key", "accounts": "account_key", "sales_t
 
 # What each dimension adds to a deal, in the order of the fact's columns.
 _ATTRIBUTES = {
-    "sales_teams": ["sales_agent AS listed_agent", "manager", "regional_office"],
-    "products": ["sales_price AS list_price", "series"],
-    "accounts": [
-        "sector",
-        "year_established",
-        "revenue AS account_revenue",
-        "employees",
-        "office_location",
-        "subsidiary_of",
-    ],
+    "sales_teams": ["manager", "regional_office"],
+    "products": ["list_price", "series"],
+    "accounts": ["sector", "year_established", "account_revenue", "employees", "office_location", "subsidiary_of"],
 }
+_RENAMED = {"sales_agent": "listed_agent", "sales_price": "list_price", "revenue": "account_revenue"}
+
+# The dimensions that may need a shuffle come first, the narrower before the wider, so that it moves least.
+_JOIN_ORDER = ("sales_teams", "accounts", "products")
 
 
 def entries(dimension: str, staged: DataFrame) -> DataFrame:
@@ -53,8 +50,10 @@ def resolved(dimensions: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def attributes(dimension: str, staged: DataFrame) -> DataFrame:
-    """A dimension's match keys with the columns that it gives to the fact."""
-    return entries(dimension, staged).selectExpr(DIMENSION_KEYS[dimension], *_ATTRIBUTES[dimension])
+    """A dimension's match keys with the columns that it gives to the fact; for reps also `listed_agent`."""
+    spelling = ["listed_agent"] if dimension == "sales_teams" else []
+    renamed = entries(dimension, staged).withColumnsRenamed(_RENAMED)
+    return renamed.select(DIMENSION_KEYS[dimension], *spelling, *_ATTRIBUTES[dimension])
 
 
 def enrich(rows: DataFrame, dimension: str, staged: DataFrame) -> DataFrame:
@@ -77,10 +76,11 @@ def sales_fact(deals: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
 
     `dimensions` holds staged tables by name. A job that needs only some of them passes only those.
     """
-    for dimension in _ATTRIBUTES:
-        if dimension in dimensions:
-            deals = enrich(deals, dimension, dimensions[dimension])
-    return deals.select("*", *_labels())
+    joined = deals
+    for dimension in sorted(dimensions, key=_JOIN_ORDER.index):
+        joined = enrich(joined, dimension, dimensions[dimension])
+    added = [name for dimension, names in _ATTRIBUTES.items() if dimension in dimensions for name in names]
+    return joined.selectExpr(*deals.columns, *added).select("*", *_labels())
 
 
 @cache

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A dimension partition that is measured to be small is hashed, which spares sorting the deals.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # By default a task sorts all its rows once it holds 128 sketches; one per office and day still fits.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Streaming state has one entry per deal, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
