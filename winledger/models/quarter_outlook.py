@@ -148,7 +148,8 @@ def _with_worth(views: DataFrame, dimensions: Mapping[str, DataFrame], wins: Dat
     for name, staged in dimensions.items():
         views = enrich(views, name, staged)
     worth = F.expr("coalesce(if(list_price > 0, list_price, NULL) * nvl(multiple, 1), usual_value, 0) AS worth")
-    banded = lookup(views.select("*", _size_band()), multiples, ["size_band"])
+    # A bigint head count falls in one of at most 45 bands.
+    banded = lookup(views.select("*", _size_band()), F.broadcast(multiples), ["size_band"])
     return banded.select("back", match_key("sales_agent").alias("agent_key"), "is_open", *_GROUP, "brought", worth)
 
 

@@ -78,7 +78,8 @@ def manager_discounting(fact: DataFrame) -> DataFrame:
             *team, match_key("product").alias("product_key"), "close_value", "list_price", "employees"
         )
     )
-    typical = wins.groupBy("product_key").agg(F.avg("close_value").alias("typical_value"))
+    # Written, so that Spark sees how small it is and does not shuffle the wins to join it.
+    typical = materialize(wins.groupBy("product_key").agg(F.avg("close_value").alias("typical_value")))
     prices = (
         lookup(wins, typical, ["product_key"])
         .groupBy(*team)
