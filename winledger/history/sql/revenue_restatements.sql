@@ -1,14 +1,17 @@
 -- uses: last_changes
 -- Each month's wins as known at its end and as known now.
-WITH reported AS (
+WITH arrivals AS (
+    SELECT *, date_trunc('month', close_date) + INTERVAL 1 MONTH AS month_end,
+        make_timestamp(epoch_us(received_at)) AS arrived,
+        make_timestamp(min(epoch_us(received_at)) OVER later_changes) AS superseded
+    FROM stg_changes
+    WINDOW later_changes AS (
+        PARTITION BY opportunity_id ORDER BY change_no ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+    )
+), reported AS (
     SELECT opportunity_id, date_trunc('month', close_date)::DATE AS close_month, coalesce(close_value, 0) AS first_value
-    FROM stg_changes win
-    WHERE is_won AND make_timestamp(epoch_us(received_at)) < date_trunc('month', close_date) + INTERVAL 1 MONTH
-        AND NOT EXISTS (
-            SELECT 1 FROM stg_changes later
-            WHERE later.opportunity_id = win.opportunity_id AND later.change_no > win.change_no
-                AND make_timestamp(epoch_us(later.received_at)) < date_trunc('month', win.close_date) + INTERVAL 1 MONTH
-        )
+    FROM arrivals
+    WHERE is_won AND arrived < month_end AND (superseded IS NULL OR superseded >= month_end)
 ), settled AS (
     SELECT opportunity_id, date_trunc('month', close_date)::DATE AS close_month, coalesce(close_value, 0) AS last_value
     FROM last_changes
