@@ -32,16 +32,22 @@ class OrderedGroups:
 
     @classmethod
     def measure(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+        min_slice_rows: int | None = None,
     ) -> "OrderedGroups":
         """Find the large groups of `rows` and where to cut them. Pass `row_count` if it is known.
 
         The cuts come from a sample, which decides the balance of the work and never a result. There
-        are about two per shuffle partition at most, so they are safe to broadcast.
+        are about two per shuffle partition at most, so they are safe to broadcast. `min_slice_rows`
+        takes the place of the session's setting.
         """
         spark = rows.sparkSession
         row_count = rows.count() if row_count is None else row_count
-        smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+        smallest = min_slice_rows or int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
         if row_count <= smallest:
             return cls(keys, order)
 
@@ -134,10 +140,12 @@ class OrderedGroups:
         return rows.drop("_cuts")
 
 
-def sliced_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Named) -> DataFrame:
+def sliced_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slice_rows: int | None = None, **columns: Named
+) -> DataFrame:
     """`OrderedGroups.window` for a derived result, which is computed once. No keys make one group."""
     stored = ScratchTable(rows if keys else rows.withColumn("_all", F.lit(0)), count=F.count("*"))
-    groups = OrderedGroups.measure(stored.rows, keys or ["_all"], order, stored.measures["count"])
+    groups = OrderedGroups.measure(stored.rows, keys or ["_all"], order, stored.measures["count"], min_slice_rows)
     return groups.window(stored.rows, **columns).drop("_all")
 
 
