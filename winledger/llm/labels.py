@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winledger.llm.columns import document_id, whole_text
-from winledger.operators.selection import least_per_key
 
 
 def clean_labels(labels: DataFrame) -> DataFrame:
@@ -15,11 +14,12 @@ def clean_labels(labels: DataFrame) -> DataFrame:
     return agreed.select("doc_id", F.col("most").cast("int").alias("label"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """`doc_id`, `text` and `label` of at most `max_rows` labelled documents, chosen by a hash of the id.
+def sampled_labels(labels: DataFrame, max_documents: int) -> DataFrame:
+    """At most `max_documents` of the clean labels, chosen by a hash of the id."""
+    return clean_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
 
-    The chosen labels are bounded, so they are broadcast and only the chosen texts are shuffled.
-    """
-    chosen = clean_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
+    """The distinct (`text`, `label`) pairs of the `sampled_labels`, which are few enough to broadcast."""
     texts = docs.select(document_id(), whole_text().alias("text"))
-    return least_per_key(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id", "label"])
+    return texts.join(F.broadcast(sampled_labels(labels, max_documents)), "doc_id").select("text", "label").distinct()

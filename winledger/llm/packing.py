@@ -76,6 +76,11 @@ def pack_documents(
     return tokenized.groupBy("run").applyInArrow(cut, PIECES)
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add `ids_crc32`, the CRC-32 of each piece's ids, after its length."""
+    return pieces.select(*pieces.columns[:3], F.crc32("ids").alias("ids_crc32"), *pieces.columns[3:])
+
+
 def assemble_sequences(pieces: DataFrame, max_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
     """One row per sequence: `sequence_id`, `n_tokens`, `n_padding` and the padded `ids`.
 

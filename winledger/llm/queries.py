@@ -2,14 +2,21 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winledger.llm import mixing, packing, rules, simhash, substrings
-from winledger.llm.columns import words
+from winledger.llm import lm_scoring, mixing, packing, ranking, rules, simhash, substrings, warc
+from winledger.llm.capture_index import CaptureIndex
+from winledger.llm.columns import in_fold, words
+from winledger.llm.neighbours import GraphIndex
+from winledger.llm.toxicity import ToxicityModel
+from winledger.storage.scratch import new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# The documents that each model must not learn from, as a number of folds and a remainder.
+QUALITY_HOLDOUT, FLUENCY_HOLDOUT, TOXICITY_HOLDOUT = (5, 0), (5, 1), (3, 1)
+TOXIC_FROM = 0.7
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,29 +24,52 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).usage()
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by pairwise ranking, and whether it lies above the quantile threshold."""
+    judged = ranking.judge_quality(read_table(spark, data_dir, "documents"), quality_training_labels(spark, data_dir))
+    return _verdicts(judged, in_fold(*QUALITY_HOLDOUT), F.col("kept"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), path)
-    return pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir))
+    return packing.with_checksums(pieces).drop("ids")
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text signals, and whether the cutoffs certified for its language keep it."""
-    holdout = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    verdicts = rules.apply_rules(read_table(spark, data_dir, "documents"), holdout)
+    verdicts = rules.apply_rules(read_table(spark, data_dir, "documents"), _labels(spark, data_dir, "quality"))
     signals = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return verdicts.select("doc_id", *signals, "base_failed", "kept", "stratum", "level")
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Archive and index all pages, then find each by its URL and read its record. `target` keeps the files."""
+    pages, folder = read_table(spark, data_dir, "pages"), target or new_folder(spark)
+    index = CaptureIndex.build(warc.write_archives(pages, f"{folder}/archives"), f"{folder}/index")
+    records = warc.read_records(index.find(pages), f"{folder}/archives")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a context-mixing model and under word frequencies."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*FLUENCY_HOLDOUT)
+    scored = lm_scoring.score_documents(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of four-word shingles, and its group at four differing bits or fewer."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty embeddings of greatest inner product with each one whose id is divisible by twenty."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return GraphIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to earlier passages of thirteen words, and a digest of the rest."""
     cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -47,6 +77,31 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("document.doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a classifier that is trained not to react to identity terms."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*TOXICITY_HOLDOUT)
+    model = ToxicityModel.fit(docs, _labels(spark, data_dir, "toxic").where(~held_out))
+    return _verdicts(model.score(docs), held_out, F.col("score") >= TOXIC_FROM)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def quality_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality labels outside the holdout."""
+    return _labels(spark, data_dir, "quality").where(~in_fold(*QUALITY_HOLDOUT))
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """The path of the production tokenizer in a folder, by default the one that `TOKENIZER_DIR` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def _verdicts(scored: DataFrame, held_out: Column, predicted: Column) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.cast("int").alias("predicted"))
