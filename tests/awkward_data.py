@@ -8,7 +8,7 @@ import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
-from winledger.sources.schemas import SCHEMAS
+from winledger.sources.schemas import DIMENSION_NAMES, SCHEMAS
 
 START = datetime(2025, 6, 30, tzinfo=timezone.utc)
 
@@ -51,6 +51,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     tables["forecast_calls"] = [maker.call(number) for number in range(80)]
     for rows in tables.values():
         maker.shuffle(rows)
+    tables["name_reviews"] = [maker.review(number, tables["opportunities"]) for number in range(600)]
     return tables
 
 
@@ -158,3 +159,13 @@ class _Maker(random.Random):
             "forecast_amount": self.choice([None, 0, 50_000, 123_456]),
             "submitted_at": self.choice([self.instant(), START + timedelta(days=93, microseconds=-self.randrange(2))]),
         }
+
+    def review(self, review_id: int, deals: list[dict]) -> dict:
+        dimension, column = self.choice(list(DIMENSION_NAMES.items()))
+        return {
+            "review_id": review_id,
+            "dimension": self.choice([dimension] * 8 + [dimension.upper(), None]),
+            "typed_name": self.name([self.choice(deals).get(column) or ""]),
+            "is_accepted": self.choice([True, True, True, False, None]),
+            "reviewed_at": START + timedelta(days=self.randrange(3)),
+        }

@@ -25,6 +25,8 @@ from winledger.storage.tables import Table, Version
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

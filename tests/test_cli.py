@@ -38,10 +38,15 @@ def test_load_rebuild_merge_and_stream_share_a_warehouse(spark, warehouse, tmp_p
     feed = "opportunity_changes"
     write_source(tmp_path / "feeds" / feed / "0.parquet", feed, awkward_tables()[feed])
     main(["stream", "rep-totals", "--source", str(tmp_path / "feeds"), *place], spark)
-    assert warehouse.table(ANALYTICS, "rep_totals").read().where("open_value >= 500").count() > 0
+    assert spark.table(warehouse.catalog_name(ANALYTICS, "stream_rep_totals")).where("open_value >= 500").count() > 0
 
     for _ in range(2):
         main(["merge", "--changes", str(tmp_path / "feeds" / feed), *place], spark)
     started_and_merged_once = 2
-    assert warehouse.table(ANALYTICS, "live_quarterly_metrics").current().number == started_and_merged_once
-    assert warehouse.read(ANALYTICS, "live_quarterly_metrics").count() > 0
+    assert warehouse.table(ANALYTICS, "quarterly_metrics_agg").current().number == started_and_merged_once
+    assert warehouse.read(ANALYTICS, "quarterly_metrics_agg").count() > 0
+
+    main(["query", "rep_performance_agg", "--data", warehouse.root, "--output", str(tmp_path / "reps")], spark)
+    assert pq.read_table(tmp_path / "reps").num_rows == warehouse.read(ANALYTICS, "rep_performance_agg").count() > 1
+    main(["rebuild-table", "sales_fact", *place], spark)
+    assert warehouse.read(ANALYTICS, "sales_fact").count() == 1

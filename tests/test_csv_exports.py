@@ -5,16 +5,19 @@ import io
 import random
 
 from tests.support import rows_of, write_export
+from winledger.layers.raw import SortedLines
 from winledger.sources import csv_exports
+from winledger.storage.warehouse import Warehouse
 
 HEADER = "product,series,sales_price"
 
 
-def load(spark, folder, export="products", files=None):
-    with csv_exports.classified_lines(csv_exports.read_lines(spark, str(folder), files)) as lines:
-        landed, rejected = csv_exports.landed_rows(lines, export), csv_exports.rejected_lines(lines)
-        skipped = lines.where(lines.outcome == csv_exports.SKIPPED).count()
-        return rows_of(landed), dict(rejected.select("line_text", "reason").collect()), skipped
+def load(spark, folder, paths=None):
+    with SortedLines(Warehouse(spark), csv_exports.read_lines(spark, str(folder), paths)) as sorted_lines:
+        lines = sorted_lines.read()
+        landed = lines.where("destination = 'products'").select("file_name", *HEADER.split(","))
+        rejected = lines.where("destination = 'rejected'").select("line_text", "reason")
+        return rows_of(landed), dict(rejected.collect()), lines.where("destination = 'skipped'").count()
 
 
 def test_fields_land_unchanged(spark, tmp_path):
@@ -65,17 +68,18 @@ def test_a_file_split_over_many_tasks_survives_the_trip(spark, tmp_path, configu
     assert load(spark, tmp_path) == (sorted(("p.csv", *record) for record in records), {}, 1)
 
 
-def test_headers_are_still_found_after_the_cached_lines_are_lost(spark, tmp_path):
+def test_each_header_is_found_once_when_a_task_reads_many_files_in_many_batches(spark, tmp_path, configure):
+    configure("spark.sql.files.openCostInBytes", 0)
+    configure("spark.sql.files.minPartitionNum", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     for number in range(12):
-        write_export(tmp_path, "products", f"{number}.csv", ["not,a,record", "a,b,1"])
-    with csv_exports.classified_lines(csv_exports.read_lines(spark, str(tmp_path))) as lines:
-        spark.catalog.clearCache()
-        assert rows_of(csv_exports.landed_rows(lines, "products").drop("file_name")) == [("a", "b", "1")] * 12
+        write_export(tmp_path, "products", f"{number}.csv", ["not,a,record", "a,b,1", "a,b,1"])
+    assert [row[1:] for row in load(spark, tmp_path)[0]] == [("a", "b", "1")] * 24
 
 
 def test_file_names_with_special_characters(spark, tmp_path):
     name = "week 1+2 [é] {50%}.csv"
     write_export(tmp_path, "products", name, [HEADER, "a,b,1"])
     write_export(tmp_path, "products", "other.csv", [HEADER, "c,d,2"])
-    assert ("products", name) in rows_of(csv_exports.list_files(spark, str(tmp_path)))
-    assert load(spark, tmp_path, files=[("products", name)])[0] == [(name, "a", "b", "1")]
+    assert ("products", name, f"products/{name}") in rows_of(csv_exports.list_files(spark, str(tmp_path)))
+    assert load(spark, tmp_path, paths=[f"products/{name}"])[0] == [(name, "a", "b", "1")]

@@ -9,9 +9,14 @@ from winledger.definitions import sql_definition
 from winledger.history.changes import DEAL
 from winledger.layers.staging import stage, stage_changes
 from winledger.plans import merging
-from winledger.plans.quarters import LiveQuarters
+from winledger.plans.layout import BUCKET_ROWS_SETTING
+from winledger.plans.publishing import publish_fact
+from winledger.plans.quarters import LiveQuarters, merge_into_analytics
+from winledger.plans.refresh import rebuild, stale_tables
+from winledger.reports.queries import win_rate_trend
+from winledger.sources.schemas import EXPORTS
 from winledger.storage.upserts import KeyedTable
-from winledger.storage.warehouse import STAGING
+from winledger.storage.warehouse import ANALYTICS, RAW, STAGING
 
 
 def test_batch_order_replays_and_stops_do_not_matter(spark, warehouse, awkward_dir):
@@ -44,25 +49,59 @@ def test_only_touched_quarters_are_rewritten_and_emptied_ones_disappear(spark, w
         return stage_changes(source_frame(spark, "opportunity_changes", rows))
 
     def revenue():
-        return rows_of(quarters.metrics().select("deal_close_quarter", "total_revenue"))
+        return rows_of(warehouse.read(ANALYTICS, "quarterly_metrics_agg").select("deal_close_quarter", "total_revenue"))
 
     def files():
         return [table.current().parts for table in (quarters.fact_table, quarters.metrics_table)]
 
-    quarters = LiveQuarters(warehouse, SalesData(spark, empty_dir).dimensions())
+    dimensions = SalesData(spark, empty_dir).dimensions()
     export = [won("settled", "2024-01-05"), won("moves", "2024-04-05")]
     export += [won("moves", "2024-07-05"), won("goes", "2024-07-06")]
-    quarters.start(stage("opportunities", source_frame(spark, "opportunities", export)))
+    publish_fact(warehouse, stage("opportunities", source_frame(spark, "opportunities", export)), dimensions)
+    quarters = LiveQuarters(warehouse, dimensions)
+    quarters.update_metrics()
     at_start = files()
 
     batch = changes((5, won("moves", "2025-01-01")), (6, {"opportunity_id": "goes", "is_deleted": True}))
-    with stopping_before("live_quarterly_metrics"):
+    with stopping_before("quarterly_metrics_agg"):
         quarters.apply(batch)
     quarters.apply(batch)
     assert revenue() == [("2024-Q1", 10), ("2025-Q1", 10)]
-    assert [parts["2024-Q1"] for parts in files()] == [parts["2024-Q1"] for parts in at_start]
+    assert [list(dict(now.items() & then.items())) for now, then in zip(files(), at_start)] == [["0-2024-Q1"], ["2024-Q1"]]
 
     settled = files()
     quarters.apply(batch.unionByName(changes((1, won("goes", "2024-01-07")), (2, won("moves", "2024-01-08")))))
     assert files() == settled
-    assert rows_of(quarters.fact().select("opportunity_id")) == [("moves",), ("settled",)]
+    assert rows_of(warehouse.read(ANALYTICS, "sales_fact").select("opportunity_id")) == [("moves",), ("settled",)]
+
+
+def test_reports_and_sql_are_current_after_each_refresh_and_merge(spark, warehouse, configure):
+    def refresh(*values):
+        deals = [{"opportunity_id": value, "deal_stage": "Won", "close_value": value, **dated} for value in values]
+        exports = {name: source_frame(spark, name, deals if name == "opportunities" else []) for name in EXPORTS}
+        warehouse.replace_all(RAW, exports)
+        rebuild(warehouse)
+
+    def merge(deal, change_id=1, **save):
+        change = {"opportunity_id": deal, "change_id": change_id, "changed_at": START, "is_deleted": False, **dated}
+        merge_into_analytics(warehouse, [stage_changes(source_frame(spark, "opportunity_changes", [change | save]))])
+
+    def expect(win_rate, revenue):
+        sums = {"sales_fact": "close_value", "quarterly_metrics_agg": "total_revenue", "rep_performance_agg": "total_revenue"}
+        for name, column in sums.items():
+            assert spark.sql(f"SELECT sum({column}) FROM {warehouse.catalog_name(ANALYTICS, name)}").first()[0] == revenue
+        assert [row.win_rate_pct for row in win_rate_trend(spark, warehouse.root).collect()] == win_rate
+        assert stale_tables(warehouse) == []
+
+    configure(BUCKET_ROWS_SETTING, 1)
+    dated = {"close_date": "2025-02-01"}
+    refresh("10", "20")
+    expect([100.0], 30)
+    merge("10", deal_stage="Lost")
+    expect([50.0], 20)
+    refresh("10")
+    expect([100.0], 10)
+    merge("10", deal_stage="Won", close_value="5000")
+    expect([100.0], 5000)
+    merge("10", change_id=2, is_deleted=True)
+    expect([], None)

@@ -19,6 +19,7 @@ from tests.support import (
 from winledger.catalog import all_queries
 from winledger.definitions import sql_definition
 from winledger.layers import raw
+from winledger.layers.fact import sales_fact
 from winledger.plans import refresh
 from winledger.plans.file_loads import LEDGER, audited_ledger, load_new_files
 from winledger.plans.publishing import GATE_RESULTS, fact_gate
@@ -100,7 +101,7 @@ def test_a_stopped_rebuild_resumes_and_new_input_rebuilds_only_what_depends_on_i
 
 def test_a_fact_that_multiplies_deals_is_not_published(warehouse, exports):
     raw.ingest_csv(warehouse, exports)
-    with mock.patch.object(refresh, "sales_fact", lambda deals, _dimensions: deals.union(deals.limit(1))):
+    with mock.patch.object(refresh, "sales_fact", lambda deals, _dimensions: sales_fact(deals.union(deals.limit(1)), {})):
         with pytest.raises(QualityError, match="sales_fact"):
             refresh.rebuild(warehouse)
     assert not warehouse.table(ANALYTICS, "sales_fact").exists()
@@ -169,3 +170,37 @@ def test_incremental_loads_refuse_tables_that_a_full_load_filled(warehouse, expo
     raw.ingest_csv(warehouse, exports)
     with pytest.raises(ValueError, match="ledger"):
         load_new_files(warehouse, exports)
+
+
+def test_a_long_file_in_parts_has_one_header_one_name_and_one_ledger_entry(warehouse, tmp_path):
+    folder = "source_table=products/file_name=_big%2F1.csv"
+    write_export(tmp_path / "inbox", f"{folder}/first_line=1", "a", ["header", *["P,S,1"] * 99_999])
+    write_export(tmp_path / "inbox", f"{folder}/first_line=100001", "b", [*["P,S,1"] * 4, "cut short"])
+    assert [load_new_files(warehouse, str(tmp_path / "inbox")) for _ in range(2)] == [1, 0]
+    assert rows_of(warehouse.read(RAW, LEDGER)) == [("products", "_big/1.csv", 100_005, 1, 1, 100_003)]
+    rejected = [("products", "_big/1.csv", "cut short", "wrong_field_count")]
+    assert rows_of(warehouse.read(QUALITY, raw.REJECTED_LINES)) == rejected
+
+
+@pytest.mark.parametrize("load", [raw.ingest_csv, load_new_files])
+def test_files_with_hiding_names_are_reported(warehouse, tmp_path, load):
+    for folder, name in [("products", "a.csv"), ("products", "_late.csv"), ("products/2026", ".b.csv"), ("", "_SUCCESS")]:
+        write_export(tmp_path / "inbox", folder, name, ["header", "P,S,1"])
+    load(warehouse, str(tmp_path / "inbox"))
+    assert rows_of(warehouse.read(QUALITY, raw.UNREAD_FILES)) == [("products/2026/.b.csv",), ("products/_late.csv",)]
+
+
+def test_rebuilding_one_table_leaves_the_others_and_shows_which_are_stale(warehouse, exports):
+    def versions():
+        return {derived.name: warehouse.table(derived.layer, derived.name).current().number for derived in refresh.DERIVATIONS}
+
+    raw.ingest_csv(warehouse, exports)
+    refresh.rebuild(warehouse)
+    warehouse.replace_all(RAW, {"products": warehouse.read(RAW, "products").limit(0)})
+    before, aggregates = versions(), ["quarterly_metrics_agg", "rep_performance_agg"]
+    assert not refresh.rebuild_table(warehouse, "sales_fact").where("list_price > 0").isEmpty()
+    assert versions() == before | {"sales_fact": 2}
+    assert refresh.stale_tables(warehouse) == ["stg_products", "sales_fact", *aggregates]
+    refresh.rebuild_table(warehouse, "stg_products")
+    assert refresh.rebuild_table(warehouse, "sales_fact").where("list_price > 0").isEmpty()
+    assert refresh.stale_tables(warehouse) == aggregates

@@ -6,9 +6,11 @@ from tests.support import assert_same, rows_of, write_sources
 from winledger.dataset import SalesData
 from winledger.layers import queries as layers
 from winledger.layers.raw import REJECTED_ROWS
+from winledger.plans.extracts import MANIFEST, read_extract
+from winledger.plans.queries import dashboard_extracts
 from winledger.quality import quarantine
 from winledger.quality import queries as quality
-from winledger.storage.warehouse import QUALITY, RAW, Warehouse
+from winledger.storage.warehouse import ANALYTICS, QUALITY, RAW, Warehouse
 
 
 def test_an_over_long_row_is_quarantined_whole(spark, tmp_path):
@@ -34,3 +36,18 @@ def test_passed_and_quarantined_deals_are_the_staged_deals(spark, awkward_dir, t
     warehouse = Warehouse(spark, str(tmp_path))
     passed, suspect = (warehouse.read(QUALITY, name) for name in (quarantine.PASSED, quarantine.QUARANTINED))
     assert_same(passed.unionByName(suspect.drop("reasons")), SalesData(spark, awkward_dir).deals())
+
+
+def test_extracts_give_back_every_awkward_text_and_a_second_export_replaces_the_first(spark, tmp_path):
+    texts = ["", None, "a,b", '"', '""', "\\", 'x\\"', "two\nlines", "cr\r", "cr\r\nlf", "\ttab\t", "#", "\ufeff𝒳", "x" * 9_000]
+    deals = [{"opportunity_id": f" {text}", "account": text, "sales_agent": f"R{n}"} for n, text in enumerate(texts)]
+    roster = [{"sales_agent": f"R{n}", "regional_office": office} for n, office in enumerate(["East", "EAST", "", "a/b"])]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    for run, copies in enumerate((3, 2)):
+        dashboard_extracts(spark, write_sources(tmp_path / str(run), opportunities=deals * copies, sales_teams=roster), warehouse.root)
+    fact = warehouse.read(ANALYTICS, "sales_fact")
+    extracts = warehouse.read(ANALYTICS, MANIFEST).where("table_name = 'sales_fact'").collect()
+    assert len(extracts) == 5 and sum(extract.row_count for extract in extracts) == 2 * len(texts)
+    for extract in extracts:
+        own_rows = fact.where(fact.regional_office.eqNullSafe(extract.regional_office))
+        assert_same(read_extract(spark, extract.folder, fact.schema), own_rows)

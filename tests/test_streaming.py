@@ -19,6 +19,7 @@ from winledger.dataset import SalesData
 from winledger.definitions import sql_definition
 from winledger.sources.csv_exports import stream_lines
 from winledger.sources.parquet import stream_source
+from winledger.storage.warehouse import ANALYTICS
 from winledger.streaming.alerts import IdleDealAlerts
 from winledger.streaming.batches import catch_up
 from winledger.streaming.bookings import DailyBookings
@@ -34,7 +35,7 @@ CHANGES, BOOKINGS = "opportunity_changes", "bookings"
 JOBS = {
     "fact_changes": (lambda warehouse, data: FactChanges(warehouse, data.dimensions()), [CHANGES], "fact_changes"),
     "current_deals": (lambda warehouse, _: CurrentDeals(warehouse), [CHANGES], "current_deals"),
-    "rep_totals": (lambda warehouse, data: RepTotals(warehouse, data.staged("products")), [CHANGES], "counted_deals"),
+    "rep_totals": (lambda warehouse, data: RepTotals(warehouse, data.staged("products")), [CHANGES], "rep_totals"),
     "idle_deal_alerts": (lambda warehouse, _: IdleDealAlerts(warehouse), [CHANGES], "idle_deal_alerts"),
     "daily_bookings": (lambda warehouse, _: DailyBookings(warehouse), [BOOKINGS], "late_bookings"),
     "win_bookings": (lambda warehouse, _: WinBookingMatch(warehouse), [CHANGES, BOOKINGS], "win_bookings"),
@@ -57,6 +58,18 @@ def test_the_final_result_is_that_of_the_whole_feed(spark, warehouse, awkward_di
         deliver_and_run(slice(150, 400))
     job = deliver_and_run(slice(400, None))
     assert_same(job.result(), run_sql(sql_definition(name), awkward_dir))
+    assert_same(spark.table(warehouse.catalog_name(ANALYTICS, job.shown.name)), job.result())
+
+
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_batches(spark, warehouse, tmp_path, monkeypatch):
+    def run():
+        catch_up(DailyBookings(warehouse).writer(stream_source(spark, str(tmp_path / BOOKINGS), BOOKINGS)))
+
+    write_source(tmp_path / BOOKINGS / "0.parquet", BOOKINGS, TABLES[BOOKINGS][:5])
+    run()
+    monkeypatch.setattr("winledger.streaming.batches.CHECKPOINTS", "fresh_checkpoints")
+    with pytest.raises(Exception, match="checkpoint of daily_bookings was lost"):
+        run()
 
 
 @pytest.mark.parametrize("name", ["idle_deal_alerts", "win_bookings"])

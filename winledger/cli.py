@@ -14,8 +14,9 @@ from winledger.dataset import StoredSalesData
 from winledger.layers.raw import delete_header_rows
 from winledger.layers.staging import stage_changes
 from winledger.plans import file_loads, refresh
+from winledger.plans.extracts import export_extracts
 from winledger.plans.publishing import fact_gate
-from winledger.plans.quarters import LiveQuarters
+from winledger.plans.quarters import merge_into_analytics
 from winledger.quality.gate import POLICIES
 from winledger.session import build_session
 from winledger.sources.csv_exports import stream_lines
@@ -61,7 +62,10 @@ def _parser() -> argparse.ArgumentParser:
     for own in (full, rebuild):
         own.add_argument("--policy", choices=POLICIES, help="publish the fact only if the load passes its checks")
     rebuild.add_argument("--force", action="store_true", help="rebuild finished tables too")
+    tables = [derived.name for derived in refresh.DERIVATIONS]
+    command("rebuild-table", _rebuild_table).add_argument("table", choices=tables)
     command("merge", _merge).add_argument("--changes", required=True, help="a Parquet file or folder of changes")
+    command("extract", _extract)
     command("delete-headers", _delete_headers)
     command("unused", _unused)
 
@@ -97,13 +101,22 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh.record_checks(warehouse)
 
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Apply a batch of the change feed to the live fact and quarterly metrics, which start from staging."""
+def _rebuild_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite one derived table from its stored inputs, and name the tables that are now out of date."""
     warehouse = _warehouse(spark, options)
-    data = StoredSalesData(warehouse)
-    quarters = LiveQuarters(warehouse, data.dimensions())
-    quarters.start(data.deals())
-    quarters.apply(stage_changes(spark.read.schema(SCHEMAS["opportunity_changes"]).parquet(options.changes)))
+    refresh.rebuild_table(warehouse, options.table)
+    print("stale:", ", ".join(refresh.stale_tables(warehouse)) or "nothing")
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply a batch of the change feed to the stored fact and both aggregates."""
+    changes = stage_changes(spark.read.schema(SCHEMAS["opportunity_changes"]).parquet(options.changes))
+    merge_into_analytics(_warehouse(spark, options), [changes])
+
+
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export the analytics tables as CSV files per office, and show their manifest."""
+    export_extracts(_warehouse(spark, options)).show(50, truncate=False)
 
 
 def _delete_headers(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -8,8 +8,15 @@ from winledger.layers.staging import stage, stage_changes, staged_name
 from winledger.sources.parquet import read_source
 from winledger.sources.schemas import DIMENSION_NAMES, EXPORTS, SCHEMAS
 from winledger.storage.files import Location
+from winledger.storage.scratch import materialize
 from winledger.storage.warehouse import ANALYTICS, RAW, STAGING, Warehouse
 
+ANALYTICS_TABLES = ("sales_fact", "quarterly_metrics_agg", "rep_performance_agg")
+_COUNTED = (
+    "sales_agent manager regional_office close_date deal_close_quarter deal_size_category "
+    "is_won is_lost close_value days_to_close"
+).split()
+
 
 class SalesData:
     """Lazy views over `<data_dir>/<source>.parquet`. A job reads only the sources that it asks for."""
@@ -62,6 +69,12 @@ class SalesData:
         """`rep_results`, classified against all reps."""
         return aggregates.rep_scorecard(self.fact("sales_teams", *further_dimensions))
 
+    def countable_analytics(self) -> dict[str, DataFrame]:
+        """The three analytics tables by name, fit for counting. They share one narrow fact, joined once."""
+        fact = materialize(self.fact().select(*_COUNTED))
+        tables = [fact, aggregates.quarterly_metrics(fact), aggregates.rep_results(fact)]
+        return dict(zip(ANALYTICS_TABLES, tables))
+
 
 class StoredSalesData(SalesData):
     """The same views on a warehouse's published tables, so that nothing is cleaned or joined again.
@@ -93,6 +106,9 @@ class StoredSalesData(SalesData):
     def scorecard(self, *further_dimensions: str) -> DataFrame:
         return self._warehouse.read(ANALYTICS, "rep_performance_agg")
 
+    def countable_analytics(self) -> dict[str, DataFrame]:
+        return {name: self._warehouse.read(ANALYTICS, name) for name in ANALYTICS_TABLES}
+
 
 def open_data(spark: SparkSession, data_dir: str) -> SalesData:
     """The tables in a folder, which is either a built warehouse or a set of Parquet sources."""

@@ -45,8 +45,9 @@ def entries(dimension: str, staged: DataFrame) -> DataFrame:
 
 def resolved(dimensions: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The `entries` of staged dimensions, computed once. A job with many batches passes these in their place."""
-    written = run_together(partial(materialize, entries(name, staged)) for name, staged in dimensions.items())
-    return dict(zip(dimensions, written))
+    unresolved = {name: staged for name, staged in dimensions.items() if DIMENSION_KEYS[name] not in staged.columns}
+    written = run_together(partial(materialize, entries(name, staged)) for name, staged in unresolved.items())
+    return {**dimensions, **dict(zip(unresolved, written))}
 
 
 def attributes(dimension: str, staged: DataFrame) -> DataFrame:

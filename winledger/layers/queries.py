@@ -1,6 +1,7 @@
 """Build one warehouse table from a folder of sources, store it, and read it back.
 
 `target` is the warehouse folder. Without one, a job makes a trial run in the shared checkpoint folder.
+Given a warehouse as its data, a derived table is computed from its inputs as they are stored there.
 """
 
 import logging
@@ -9,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winledger.dataset import SalesData, open_data
-from winledger.layers import raw
-from winledger.layers.staging import staged_name
+from winledger.layers import aggregates, raw
+from winledger.layers.staging import stage, staged_name
 from winledger.plans.publishing import FACT, publish_fact_with_report
 from winledger.quality.counts import row_counts, side_by_side
 from winledger.sources.schemas import EXPORTS
+from winledger.storage.scratch import temporaries
 from winledger.storage.warehouse import ANALYTICS, QUALITY, RAW, STAGING, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -68,26 +70,27 @@ def stg_sales_teams(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def sales_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Join every deal to its product, account and rep, and label its size, cycle and quarter."""
-    data, warehouse = SalesData(spark, data_dir), Warehouse(spark, target)
+    data, warehouse = open_data(spark, data_dir), Warehouse(spark, target)
     publish_fact_with_report(warehouse, data.deals(), data.dimensions())
     return warehouse.read(ANALYTICS, FACT)
 
 
 def quarterly_metrics_agg(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Volume, win rate, revenue, order value, speed and size mix per close quarter and office."""
-    metrics = SalesData(spark, data_dir).quarterly_metrics()
+    metrics = aggregates.quarterly_metrics(open_data(spark, data_dir).fact("sales_teams"))
     return Warehouse(spark, target).store(ANALYTICS, "quarterly_metrics_agg", metrics)
 
 
 def rep_performance_agg(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The rep scorecard: each rep's results and open value, classified against all reps."""
-    scorecard = SalesData(spark, data_dir).scorecard("products")
-    return Warehouse(spark, target).store(ANALYTICS, "rep_performance_agg", scorecard)
+    with temporaries():
+        scorecard = aggregates.rep_scorecard(open_data(spark, data_dir).fact("sales_teams", "products"))
+        return Warehouse(spark, target).store(ANALYTICS, "rep_performance_agg", scorecard)
 
 
 def _store_staged(spark: SparkSession, data_dir: str, target: str | None, export: str) -> DataFrame:
     name = staged_name(export)
-    stored = Warehouse(spark, target).store(STAGING, name, SalesData(spark, data_dir).staged(export))
+    stored = Warehouse(spark, target).store(STAGING, name, stage(export, open_data(spark, data_dir).raw(export)))
     logger.info("%s holds %d rows", name, stored.count())
     return stored
 

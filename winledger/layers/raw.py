@@ -1,18 +1,28 @@
 """The raw layer: the four exports as length-bounded text, the record that all else is derived from."""
 
+import logging
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winledger.operators.frames import run_together, union_all
+from winledger.operators.frames import literal_rows, run_together, union_all
 from winledger.sources import csv_exports
+from winledger.sources.csv_exports import FILE_KEY, LANDED, SKIPPED
 from winledger.sources.schemas import EXPORT_LIMITS, EXPORTS, MAX_LENGTH
+from winledger.storage.files import Location
+from winledger.storage.tables import WrittenRows
 from winledger.storage.warehouse import QUALITY, RAW, Warehouse
 
+logger = logging.getLogger(__name__)
+
+REJECTED = "rejected"
 REJECTED_LINES = "rejected_lines"
 REJECTED_ROWS = "rejected_rows"
+UNREAD_FILES = "unread_files"
+_INCOMING = "incoming"
 
 # The column in which a header line that was loaded as data shows most surely.
 HEADER_PROBES = {
@@ -23,12 +33,60 @@ HEADER_PROBES = {
 }
 
 
+class SortedLines:
+    """Lines written once, in one folder per destination: an export's name, `REJECTED` or `SKIPPED`.
+
+    Tables take those folders over as they are. As a context manager it removes the rest on exit.
+    """
+
+    def __init__(self, warehouse: Warehouse, lines: DataFrame) -> None:
+        outcome = F.col("outcome")
+        destination = F.when(outcome == LANDED, F.col("source_table")).when(outcome == SKIPPED, SKIPPED)
+        classified = csv_exports.classified_lines(lines).withColumn("destination", destination.otherwise(REJECTED))
+        columns = ["destination", *FILE_KEY, "line_text", "outcome AS reason", *csv_exports.landed_columns()]
+        self._spark, self._folder = warehouse.spark, warehouse.path(_INCOMING, uuid.uuid4().hex)
+        self._rows = warehouse.stamped(classified.selectExpr(*columns))
+        self._rows.write.partitionBy("destination").parquet(self._folder)
+
+    def landed(self, export: str) -> WrittenRows:
+        """The rows for an export's raw table, with their `file_name`."""
+        return self._written(export, with_limits(self._rows.select("file_name", *EXPORT_LIMITS[export]), export))
+
+    def rejected(self) -> WrittenRows:
+        """The origin, text and `reason` of each rejected line."""
+        return self._written(REJECTED, self._rows.select(*FILE_KEY, "line_text", "reason", "loaded_at"))
+
+    def read(self) -> DataFrame:
+        """The lines that no table has taken over yet, with their `destination`."""
+        return self._spark.read.schema(self._rows.schema).parquet(self._folder)
+
+    def _written(self, destination: str, columns: DataFrame) -> WrittenRows:
+        return WrittenRows(f"{self._folder}/destination={destination}", columns.schema)
+
+    def __enter__(self) -> "SortedLines":
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        Location(self._spark, self._folder).remove()
+
+
 def ingest_csv(warehouse: Warehouse, folder: str) -> None:
-    """Replace the raw tables with the CSV exports in `folder`, and quarantine the malformed lines."""
-    with csv_exports.classified_lines(csv_exports.read_lines(warehouse.spark, folder)) as lines:
-        landed = {export: with_limits(csv_exports.landed_rows(lines, export), export) for export in EXPORTS}
-        quarantine = partial(warehouse.store, QUALITY, REJECTED_LINES, csv_exports.rejected_lines(lines))
-        run_together([partial(warehouse.replace_all, RAW, landed), quarantine])
+    """Replace the raw tables with the CSV exports in `folder`, in one pass, and quarantine the malformed lines."""
+
+    def load() -> None:
+        with SortedLines(warehouse, csv_exports.read_lines(warehouse.spark, folder)) as lines:
+            warehouse.replace_all(QUALITY, {REJECTED_LINES: lines.rejected()})
+            warehouse.replace_all(RAW, {export: lines.landed(export) for export in EXPORTS})
+
+    run_together([load, partial(report_unread_files, warehouse, folder)])
+
+
+def report_unread_files(warehouse: Warehouse, folder: str) -> None:
+    """Store and log the files that must be renamed before they can be loaded."""
+    paths = csv_exports.unread_files(warehouse.spark, folder)
+    if paths:
+        logger.warning("%d files in %s have names that hide them, such as %s", len(paths), folder, paths[0])
+    warehouse.store(QUALITY, UNREAD_FILES, literal_rows(warehouse.spark, [[path] for path in paths], "path string"))
 
 
 def land(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> None:

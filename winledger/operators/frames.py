@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -44,10 +45,16 @@ def spread(stored: DataFrame) -> DataFrame:
     return stored.repartition(max(cores, len(stored.inputFiles())))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with. Stating it keeps adaptive execution from merging them."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few independent Spark actions at once, so that small ones do not idle the cluster."""
     spark = SparkSession.active()
     with ThreadPoolExecutor(max_workers=8) as pool:
         # Wrapped one by one, so that each thread gets its own copy of the job group and pool.
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

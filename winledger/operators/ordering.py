@@ -8,9 +8,10 @@ result is exactly that of the plain window. When no group is large, it is the pl
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from winledger.operators.frames import shuffle_partitions
 from winledger.operators.joins import lookup
 from winledger.storage.scratch import ScratchTable
 
@@ -51,7 +52,7 @@ class OrderedGroups:
         if row_count <= smallest:
             return cls(keys, order)
 
-        slice_rows = max(smallest, row_count // (2 * _shuffle_partitions(spark)))
+        slice_rows = max(smallest, row_count // (2 * shuffle_partitions(spark)))
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         cuts = ScratchTable(
             rows.select(*keys, *order)
@@ -125,7 +126,7 @@ class OrderedGroups:
         summaries = self._sliced(rows, "inner").groupBy(*piece).agg(summary.alias("_carried"))
         joined = lookup(self._sliced(rows, "left"), F.broadcast(summaries), piece, nulls_match=True)
         # A stated partition count keeps adaptive execution from merging the slices again.
-        apart = joined.repartition(_shuffle_partitions(rows.sparkSession), *piece)
+        apart = joined.repartition(shuffle_partitions(rows.sparkSession), *piece)
         return apart.withColumns(columns).drop("_slice", "_carried")
 
     def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
@@ -155,8 +156,3 @@ class _Frames:
         self.earlier = self.ordered.rowsBetween(Window.unboundedPreceding, -1)
         self.so_far = self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         self.whole = self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from winledger.layers.raw import REJECTED_LINES, with_limits
+from winledger.layers.raw import REJECTED, REJECTED_LINES, SortedLines, report_unread_files
 from winledger.operators.frames import literal_rows, named, run_together, union_all
 from winledger.sources import csv_exports
-from winledger.sources.csv_exports import FILE_KEY, LANDED, SKIPPED
+from winledger.sources.csv_exports import FILE_KEY, SKIPPED
 from winledger.sources.schemas import EXPORTS, SCHEMAS
-from winledger.storage.tables import WHOLE, Table
+from winledger.storage.scratch import ScratchTable
+from winledger.storage.tables import WHOLE, Table, WrittenRows
 from winledger.storage.warehouse import QUALITY, RAW, Warehouse
 
 LEDGER = "loaded_files"
@@ -41,6 +42,7 @@ def load_new_files(
     of each table before a load reaches it. A warehouse is filled either this way or by `refresh`.
     """
     _create_tables(warehouse)
+    report_unread_files(warehouse, folder)
     ledger = warehouse.table(RAW, LEDGER)
     loaded = 0
     while files := ledger.current().marks.get("claimed") or _claim(ledger, folder, files_per_load):
@@ -83,30 +85,31 @@ def _load(
 ) -> None:
     number = warehouse.table(RAW, LEDGER).current().marks.get("batch", 0) + 1
 
-    def append(layer: str, name: str, rows: DataFrame) -> None:
+    def append(layer: str, name: str, rows: DataFrame | WrittenRows) -> None:
         if before_append:
             before_append(name)
         warehouse.append(layer, name, rows, number)
 
-    with csv_exports.classified_lines(csv_exports.read_lines(warehouse.spark, folder, files)) as classified:
-        rejected = warehouse.stamped(csv_exports.rejected_lines(classified))
-        landed = {name: with_limits(csv_exports.landed_rows(classified, name), name) for name in EXPORTS}
+    with (
+        SortedLines(warehouse, csv_exports.read_lines(warehouse.spark, folder, [path for *_, path in files])) as lines,
+        ScratchTable(_ledger_entries(lines.read(), files)) as entries,
+    ):
         run_together(
-            [partial(append, RAW, name, rows) for name, rows in landed.items()]
-            + [partial(append, QUALITY, REJECTED_LINES, rejected)]
+            [partial(append, RAW, name, lines.landed(name)) for name in EXPORTS]
+            + [partial(append, QUALITY, REJECTED_LINES, lines.rejected())]
         )
-        append(RAW, LEDGER, warehouse.stamped(_ledger_entries(classified, files)))
+        append(RAW, LEDGER, warehouse.stamped(entries.rows))
 
 
-def _ledger_entries(classified: DataFrame, files: list[list[str]]) -> DataFrame:
+def _ledger_entries(lines: DataFrame, files: list[list[str]]) -> DataFrame:
     """One entry per claimed file, also for one that turns out to hold no line."""
-    claimed = literal_rows(classified.sparkSession, files, _LEDGER_SCHEMA[: len(FILE_KEY)])
-    outcome = F.col("outcome")
-    return union_all([classified, claimed]).groupBy(*FILE_KEY).agg(
+    claimed = literal_rows(lines.sparkSession, [key for *key, _ in files], _LEDGER_SCHEMA[: len(FILE_KEY)])
+    destination = F.col("destination")
+    return union_all([lines, claimed]).groupBy(*FILE_KEY).agg(
         *named(
-            total_lines=F.count(outcome),
-            skipped_lines=F.count_if(outcome == SKIPPED),
-            rejected_lines=F.count_if(~outcome.isin(SKIPPED, LANDED)),
-            landed_rows=F.count_if(outcome == LANDED),
+            total_lines=F.count(destination),
+            skipped_lines=F.count_if(destination == SKIPPED),
+            rejected_lines=F.count_if(destination == REJECTED),
+            landed_rows=F.count_if(destination.isin(*EXPORTS)),
         )
     )

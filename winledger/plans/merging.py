@@ -6,7 +6,7 @@ A change is applied only if it is newer than that, so late, repeated and replaye
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winledger.history.changes import CHANGE_ORDER, DEAL, latest_changes
@@ -21,15 +21,15 @@ def as_unchanged(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "false AS is_deleted")
 
 
-def accepted_changes(stored: DataFrame, changes: DataFrame, *also: Column) -> DataFrame:
+def accepted_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Each deal's latest change in a batch, if it is newer than all of the deal's `stored` rows.
 
-    Only the id and change columns of the stored rows are scanned. `also` adds aggregates over them.
+    Only the id and change columns of the stored rows are scanned.
     """
     incoming = latest_changes(changes)
     position = F.struct(*CHANGE_ORDER)
     touched = lookup(stored, changes.select(*DEAL).distinct(), DEAL, "left_semi")
-    known = touched.groupBy(*DEAL).agg(F.max(position).alias("stored_position"), *also)
+    known = touched.groupBy(*DEAL).agg(F.max(position).alias("stored_position"))
     is_newer = F.isnull("stored_position") | (position > F.col("stored_position"))
     return incoming.join(known, DEAL, "left").where(is_newer).drop("stored_position")
 

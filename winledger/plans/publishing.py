@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from winledger.layers.fact import sales_fact
 from winledger.layers.staging import staged_name
 from winledger.operators.frames import literal_rows, run_together
+from winledger.plans.layout import draft_fact
 from winledger.plans.refresh import Audit
 from winledger.quality import QualityError, integrity
-from winledger.quality.counts import require_same_rows
 from winledger.quality.gate import Check, run_checks
 from winledger.sources.schemas import DIMENSION_NAMES
 from winledger.storage.warehouse import ANALYTICS, QUALITY, RAW, STAGING, Warehouse
@@ -22,9 +22,7 @@ GATE_RESULTS = "gate_results"
 def publish_fact(warehouse: Warehouse, deals: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
     """Replace the stored fact, but only if it has exactly one row per staged deal."""
     table = warehouse.table(ANALYTICS, FACT)
-    draft = table.draft(warehouse.stamped(sales_fact(deals, dimensions)))
-    require_same_rows(deals, table.read(draft), FACT)
-    warehouse.publish(ANALYTICS, FACT, draft)
+    warehouse.publish(ANALYTICS, FACT, draft_fact(table, warehouse.stamped(sales_fact(deals, dimensions)), deals))
 
 
 def publish_fact_with_report(

@@ -1,82 +1,105 @@
-"""Keeping the fact and the quarterly metrics current, one close quarter at a time.
+"""Merging the change feed into the stored fact and its aggregates, the very tables that reports read.
 
-Both tables are stored in one part per quarter. A batch of changes rewrites the quarters that its
-deals leave or enter; settled quarters, which are most of the data, keep their files.
+A batch looks for its deals in their buckets only, and rewrites the parts that they leave or enter.
+Settled quarters, which are most of the data, keep their files. A second table remembers the last
+change merged for each deal, so late and repeated changes are harmless. Rebuilding the fact discards
+all merges, and that memory with them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winledger.history.changes import DEAL
+from winledger.dataset import StoredSalesData
+from winledger.history.changes import CHANGE_ORDER, DEAL
 from winledger.layers.aggregates import quarterly_metrics
 from winledger.layers.fact import resolved, sales_fact
 from winledger.operators.joins import lookup
-from winledger.plans.merging import CHANGE_COLUMNS, accepted_changes, as_unchanged
-from winledger.storage.scratch import ScratchTable
-from winledger.storage.warehouse import ANALYTICS, Warehouse
+from winledger.plans import layout
+from winledger.plans.merging import CHANGE_COLUMNS, accepted_changes
+from winledger.plans.publishing import FACT
+from winledger.plans.refresh import rebuild_table, stale_tables
+from winledger.storage.scratch import ScratchTable, temporaries
+from winledger.storage.tables import Version
+from winledger.storage.warehouse import ANALYTICS, STAGING, Warehouse
 
-UNDATED = "undated"
+METRICS, SCORECARD = "quarterly_metrics_agg", "rep_performance_agg"
+
+
+def merge_into_analytics(warehouse: Warehouse, batches: Iterable[DataFrame]) -> None:
+    """Merge batches of staged changes into a built warehouse.
+
+    The scorecard ranks every rep against all others, so it is rebuilt once, after the last batch.
+    """
+    with temporaries():
+        quarters = LiveQuarters(warehouse, StoredSalesData(warehouse).dimensions())
+        for changes in batches:
+            quarters.apply(changes)
+    if SCORECARD in stale_tables(warehouse):
+        rebuild_table(warehouse, SCORECARD)
 
 
 class LiveQuarters:
-    """The fact and its quarterly metrics in a warehouse, following the change feed."""
+    """A warehouse's published fact and its quarterly metrics, following the change feed."""
 
     def __init__(self, warehouse: Warehouse, dimensions: Mapping[str, DataFrame]) -> None:
-        self.fact_table = warehouse.table(ANALYTICS, "live_sales_fact")
-        self.metrics_table = warehouse.table(ANALYTICS, "live_quarterly_metrics")
+        self.fact_table = warehouse.table(ANALYTICS, FACT)
+        self.metrics_table = warehouse.table(ANALYTICS, METRICS)
+        if "buckets" not in self.fact_table.current().marks:
+            raise FileNotFoundError(f"build the fact in {warehouse.root} before merging changes into it")
+        self._merged = warehouse.table(STAGING, "merged_changes")
         self._warehouse = warehouse
         self._dimensions = resolved(dimensions)
 
-    def start(self, deals: DataFrame) -> None:
-        """Store both tables from the staged export, unless an earlier run has."""
-        if not self.fact_table.exists():
-            self.fact_table.replace_parts(_by_quarter(self._fact_rows(as_unchanged(deals))), _quarter())
-        self._update_metrics()
-
     def apply(self, changes: DataFrame) -> None:
-        """Merge a batch of staged changes. A batch that was applied before writes nothing."""
-        version = self.fact_table.current()
-        own_columns = [name for name in changes.columns if name in version.schema.names]
-        left_quarters = F.collect_set(_quarter()).alias("left_quarters")
-        accepted = accepted_changes(self.fact_table.read(version), changes.select(*own_columns), left_quarters)
-        touched = F.array_union(F.flatten(F.collect_set("left_quarters")), F.collect_set(_quarter()))
-        with ScratchTable(self._fact_rows(accepted), touched=touched) as changed:
-            if quarters := changed.measures["touched"]:
-                new_rows = changed.rows.drop("left_quarters")
-                kept = lookup(self.fact_table.read(version, quarters), new_rows.select(*DEAL), DEAL, "left_anti")
-                self.fact_table.replace_parts(kept.unionByName(_by_quarter(new_rows)), _quarter(), quarters)
-        self._update_metrics()
-
-    def fact(self) -> DataFrame:
-        """The current fact rows."""
-        return self.fact_table.read().where("NOT is_deleted").drop(*CHANGE_COLUMNS, "loaded_at")
-
-    def metrics(self) -> DataFrame:
-        """The current metrics per close quarter and office."""
-        return self.metrics_table.read().drop("loaded_at")
-
-    def _fact_rows(self, deals: DataFrame) -> DataFrame:
-        return self._warehouse.stamped(sales_fact(deals, self._dimensions))
-
-    def _update_metrics(self) -> None:
+        """Merge a batch of staged changes. One that was applied before writes nothing.
+
+        The changes are remembered only after the fact holds them, so a batch that was cut off is redone.
+        """
+        fact = self.fact_table.current()
+        marks = {"merged_onto": fact.number, **fact.marks}
+        bucket = layout.bucket_part(marks["buckets"])
+        buckets = changes.agg(F.collect_set(bucket)).first()[0]
+        if self._merged.current().marks.get("merged_onto") != marks["merged_onto"]:
+            self._merged.replace(changes.select(*DEAL, *CHANGE_ORDER).limit(0), merged_onto=marks["merged_onto"])
+
+        known = self._merged.read(parts=buckets)
+        own_columns = [name for name in changes.columns if name in (*fact.schema.names, *CHANGE_COLUMNS)]
+        with ScratchTable(accepted_changes(known, changes.select(*own_columns)), deals=F.count("*")) as accepted:
+            if accepted.measures["deals"]:
+                self._warehouse.publish(ANALYTICS, FACT, self._draft_fact(fact, accepted.rows, buckets, marks))
+                remembered = _replacing(known, accepted.rows, accepted.rows.select(*known.columns))
+                self._merged.replace_parts(remembered, bucket, buckets, merged_onto=marks["merged_onto"])
+        self.update_metrics()
+
+    def update_metrics(self) -> None:
         """Recompute the quarters whose fact files are not those that their metrics came from.
 
         This also repairs a run that stopped between the two tables.
         """
-        version = self.fact_table.current()
-        built_from = self.metrics_table.current().marks.get("built_from")
-        if built_from != version.parts:
-            stale = {quarter for quarter, _ in version.parts.items() ^ (built_from or {}).items()}
-            rows = quarterly_metrics(self.fact_table.read(version, stale).where("NOT is_deleted"))
-            self.metrics_table.replace_parts(self._warehouse.stamped(rows), _quarter(), stale, built_from=version.parts)
-
-
-def _by_quarter(rows: DataFrame) -> DataFrame:
-    """Gather each quarter into few files, yet split one that is too large for a task."""
-    return rows.hint("rebalance", "deal_close_quarter")
-
-
-def _quarter() -> Column:
-    return F.coalesce("deal_close_quarter", F.lit(UNDATED))
+        fact, metrics = self.fact_table.current(), self.metrics_table.current()
+        built_from = metrics.marks.get("built_from")
+        if built_from == [fact.number]:
+            return
+        earlier = self.fact_table.version(built_from[0]).parts if built_from else {}
+        quarters = {layout.bucket_and_quarter(part)[1] for part, _ in fact.parts.items() ^ earlier.items()}
+        parts = [part for part in fact.parts if layout.bucket_and_quarter(part)[1] in quarters]
+        rows = self._warehouse.stamped(quarterly_metrics(self.fact_table.read(fact, parts)))
+        replaced, marks = quarters if built_from else metrics.parts, {**metrics.marks, "built_from": [fact.number]}
+        draft = self.metrics_table.draft_parts(rows, layout.quarter_part(), replaced, **marks)
+        self._warehouse.publish(ANALYTICS, METRICS, draft)
+
+    def _draft_fact(self, fact: Version, accepted: DataFrame, buckets: list[str], marks: dict) -> Version:
+        nearby = [part for part in fact.parts if layout.bucket_and_quarter(part)[0] in buckets]
+        leaving = lookup(self.fact_table.read(fact, nearby), accepted.select(*DEAL), DEAL, "left_semi")
+        staying = accepted.where("NOT is_deleted")
+        part = layout.fact_part(marks["buckets"]).alias("part")
+        touched = leaving.select(part).union(sales_fact(staying, {}).select(part)).agg(F.collect_set("part")).first()[0]
+        entering = self._warehouse.stamped(sales_fact(staying, self._dimensions)).select(*fact.schema.names)
+        rows = _replacing(self.fact_table.read(fact, touched), accepted, entering)
+        return layout.draft_fact_parts(self.fact_table, rows, touched, **marks)
+
+
+def _replacing(stored: DataFrame, deals: DataFrame, new_rows: DataFrame) -> DataFrame:
+    return lookup(stored, deals.select(*DEAL), DEAL, "left_anti").unionByName(new_rows)

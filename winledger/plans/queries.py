@@ -12,12 +12,15 @@ from winledger.dataset import open_data
 from winledger.functions.arithmetic import total
 from winledger.functions.metrics import won_revenue
 from winledger.history.changes import DEAL
+from winledger.layers.fact import resolved
 from winledger.operators.frames import named, union_all
 from winledger.plans import merging
-from winledger.plans.quarters import LiveQuarters
-from winledger.plans.refresh import DERIVATIONS, Derivation, rebuild
+from winledger.plans.extracts import export_extracts
+from winledger.plans.publishing import publish_fact
+from winledger.plans.quarters import METRICS, SCORECARD, LiveQuarters
+from winledger.plans.refresh import DERIVATIONS, Derivation, rebuild, rebuild_table
 from winledger.storage.upserts import KeyedTable
-from winledger.storage.warehouse import RAW, STAGING, Warehouse
+from winledger.storage.warehouse import ANALYTICS, RAW, STAGING, Warehouse
 
 
 class _DrillStop(Exception):
@@ -56,12 +59,23 @@ def incremental_quarterly_metrics(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Bring the fact and the quarterly metrics up to date, rewriting only the quarters that change."""
-    data = open_data(spark, data_dir)
-    quarters = LiveQuarters(Warehouse(spark, target), data.dimensions())
-    quarters.start(data.deals())
+    data, warehouse = open_data(spark, data_dir), Warehouse(spark, target)
+    dimensions = resolved(data.dimensions())
+    publish_fact(warehouse, data.deals(), dimensions)
+    quarters = LiveQuarters(warehouse, dimensions)
+    quarters.update_metrics()
     for batch in _with_replay(merging.arrival_batches(data.changes(), batches)):
         quarters.apply(batch)
-    return quarters.metrics()
+    return warehouse.read(ANALYTICS, METRICS)
+
+
+def dashboard_extracts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the analytics layer and export it as CSV files per office, with a manifest of what they hold."""
+    data, warehouse = open_data(spark, data_dir), Warehouse(spark, target)
+    publish_fact(warehouse, data.deals(), data.dimensions())
+    for aggregate in (METRICS, SCORECARD):
+        rebuild_table(warehouse, aggregate)
+    return export_extracts(warehouse)
 
 
 def _with_replay(batches: list[DataFrame]) -> list[DataFrame]:

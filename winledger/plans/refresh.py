@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from winledger.layers import aggregates, raw
 from winledger.layers.fact import sales_fact
 from winledger.layers.staging import stage, staged_name
-from winledger.operators.frames import run_together
+from winledger.operators.frames import run_together, union_all
+from winledger.plans import layout
 from winledger.plans.file_loads import LEDGER
 from winledger.quality import counts, integrity, profiles
 from winledger.sources.schemas import DIMENSION_NAMES, EXPORTS
-from winledger.storage.scratch import ScratchTable
+from winledger.storage.scratch import ScratchTable, temporaries
 from winledger.storage.tables import Version
 from winledger.storage.warehouse import ANALYTICS, QUALITY, RAW, STAGING, Warehouse
 
@@ -27,13 +28,13 @@ Audit = Callable[[str, DataFrame], None]
 
 @dataclass(frozen=True)
 class Derivation:
-    """A derived table: where it is stored, which tables it reads, and how it is computed from them."""
+    """A derived table: where it is stored, which tables it reads, how it is computed and how written."""
 
     layer: str
     name: str
     inputs: Sequence[tuple[str, str]]
     compute: Callable[..., DataFrame]
-    keeps_row_count: bool = False
+    write: Callable[..., Version] = layout.draft_whole
 
 
 def _fact(deals: DataFrame, *dimensions: DataFrame) -> DataFrame:
@@ -46,9 +47,9 @@ _FACT = [(ANALYTICS, "sales_fact")]
 # The tables of one wave do not depend on each other and are written side by side.
 WAVES = (
     [Derivation(STAGING, staged_name(name), [(RAW, name)], partial(stage, name)) for name in EXPORTS],
-    [Derivation(ANALYTICS, "sales_fact", _STAGED, _fact, keeps_row_count=True)],
+    [Derivation(ANALYTICS, "sales_fact", _STAGED, _fact, layout.draft_fact)],
     [
-        Derivation(ANALYTICS, "quarterly_metrics_agg", _FACT, aggregates.quarterly_metrics),
+        Derivation(ANALYTICS, "quarterly_metrics_agg", _FACT, aggregates.quarterly_metrics, layout.draft_by_quarter),
         Derivation(ANALYTICS, "rep_performance_agg", _FACT, aggregates.rep_scorecard),
     ],
 )
@@ -69,9 +70,7 @@ def rebuild(warehouse: Warehouse, force: bool = False, audit: Audit | None = Non
 
     `force` also rebuilds finished tables, as is needed after a change to the rules.
     """
-    stored = [warehouse.table(derived.layer, derived.name).current() for derived in DERIVATIONS]
-    attempt = 1 + max(version.marks.get("attempt", 0) for version in stored)
-    rebuilt = []
+    attempt, rebuilt = _next_attempt(warehouse), []
     for wave in WAVES:
         drafts = run_together(partial(_draft, warehouse, derived, attempt, force, audit) for derived in wave)
         for derived, draft in zip(wave, drafts):
@@ -83,6 +82,49 @@ def rebuild(warehouse: Warehouse, force: bool = False, audit: Audit | None = Non
     return rebuilt
 
 
+def rebuild_table(warehouse: Warehouse, name: str, audit: Audit | None = None) -> DataFrame:
+    """Rewrite one derived table from its direct inputs as they are stored, stale or not, and read it back."""
+    by_name = {derived.name: derived for derived in DERIVATIONS}
+    if name not in by_name:
+        raise ValueError(f"{name!r} is not a derived table; those are: {', '.join(by_name)}")
+    derived = by_name[name]
+    warehouse.publish(derived.layer, name, _draft(warehouse, derived, _next_attempt(warehouse), True, audit))
+    return warehouse.read(derived.layer, name)
+
+
+def stale_tables(warehouse: Warehouse) -> list[str]:
+    """The derived tables that are missing, or have an input that was written after them or is itself stale."""
+    stale = []
+    for derived in DERIVATIONS:
+        built_from = warehouse.table(derived.layer, derived.name).current().marks.get("built_from")
+        has_moved_on = built_from != [warehouse.table(*source).current().number for source in derived.inputs]
+        if has_moved_on or any(name in stale for _, name in derived.inputs):
+            stale.append(derived.name)
+    return stale
+
+
+def table_status(warehouse: Warehouse) -> DataFrame:
+    """Per derived table: its rows, the `attempt` that wrote it, whether it `is_stale`, and its `list_value`.
+
+    That sum of list prices shows how far a new price list has travelled.
+    """
+    stale = stale_tables(warehouse)
+
+    def status(derived: Derivation) -> DataFrame:
+        table = warehouse.table(derived.layer, derived.name)
+        version = table.current()
+        prices = [name for name in ("sales_price", "list_price", "open_value") if name in version.schema.names]
+        return table.read(version).selectExpr(
+            f"'{derived.name}' AS table_name",
+            "count(*) AS row_count",
+            f"bigint({version.marks.get('attempt', 0)}) AS attempt",
+            f"{derived.name in stale} AS is_stale",
+            f"nvl(sum({prices[0]}), 0) AS list_value" if prices else "bigint(NULL) AS list_value",
+        )
+
+    return union_all(map(status, DERIVATIONS))
+
+
 def record_checks(warehouse: Warehouse) -> None:
     """Store the row count, null and integrity checks of the current tables in the quality layer."""
     tables = {export: warehouse.read(RAW, export) for export in EXPORTS}
@@ -104,6 +146,11 @@ def record_checks(warehouse: Warehouse) -> None:
     )
 
 
+def _next_attempt(warehouse: Warehouse) -> int:
+    stored = [warehouse.table(derived.layer, derived.name).current() for derived in DERIVATIONS]
+    return 1 + max(version.marks.get("attempt", 0) for version in stored)
+
+
 def _draft(
     warehouse: Warehouse, derived: Derivation, attempt: int, force: bool, audit: Audit | None
 ) -> Version | None:
@@ -116,9 +163,9 @@ def _draft(
         return None
 
     inputs = [source.read(version).drop("loaded_at") for source, version in zip(sources, versions)]
-    draft = table.draft(warehouse.stamped(derived.compute(*inputs)), built_from=built_from, attempt=attempt)
-    if derived.keeps_row_count:
-        counts.require_same_rows(inputs[0], table.read(draft), derived.name)
+    with temporaries():
+        rows = warehouse.stamped(derived.compute(*inputs))
+        draft = derived.write(table, rows, inputs[0], built_from=built_from, attempt=attempt)
     if audit:
         audit(derived.name, table.read(draft))
     return draft

@@ -1,22 +1,26 @@
 """The CRM's CSV exports, kept as `<folder>/<export>/<file>`.
 
+A file that many writers produce may come in parts instead, laid out as a partitioned write does it:
+`<folder>/source_table=<export>/file_name=<file>/first_line=<number>/<any name>`. It is still one file,
+with one header, which opens the part that starts at line 1. All its parts must arrive together.
+
 Spark's CSV source repairs bad quoting and drops blank lines without a trace. A load has to account
 for every line, so files are read as text, and each line is checked against its export's declared
 all-text schema before it lands. Large files are still split over many tasks.
 """
 
-import contextlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winledger.operators.joins import lookup
 from winledger.sources.parquet import KEEP_OLD_FILES
 from winledger.sources.schemas import EXPORT_LIMITS, EXPORTS, SCHEMAS
-from winledger.storage.files import Location
-from winledger.storage.scratch import ScratchTable, cached
+from winledger.storage.files import Location, literal_pattern
 
 SKIPPED = "skipped"
 LANDED = "landed"
@@ -24,90 +28,115 @@ FILE_KEY = ["source_table", "file_name"]
 
 _LINES = "value string"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_ORIGIN = "source_table string, file_name string, path string, has_header boolean"
+_FILE_IN_PARTS = r"\A(source_table=([^/]+)/file_name=([^/]+))/first_line=(-?[0-9]+)/"
+# What a partitioned write calls an empty value, and the markers that it leaves beside its files.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_MARKERS = ("_SUCCESS", "_temporary")
 
 # The quantifiers are possessive, so a line of any length is checked in one pass.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
-def read_lines(spark: SparkSession, folder: str, files: Iterable[Iterable[str]] | None = None) -> DataFrame:
-    """The lines of all export files in `folder`, or of the given (export, file name) pairs."""
-    paths = [folder] if files is None else [f"{folder}/{_literal('/'.join(file))}" for file in files]
-    return _located(spark.read.format("text").schema(_LINES).options(**_TEXT_OPTIONS).load(paths), folder)
+def read_lines(spark: SparkSession, folder: str, paths: Iterable[str] | None = None) -> DataFrame:
+    """The lines of all export files in `folder`, or of those with the given `path` in `list_files`."""
+    chosen = [folder] if paths is None else [f"{folder}/{literal_pattern(path)}" for path in paths]
+    return _located(spark.read.format("text").schema(_LINES).options(**_TEXT_OPTIONS).load(chosen), folder)
 
 
 def stream_lines(spark: SparkSession, folder: str, export: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The lines of one export's files as a stream. A file name is read once, even if it is sent again."""
+    """The lines of one export's files as a stream. A path is read once, even if it is sent again."""
     reader = spark.readStream.format("text").schema(_LINES).option("maxFilesPerTrigger", files_per_batch)
-    return _located(reader.options(**_TEXT_OPTIONS, **KEEP_OLD_FILES).load(f"{folder}/{export}"), folder)
+    either_layout = f"{folder}/{{{export},source_table={export}}}"
+    return _located(reader.options(**_TEXT_OPTIONS, **KEEP_OLD_FILES).load(either_layout), folder)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`source_table` and `file_name` of every non-empty export file. No content is read."""
+    """`source_table`, `file_name` and `path` of every non-empty export file. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(*_origin(spark, folder))
+    origin = _origin_reader(spark, folder)
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(list(map(origin, batch[0].to_pylist()))) for batch in batches)
 
-@contextlib.contextmanager
-def classified_lines(lines: DataFrame) -> Iterator[DataFrame]:
-    """Lines with their `fields` and an `outcome`: `SKIPPED`, `LANDED` or why they are rejected.
+    described = files.select("_metadata.file_path").mapInArrow(describe, _ORIGIN)
+    return described.select(*FILE_KEY, "path").distinct()
 
-    A file's first line and blank lines are skipped. The files are parsed once, however many tables
-    are written from the result inside the `with` block.
-    """
-    with cached(_parsed(lines)) as parsed:
-        first_lines = parsed.groupBy(*FILE_KEY).agg(F.min("position").alias("position"))
-        with ScratchTable(first_lines.select("position", F.lit(SKIPPED).alias("header"))) as headers:
-            flagged = lookup(parsed, headers.rows, ["position"])
-            outcome = F.coalesce("header", "outcome").alias("outcome")
-            yield flagged.select(*FILE_KEY, "line_text", "fields", outcome)
 
+def unread_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths in `folder` that no load can see, because their names start with `_` or `.`."""
+    return [path for path in Location(spark, folder).hidden_below() if path.rpartition("/")[2] not in _MARKERS]
+
+
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their `fields` and an `outcome`: `SKIPPED`, `LANDED` or why they are rejected.
 
-def landed_rows(classified: DataFrame, export: str) -> DataFrame:
-    """`file_name` and the export's columns for each of its landed lines. An empty field is null."""
-    landed = classified.where((F.col("source_table") == export) & (F.col("outcome") == LANDED))
-    names = SCHEMAS[export].names
-    columns = [f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(names)]
-    return landed.selectExpr("file_name", *columns)
+    A file's first line and blank lines are skipped. A line that lands keeps only its fields.
+    """
+    line = F.col("line_text")
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    fields = F.when(~line.contains('"'), F.split(line, ","))
+    fields = fields.when(line.rlike(_WELL_QUOTED), F.transform(quoted_fields, _unquoted))
+    verdicts = [F.when(F.col("source_table") == export, _verdict(export)) for export in EXPORTS]
+    outcome = F.coalesce(F.when(F.col("is_header") | (F.trim(line) == ""), SKIPPED), *verdicts, F.lit("unknown_source"))
+    judged = lines.withColumn("fields", fields).withColumn("outcome", outcome)
+    return judged.select(*FILE_KEY, F.when(F.col("outcome") != LANDED, line).alias("line_text"), "fields", "outcome")
 
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    """The origin, text and `reason` of each rejected line."""
-    rejected = classified.where(~F.col("outcome").isin(SKIPPED, LANDED))
-    return rejected.select(*FILE_KEY, "line_text", F.col("outcome").alias("reason"))
+def landed_columns() -> list[str]:
+    """For `selectExpr` on classified lines: the columns of all exports. An empty field is null."""
+    places = {}
+    for export in EXPORTS:
+        for index, name in enumerate(SCHEMAS[export].names):
+            places[name] = f"{places.get(name, '')} WHEN '{export}' THEN {index}"
+    return [
+        f"if(outcome = '{LANDED}', nullif(get(fields, CASE source_table {place} END), ''), NULL) AS {name}"
+        for name, place in places.items()
+    ]
 
 
-def _origin(spark: SparkSession, folder: str) -> list[Column]:
-    """A file's export is the first folder below `folder`, and its name is the rest of its path."""
+def _origin_reader(spark: SparkSession, folder: str) -> Callable[[str], dict]:
+    """Gives the fields of `_ORIGIN` for a file's URI. Its export is the first folder below `folder`."""
     depth = len(re.findall("[^/]+", Location(spark, folder).absolute()))
-    layout = rf"(?s)\A(?:[^/]+/+){{{depth}}}(?:([^/]+)/)?(.+)"
-    # The path is a URI, in which a plus sign stands for itself.
-    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-    return [F.regexp_extract(path, layout, group).alias(name) for group, name in enumerate(FILE_KEY, start=1)]
 
+    def origin(uri: str) -> dict:
+        below = "/".join(re.findall("[^/]+", unquote(uri))[depth:])
+        if part := re.match(_FILE_IN_PARTS, below):
+            export, name = ("" if value == _EMPTY_VALUE else unquote(value) for value in part.group(2, 3))
+            return {"source_table": export, "file_name": name, "path": part[1], "has_header": part[4] == "1"}
+        export, _, name = below.partition("/") if "/" in below else ("", "", below)
+        return {"source_table": export, "file_name": name, "path": below, "has_header": True}
 
-def _located(text: DataFrame, folder: str) -> DataFrame:
-    return text.select(
-        *_origin(text.sparkSession, folder),
-        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
-        F.expr("_metadata.file_block_start = 0 AS in_first_split"),
-    )
+    return origin
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    """Split and check each line. One that lands keeps only its fields, which halves what is cached.
+def _located(text: DataFrame, folder: str) -> DataFrame:
+    """Each line with its origin and `is_header`.
 
-    The lines of a file's first split get a `position`, which rises in the order of reading.
+    A task reads its splits one after the other, so a header is where the first split of a file begins.
+    Telling that from the row before takes no shuffle, join or second pass.
     """
-    position = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
-    line = F.col("line_text")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(~line.contains('"'), F.split(line, ","))
-    fields = fields.when(line.rlike(_WELL_QUOTED), F.transform(quoted_fields, _unquoted))
-    verdicts = [F.when(F.col("source_table") == export, _verdict(export)) for export in EXPORTS]
-    outcome = F.coalesce(F.when(F.trim(line) == "", SKIPPED), *verdicts, F.lit("unknown_source"))
-    judged = lines.withColumns({"position": position, "fields": fields}).withColumn("outcome", outcome)
-    return judged.withColumn("line_text", F.when(F.col("outcome") != LANDED, line))
+    origin = _origin_reader(text.sparkSession, folder)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = set()
+        for batch in batches:
+            uris = batch["file_path"].dictionary_encode()
+            files = pa.RecordBatch.from_pylist(list(map(origin, uris.dictionary.to_pylist())))
+            early = np.flatnonzero(batch["file_block_start"].to_numpy() == 0)
+            is_header = np.zeros(batch.num_rows, bool)
+            for file, first in zip(*np.unique(uris.indices.to_numpy()[early], return_index=True)):
+                uri = uris.dictionary[file].as_py()
+                is_header[early[first]] = files["has_header"][file].as_py() and uri not in begun
+                begun.add(uri)
+            lines = files.select(FILE_KEY).take(uris.indices)
+            yield lines.append_column("is_header", pa.array(is_header)).append_column("value", batch["value"])
+
+    read = text.select("value", "_metadata.file_path", "_metadata.file_block_start")
+    located = read.mapInArrow(locate, f"source_table string, file_name string, is_header boolean, {_LINES}")
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"
+    return located.selectExpr(*FILE_KEY, "is_header", line)
 
 
 def _unquoted(field: Column) -> Column:
@@ -124,8 +153,3 @@ def _verdict(export: str) -> Column:
         .when(F.expr(too_long), "value_too_long")
         .otherwise(LANDED)
     )
-
-
-def _literal(path: str) -> str:
-    """Escape the characters that a path pattern would interpret."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

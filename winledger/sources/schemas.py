@@ -76,5 +76,11 @@ _FIELDS = {
         StructField("submitted_at", TimestampType()),
     ],
     "territories": _text("territory", "office_location", "sector"),
+    "name_reviews": [
+        StructField("review_id", LongType()),
+        *_text("dimension", "typed_name"),
+        StructField("is_accepted", BooleanType()),
+        StructField("reviewed_at", TimestampType()),
+    ],
 }
 SCHEMAS = {source: StructType(fields) for source, fields in _FIELDS.items()}

@@ -1,6 +1,8 @@
 """Small file operations on any file system that the session can reach."""
 
+import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +25,18 @@ class Location:
 
     def matching_names(self) -> list[str]:
         """The names of the files and folders that match this path as a pattern."""
-        return [status.getPath().getName() for status in self._system.globStatus(self._path) or ()]
+        return [status.getPath().getName() for status in self._matches()]
+
+    def hidden_below(self) -> list[str]:
+        """The paths below this folder, relative to it, that Spark passes over because of how their names start."""
+        found, levels = [], literal_pattern(self.absolute())
+        while Location(self._spark, f"{levels}/*")._matches():
+            for status in Location(self._spark, f"{levels}/[_.]*")._matches():
+                name = status.getPath().getName()
+                if name.startswith(".") or "=" not in name:
+                    found.append(status.getPath().toString().removeprefix(f"{self.absolute()}/"))
+            levels += "/*"
+        return found
 
     def size(self) -> int:
         """The bytes stored at and below this path."""
@@ -48,6 +61,21 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def move_to(self, path: str) -> None:
+        """Give a folder that this process wrote its final place, where nothing is yet."""
+        target = Location(self._spark, path)
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self._path.toString()} to {path}")
+
     def remove(self) -> None:
         """Remove a folder. Only for folders that this process named and filled itself."""
         self._system.delete(self._path, True)
+
+    def _matches(self) -> Sequence:
+        return self._system.globStatus(self._path) or ()
+
+
+def literal_pattern(path: str) -> str:
+    """Escape the characters that a path pattern would interpret."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -9,6 +9,7 @@ import contextlib
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The folders that this process made; nothing else is ever removed.
 _own_folders: dict[str, Location] = {}
+_temporaries: ContextVar[list["ScratchTable"]] = ContextVar("temporaries")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,7 +78,21 @@ class ScratchTable:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once, for a result that its caller may read at any later time."""
-    return ScratchTable(frame).rows
+    table = ScratchTable(frame)
+    _temporaries.get([]).append(table)
+    return table.rows
+
+
+@contextlib.contextmanager
+def temporaries() -> Iterator[None]:
+    """Free on exit what is materialized inside, for a block that stores its result."""
+    token = _temporaries.set([])
+    try:
+        yield
+    finally:
+        for table in _temporaries.get():
+            table.discard()
+        _temporaries.reset(token)
 
 
 @contextlib.contextmanager

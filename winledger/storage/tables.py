@@ -34,6 +34,14 @@ class Version:
     number: int = 0
 
 
+@dataclass(frozen=True)
+class WrittenRows:
+    """A folder of Parquet files that this run wrote, for a table to take over. Without rows it may be absent."""
+
+    folder: str
+    schema: StructType
+
+
 class Table:
     """A published table under `path`."""
 
@@ -49,10 +57,14 @@ class Table:
         while leap:
             number, leap = (number + leap, leap * 2) if self._record(number + leap).exists() else (number, leap // 2)
         if number != self._last_seen.number:
-            record = json.loads(self._record(number).read_text())
-            self._last_seen = Version(StructType.fromJson(record["schema"]), record["parts"], record["marks"], number)
+            self._last_seen = self.version(number)
         return self._last_seen
 
+    def version(self, number: int) -> Version:
+        """A published version by its number."""
+        record = json.loads(self._record(number).read_text())
+        return Version(StructType.fromJson(record["schema"]), record["parts"], record["marks"], number)
+
     def exists(self) -> bool:
         """Whether any version has been published."""
         return self.current().number > 0
@@ -72,10 +84,17 @@ class Table:
             return literal_rows(self.spark, [], version.schema)
         return self.spark.read.schema(version.schema).parquet(*paths)
 
-    def draft(self, rows: DataFrame, part: str = WHOLE, keep: Collection[str] = (), **marks: Any) -> Version:
+    def draft(
+        self, rows: DataFrame | WrittenRows, part: str = WHOLE, keep: Collection[str] = (), **marks: Any
+    ) -> Version:
         """Write `rows` as one part of the next version, which nobody sees until it is published."""
         before, folder = self.current(), uuid.uuid4().hex
-        rows.write.parquet(self.data_path(folder))
+        if isinstance(rows, DataFrame):
+            rows.write.parquet(self.data_path(folder))
+        elif (written := Location(self.spark, rows.folder)).exists():
+            written.move_to(self.data_path(folder))
+        else:
+            literal_rows(self.spark, [], rows.schema).write.parquet(self.data_path(folder))
         parts = {name: before.parts[name] for name in keep} | {part: folder}
         return Version(rows.schema, parts, marks, before.number + 1)
 
@@ -90,7 +109,11 @@ class Table:
         self.publish(self.draft(rows, **marks))
 
     def replace_parts(self, rows: DataFrame, part: Column, names: Collection[str] = (), **marks: Any) -> None:
-        """Put `rows` in place of the parts in `names`, and leave the files of all others alone.
+        """Publish the result of `draft_parts`."""
+        self.publish(self.draft_parts(rows, part, names, **marks))
+
+    def draft_parts(self, rows: DataFrame, part: Column, names: Collection[str] = (), **marks: Any) -> Version:
+        """Write `rows` in place of the parts in `names`, and leave the files of all others alone.
 
         `part` names each row's part, in letters, digits and hyphens. A part without rows disappears.
         """
@@ -99,13 +122,13 @@ class Table:
         parts = {name: kept for name, kept in before.parts.items() if name not in names}
         for written in Location(self.spark, self.data_path(f"{folder}/part=*")).matching_names():
             parts[written.removeprefix("part=")] = f"{folder}/{written}"
-        self.publish(Version(rows.schema, parts, marks, before.number + 1))
+        return Version(rows.schema, parts, marks, before.number + 1)
 
     def has_batch(self, batch: int) -> bool:
         """Whether a numbered batch is already reflected, so that its retry must write nothing."""
         return self.current().marks.get("batch", -1) >= batch
 
-    def append(self, rows: DataFrame, batch: int) -> None:
+    def append(self, rows: DataFrame | WrittenRows, batch: int) -> None:
         """Add the rows of a numbered batch, once however often it is retried."""
         if self.has_batch(batch):
             return

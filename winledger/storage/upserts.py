@@ -8,7 +8,7 @@ table is read; they are folded in once they are large enough to pay for the rewr
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -23,15 +23,22 @@ class KeyedTable:
     """A table in which an upserted row replaces all earlier rows with its key.
 
     A deletion is an upserted row with a flag of the caller's, which also fends off late changes.
+    Compaction keeps the rows in the order of `sorted_by`, so that filters on it go on skipping files.
     """
 
     def __init__(
-        self, table: Table, keys: Sequence[str], max_updates: int = 16, fold_share: float = 0.25
+        self,
+        table: Table,
+        keys: Sequence[str],
+        max_updates: int = 16,
+        fold_share: float = 0.25,
+        sorted_by: str | None = None,
     ) -> None:
         self.table = table
         self.keys = list(keys)
         self.max_updates = max_updates
         self.fold_share = fold_share
+        self.sorted_by = sorted_by
 
     def create(self, schema: StructType) -> None:
         """Publish the table without rows, unless it exists."""
@@ -58,9 +65,17 @@ class KeyedTable:
         """The stored rows, superseded ones included; a plain scan, for callers that aggregate by key."""
         return self.table.read().drop(_WRITTEN_IN)
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """One current row for each key that matches `wanted`: distinct values of some key columns."""
-        candidates = lookup(self.table.read(), wanted, wanted.columns, "left_semi", nulls_match=True)
+    def current_rows_sql(self, catalog_name: str) -> str:
+        """A subquery with the current rows, given the name under which all stored rows are in the catalog."""
+        newest = f"max({_WRITTEN_IN}) OVER (PARTITION BY {', '.join(self.keys)})"
+        return f"(SELECT * FROM (SELECT *, {newest} AS newest FROM {catalog_name}) WHERE {_WRITTEN_IN} = newest)"
+
+    def rows_for(self, wanted: DataFrame, where: Column | str = "true") -> DataFrame:
+        """One current row for each key that matches `wanted`: distinct values of some key columns.
+
+        `where` is applied at the scan, so it must be the same for all versions of a row.
+        """
+        candidates = lookup(self.table.read().where(where), wanted, wanted.columns, "left_semi", nulls_match=True)
         return latest_per_key(candidates, self.keys, [_WRITTEN_IN]).drop(_WRITTEN_IN)
 
     def compact(self) -> None:
@@ -68,10 +83,10 @@ class KeyedTable:
         version = self.table.current()
         sizes = self.table.part_sizes(version)
         settled = sizes.pop(WHOLE, 0)
-        if sum(sizes.values()) >= self.fold_share * settled:
-            self.table.replace(self._resolved(version), **version.marks)
-        else:
-            self.table.publish(self.table.draft(self._recent(version), "updates", [WHOLE], **version.marks))
+        folds = sum(sizes.values()) >= self.fold_share * settled
+        rows, part, kept = (self._resolved(version), WHOLE, []) if folds else (self._recent(version), "updates", [WHOLE])
+        rows = rows.orderBy(self.sorted_by) if self.sorted_by else rows
+        self.table.publish(self.table.draft(rows, part, kept, **version.marks))
 
     def _recent(self, version: Version) -> DataFrame:
         return latest_per_key(self.table.read(version, _updates(version)), self.keys, [_WRITTEN_IN])

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timezone
 from functools import partial
 
@@ -14,7 +14,7 @@ from winledger.operators.frames import run_together
 from winledger.sources.schemas import MAX_LENGTH
 from winledger.storage.files import Location
 from winledger.storage.scratch import new_folder
-from winledger.storage.tables import Table, Version
+from winledger.storage.tables import Table, Version, WrittenRows
 
 RAW = "raw_data"
 STAGING = "staging_data"
@@ -58,20 +58,25 @@ class Warehouse:
         """Rows with `loaded_at`, which is the same for everything that one run writes."""
         return rows.withColumn("loaded_at", F.lit(self.loaded_at))
 
-    def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a derived table with stamped `rows` and read it back."""
+    def store(
+        self, layer: str, name: str, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
+        """Replace a derived table with stamped `rows` and read it back. `audit` sees them first, and may raise."""
         table = self.table(layer, name)
         draft = table.draft(self.stamped(rows))
+        written = table.read(draft).drop("loaded_at")
+        if audit:
+            audit(written)
         self.publish(layer, name, draft)
-        return table.read(draft).drop("loaded_at")
+        return written
 
-    def replace_all(self, layer: str, tables: Mapping[str, DataFrame]) -> None:
+    def replace_all(self, layer: str, tables: Mapping[str, DataFrame | WrittenRows]) -> None:
         """Write tables side by side, exactly as given, and publish them once all are written."""
         drafts = run_together(partial(self.table(layer, name).draft, rows) for name, rows in tables.items())
         for name, draft in zip(tables, drafts):
             self.publish(layer, name, draft)
 
-    def append(self, layer: str, name: str, rows: DataFrame, batch: int) -> None:
+    def append(self, layer: str, name: str, rows: DataFrame | WrittenRows, batch: int) -> None:
         """Add a numbered batch to a table, once however often it is retried."""
         self.table(layer, name).append(rows, batch)
         self.register(layer, name)
@@ -92,8 +97,8 @@ class Warehouse:
     def register(self, layer: str, name: str, version: Version | None = None) -> str:
         """Point the catalog at a table's current files, creating what is absent. Returns its name."""
         version = version or self.table(layer, name).current()
-        namespace, sql = f"{self.prefix}{layer}", self.spark.sql
-        qualified, folders = f"{namespace}.{name}", list(version.parts.values())
+        qualified, sql = self.catalog_name(layer, name), self.spark.sql
+        folders = list(version.parts.values()) or ["none"]
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
         files = _quoted(self.table(layer, name).data_path(pattern))
         if self.spark.catalog.tableExists(qualified):
@@ -102,10 +107,19 @@ class Warehouse:
                 sql(f"ALTER TABLE {qualified} ADD COLUMNS ({_definitions(added)})")
             sql(f"ALTER TABLE {qualified} SET LOCATION {files}")
         else:
-            sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(f'{self.root}/{layer}')}")
+            self._create_namespace(layer)
             sql(f"CREATE TABLE {qualified} ({_definitions(version.schema)}) USING parquet LOCATION {files}")
         return qualified
 
+    def create_view(self, layer: str, name: str, query: str) -> None:
+        """Enter a query on registered tables in the catalog, for readers to use like a table."""
+        self._create_namespace(layer)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(layer, name)} AS {query}")
+
+    def catalog_name(self, layer: str, name: str) -> str:
+        """The name by which SQL reaches a table."""
+        return f"{self.prefix}{layer}.{name}"
+
     def unused_folders(self) -> list[str]:
         """The data folders that no current table needs, for a retention job to expire while no load runs."""
         return [
@@ -115,6 +129,9 @@ class Warehouse:
             for folder in self.table(layer, name).unused_folders()
         ]
 
+    def _create_namespace(self, layer: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {_quoted(f'{self.root}/{layer}')}")
+
 
 def _definitions(columns: Iterable[StructField]) -> str:
     def sql_type(column: StructField) -> str:

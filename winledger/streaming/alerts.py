@@ -10,10 +10,11 @@ from winledger.layers.staging import stage_changes
 from winledger.operators.frames import named, union_all
 from winledger.operators.joins import lookup
 from winledger.storage.upserts import KeyedTable
-from winledger.storage.warehouse import ANALYTICS, STAGING, Warehouse
-from winledger.streaming.batches import for_each_batch
+from winledger.storage.warehouse import STAGING, Warehouse
+from winledger.streaming.batches import LiveResult, for_each_batch
 
-_ALERT = ["change_id", "opportunity_id", "sales_agent", "deal_stage", "alert_at"]
+# `due_at` is in microseconds, because Parquet skips files by whole numbers but not by Spark's timestamps.
+_ALERT = ["change_id", "opportunity_id", "sales_agent", "deal_stage", "due_at"]
 
 
 class IdleDealAlerts:
@@ -27,13 +28,15 @@ class IdleDealAlerts:
 
     def __init__(self, warehouse: Warehouse, idle_hours: int = 720) -> None:
         self.activity = warehouse.table(STAGING, "deal_activity")
-        self.alerts = KeyedTable(warehouse.table(ANALYTICS, "idle_deal_alerts"), [*DEAL, "change_id"])
+        self.alerts = KeyedTable(warehouse.table(STAGING, "idle_deal_alerts"), [*DEAL, "change_id"], sorted_by="due_at")
+        columns = [*_ALERT[:-1], "timestamp_micros(due_at) AS alert_at"]
+        self.shown = LiveResult(warehouse, "stream_idle_deal_alerts", self.alerts, columns, "NOT is_withdrawn")
         self._warehouse = warehouse
         self._limit = idle_hours * MICROS_PER_HOUR
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """The job over the raw change feed."""
-        return for_each_batch(feed, self._warehouse, "idle_deal_alerts", self.write_batch)
+        return for_each_batch(feed, self._warehouse, "idle_deal_alerts", self.write_batch, self.shown)
 
     def write_batch(self, feed: DataFrame, batch: int) -> None:
         """Look again at the deals that a batch touches, and those whose silence it makes too long."""
@@ -47,19 +50,19 @@ class IdleDealAlerts:
             F.least(F.min(saved_at), earlier_clock), F.greatest(F.max(saved_at), earlier_clock)
         ).first()
 
-        # An alert that fell due before `since` cannot be affected, so older activity is not read.
+        # An alert that fell due before `since` cannot be affected, so older activity and alerts are not read.
         recent = self.activity.read().where(F.col("last.at") >= F.lit(since) - self._limit)
         overdue = recent.where(F.col("last.at").between(earlier_clock - self._limit, F.lit(clock) - self._limit))
         affected = union_all([self.activity.read_batch(batch), overdue]).select(*DEAL).distinct()
 
         due = self._due_alerts(lookup(recent, affected, DEAL, "left_semi"), F.lit(clock))
         self.alerts.create(due.schema)
-        standing = self.alerts.rows_for(affected).where(~F.col("is_withdrawn") & (F.unix_micros("alert_at") >= since))
+        standing = self.alerts.rows_for(affected, F.col("due_at") >= since).where("NOT is_withdrawn")
         self.alerts.upsert(_differences(due, standing), batch=batch, clock=clock)
 
     def result(self) -> DataFrame:
         """The alerts that stand."""
-        return self.alerts.read().where("NOT is_withdrawn").select(*_ALERT)
+        return self.shown.read()
 
     def _per_period(self, changes: DataFrame) -> DataFrame:
         at = F.unix_micros("changed_at")
@@ -71,8 +74,7 @@ class IdleDealAlerts:
         next_touch = F.coalesce(F.lead("first_at").over(Window.partitionBy(*DEAL).orderBy("period")), clock)
         silences = _merged(activity).select(*DEAL, "last.*", next_touch.alias("until"))
         alerts = silences.where(f"is_open AND until - at > {self._limit}")
-        timed = alerts.withColumn("alert_at", F.timestamp_micros(F.col("at") + self._limit))
-        return timed.selectExpr(*_ALERT, "false AS is_withdrawn")
+        return alerts.withColumn("due_at", F.col("at") + self._limit).selectExpr(*_ALERT, "false AS is_withdrawn")
 
 
 def _merged(activity: DataFrame) -> DataFrame:

@@ -1,22 +1,74 @@
-"""What the streaming jobs share: checkpoints, triggers and recognizing repeated deliveries."""
+"""What the streaming jobs share: checkpoints, triggers, named results and recognizing repeated deliveries."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from winledger.storage.files import Location
 from winledger.storage.tables import Table
-from winledger.storage.warehouse import Warehouse
+from winledger.storage.upserts import KeyedTable
+from winledger.storage.warehouse import ANALYTICS, STAGING, Warehouse
 
 CHECKPOINTS = "stream_checkpoints"
 
 
+@dataclass(frozen=True)
+class LiveResult:
+    """What a job shows of a table in the staging layer, both as a DataFrame and as `analytics_data.<name>`.
+
+    `columns` and `where` are SQL, so that the two cannot differ.
+    """
+
+    warehouse: Warehouse
+    name: str
+    source: Table | KeyedTable
+    columns: Sequence[str]
+    where: str = "true"
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.source.read().where(self.where).selectExpr(*self.columns)
+
+    def register(self) -> None:
+        """Point the catalog at what has been written so far."""
+        is_keyed = isinstance(self.source, KeyedTable)
+        table = self.source.table if is_keyed else self.source
+        stored = self.warehouse.register(STAGING, table.path.rpartition("/")[2])
+        rows = self.source.current_rows_sql(stored) if is_keyed else stored
+        query = f"SELECT {', '.join(self.columns)} FROM {rows} WHERE {self.where}"
+        self.warehouse.create_view(ANALYTICS, self.name, query)
+
+
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, job: str, write: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    job: str,
+    write: Callable[[DataFrame, int], None],
+    shown: LiveResult | None = None,
 ) -> DataStreamWriter:
-    """A writer that hands each numbered batch to `write`, and again if the job stopped during it."""
-    return stream.writeStream.option("checkpointLocation", warehouse.path(CHECKPOINTS, job)).foreachBatch(write)
+    """A writer that hands each numbered batch to `write`, and again if the job stopped during it.
+
+    Tables tell a retry by its batch number. A lost checkpoint would start the numbers again and new
+    batches would pass for retries, so the job fails unless it is the stream that first wrote here.
+    """
+    checkpoint = warehouse.path(CHECKPOINTS, job)
+
+    def write_and_show(rows: DataFrame, batch: int) -> None:
+        stream_id = json.loads(Location(warehouse.spark, f"{checkpoint}/metadata").read_text())["id"]
+        owner = Location(warehouse.spark, warehouse.path(STAGING, f"stream_ids/{job}"))
+        if not owner.exists():
+            owner.create_text(stream_id)
+        elif owner.read_text() != stream_id:
+            raise RuntimeError(f"the checkpoint of {job} was lost: restore {checkpoint}, or replay into a new warehouse")
+        write(rows, batch)
+        if shown:
+            shown.register()
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_and_show)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -9,8 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from winledger.functions.arithmetic import totals
 from winledger.functions.periods import MICROS_PER_HOUR, utc_date
 from winledger.operators.frames import named, run_together, union_all
-from winledger.storage.warehouse import ANALYTICS, QUALITY, STAGING, Warehouse
-from winledger.streaming.batches import append_first_deliveries, for_each_batch
+from winledger.storage.warehouse import QUALITY, STAGING, Warehouse
+from winledger.streaming.batches import LiveResult, append_first_deliveries, for_each_batch
+
+_SHOWN = (
+    "booking_date",
+    "on_time_bookings",
+    "double(on_time_amount) AS on_time_amount",
+    "late_bookings",
+    "double(late_amount) AS late_amount",
+)
 
 
 class DailyBookings:
@@ -19,13 +27,14 @@ class DailyBookings:
     def __init__(self, warehouse: Warehouse, late_after_hours: int = 72) -> None:
         self.received = warehouse.table(STAGING, "received_bookings")
         self.late = warehouse.table(QUALITY, "late_bookings")
-        self.totals = warehouse.table(ANALYTICS, "daily_bookings")
+        self.totals = warehouse.table(STAGING, "daily_bookings")
+        self.shown = LiveResult(warehouse, "stream_daily_bookings", self.totals, _SHOWN)
         self._warehouse = warehouse
         self._allowed_delay = late_after_hours * MICROS_PER_HOUR
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """The job over the billing feed."""
-        return for_each_batch(feed, self._warehouse, "daily_bookings", self.write_batch)
+        return for_each_batch(feed, self._warehouse, "daily_bookings", self.write_batch, self.shown)
 
     def write_batch(self, bookings: DataFrame, batch: int) -> None:
         """Record the bookings that are new in a batch, and add them to the totals and the late list."""
@@ -37,8 +46,7 @@ class DailyBookings:
 
     def result(self) -> DataFrame:
         """The totals so far."""
-        amounts = {name: F.col(name).cast("double") for name in ("on_time_amount", "late_amount")}
-        return self.totals.read().withColumns(amounts)
+        return self.shown.read()
 
     def _add(self, fresh: DataFrame, is_late: Column, batch: int) -> None:
         """The table has one row per calendar day, so it is simply rewritten."""

@@ -8,10 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from winledger.history.changes import DEAL, latest_changes
 from winledger.layers.fact import resolved, sales_fact
 from winledger.layers.staging import stage_changes
-from winledger.plans.merging import live_deals
 from winledger.storage.upserts import KeyedTable
-from winledger.storage.warehouse import ANALYTICS, STAGING, Warehouse
-from winledger.streaming.batches import first_deliveries, for_each_batch
+from winledger.storage.warehouse import STAGING, Warehouse
+from winledger.streaming.batches import LiveResult, first_deliveries, for_each_batch
 
 
 class FactChanges:
@@ -35,14 +34,15 @@ class FactChanges:
     )
 
     def __init__(self, warehouse: Warehouse, dimensions: Mapping[str, DataFrame]) -> None:
-        self.table = warehouse.table(ANALYTICS, "fact_changes")
+        self.table = warehouse.table(STAGING, "fact_changes")
+        self.shown = LiveResult(warehouse, "stream_fact_changes", self.table, self.COLUMNS)
         self._warehouse = warehouse
         self._dimensions = resolved(dimensions)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """The job over the raw change feed."""
         changes = stage_changes(feed).where("NOT is_deleted")
-        return for_each_batch(changes, self._warehouse, "fact_changes", self.write_batch)
+        return for_each_batch(changes, self._warehouse, "fact_changes", self.write_batch, self.shown)
 
     def write_batch(self, changes: DataFrame, batch: int) -> None:
         """Enrich and append the staged changes that were not delivered before."""
@@ -51,7 +51,7 @@ class FactChanges:
 
     def result(self) -> DataFrame:
         """The enriched changes so far."""
-        return self.table.read()
+        return self.shown.read()
 
 
 class CurrentDeals:
@@ -73,12 +73,14 @@ class CurrentDeals:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.deals = KeyedTable(warehouse.table(STAGING, "current_deals"), DEAL)
+        columns = [*DEAL, "change_id AS last_change_id", "changed_at", *self.COLUMNS]
+        self.shown = LiveResult(warehouse, "stream_current_deals", self.deals, columns, "NOT is_deleted")
         self._warehouse = warehouse
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """The job over the raw change feed."""
         changes = stage_changes(feed).select(*DEAL, "change_id", "changed_at", *self.COLUMNS, "is_deleted")
-        writer = for_each_batch(latest_changes(changes), self._warehouse, "current_deals", self.write_batch)
+        writer = for_each_batch(latest_changes(changes), self._warehouse, "current_deals", self.write_batch, self.shown)
         return writer.outputMode("update")
 
     def write_batch(self, latest: DataFrame, batch: int) -> None:
@@ -87,4 +89,4 @@ class CurrentDeals:
 
     def result(self) -> DataFrame:
         """The deals that are not deleted."""
-        return live_deals(self.deals)
+        return self.shown.read()

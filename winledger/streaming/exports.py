@@ -1,25 +1,25 @@
 """Staging deal export files as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from winledger.layers.raw import SortedLines
 from winledger.layers.staging import stage
-from winledger.operators.frames import literal_rows, run_together
-from winledger.sources import csv_exports
+from winledger.operators.frames import literal_rows
 from winledger.sources.schemas import SCHEMAS
 from winledger.storage.warehouse import QUALITY, STAGING, Warehouse
 from winledger.streaming.batches import for_each_batch
 
+_STAGED, _REJECTED = "streamed_opportunities", "streamed_rejected_lines"
+
 
 class ExportStaging:
     """Appends the cleaned rows of each new deal file to a staging table, and its bad lines to quarantine."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.staged = warehouse.table(STAGING, "streamed_opportunities")
-        self.rejected = warehouse.table(QUALITY, "streamed_rejected_lines")
+        self.staged = warehouse.table(STAGING, _STAGED)
+        self.rejected = warehouse.table(QUALITY, _REJECTED)
         self._warehouse = warehouse
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
@@ -30,13 +30,11 @@ class ExportStaging:
 
     def write_batch(self, lines: DataFrame, batch: int) -> None:
         """Classify the lines of some whole files and append them to both tables."""
-        with csv_exports.classified_lines(lines) as classified:
-            deals = stage("opportunities", csv_exports.landed_rows(classified, "opportunities"), ["file_name"])
-            outputs = [(self.staged, deals), (self.rejected, csv_exports.rejected_lines(classified))]
-            run_together(
-                partial(table.append, rows.withColumn("loaded_at", F.current_timestamp()), batch)
-                for table, rows in outputs
-            )
+        with SortedLines(self._warehouse, lines) as sorted_lines:
+            landed = sorted_lines.read().where("destination = 'opportunities'")
+            deals = stage("opportunities", landed, ["file_name"]).withColumn("loaded_at", F.current_timestamp())
+            self._warehouse.append(STAGING, _STAGED, deals, batch)
+            self._warehouse.append(QUALITY, _REJECTED, sorted_lines.rejected(), batch)
 
     def result(self) -> DataFrame:
         """The deals staged so far, each with its file."""

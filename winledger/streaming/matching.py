@@ -8,13 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from winledger.functions.periods import MICROS_PER_DAY
 from winledger.layers.staging import stage_changes
-from winledger.operators.frames import run_together, union_all
+from winledger.operators.frames import run_together, shuffle_partitions, union_all
+from winledger.operators.joins import lookup
 from winledger.storage.upserts import KeyedTable
-from winledger.storage.warehouse import ANALYTICS, STAGING, Warehouse
-from winledger.streaming.batches import append_first_deliveries, for_each_batch
+from winledger.storage.warehouse import STAGING, Warehouse
+from winledger.streaming.batches import LiveResult, append_first_deliveries, for_each_batch
 
 _WIN = ["change_id", "opportunity_id", "changed_at", "close_value"]
 _BOOKING = ["booking_id", "opportunity_id", "booked_at", "amount"]
+_WINS_PER_GROUP = 64
 
 
 class WinBookingMatch:
@@ -27,7 +29,9 @@ class WinBookingMatch:
     def __init__(self, warehouse: Warehouse, days_before: int = 7, days_after: int = 30) -> None:
         self.wins = warehouse.table(STAGING, "matchable_wins")
         self.bookings = warehouse.table(STAGING, "matchable_bookings")
-        self.matches = KeyedTable(warehouse.table(ANALYTICS, "win_bookings"), ["change_id", "booking_id"])
+        self.matches = KeyedTable(warehouse.table(STAGING, "win_bookings"), ["change_id", "booking_id"])
+        columns = [*self.matches.keys, *_WIN[1:], "booked_at", "double(amount) AS amount"]
+        self.shown = LiveResult(warehouse, "stream_win_booking_match", self.matches, columns, "NOT is_withdrawn")
         self._warehouse = warehouse
         self._before = days_before * MICROS_PER_DAY
         self._after = days_after * MICROS_PER_DAY
@@ -36,7 +40,7 @@ class WinBookingMatch:
         """The job over both raw feeds. They form one stream, so one checkpoint covers both."""
         wins = stage_changes(change_feed).where("is_won AND NOT is_deleted").select(*_WIN)
         events = union_all([wins, billing_feed.select(*_BOOKING)])
-        return for_each_batch(events, self._warehouse, "win_booking_match", self.write_batch)
+        return for_each_batch(events, self._warehouse, "win_booking_match", self.write_batch, self.shown)
 
     def write_batch(self, events: DataFrame, batch: int) -> None:
         """Record a batch's new wins and bookings, and write the pairs that they complete."""
@@ -59,11 +63,14 @@ class WinBookingMatch:
 
     def result(self) -> DataFrame:
         """The matching pairs, and the wins that no booking has matched so far."""
-        standing = self.matches.read().where("NOT is_withdrawn")
-        return standing.select(*self.matches.keys, *_WIN[1:], "booked_at", F.col("amount").cast("double"))
+        return self.shown.read()
 
     def _pairs(self, wins: DataFrame, bookings: DataFrame) -> DataFrame:
-        """A band join: a win meets only the bookings in the one or two time bands that its window touches."""
+        """A band join: a win meets only the bookings in the one or two time bands that its window touches.
+
+        Many wins in one band of a deal are hashed into groups, each with a copy of the band's bookings,
+        so that no single task has to write all their pairs.
+        """
         width = self._before + self._after + 1
         won, booked = F.unix_micros("changed_at"), F.unix_micros("booked_at")
         earliest, latest = won - self._before, won + self._after
@@ -72,8 +79,15 @@ class WinBookingMatch:
             return instant - F.pmod(instant, F.lit(width))
 
         banded = wins.withColumn("band", F.explode(F.array_distinct(F.array(band(earliest), band(latest)))))
-        candidates = banded.join(bookings.withColumn("band", band(booked)), ["opportunity_id", "band"])
-        return candidates.where(booked.between(earliest, latest)).drop("band")
+        key, groups = ["opportunity_id", "band"], F.coalesce("groups", F.lit(1))
+        crowded = banded.groupBy(*key).agg(F.ceil(F.count("*") / _WINS_PER_GROUP).alias("groups")).where("groups > 1")
+        grouped = lookup(banded, crowded, key).withColumn("group", F.pmod(F.xxhash64("change_id"), groups))
+        copied = lookup(bookings.withColumn("band", band(booked)), crowded, key).withColumn(
+            "group", F.explode(F.sequence(F.lit(0), groups - 1))
+        )
+        apart = grouped.repartition(shuffle_partitions(wins.sparkSession), *key, "group")
+        candidates = apart.join(copied.drop("groups").hint("merge"), [*key, "group"])
+        return candidates.where(booked.between(earliest, latest)).drop("band", "group", "groups")
 
 
 def _reach(rows: DataFrame, instant: str, before: int, after: int) -> list[Column]:

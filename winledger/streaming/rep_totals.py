@@ -1,87 +1,104 @@
 """A live board of each rep's deals."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from winledger.functions.arithmetic import rounded_percent, totals
+from winledger.functions.arithmetic import totals
 from winledger.functions.labels import is_open
 from winledger.functions.metrics import if_won
 from winledger.functions.text import match_key
-from winledger.history.changes import CHANGE_ORDER, DEAL, latest_changes
+from winledger.history.changes import DEAL
 from winledger.layers.fact import enrich
 from winledger.layers.staging import stage_changes
-from winledger.operators.frames import named, union_all
+from winledger.operators.frames import fan_out, named, union_all
 from winledger.storage.scratch import ScratchTable
 from winledger.storage.upserts import KeyedTable
-from winledger.storage.warehouse import ANALYTICS, STAGING, Warehouse
-from winledger.streaming.batches import for_each_batch
+from winledger.storage.warehouse import STAGING, Warehouse
+from winledger.streaming.batches import LiveResult, for_each_batch
 
 _FIGURES = ("won_deals", "lost_deals", "open_deals", "won_revenue", "open_value")
+_COUNTS = ", ".join(["agent_key string", *[f"{name} bigint" for name in _FIGURES]])
+_DEALS = "(won_deals + lost_deals + open_deals)"
+_WIN_RATE = f"double(round(try_divide(CAST(won_deals AS decimal(20, 0)) * 100, {_DEALS}), 1)) AS win_rate_pct"
 
 
 class RepTotals:
     """Keeps each rep's won, lost and open deals, taking back what a deal counted before it changed.
 
-    A second table remembers what each deal counts for. Only the reps whose deals changed are rewritten.
+    Spark's state store remembers what each deal counts for, so a batch reads no table of deals. Only
+    the reps whose deals changed are rewritten.
     """
 
     def __init__(self, warehouse: Warehouse, products: DataFrame) -> None:
-        self.totals = KeyedTable(warehouse.table(ANALYTICS, "rep_totals"), ["agent_key"])
-        self.counted = KeyedTable(warehouse.table(STAGING, "counted_deals"), DEAL)
+        self.totals = KeyedTable(warehouse.table(STAGING, "rep_totals"), ["agent_key"])
+        columns = ["agent_key", *_FIGURES, _WIN_RATE]
+        self.shown = LiveResult(warehouse, "stream_rep_totals", self.totals, columns, f"{_DEALS} > 0")
         self._warehouse = warehouse
         self._products = products
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """The job over the raw change feed."""
-        return for_each_batch(stage_changes(feed), self._warehouse, "rep_totals", self.write_batch)
+        priced = enrich(stage_changes(feed), "products", self._products)
+        saves = priced.select(*DEAL, F.unix_micros("changed_at").alias("saved_at"), "change_id", _counts())
+        return for_each_batch(_replacements(saves), self._warehouse, "rep_totals", self.write_batch, self.shown)
 
-    def write_batch(self, changes: DataFrame, batch: int) -> None:
-        """Move the totals by the difference that a batch of staged changes makes.
+    def write_batch(self, replacements: DataFrame, batch: int) -> None:
+        """Move the totals by what a batch's deals count `after` it, less what they counted `before`.
 
-        The totals are written first. If the job stops before the deals follow, the retry finds the
-        same difference, and the totals already have its batch number.
+        A retry starts from the same state and finds the same moves, which the totals may have already.
         """
-        if self.counted.table.has_batch(batch):
-            return
-        priced = enrich(changes, "products", self._products)
-        with (
-            ScratchTable(latest_changes(priced.select(*DEAL, *CHANGE_ORDER, _counts()))) as incoming,
-            ScratchTable(self._newer_than_counted(incoming.rows)) as replaced,
-        ):
+        signs = {"after": 1, "before": -1}
+        sides = replacements.select(fan_out({"sign": F.lit(sign), "json": F.col(side)} for side, sign in signs.items()))
+        steps = sides.where("json IS NOT NULL").withColumn("counts", F.from_json("json", _COUNTS)).selectExpr(
+            "counts.agent_key", *[f"sign * counts.{name} AS {name}" for name in _FIGURES]
+        )
+        with ScratchTable(_summed(steps)) as moves:
             if not self.totals.table.has_batch(batch):
-                self.totals.upsert(self._moved_totals(replaced.rows), batch=batch)
-            self.counted.upsert(replaced.rows.drop("before"), batch=batch)
+                self.totals.create(moves.rows.schema)
+                standing = self.totals.rows_for(moves.rows.select("agent_key"))
+                self.totals.upsert(_summed(union_all([standing, moves.rows])), batch=batch)
 
     def result(self) -> DataFrame:
         """The totals of the reps who hold a deal."""
-        deals = F.expr("won_deals + lost_deals + open_deals")
-        holders = self.totals.read().where(deals > 0)
-        return holders.withColumn("win_rate_pct", rounded_percent(F.col("won_deals"), deals))
-
-    def _newer_than_counted(self, incoming: DataFrame) -> DataFrame:
-        """The incoming deals that are not outdated already, with what they counted for `before`."""
-        self.counted.create(incoming.schema)
-        position = F.struct(*CHANGE_ORDER)
-        known = self.counted.rows_for(incoming.select(*DEAL)).select(
-            *DEAL, *named(known_position=position, before=F.col("counts"))
-        )
-        is_newer = F.isnull("known_position") | (position > F.col("known_position"))
-        return incoming.join(known, DEAL, "left").where(is_newer).drop("known_position")
+        return self.shown.read()
 
-    def _moved_totals(self, replaced: DataFrame) -> DataFrame:
-        added = replaced.where("counts IS NOT NULL").select("counts.*")
-        taken_back = replaced.where("before IS NOT NULL").selectExpr(
-            "before.agent_key", *[f"-before.{name} AS {name}" for name in _FIGURES]
-        )
-        steps = union_all([added, taken_back])
-        self.totals.create(steps.schema)
-        standing = self.totals.rows_for(steps.select("agent_key").distinct())
-        return union_all([standing, steps]).groupBy("agent_key").agg(*totals(*_FIGURES))
+
+def _replacements(saves: DataFrame) -> DataFrame:
+    """Per batch: `before` and `after` for each deal whose newest save changes what it counts for."""
+    sides = pd.Index(["before", "after"])
+
+    def newest_per_deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.sort_values(["saved_at", "change_id"]).drop_duplicates("opportunity_id", keep="last")
+
+    def replace(_deal: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = (row[1:] for frame in frames for row in frame.to_numpy().tolist())
+        newest, known = tuple(max(rows, key=lambda row: row[:2])), state.getOption
+        if known is None or newest[:2] > known[:2]:
+            state.update(newest)
+            if (before := known and known[2]) != newest[2]:
+                yield pd.DataFrame(np.array([[before, newest[2]]], object), columns=sides)
+
+    # Thinning each task's rows first keeps a deal with very many saves from swamping its partition.
+    deals = saves.mapInPandas(newest_per_deal, saves.schema).groupBy(*DEAL)
+    remembered = saves.drop(*DEAL).schema
+    return deals.applyInPandasWithState(
+        replace, "before string, after string", remembered, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _summed(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("agent_key").agg(*totals(*_FIGURES))
 
 
 def _counts() -> Column:
-    """What a deal adds to whose totals after a change; null once it is deleted."""
+    """What a deal adds to whose totals after a change, as JSON; null once it is deleted."""
     figures = named(
         agent_key=match_key("sales_agent"),
         won_deals=F.col("is_won").cast("bigint"),
@@ -90,4 +107,4 @@ def _counts() -> Column:
         won_revenue=if_won("close_value"),
         open_value=F.when(is_open(), F.col("list_price")),
     )
-    return F.when(~F.col("is_deleted"), F.struct(*figures)).alias("counts")
+    return F.when(~F.col("is_deleted"), F.to_json(F.struct(*figures))).alias("counts")
