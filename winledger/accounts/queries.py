@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winledger.accounts import duplicates, overlap, ownership, rebalancing, territories
+from winledger.accounts import duplicates, master, overlap, ownership, rebalancing, territories
 from winledger.dataset import open_data
+from winledger.storage.warehouse import Warehouse
 
 
 def account_ultimate_parent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,12 @@ def account_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_clusters(open_data(spark, data_dir).staged("accounts"))
 
 
+def account_master(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """One master record per company, with its conflicting attributes counted and its deals brought together."""
+    data = open_data(spark, data_dir)
+    return master.publish_account_master(Warehouse(spark, target), data.deals(), data.staged("accounts"))
+
+
 def account_rep_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that several reps work at the same time, a sign of poor territory carving."""
     return overlap.rep_overlap(open_data(spark, data_dir).deals())

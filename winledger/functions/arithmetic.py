@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 def rounded_decimal(numerator: Column, denominator: Column, places: int) -> Column:
     """The quotient of an amount (up to two decimals) and a whole number; null for a zero divisor."""
-    quotient = F.try_divide(numerator.cast("decimal(22,2)"), denominator.cast("decimal(19,0)"))
-    return F.round(quotient, places)
+    amount, divisor = numerator.cast("decimal(33,2)"), denominator.cast("decimal(19,0)")
+    # So wide a quotient keeps six decimals. Dividing the remainder apart avoids rounding it twice.
+    remainder = F.try_mod(amount, divisor)
+    whole = F.try_divide(amount - remainder, divisor).cast("decimal(31,0)")
+    return whole + F.round(F.try_divide(remainder, divisor), places)
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
@@ -25,8 +28,8 @@ def rounded_percent(part: Column, whole: Column) -> Column:
 
 
 def rounded_mean(value: Column, places: int) -> Column:
-    """Aggregate: the mean of whole or decimal values, skipping nulls."""
-    return rounded_ratio(F.sum(value), F.count(value), places)
+    """Aggregate: the mean of whole or decimal values, skipping nulls. Their sum may exceed a bigint."""
+    return rounded_ratio(F.sum(value.cast("decimal(21,2)")), F.count(value), places)
 
 
 def exact_tenths(published: Column) -> Column:

@@ -42,23 +42,25 @@ def delivery_profile(feeds: Mapping[str, DataFrame], late_after_hours: int = 72)
 def export_drift(deals: DataFrame, changes: DataFrame, exported_on: date) -> DataFrame:
     """The deals on which the export disagrees with the change feed as it stood when `exported_on` began.
 
-    The `finding` is `missing_from_export`, `deleted_in_feed` or `differs`. A deal that the export
-    repeats is judged by its closest row. Deals that the feed never saw cannot be checked.
+    The `finding` is `missing_from_export`, `deleted_in_feed` or `differs`. It is `value_lacking` if in each
+    differing column one side has no value, or none that parses. A deal that the export repeats is judged
+    by its closest row. Deals that the feed never saw cannot be checked.
     """
     before_export = changes.where(utc_date("changed_at") < exported_on)
     saved = F.struct(*_COMPARED).alias("saved")
     expected = materialize(latest_changes(before_export.select(*DEAL, *CHANGE_ORDER, "is_deleted", saved)))
     differing = F.array_compact(F.array(*[F.when(F.expr(f"NOT {name} <=> saved.{name}"), name) for name in _COMPARED]))
-    compared = lookup(deals, expected, DEAL, "inner").select(*DEAL, differing.alias("names"))
-    closest = least_per_key(
-        compared.selectExpr(*DEAL, "size(names) AS differences", "array_join(names, ',') AS names"), DEAL
-    )
+    contradicts = F.expr(f"({' OR '.join(f'{name} != saved.{name}' for name in _COMPARED)}) IS TRUE")
+    compared = lookup(deals, expected, DEAL, "inner").select(*DEAL, *named(names=differing, contradicts=contradicts))
+    distance = ["contradicts", "size(names) AS differences", "array_join(names, ',') AS names"]
+    closest = least_per_key(compared.selectExpr(*DEAL, *distance), DEAL)
     findings = expected.join(closest, DEAL, "left").selectExpr(
         *DEAL,
         "change_id AS last_change_id",
         """CASE WHEN is_deleted THEN if(differences IS NULL, NULL, 'deleted_in_feed')
                 WHEN differences IS NULL THEN 'missing_from_export'
-                WHEN differences > 0 THEN 'differs' END AS finding""",
+                WHEN contradicts THEN 'differs'
+                WHEN differences > 0 THEN 'value_lacking' END AS finding""",
         "if(is_deleted, NULL, names) AS differing_columns",
     )
     return findings.where("finding IS NOT NULL")

@@ -11,7 +11,7 @@ from winledger.defaults import AS_OF
 from winledger.layers.staging import PARSERS
 from winledger.operators.frames import run_together, union_all
 from winledger.plans.publishing import FACT, publish_fact_if_passed
-from winledger.quality import counts, feeds, gate, integrity, profiles, quarantine
+from winledger.quality import counts, feeds, gate, integrity, profiles, quarantine, repairs
 from winledger.sources.schemas import FEEDS
 from winledger.storage.warehouse import ANALYTICS, QUALITY, Warehouse
 
@@ -29,12 +29,7 @@ def staging_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all eleven tables, and show whether any step loses or multiplies rows."""
     data = open_data(spark, data_dir)
-    analytics = {
-        "sales_fact": data.fact(),
-        "quarterly_metrics_agg": data.quarterly_metrics(),
-        "rep_performance_agg": data.rep_results(),
-    }
-    return counts.row_reconciliation(data.exports() | data.staging_tables() | analytics)
+    return counts.row_reconciliation(data.exports() | data.staging_tables() | data.countable_analytics())
 
 
 def stage_value_frequency(spark: SparkSession, data_dir: str, column: str = "deal_stage") -> DataFrame:
@@ -73,6 +68,12 @@ def orphan_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_suggestions(_key_usage(spark, data_dir))
 
 
+def repaired_sales_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The fact after accepted name suggestions, with the won revenue that gains an office, sector or price."""
+    data, warehouse = open_data(spark, data_dir), Warehouse(spark, target)
+    return repairs.publish_repaired_fact(warehouse, data.deals(), data.dimensions(), data.raw("name_reviews"))
+
+
 def dq_feed_delivery(spark: SparkSession, data_dir: str, late_after_hours: int = 72) -> DataFrame:
     """Events, repeated deliveries and late arrivals of the two feeds, day by day."""
     data = open_data(spark, data_dir)

@@ -12,6 +12,14 @@ from winledger.operators.frames import fan_out, named, union_all
 # The `month_number` of January 10000. A contract that ends later is treated as ending then.
 _END_OF_CALENDAR = 120_000
 
+# How the two systems agree on a deal id, given its sums in both.
+RECONCILED_STATUS = """
+    CASE WHEN booking_count = 0 THEN 'not_booked'
+         WHEN crm_rows = 0 THEN 'not_in_crm'
+         WHEN won_rows = 0 THEN 'not_won'
+         WHEN abs(booked_amount - crm_value) < 1 THEN 'matched'
+         ELSE 'amount_differs' END"""
+
 
 def delivered_once(bookings: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each booking. The feed delivers some bookings again, as exact copies."""
@@ -56,11 +64,7 @@ def reconciliation(deals: DataFrame, bookings: DataFrame) -> DataFrame:
         "booking_count",
         "double(booked_amount) AS booked_amount",
         "double(booked_amount - crm_value) AS difference",
-        """CASE WHEN booking_count = 0 THEN 'not_booked'
-                WHEN crm_rows = 0 THEN 'not_in_crm'
-                WHEN won_rows = 0 THEN 'not_won'
-                WHEN abs(booked_amount - crm_value) < 1 THEN 'matched'
-                ELSE 'amount_differs' END AS status""",
+        f"{RECONCILED_STATUS} AS status",
     )
 
 

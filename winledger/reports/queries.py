@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from winledger.dataset import open_data
 from winledger.defaults import AS_OF, INCOMPLETE_QUARTERS
 from winledger.layers import aggregates
-from winledger.reports import billing, customers, deals, regions, reps, targets
+from winledger.reports import billing, customers, deals, mart, regions, reps, significance, targets
+from winledger.storage.warehouse import Warehouse
 
 
 def win_rate_by_region_manager(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +162,13 @@ def bookings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_value_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly bridge of annual value under contract: new, expansion, contraction and churn."""
     return billing.contract_value_bridge(open_data(spark, data_dir).raw("bookings"))
+
+
+def all_sources_mart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Quota, forecast, CRM revenue and bookings per manager and quarter, with the gap to billing explained."""
+    return mart.publish_mart(Warehouse(spark, target), open_data(spark, data_dir))
+
+
+def manager_significance(spark: SparkSession, data_dir: str, false_discovery_rate: float = 0.05) -> DataFrame:
+    """Which managers' win rates, deal values and closing times differ from everyone else's beyond chance."""
+    return significance.manager_significance(open_data(spark, data_dir).fact("sales_teams"), false_discovery_rate)

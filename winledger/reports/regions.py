@@ -136,27 +136,26 @@ def revenue_trend(fact: DataFrame) -> DataFrame:
 def org_drilldown(fact: DataFrame) -> DataFrame:
     """Totals for the company and each office, manager and rep, per close quarter and for all time.
 
+    Deals are summed per rep, quarter and account before they are repeated for the eight levels.
     Distinct accounts are exact. Spark spreads them over tasks by account, also at company level.
     """
     levels = {"company": None, "office": "regional_office", "manager": "manager", "rep": "sales_agent"}
     path = [column for column in levels.values() if column]
-    deals = fact.select(
+    deals = fact.groupBy(
         *path,
-        "is_won",
-        "close_value",
         F.coalesce("deal_close_quarter", F.lit("undated")).alias("quarter"),
         filled_key("account").alias("account_key"),
-    )
+    ).agg(*named(deals=metrics.deal_count(), wins=metrics.won_count(), revenue=metrics.won_revenue()))
     sets = [path[:depth] + period for depth in range(len(levels)) for period in ([], ["quarter"])]
     depth = len(path) - F.bit_count(F.shiftright(F.grouping_id(), 1))
     totals = deals.groupingSets(sets, *path, "quarter").agg(
         *named(
             org_level=F.get(F.lit(list(levels)), depth),
-            total_deals=metrics.deal_count(),
-            won_deals=metrics.won_count(),
-            won_revenue=metrics.won_revenue(),
+            total_deals=F.sum("deals"),
+            won_deals=F.sum("wins"),
+            won_revenue=F.sum("revenue"),
             accounts=F.count_distinct("account_key"),
-            win_rate_pct=metrics.win_rate(),
+            win_rate_pct=rounded_percent(F.sum("wins"), F.sum("deals")),
         )
     )
     figures = ["total_deals", "won_deals", "won_revenue", "accounts", "win_rate_pct"]

@@ -79,14 +79,11 @@ def quota_coverage(fact: DataFrame, roster: DataFrame, quota_sheet: DataFrame, a
     )
 
 
-def forecast_accuracy(fact: DataFrame, forecast_calls: DataFrame) -> DataFrame:
-    """Each manager's first and last call for a quarter against the revenue that the team won in it.
-
-    A call sent after its quarter ended is no forecast and does not count.
-    """
+def standing_forecasts(forecast_calls: DataFrame) -> DataFrame:
+    """Each manager's first and last call for a quarter. One sent after the quarter ended is no forecast."""
     quarter, sent = parse_quarter(F.col("forecast_quarter")), F.struct("submitted_at", "call_id")
     in_time = utc_date("submitted_at") < F.add_months(quarter, 3)
-    calls = (
+    return (
         forecast_calls.where(is_filled("manager") & F.isnotnull("forecast_amount") & in_time)
         .groupBy(*named(manager_key=match_key("manager"), quarter=quarter))
         .agg(
@@ -98,6 +95,11 @@ def forecast_accuracy(fact: DataFrame, forecast_calls: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def forecast_accuracy(fact: DataFrame, forecast_calls: DataFrame) -> DataFrame:
+    """The `standing_forecasts` against the revenue that each team won in the quarter."""
+    calls = standing_forecasts(forecast_calls)
     actuals = (
         fact.where("is_won")
         .groupBy(*named(manager_key=match_key("manager"), quarter=quarter_start("close_date")))
