@@ -14,7 +14,7 @@ from winledger.dataset import SalesData
 from winledger.defaults import TRAINING_CUTOFF
 from winledger.functions.periods import quarter_of
 from winledger.models import queries
-from winledger.models.deal_model import DealModel, probability
+from winledger.models.deal_model import MAX_ITERATIONS, DealModel, probability
 from winledger.storage.warehouse import MODELS, Warehouse
 
 DEAL_MODELS = {
@@ -60,7 +60,7 @@ def test_win_probabilities_rank_and_are_calibrated(spark, run, fact, tmp_path):
     won = tested.actual_won.astype(bool)
     area = (tested.win_probability.rank()[won].mean() - (won.sum() + 1) / 2) / (~won).sum()
     assert area >= 0.63 and abs(tested.win_probability.mean() - won.mean()) <= 0.06
-    assert stored("win_probability_quality").first().area_under_roc == pytest.approx(area, abs=1e-3)
+    assert stored("win_probability_quality").first().area_under_roc == pytest.approx(area, abs=1e-9)
 
     model = DealModel.load(Warehouse(spark, str(tmp_path)), "win_probability")
     again = model.score(SalesData(spark, data_dir("sf0.01")).fact().where("NOT is_won AND NOT is_lost"))
@@ -156,7 +156,7 @@ def test_ratings_equal_the_direct_solution(spark, awkward_dir):
     }
 
 
-@pytest.mark.parametrize("as_of", [date(2026, 2, 20), date(2026, 4, 20)])
+@pytest.mark.parametrize("as_of", [date(2025, 5, 15), date(2025, 11, 15), date(2026, 2, 20), date(2026, 4, 20)])
 def test_the_outlook_of_a_past_day_foresaw_how_the_quarter_ended(spark, as_of):
     folder = data_dir("sf0.1")
     offices = {rep["agent_key"]: rep["regional_office"] for rep in records("listed_reps", folder)}
@@ -175,6 +175,33 @@ def test_the_outlook_of_a_past_day_foresaw_how_the_quarter_ended(spark, as_of):
     assert ((outlook.hit_probability - (actual >= outlook.quota)) ** 2).mean() < coin_toss
 
 
+def test_the_outlook_values_open_deals_without_a_feed_and_admits_when_it_knows_nothing(spark, tmp_path):
+    def deal(name, stage, engaged, closed=None):
+        names = {"opportunity_id": name, "sales_agent": "Ann", "product": "A", "deal_stage": stage}
+        return names | {"engage_date": engaged, "close_date": closed, "close_value": closed and "100"}
+
+    def outlook(folder, deals):
+        quotas = [{"sales_agent": "Ann", "quota_quarter": "2026-Q3", "quota_amount": "60"}]
+        data = write_sources(tmp_path / folder, opportunities=deals, quotas=quotas)
+        return queries.quarter_hit_probability(spark, data, earlier_quarters=1).first()
+
+    still_open = [deal("open", "Engaging", "2026-08-01")]
+    past = [deal("old", "Won", "2025-01-01", "2025-02-01")]
+    past += [deal(stage, stage, "2026-05-01", "2026-06-01") for stage in ("Won", "Lost")]
+    informed, blind = outlook("long", still_open + past), outlook("short", still_open)
+    assert informed.from_open_deals == pytest.approx(50) and 0.3 < informed.hit_probability < 0.5
+    assert (blind.quarters_learned, blind.expected_revenue, blind.hit_probability) == (0, None, None)
+
+
+def test_a_deal_model_ends_by_tolerance_or_not_at_all(spark, run, monkeypatch):
+    for name in DEAL_MODELS:
+        _, stored = run(name, "sf0.001")
+        assert 1 < stored(name.removesuffix("_model")).first().iterations < MAX_ITERATIONS
+    monkeypatch.setattr("winledger.models.deal_model.MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        run("deal_value_model", "sf0.001")
+
+
 @pytest.fixture(scope="module")
 def small_results(request, spark, awkward_dir, empty_dir, tmp_path_factory):
     """Results on awkward data, on no data, and on awkward data whose held-out deals ended differently."""

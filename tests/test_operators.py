@@ -15,7 +15,7 @@ from winledger.operators.ordering import SLICE_ROWS_SETTING, OrderedGroups
 from winledger.operators.percentiles import exact_percentiles
 from winledger.operators.ridge import ridge_effects
 from winledger.operators.selection import latest_per_key, least_per_key
-from winledger.operators.similarity import nearest_within_two_edits, one_edit_links
+from winledger.operators.similarity import candidate_pairs, nearest_within_two_edits, one_edit_links
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -123,6 +123,24 @@ def test_nearest_names_match_comparing_all_pairs(spark, small_side):
     assert set(rows_of(found)) == expected
 
 
+def short_names(spark, count, alphabet):
+    """Probes and listed names of two or three ideographs."""
+    chance, characters = random.Random(count), [chr(0x4E00 + number) for number in range(alphabet)]
+    sides = [{"".join(chance.choices(characters, k=chance.randint(2, 3))) for _ in range(count)} for _ in range(2)]
+    return sides, [literal_rows(spark, [("own", name) for name in side], "scope string, name string") for side in sides]
+
+
+def test_very_short_names_find_their_nearest(spark):
+    (probes, listed), frames = short_names(spark, 150, alphabet=60)
+    best = {probe: min((edit_distance(probe, name), name) for name in listed) for probe in probes}
+    expected = {("own", probe, name, distance) for probe, (distance, name) in best.items() if distance <= 2}
+    assert set(rows_of(nearest_within_two_edits(*frames))) == expected
+
+
+def test_candidates_for_very_short_names_grow_linearly(spark):
+    assert all(candidate_pairs(*short_names(spark, count, 3_000)[1]).count() < 80 * count for count in (2_000, 8_000))
+
+
 def test_one_edit_links_connect_like_all_pairs_but_stay_few(spark):
     chance = random.Random(4)
     names = {"".join(chance.choices("abcé𝒳", k=chance.randint(1, 7))) for _ in range(250)}
@@ -176,14 +194,17 @@ def test_roots_and_subtree_sums_with_chains_hubs_and_loops(spark, depth):
     )
 
 
-@pytest.mark.parametrize("broadcast_levels", [1_000, 3])
-def test_ridge_effects_solve_the_normal_equations(spark, broadcast_levels):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_ridge_effects_solve_the_normal_equations(spark, configure, monkeypatch, is_large):
+    if is_large:
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+        monkeypatch.setattr("winledger.operators.ridge._SLICE_ROWS", 20)
     chance = random.Random(6)
     rows = [tuple(map(chance.choice, ["aaabcd", "aaaaaxyz", "pq", [0, 1]])) for _ in range(200)]
     factors = ["rep", "account", "product"]
     frame = literal_rows(spark, rows, "rep string, account string, product string, won int")
 
-    found = ridge_effects(frame, factors, "won", penalty=10, broadcast_levels=broadcast_levels)
+    found = ridge_effects(frame, factors, "won", penalty=10)
 
     levels = sorted({level for row in rows for level in zip(factors, row)})
     design = np.array([[level in zip(factors, row) for level in levels] for row in rows], float)

@@ -39,6 +39,10 @@ _TERMS = {
 }
 _HASHED_FEATURES = 2**13
 
+# A fit ends when its loss has settled to this share. One that reaches the iteration limit is an error.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 5_000
+
 # How many average deals each coefficient and effect is pulled towards zero by.
 _PRIOR_DEALS = {"regression": 20, "manager": 60, "sales_agent": 25, "account": 25}
 
@@ -65,7 +69,8 @@ class DealModel:
         with ScratchTable(_residuals(regression, examples)) as residuals:
             writes = [partial(rows.write.parquet, f"{path}/{entity}") for entity, rows in _effects(residuals.rows)]
             run_together([partial(regression.save, f"{path}/regression"), *writes])
-        warehouse.store(MODELS, name, literal_rows(spark, [[folder, is_binary]], "folder string, is_binary boolean"))
+        record = [folder, is_binary, regression.summary.totalIterations]
+        warehouse.store(MODELS, name, literal_rows(spark, [record], "folder string, is_binary boolean, iterations int"))
         return cls(regression, _read_effects(warehouse, path))
 
     @classmethod
@@ -97,11 +102,15 @@ def _fit_regression(examples: DataFrame, is_binary: bool) -> Regression:
         examples = union_all([examples, neutral])
     grouped = _with_terms(examples).groupBy(*_TERMS, *(["label"] if is_binary else []))
     estimator = LogisticRegression if is_binary else partial(LinearRegression, solver="l-bfgs")
-    settings = {"labelCol": "mean_label", "weightCol": "deals", "standardization": False, "maxIter": 25}
+    settings = {"labelCol": "mean_label", "weightCol": "deals", "standardization": False}
     weighted = grouped.agg(*named(mean_label=F.avg("label"), deals=F.count("*")))
     with ScratchTable(weighted, deals=F.sum("deals")) as profiles:
         penalty = _PRIOR_DEALS["regression"] * (_COIN_VARIANCE if is_binary else 1) / profiles.measures["deals"]
-        return estimator(regParam=penalty, **settings).fit(_hashed(profiles.rows))
+        solver = estimator(regParam=penalty, tol=TOLERANCE, maxIter=MAX_ITERATIONS, **settings)
+        regression = solver.fit(_hashed(profiles.rows))
+    if regression.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the regression did not settle within {MAX_ITERATIONS} iterations")
+    return regression
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:

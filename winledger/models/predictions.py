@@ -6,13 +6,14 @@ the open ones as the `open` split, and stores the model, the scores and the qual
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.functions.arithmetic import ratio
 from winledger.functions.labels import is_open
 from winledger.models.deal_model import INPUTS, DealModel, probability
 from winledger.operators.frames import named
+from winledger.operators.ordering import sliced_window
 from winledger.storage.scratch import ScratchTable
 from winledger.storage.warehouse import MODELS, Warehouse
 
@@ -73,16 +74,13 @@ def absolute_errors(tested: DataFrame, actual: str, **guesses: Column) -> DataFr
 
 
 def ranking_quality(tested: DataFrame) -> DataFrame:
-    """One row with the area under the ROC curve, the mean probability and the share actually won.
-
-    Probabilities are grouped to four places, so the window spans at most 10,001 rows.
-    """
-    steps = tested.groupBy(F.round("win_probability", 4).alias("step")).agg(
+    """One row with the area under the ROC curve, the mean probability and the share actually won."""
+    steps = tested.groupBy("win_probability").agg(
         *named(won=F.count_if("actual_won"), lost=F.count_if(~F.col("actual_won")), expected=F.sum("win_probability"))
     )
-    outranked = F.sum("lost").over(Window.orderBy("step")) - F.col("lost") / 2
+    ranked = sliced_window(steps, [], ["win_probability"], running={"lost_so_far": F.col("lost")})
     wins, losses = F.sum("won"), F.sum("lost")
-    return steps.withColumn("outranked", outranked).agg(
+    return ranked.withColumn("outranked", F.col("lost_so_far") - F.col("lost") / 2).agg(
         *named(
             tested=wins + losses,
             area_under_roc=ratio(ratio(F.sum(F.col("won") * F.col("outranked")), wins), losses),

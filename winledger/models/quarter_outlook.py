@@ -1,11 +1,12 @@
 """Will each office reach this quarter's quota?
 
-Revenue at quarter end is what is won already, plus what the open deals yield, plus deals that do not
-exist yet. The change feed shows how the same day of earlier quarters looked and what followed:
+Revenue at quarter end is what is won already, plus what the engaged, open deals yield, plus deals
+yet to be engaged. The export's dates and the change feed show how the same day of earlier quarters
+looked and what followed:
 
-- Open deals are grouped by stage, idle time and whether they are due this quarter. Each group has a
-  known yield per unit of worth, and a known spread.
-- Deals yet to come brought a known share of the revenue of the 90 days before.
+- Open deals are grouped by age. Where the feed reaches back, they are also grouped by idle time and
+  whether they are due this quarter. Each group has a known yield per unit of worth, and a known spread.
+- Deals yet to be engaged, prospects among them, brought a known share of the revenue of the 90 days before.
 
 The sum is taken as normal. Its variance is that of the single deals, plus the amount by which whole
 quarters have differed from this estimate.
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.functions.arithmetic import total, totals
+from winledger.functions.labels import is_open
 from winledger.functions.metrics import if_won
 from winledger.functions.periods import first_day_of, quarter_of, utc_date
 from winledger.functions.text import match_key
@@ -31,8 +33,9 @@ from winledger.reports.targets import standing_quotas
 from winledger.storage.scratch import materialize
 
 _TRAILING_DAYS = 90
-_FEED_WARM_UP_DAYS = 90
-_GROUP = ["deal_stage", "idle_band", "is_due"]
+_GROUP = ["age_band", "idle_band", "is_due"]
+# A group's yield is pulled towards that of the wider group around it, as if by this many deals.
+_PRIOR_DEALS = 50
 _POSITION = ["quota", "won_revenue", "from_open_deals", "from_new_deals", "variance"]
 
 # A few quarters cannot prove that the whole estimate is closer than this.
@@ -49,6 +52,7 @@ class _Vantage:
     back: int
     day: date
     quarter_end: date
+    has_feed: bool
 
 
 @dataclass(frozen=True)
@@ -71,79 +75,102 @@ def quarter_outlook(
     """Per office, over its reps with a quota: the expected revenue, its range, and the chance of the quota.
 
     Only wins closed, and changes received, before `as_of` are used, so past days can be replayed.
-    The feed must reach back half a year; until then only the revenue already won is counted.
+    `quarters_learned` says how many of the `earlier_quarters` the data covers. If it is 0, the
+    estimates are null, and so is the probability unless the quota is met already.
     """
     known = changes.where(utc_date("received_at") < as_of)
-    vantages = _vantages(known, as_of, earlier_quarters)
     priced = {name: dimensions[name] for name in ("products", "accounts")}
     wins = materialize(
         sales_fact(deals.where(F.col("is_won") & (F.col("close_date") < as_of)), priced).select(
             match_key("sales_agent").alias("agent_key"), "close_date", "close_value", "list_price", _size_band()
         )
     )
-    outlooks = _with_yields(materialize(_with_worth(_views(known, vantages), priced, wins)))
+    vantages = _vantages(wins, known, as_of, earlier_quarters)
+    outlooks = _with_yields(materialize(_with_worth(_views(_events(deals, known, as_of), vantages), priced, wins)))
     experience = _experience(outlooks, wins, vantages)
 
     reps = _rep_positions(standing_quotas(quota_sheet), wins, outlooks, as_of, experience)
     offices = enrich(reps, "sales_teams", dimensions["sales_teams"]).groupBy("regional_office")
     positions = offices.agg(F.lit(quarter_of(as_of)).alias("quota_quarter"), *totals(*_POSITION))
-    return _with_odds(positions, experience)
+    return _with_odds(positions, experience, len(vantages) - 1)
 
 
-def _vantages(changes: DataFrame, as_of: date, earlier_quarters: int) -> list[_Vantage]:
-    """The as-of date itself, and the earlier days from which there is something to learn.
-
-    In its first weeks the feed lacks the open deals that nobody has saved yet, which would pass for new ones.
-    """
+def _vantages(wins: DataFrame, changes: DataFrame, as_of: date, earlier_quarters: int) -> list[_Vantage]:
+    """The as-of date itself, and the earlier days that have a full trailing period of wins before them."""
     quarter = quarter_of(as_of)
     elapsed = as_of - first_day_of(quarter)
-    today, *earlier = (
-        _Vantage(back, first_day_of(quarter, -back) + elapsed, first_day_of(quarter, 1 - back))
-        for back in range(earlier_quarters + 1)
-    )
-    began = changes.agg(utc_date(F.min("changed_at"))).first()[0] or as_of
-    return [today, *[at for at in earlier if (at.day - began).days >= _FEED_WARM_UP_DAYS]]
+    feed_began = changes.agg(utc_date(F.min("changed_at"))).first()[0] or as_of
+    first_win = wins.agg(F.min("close_date")).first()[0] or as_of
+    days = [first_day_of(quarter, -back) + elapsed for back in range(earlier_quarters + 1)]
+    return [
+        _Vantage(back, day, first_day_of(quarter, 1 - back), feed_began < day)
+        for back, day in enumerate(days)
+        if back == 0 or (day - first_win).days >= _TRAILING_DAYS
+    ]
 
 
-def _views(changes: DataFrame, vantages: list[_Vantage]) -> DataFrame:
-    """Per vantage: the deals open on that day or won between it and quarter end, and what they `brought`."""
-    state = F.struct(
+def _events(deals: DataFrame, changes: DataFrame, as_of: date) -> DataFrame:
+    """What is known of each deal `since` which day: the feed's saves, and the export's engagement and close."""
+    details = ["sales_agent", "product", "account", "engage_date", "close_value"]
+    saves = changes.select(
+        *DEAL,
         *CHANGE_ORDER,
-        "sales_agent",
-        "product",
-        "account",
-        "deal_stage",
+        *details,
         "expected_close_date",
-        leaves_deal_open().alias("is_open"),
+        *named(
+            since=utc_date("changed_at"),
+            is_open=leaves_deal_open(),
+            won_on=F.when(~F.col("is_deleted"), if_won("close_date")),
+        ),
     )
-    won_on = F.when(~F.col("is_deleted"), if_won("close_date")).alias("won_on")
-    per_deal = changes.groupBy(*DEAL).agg(
-        F.max(F.struct(*CHANGE_ORDER, won_on, "close_value")).alias("outcome"),
-        *[F.max(F.when(utc_date("changed_at") < at.day, state)).alias(f"state_{at.back}") for at in vantages],
+    closed_on = F.when(~is_open(), F.greatest("close_date", "engage_date"))
+    milestones = [
+        {"since": F.col("engage_date"), "is_open": F.lit(True), "won_on": F.lit(None).cast("date")},
+        {"since": closed_on, "is_open": F.lit(False), "won_on": if_won("close_date")},
+    ]
+    return union_all([saves, deals.select(*DEAL, *details, fan_out(milestones)).where(F.col("since") < as_of)])
+
+
+def _views(events: DataFrame, vantages: list[_Vantage]) -> DataFrame:
+    """Per vantage: the deals open on that day or won between it and quarter end, and what they `brought`."""
+    # The export's events have no change order, so any save outranks them; its close outranks its engagement.
+    others = [name for name in events.columns if name not in (*DEAL, *CHANGE_ORDER)]
+    state = F.struct(*CHANGE_ORDER, (~F.col("is_open")).alias("has_ended"), *others)
+    per_deal = events.groupBy(*DEAL).agg(
+        *[F.max(F.when(F.col("since") < at.day, state)).alias(f"state_{at.back}") for at in vantages]
     )
 
     def view(at: _Vantage) -> dict[str, Column]:
-        seen, outcome = F.col(f"state_{at.back}"), F.col("outcome")
+        seen, outcome = F.col(f"state_{at.back}"), F.col("state_0")
         in_time = (outcome.won_on >= at.day) & (outcome.won_on < at.quarter_end) & (outcome.close_value > 0)
-        idle_weeks = F.datediff(F.lit(at.day), utc_date(seen.changed_at)) / 7
+        idle_band = F.when(seen.change_id.isNull(), -1).otherwise(_weeks_band(seen.since, at.day, most=4))
         return {
             "back": F.lit(at.back),
-            "seen": seen,
-            "idle_band": F.least(F.floor(F.log2(idle_weeks + 1)), F.lit(4)),
+            **{name: seen[name] for name in ("sales_agent", "product", "account")},
+            "is_open": (seen.is_open & (seen.engage_date < at.day)).eqNullSafe(True),
+            "age_band": _weeks_band(seen.engage_date, at.day, most=6),
+            "idle_band": F.when(F.lit(at.has_feed), idle_band),
             "is_due": (seen.expected_close_date < at.quarter_end).eqNullSafe(True),
             "brought": F.when(in_time, outcome.close_value).otherwise(0).cast("double"),
         }
 
-    views = per_deal.select(fan_out(view(at) for at in vantages)).where("seen.is_open OR brought > 0")
-    return views.select("*", "seen.*").drop("seen").fillna({"is_open": False})
+    return per_deal.select(fan_out(view(at) for at in vantages)).where("is_open OR brought > 0")
+
+
+def _weeks_band(start: Column, day: date, most: int) -> Column:
+    """The time from `start` to `day`, in bands that begin with one week and double."""
+    return F.least(F.floor(F.log2(F.datediff(F.lit(day), start) / 7 + 1)), F.lit(most))
 
 
 def _with_worth(views: DataFrame, dimensions: Mapping[str, DataFrame], wins: DataFrame) -> DataFrame:
     """A deal's `worth` is its list price times the multiple that companies of that size pay on a win."""
     multiples = (
-        wins.where("list_price > 0 AND close_value > 0")
+        wins.where("close_value > 0")
         .groupBy("size_band")
-        .agg(F.expr("avg(close_value / list_price) AS multiple"), F.avg("close_value").alias("usual_value"))
+        .agg(
+            F.expr("avg(if(list_price > 0, close_value / list_price, NULL)) AS multiple"),
+            F.avg("close_value").alias("usual_value"),
+        )
     )
     for name, staged in dimensions.items():
         views = enrich(views, name, staged)
@@ -155,16 +182,21 @@ def _with_worth(views: DataFrame, dimensions: Mapping[str, DataFrame], wins: Dat
 
 def _with_yields(views: DataFrame) -> DataFrame:
     """Add the mean, `from_open_deals`, and the `variance` of what each open deal brings by quarter end."""
-    yields = (
-        views.where("back > 0 AND is_open AND worth > 0")
-        .groupBy("is_open", *_GROUP)
-        .agg(
-            F.expr("sum(brought) / sum(worth) AS mean_yield"),
-            F.expr("sum(brought * brought) / sum(worth * worth) AS squared_yield"),
+    past = views.where("back > 0 AND is_open AND worth > 0")
+    rows = views.withColumns(dict.fromkeys(["mean_yield", "squared_yield"], F.lit(None).cast("double")))
+    for group in (["is_open"], ["is_open", "age_band"], ["is_open", *_GROUP]):
+        yields = past.groupBy(*group).agg(
+            F.expr("sum(brought) / sum(worth) AS own_mean_yield"),
+            F.expr("sum(brought * brought) / sum(worth * worth) AS own_squared_yield"),
+            F.expr(f"count(*) / (count(*) + {_PRIOR_DEALS}) AS trust"),
         )
-    )
-    # Three open stages, five idle bands and due or not: thirty rows at most.
-    return views.join(F.broadcast(yields), ["is_open", *_GROUP], "left").selectExpr(
+        blended = [
+            f"coalesce(trust * own_{name} + (1 - trust) * {name}, {name}, own_{name}) AS {name}"
+            for name in ("mean_yield", "squared_yield")
+        ]
+        # Seven age bands, seven idle bands and due or not: under a hundred rows.
+        rows = rows.join(F.broadcast(yields), group, "left").selectExpr(*views.columns, *blended)
+    return rows.selectExpr(
         *views.columns,
         "worth * mean_yield AS from_open_deals",
         "worth * worth * greatest(squared_yield - mean_yield * mean_yield, 0) AS variance",
@@ -212,18 +244,22 @@ def _rep_positions(
     return union_all(contributions).groupBy("agent_key").agg(*totals(*_POSITION)).where("quota > 0")
 
 
-def _with_odds(positions: DataFrame, experience: _Experience) -> DataFrame:
+def _with_odds(positions: DataFrame, experience: _Experience, quarters_learned: int) -> DataFrame:
     won, quota, new = F.col("won_revenue"), F.col("quota"), F.col("from_new_deals")
     to_come = F.col("from_open_deals") + new
     spread = F.sqrt(F.col("variance") + new * experience.new_deal_size + (experience.relative_error * to_come) ** 2)
     chance = F.coalesce(_normal_share(F.try_divide(won + to_come - quota, spread)), F.lit(0.0))
-    odds = {
+    estimates = {
+        "from_open_deals": F.col("from_open_deals"),
+        "from_new_deals": new,
         "expected_revenue": won + to_come,
         "low_revenue": F.greatest(won + to_come - _DECILE_DEVIATIONS * spread, won),
         "high_revenue": won + to_come + _DECILE_DEVIATIONS * spread,
-        "hit_probability": F.when(won >= quota, 1.0).otherwise(chance),
+        "hit_probability": chance,
     }
-    return positions.withColumns(odds).drop("variance")
+    odds = {name: F.when(F.lit(quarters_learned > 0), estimate) for name, estimate in estimates.items()}
+    odds["hit_probability"] = F.when(won >= quota, 1.0).otherwise(odds["hit_probability"])
+    return positions.withColumns({**odds, "quarters_learned": F.lit(quarters_learned).cast("bigint")}).drop("variance")
 
 
 def _size_band() -> Column:

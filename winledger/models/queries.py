@@ -72,7 +72,9 @@ def next_product_suggestions(
     return suggest_products(warehouse, data.deals(), data.staged("accounts"), data.staged("products"), cutoff)
 
 
-def quarter_hit_probability(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def quarter_hit_probability(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, earlier_quarters: int = 4
+) -> DataFrame:
     """The probability that each office reaches this quarter's quota, with the revenue to expect."""
     data = open_data(spark, data_dir)
-    return quarter_outlook(data.deals(), data.changes(), data.dimensions(), data.raw("quotas"), as_of)
+    return quarter_outlook(data.deals(), data.changes(), data.dimensions(), data.raw("quotas"), as_of, earlier_quarters)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from winledger.functions.text import filled_key
 from winledger.operators.ridge import ridge_effects
 
-_FACTORS = ["sales_agent", "account", "product"]
+_FACTORS = ["account", "sales_agent", "product"]
 
 
 def adjusted_ratings(deals: DataFrame, penalty: float = 10) -> DataFrame:

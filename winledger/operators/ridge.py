@@ -1,63 +1,50 @@
 """Ridge regression on crossed categorical factors with any number of levels.
 
-The normal equations are solved by preconditioned conjugate gradients, with one Spark pass over the
-data per step. While the levels are few enough, their coefficients are broadcast, as MLlib does it.
-Beyond that they are rows of a table, so that even one coefficient per account is no limit.
+The normal equations are solved by preconditioned conjugate gradients, in the form of Chronopoulos and
+Gear (1989), which needs one pass per step. Coefficients are rows of a table, never on the driver. The
+data is partitioned once by its largest factor, so that steps move coefficients and leave it in place.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from winledger.operators.frames import shuffle_partitions
 from winledger.operators.joins import lookup
-from winledger.storage.scratch import ScratchTable
-
-# The most coefficients that are ever broadcast: 16 MB of doubles.
-BROADCAST_LEVELS = 2_000_000
+from winledger.storage.scratch import ScratchTable, cached
 
 _MAX_STEPS = 2_000
+# A level of the largest factor is hashed into one slice per so many rows.
+_SLICE_ROWS = 100_000
 
 
 def ridge_effects(
-    rows: DataFrame,
-    factors: Sequence[str],
-    outcome: str,
-    penalty: float,
-    tolerance: float = 1e-10,
-    broadcast_levels: int = BROADCAST_LEVELS,
+    rows: DataFrame, factors: Sequence[str], outcome: str, penalty: float, tolerance: float = 1e-10
 ) -> DataFrame:
     """The `effect` of each `level` of each `factor`, with its `row_count` and `outcome_sum`.
 
     The effects minimize the squared error of `outcome` around its mean, plus `penalty` times their
-    own squares. Solving ends when no effect would move by more than `tolerance` on its own.
+    own squares. Solving ends when no effect would move by more than `tolerance` on its own. Name
+    the factor with the most levels first.
     """
     if penalty <= 0:
         raise ValueError("without a positive penalty the effects of crossed factors are not unique")
     grouped = rows.groupBy(*factors).agg(F.count("*").alias("row_count"), F.sum(outcome).alias("outcome_sum"))
     with ScratchTable(grouped) as named_cells:
-        levels = ScratchTable(
-            _levels(named_cells.rows, factors),
-            mean=F.expr("nvl(sum(outcome_sum) / sum(row_count), 0)"),
-            sizes=F.array(*[F.count_if(F.col("factor") == factor) for factor in factors]),
-        )
+        mean = F.expr("nvl(sum(outcome_sum) / sum(row_count), 0)")
+        levels = ScratchTable(_levels(named_cells.rows, factors), mean=mean)
         start = levels.rows.select(
             "id",
+            "slices",
             (F.col("row_count") + float(penalty)).alias("diagonal"),
             (F.col("outcome_sum") - F.col("row_count") * levels.measures["mean"]).alias("residual"),
         )
-        cells, sizes = _numbered(named_cells.rows, levels.rows, factors), levels.measures["sizes"]
-        if sum(sizes) <= broadcast_levels:
-            solution = _solve_by_broadcast(start, cells, penalty, tolerance)
-        else:
-            is_small = {factor: size <= broadcast_levels for factor, size in zip(factors, sizes)}
-            with ScratchTable(cells) as numbered:
-                solution = _solve_by_joins(start, numbered.rows, is_small, penalty, tolerance)
-    return levels.rows.join(solution.select("id", "effect"), "id").drop("id")
+        with cached(_placed(named_cells.rows, levels.rows, factors)) as cells:
+            solution = _solve(start, partial(_with_product, cells=cells, factors=factors, penalty=penalty), tolerance)
+    return levels.rows.join(solution.select("id", "effect"), "id").drop("id", "slices")
 
 
 def _levels(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
@@ -68,77 +55,30 @@ def _levels(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
         .agg(F.sum("row_count").alias("row_count"), F.sum("outcome_sum").alias("outcome_sum"))
     )
     position = F.array_position(F.lit(list(factors)), F.col("factor")) - 1
-    return totals.withColumn("id", F.monotonically_increasing_id() * len(factors) + position)
+    number = F.monotonically_increasing_id() * len(factors) + position
+    return totals.withColumns({"id": number, "slices": F.ceil(F.col("row_count") / _SLICE_ROWS)})
 
 
-def _numbered(cells: DataFrame, levels: DataFrame, factors: Sequence[str]) -> DataFrame:
+def _placed(cells: DataFrame, levels: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """The cells with ids for names, partitioned by the first factor's level and its `slice`."""
     for factor in factors:
-        ids = levels.where(F.col("factor") == factor).selectExpr(f"level AS {factor}", f"id AS {factor}_id")
+        own = levels.where(F.col("factor") == factor)
+        ids = own.selectExpr(f"level AS {factor}", f"id AS {factor}_id", f"slices AS {factor}_slices")
         cells = lookup(cells, ids, [factor], "inner")
-    return cells.select("row_count", *[f"{factor}_id" for factor in factors])
-
-
-def _solve_by_broadcast(start: DataFrame, cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """The cells stay on the executors as cached arrays. They are an RDD, so that no step plans a query."""
-    context = start.sparkSession.sparkContext
-    ids, diagonal, residual = (column.to_numpy() for column in start.toArrow().sort_by("id").columns)
-    size, known_ids = len(ids), context.broadcast(ids)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, *members = (column.to_numpy() for column in batch.columns)
-            block = np.vstack([counts, np.searchsorted(known_ids.value, members)])
-            yield pa.record_batch({"height": [len(block)], "content": [block.tobytes()]})
-
-    packed = cells.mapInArrow(pack, "height bigint, content binary").rdd
-    blocks = packed.map(lambda row: np.frombuffer(row.content, np.int64).reshape(row.height, -1))
-
-    def multiply(vector: np.ndarray) -> np.ndarray:
-        def partial_product(own_blocks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-            product = np.zeros(size)
-            for block in own_blocks:
-                pushed = block[0] * vector[block[1:]].sum(axis=0)
-                np.add.at(product, block[1:].ravel(), np.tile(pushed, len(block) - 1))
-            yield product
-
-        return blocks.mapPartitions(partial_product).treeReduce(np.add) + penalty * vector
-
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        effects = _conjugate_gradients(multiply, diagonal, residual, tolerance)
-    finally:
-        blocks.unpersist()
-    return start.sparkSession.createDataFrame(pa.table({"id": ids, "effect": effects}))
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, residual: np.ndarray, tolerance: float
-) -> np.ndarray:
-    effects, direction, earlier_energy = np.zeros_like(residual), 0.0, math.inf
-    for _ in range(_MAX_STEPS):
-        move = residual / diagonal
-        if np.abs(move).max(initial=0) <= tolerance:
-            return effects
-        energy = residual @ move
-        direction, earlier_energy = move + energy / earlier_energy * direction, energy
-        image = multiply(direction)
-        stride = energy / (direction @ image)
-        effects, residual = effects + stride * direction, residual - stride * image
-    raise ArithmeticError(f"the effects did not settle within {_MAX_STEPS} steps")
+    ids = [f"{factor}_id" for factor in factors]
+    sliced = cells.select("row_count", *ids, F.pmod(F.xxhash64(*ids), F.col(f"{factors[0]}_slices")).alias("slice"))
+    return sliced.repartition(shuffle_partitions(cells.sparkSession), ids[0], "slice")
 
 
-def _solve_by_joins(
-    start: DataFrame, cells: DataFrame, is_small: Mapping[str, bool], penalty: float, tolerance: float
-) -> DataFrame:
-    """The same steps in the form of Chronopoulos and Gear (1989), which writes one table per step."""
+def _solve(start: DataFrame, with_product: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
     move = F.expr("residual / diagonal")
     measures = {
         "energy": F.sum(move * F.col("residual")),
         "curvature": F.sum(move * F.col("pushed")),
-        "largest_move": F.max(F.abs(move)),
+        "largest_move": F.coalesce(F.max(F.abs(move)), F.lit(0.0)),
     }
     vectors = start.withColumns(dict.fromkeys(["effect", "direction", "image"], F.lit(0.0)))
-    state = ScratchTable(_with_product(vectors, cells, is_small, penalty), **measures)
+    state = ScratchTable(with_product(vectors), **measures)
     earlier_energy, stride = math.inf, 1.0
     for _ in range(_MAX_STEPS):
         if state.measures["largest_move"] <= tolerance:
@@ -153,22 +93,22 @@ def _solve_by_joins(
             "direction": direction,
             "image": image,
         }
-        vectors = state.rows.withColumns(stepped).drop("pushed")
         with state:
-            state = ScratchTable(_with_product(vectors, cells, is_small, penalty), **measures)
+            state = ScratchTable(with_product(state.rows.withColumns(stepped).drop("pushed")), **measures)
     raise ArithmeticError(f"the effects did not settle within {_MAX_STEPS} steps")
 
 
-def _with_product(vectors: DataFrame, cells: DataFrame, is_small: Mapping[str, bool], penalty: float) -> DataFrame:
+def _with_product(vectors: DataFrame, cells: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
     """Add `pushed`: the normal equations' matrix times the preconditioned residual."""
-    for position, factor in enumerate(is_small):
-        moves = vectors.where(f"id % {len(is_small)} = {position}").selectExpr(
-            f"id AS {factor}_id", f"residual / diagonal AS {factor}_move"
+    for position, factor in enumerate(factors):
+        keys = {f"{factor}_id": "id"} | ({} if position else {"slice": "explode(sequence(0, slices - 1))"})
+        moves = vectors.where(f"id % {len(factors)} = {position}").selectExpr(
+            *[f"{sql} AS {name}" for name, sql in keys.items()], f"residual / diagonal AS {factor}_move"
         )
-        cells = cells.join(F.broadcast(moves) if is_small[factor] else moves, f"{factor}_id")
+        cells = cells.join(moves, list(keys), "left")
     spread = cells.selectExpr(
-        f"explode(array({', '.join(f'{factor}_id' for factor in is_small)})) AS id",
-        f"row_count * ({' + '.join(f'{factor}_move' for factor in is_small)}) AS pushed",
+        f"explode(array({', '.join(f'{factor}_id' for factor in factors)})) AS id",
+        f"row_count * ({' + '.join(f'{factor}_move' for factor in factors)}) AS pushed",
     )
     own = vectors.withColumn("pushed", penalty * F.expr("residual / diagonal"))
     return own.unionByName(spread, allowMissingColumns=True).groupBy("id").sum(*own.columns[1:]).toDF(*own.columns)

@@ -77,6 +77,15 @@ def nearest_within_two_edits(probes: DataFrame, listed: DataFrame, small_side: i
 
     Both inputs hold distinct (`scope`, `name`) pairs. Ties go to the least name; a probe with nothing
     within two edits has no row.
+    """
+    pairs = candidate_pairs(probes, listed, small_side)
+    near = pairs.withColumn("distance", F.levenshtein("name", "nearest", 2)).where("distance >= 0")
+    best = near.groupBy("scope", "name").agg(F.min(F.struct("distance", "nearest")).alias("best"))
+    return best.select("scope", "name", "best.nearest", "best.distance")
+
+
+def candidate_pairs(probes: DataFrame, listed: DataFrame, small_side: int = _SMALL_SIDE) -> DataFrame:
+    """Rows of `scope`, `name` and `nearest` that include every probe's best match, and grow linearly.
 
     A listed name is divided into blocks. Two edits touch at most two of them, so the name shares a
     bucket with the probe once these are cut out. In a crowded bucket, as when many names share a
@@ -96,19 +105,32 @@ def nearest_within_two_edits(probes: DataFrame, listed: DataFrame, small_side: i
         settled.append(lookup(members, crowded, ["bucket"], "left_anti") if is_crowded else members)
         entries = lookup(members, crowded, ["bucket"], "left_semi").distinct()
 
-    entries = union_all(settled)
-    candidates = entries.where("is_listed").selectExpr("scope", "bucket", "name AS nearest")
-    pairs = spread(entries.where("NOT is_listed")).join(candidates, ["scope", "bucket"])
-    near = pairs.withColumn("distance", F.levenshtein("name", "nearest", 2)).where("distance >= 0")
-    best = near.groupBy("scope", "name").agg(F.min(F.struct("distance", "nearest")).alias("best"))
-    return best.select("scope", "name", "best.nearest", "best.distance")
+    entries, key = union_all(settled), ["scope", "bucket"]
+    listed, probes, is_short = entries.where("is_listed"), spread(entries.where("NOT is_listed")), F.col("listed_size") <= 2
+    least = _by_wildcards(listed.where(is_short)).groupBy(*key).agg(F.min("name").alias("name"))
+    candidates = union_all([least, listed.where(~is_short)]).select(*key, F.col("name").alias("nearest"))
+    return _by_wildcards(probes).join(candidates.hint("merge"), key).select("scope", "name", "nearest")
+
+
+def _by_wildcards(entries: DataFrame) -> DataFrame:
+    """Split each bucket whose listed names have two characters left, or fewer, by which of them must match.
+
+    A listed name keeps or blanks each of its two. A probe tries each of its own in either place. The
+    edits that take a probe to one listed name with a pattern take it to all, so the least can stand for them.
+    """
+
+    def choices(place: int) -> str:
+        characters = f"if(is_listed, array(substr(rest, {place}, 1)), regexp_extract_all(rest, '(?s)(.)'))"
+        return f"explode(if(listed_size <= 2, array_union(array(''), {characters}), array('')))"
+
+    patterns = entries.selectExpr("*", f"{choices(1)} AS one").selectExpr("*", f"{choices(2)} AS other")
+    return patterns.selectExpr("scope", "name", "if(listed_size <= 2, xxhash64(bucket, one, 0, other), bucket) AS bucket")
 
 
 def _shared_buckets(entries: DataFrame, small_side: int) -> DataFrame:
     """The buckets that hold both a probe and a listed name, and whether each `is_crowded`.
 
-    Listed names with a rest of two characters differ in two places only. The alphabet bounds their
-    number, so such a bucket never counts as crowded, which also ends the refinement.
+    A rest of two characters cannot be cut further, which ends the refinement; `_by_wildcards` takes over.
     """
     sizes = entries.groupBy("bucket").agg(
         F.expr("least(count_if(is_listed), count_if(NOT is_listed)) AS smaller_side"),
