@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from tests.awkward_data import START
 from tests.support import assert_same, rows_of, run_sql, source_frame, stopping_before
-from winledger.dataset import SalesData
+from winledger.dataset import ANALYTICS_TABLES, SalesData
 from winledger.definitions import sql_definition
 from winledger.history.changes import DEAL
 from winledger.layers.staging import stage, stage_changes
@@ -67,7 +67,8 @@ def test_only_touched_quarters_are_rewritten_and_emptied_ones_disappear(spark, w
         quarters.apply(batch)
     quarters.apply(batch)
     assert revenue() == [("2024-Q1", 10), ("2025-Q1", 10)]
-    assert [list(dict(now.items() & then.items())) for now, then in zip(files(), at_start)] == [["0-2024-Q1"], ["2024-Q1"]]
+    untouched = [list(dict(now.items() & then.items())) for now, then in zip(files(), at_start)]
+    assert untouched == [["0-2024-Q1"], ["2024-Q1"]]
 
     settled = files()
     quarters.apply(batch.unionByName(changes((1, won("goes", "2024-01-07")), (2, won("moves", "2024-01-08")))))
@@ -87,9 +88,9 @@ def test_reports_and_sql_are_current_after_each_refresh_and_merge(spark, warehou
         merge_into_analytics(warehouse, [stage_changes(source_frame(spark, "opportunity_changes", [change | save]))])
 
     def expect(win_rate, revenue):
-        sums = {"sales_fact": "close_value", "quarterly_metrics_agg": "total_revenue", "rep_performance_agg": "total_revenue"}
-        for name, column in sums.items():
-            assert spark.sql(f"SELECT sum({column}) FROM {warehouse.catalog_name(ANALYTICS, name)}").first()[0] == revenue
+        for name, column in zip(ANALYTICS_TABLES, ("close_value", "total_revenue", "total_revenue")):
+            stored = spark.sql(f"SELECT sum({column}) FROM {warehouse.catalog_name(ANALYTICS, name)}")
+            assert stored.first()[0] == revenue
         assert [row.win_rate_pct for row in win_rate_trend(spark, warehouse.root).collect()] == win_rate
         assert stale_tables(warehouse) == []
 

@@ -101,7 +101,7 @@ def test_a_stopped_rebuild_resumes_and_new_input_rebuilds_only_what_depends_on_i
 
 def test_a_fact_that_multiplies_deals_is_not_published(warehouse, exports):
     raw.ingest_csv(warehouse, exports)
-    with mock.patch.object(refresh, "sales_fact", lambda deals, _dimensions: sales_fact(deals.union(deals.limit(1)), {})):
+    with mock.patch.object(refresh, "sales_fact", lambda deals, _: sales_fact(deals.union(deals.limit(1)), {})):
         with pytest.raises(QualityError, match="sales_fact"):
             refresh.rebuild(warehouse)
     assert not warehouse.table(ANALYTICS, "sales_fact").exists()
@@ -184,7 +184,8 @@ def test_a_long_file_in_parts_has_one_header_one_name_and_one_ledger_entry(wareh
 
 @pytest.mark.parametrize("load", [raw.ingest_csv, load_new_files])
 def test_files_with_hiding_names_are_reported(warehouse, tmp_path, load):
-    for folder, name in [("products", "a.csv"), ("products", "_late.csv"), ("products/2026", ".b.csv"), ("", "_SUCCESS")]:
+    for path in ("products/a.csv", "products/_late.csv", "products/2026/.b.csv", "_SUCCESS"):
+        folder, _, name = path.rpartition("/")
         write_export(tmp_path / "inbox", folder, name, ["header", "P,S,1"])
     load(warehouse, str(tmp_path / "inbox"))
     assert rows_of(warehouse.read(QUALITY, raw.UNREAD_FILES)) == [("products/2026/.b.csv",), ("products/_late.csv",)]
@@ -192,7 +193,7 @@ def test_files_with_hiding_names_are_reported(warehouse, tmp_path, load):
 
 def test_rebuilding_one_table_leaves_the_others_and_shows_which_are_stale(warehouse, exports):
     def versions():
-        return {derived.name: warehouse.table(derived.layer, derived.name).current().number for derived in refresh.DERIVATIONS}
+        return {one.name: warehouse.table(one.layer, one.name).current().number for one in refresh.DERIVATIONS}
 
     raw.ingest_csv(warehouse, exports)
     refresh.rebuild(warehouse)

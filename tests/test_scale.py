@@ -2,17 +2,31 @@
 
 import re
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, data_dir, in_background, run_sql
+from tests.awkward_data import START
+from tests.support import assert_same, data_dir, in_background, run_sql, source_frame, write_source
 from winledger.catalog import all_queries
+from winledger.dataset import SalesData
 from winledger.definitions import sql_definition
 from winledger.layers.fact import enrich
+from winledger.layers.staging import stage, stage_changes
 from winledger.operators.ordering import SLICE_ROWS_SETTING, OrderedGroups
+from winledger.plans.layout import BUCKET_ROWS_SETTING
+from winledger.plans.publishing import publish_fact
+from winledger.plans.quarters import LiveQuarters
+from winledger.sources.parquet import stream_source
 from winledger.sources.schemas import SCHEMAS
+from winledger.storage.tables import Table
+from winledger.storage.warehouse import Warehouse
+from winledger.streaming.batches import catch_up
+from winledger.streaming.rep_totals import RepTotals
 
+CHANGES = "opportunity_changes"
 QUERIES = all_queries()
 SLICING_QUERIES = [
     "deal_history",
@@ -86,3 +100,59 @@ def test_a_report_reads_only_its_own_tables_and_columns(spark):
 )
 def test_large_tables_are_shuffled_no_more_than_needed(spark, name, shuffles):
     assert final_plan(QUERIES[name](spark, data_dir("sf0.001"))).count("Exchange hashpartitioning") == shuffles
+
+
+def test_reconciliation_joins_the_fact_once_and_the_drilldown_sums_before_it_expands(spark):
+    counted = final_plan(QUERIES["dq_row_reconciliation"](spark, data_dir("sf0.001")))
+    assert "Join" not in counted
+    drilled = final_plan(QUERIES["org_drilldown"](spark, data_dir("sf0.001")))
+    assert drilled.count("FileScan") == 2 and "HashAggregate" in drilled.partition("Expand")[2]
+
+
+@pytest.fixture
+def rows_read(monkeypatch):
+    """Runs an action, and gives the rows in the files of stored tables that it opens."""
+    read, files = Table.read, set()
+
+    def recording(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        files.update(rows.inputFiles())
+        return rows
+
+    def measure(action):
+        files.clear()
+        action()
+        return sum(pq.read_metadata(unquote(urlparse(file).path)).num_rows for file in files)
+
+    monkeypatch.setattr(Table, "read", recording)
+    return measure
+
+
+def saves(numbers, closed="2024-01-05"):
+    details = {"changed_at": START, "is_deleted": False, "deal_stage": "Won", "close_date": closed}
+    return [{"opportunity_id": f"D{number}", "change_id": number, **details} for number in numbers]
+
+
+def test_a_merge_reads_no_more_after_ten_times_the_history(spark, configure, rows_read, empty_dir):
+    def cost(history):
+        warehouse, dimensions = Warehouse(spark), SalesData(spark, empty_dir).dimensions()
+        export = source_frame(spark, "opportunities", saves(range(history)))
+        publish_fact(warehouse, stage("opportunities", export), dimensions)
+        quarters = LiveQuarters(warehouse, dimensions)
+        quarters.update_metrics()
+        return rows_read(lambda: quarters.apply(stage_changes(source_frame(spark, CHANGES, saves([-1], "2026-01-01")))))
+
+    configure(BUCKET_ROWS_SETTING, 500)
+    assert cost(10_000) < 1.2 * cost(1_000)
+
+
+def test_a_batch_of_rep_totals_reads_no_more_after_ten_times_the_history(spark, rows_read, empty_dir, tmp_path):
+    def cost(history):
+        job = RepTotals(Warehouse(spark), SalesData(spark, empty_dir).staged("products"))
+        folder = tmp_path / str(history)
+        for name, numbers in (("history", range(history)), ("batch", [-1])):
+            write_source(folder / f"{name}.parquet", CHANGES, saves(numbers))
+            last = rows_read(lambda: catch_up(job.writer(stream_source(spark, str(folder), CHANGES))))
+        return last
+
+    assert cost(1_000) == cost(100)

@@ -39,12 +39,15 @@ def test_passed_and_quarantined_deals_are_the_staged_deals(spark, awkward_dir, t
 
 
 def test_extracts_give_back_every_awkward_text_and_a_second_export_replaces_the_first(spark, tmp_path):
-    texts = ["", None, "a,b", '"', '""', "\\", 'x\\"', "two\nlines", "cr\r", "cr\r\nlf", "\ttab\t", "#", "\ufeff𝒳", "x" * 9_000]
+    texts = ["", None, "a,b", '"', '""', "\\", 'x\\"']
+    texts += ["two\nlines", "cr\r", "cr\r\nlf", "\ttab\t", "#", "\ufeff𝒳", "x" * 9_000]
     deals = [{"opportunity_id": f" {text}", "account": text, "sales_agent": f"R{n}"} for n, text in enumerate(texts)]
-    roster = [{"sales_agent": f"R{n}", "regional_office": office} for n, office in enumerate(["East", "EAST", "", "a/b"])]
+    offices = ["East", "EAST", "", "a/b"]
+    roster = [{"sales_agent": f"R{n}", "regional_office": office} for n, office in enumerate(offices)]
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     for run, copies in enumerate((3, 2)):
-        dashboard_extracts(spark, write_sources(tmp_path / str(run), opportunities=deals * copies, sales_teams=roster), warehouse.root)
+        sources = write_sources(tmp_path / str(run), opportunities=deals * copies, sales_teams=roster)
+        dashboard_extracts(spark, sources, warehouse.root)
     fact = warehouse.read(ANALYTICS, "sales_fact")
     extracts = warehouse.read(ANALYTICS, MANIFEST).where("table_name = 'sales_fact'").collect()
     assert len(extracts) == 5 and sum(extract.row_count for extract in extracts) == 2 * len(texts)

@@ -136,10 +136,8 @@ def test_quota_pace_on_day_47_of_92(run):
 
 def test_a_call_sent_as_the_next_quarter_begins_is_no_forecast(run):
     sent = [(2, "01-05", 90), (1, "01-05", 50), (3, "03-31T23:59:59", 150), (4, "04-01", 100)]
-    calls = [
-        {"call_id": n, "manager": " MIA", "forecast_quarter": "2025-Q1", "forecast_amount": sum_, "submitted_at": at(when)}
-        for n, when, sum_ in sent
-    ]
+    call = {"manager": " MIA", "forecast_quarter": "2025-Q1"}
+    calls = [call | {"call_id": n, "forecast_amount": amount, "submitted_at": at(when)} for n, when, amount in sent]
     found = run("forecast_vs_actual", forecast_calls=calls, opportunities=[deal("Won", "2025-03-31", 100)])
     assert found == [("mia", "2025-Q1", 3, 50, 150, 100, -50.0, 50.0)]
 
@@ -184,7 +182,7 @@ def test_a_quarter_without_deals_breaks_a_red_streak(run):
 
 
 def test_an_open_deal_is_at_risk_up_to_its_own_age(run):
-    deals = [deal(stage, closed, engage_date="2026-08-12") for stage, closed in [("Won", "2026-08-17"), ("Engaging", None)]]
+    deals = [deal("Won", "2026-08-17", engage_date="2026-08-12"), deal("Engaging", engage_date="2026-08-12")]
     deals += [deal("Lost", "2026-01-10", engage_date=engaged) for engaged in ("2026-01-01", "2026-01-01", "2026-01-11")]
     assert run("time_to_close_curve", opportunities=deals) == [("S", 5, 4, 1, 0.75), ("S", 9, 2, 2, 0.0)]
 
@@ -196,7 +194,8 @@ def test_a_deal_still_runs_on_the_day_it_closes(run):
 
 
 def test_an_account_of_two_reps_and_periods_counts_once_above_them(run):
-    deals = [deal("Won", "2025-03-31", 10), deal("Engaging", sales_agent="Bo", account=" ACME"), deal("Lost", account="")]
+    deals = [deal("Won", "2025-03-31", 10), deal("Engaging", sales_agent="Bo", account=" ACME")]
+    deals.append(deal("Lost", account=""))
     found = run("org_drilldown", "org_level period total_deals won_revenue accounts win_rate_pct", opportunities=deals)
     assert len(found) == 14 and found[:3] == [
         ("company", "2025-Q1", 1, 10, 1, 100.0),

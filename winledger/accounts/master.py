@@ -48,7 +48,8 @@ def master_records(accounts: DataFrame, keys: DataFrame) -> DataFrame:
     records = accounts.select(*_COLUMNS).distinct().withColumn("account_key", match_key("account"))
     nulls_last = [field for name in _COLUMNS for field in (F.isnull(name).alias(f"lacks_{name}"), F.col(name))]
     ranked = lookup(records, keys, ["account_key"]).withColumn("rank", F.struct(-F.col("total_deals"), *nulls_last))
-    conflicts = sum((F.min(_filled(name)) != F.max(_filled(name))).eqNullSafe(True).cast("long") for name in _ATTRIBUTES)
+    disputed = [F.min(_filled(name)) != F.max(_filled(name)) for name in _ATTRIBUTES]
+    conflicts = sum(flag.eqNullSafe(True).cast("long") for flag in disputed)
     merged = ranked.groupBy("cluster_key").agg(
         F.min("rank")["account"].alias("account"),
         *[F.min(F.when(_filled(name).isNotNull(), F.col("rank")))[name].alias(name) for name in _ATTRIBUTES],

@@ -5,8 +5,8 @@ WITH keys AS (
     FROM account_duplicate_clusters LEFT JOIN stg_opportunities ON lower(account) = account_key
     GROUP BY ALL
 ), ranked AS (
-    SELECT cluster_key, account, nullif(sector, '') AS sector, year_established, nullif(revenue, '') AS revenue, employees,
-        nullif(office_location, '') AS office_location, nullif(subsidiary_of, '') AS subsidiary_of,
+    SELECT cluster_key, account, nullif(sector, '') AS sector, year_established, nullif(revenue, '') AS revenue,
+        employees, nullif(office_location, '') AS office_location, nullif(subsidiary_of, '') AS subsidiary_of,
         row_number() OVER (
             ORDER BY deals DESC, account, a.sector, year_established, a.revenue, employees, a.office_location,
                 a.subsidiary_of

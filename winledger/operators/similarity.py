@@ -106,7 +106,8 @@ def candidate_pairs(probes: DataFrame, listed: DataFrame, small_side: int = _SMA
         entries = lookup(members, crowded, ["bucket"], "left_semi").distinct()
 
     entries, key = union_all(settled), ["scope", "bucket"]
-    listed, probes, is_short = entries.where("is_listed"), spread(entries.where("NOT is_listed")), F.col("listed_size") <= 2
+    listed, probes = entries.where("is_listed"), spread(entries.where("NOT is_listed"))
+    is_short = F.col("listed_size") <= 2
     least = _by_wildcards(listed.where(is_short)).groupBy(*key).agg(F.min("name").alias("name"))
     candidates = union_all([least, listed.where(~is_short)]).select(*key, F.col("name").alias("nearest"))
     return _by_wildcards(probes).join(candidates.hint("merge"), key).select("scope", "name", "nearest")
@@ -124,7 +125,8 @@ def _by_wildcards(entries: DataFrame) -> DataFrame:
         return f"explode(if(listed_size <= 2, array_union(array(''), {characters}), array('')))"
 
     patterns = entries.selectExpr("*", f"{choices(1)} AS one").selectExpr("*", f"{choices(2)} AS other")
-    return patterns.selectExpr("scope", "name", "if(listed_size <= 2, xxhash64(bucket, one, 0, other), bucket) AS bucket")
+    finer = "if(listed_size <= 2, xxhash64(bucket, one, 0, other), bucket) AS bucket"
+    return patterns.selectExpr("scope", "name", finer)
 
 
 def _shared_buckets(entries: DataFrame, small_side: int) -> DataFrame:

@@ -47,10 +47,9 @@ def accepted_repairs(deals: DataFrame, dimensions: Mapping[str, DataFrame], revi
     verdicts = reviews.select("*", match_key("typed_name").alias("match_key")).drop("typed_name")
     accepted = latest_per_key(verdicts, key, ["reviewed_at", "review_id"]).select(*key, "is_accepted")
     usage = materialize(lookup(key_usage(deals, dimensions), accepted, key).where("row_count > 0 OR is_accepted"))
+    columns = ["dimension", "suggested_key", "listed_name"]
     listed = union_all(
-        rows.selectExpr(
-            f"'{name}' AS dimension", f"{DIMENSION_KEYS[name]} AS suggested_key", f"{DIMENSION_NAMES[name]} AS listed_name"
-        )
+        rows.select(F.lit(name), DIMENSION_KEYS[name], DIMENSION_NAMES[name]).toDF(*columns)
         for name, rows in dimensions.items()
     )
     revenue = usage.selectExpr("dimension", "match_key AS orphan_key", "won_revenue")

@@ -10,7 +10,8 @@ WITH reviews AS (
     WHERE is_accepted
 )
 SELECT f.* REPLACE (
-        coalesce(r.sales_agent, f.sales_agent) AS sales_agent, r.manager AS manager, r.regional_office AS regional_office,
+        coalesce(r.sales_agent, f.sales_agent) AS sales_agent,
+        r.manager AS manager, r.regional_office AS regional_office,
         if(fp.suggested_key IS NULL, f.product, p.product) AS product, p.sales_price AS list_price, p.series AS series,
         if(fa.suggested_key IS NULL, f.account, a.account) AS account, a.sector AS sector,
         a.year_established AS year_established, a.revenue AS account_revenue, a.employees AS employees,
@@ -21,7 +22,8 @@ SELECT f.* REPLACE (
     if(is_won AND f.regional_office IS NULL AND r.regional_office IS NOT NULL, coalesce(close_value, 0), 0)
         AS revenue_gaining_office,
     if(is_won AND f.sector IS NULL AND a.sector IS NOT NULL, coalesce(close_value, 0), 0) AS revenue_gaining_sector,
-    if(is_won AND f.list_price IS NULL AND p.sales_price IS NOT NULL, coalesce(close_value, 0), 0) AS revenue_gaining_price
+    if(is_won AND f.list_price IS NULL AND p.sales_price IS NOT NULL, coalesce(close_value, 0), 0)
+        AS revenue_gaining_price
 FROM sales_fact f
 LEFT JOIN (FROM fixes WHERE dimension = 'sales_teams') fr ON fr.orphan_key = lower(f.sales_agent)
 LEFT JOIN (FROM fixes WHERE dimension = 'accounts') fa ON fa.orphan_key = lower(f.account)

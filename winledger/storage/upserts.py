@@ -83,8 +83,10 @@ class KeyedTable:
         version = self.table.current()
         sizes = self.table.part_sizes(version)
         settled = sizes.pop(WHOLE, 0)
-        folds = sum(sizes.values()) >= self.fold_share * settled
-        rows, part, kept = (self._resolved(version), WHOLE, []) if folds else (self._recent(version), "updates", [WHOLE])
+        if sum(sizes.values()) >= self.fold_share * settled:
+            rows, part, kept = self._resolved(version), WHOLE, []
+        else:
+            rows, part, kept = self._recent(version), "updates", [WHOLE]
         rows = rows.orderBy(self.sorted_by) if self.sorted_by else rows
         self.table.publish(self.table.draft(rows, part, kept, **version.marks))
 

@@ -63,7 +63,7 @@ def for_each_batch(
         if not owner.exists():
             owner.create_text(stream_id)
         elif owner.read_text() != stream_id:
-            raise RuntimeError(f"the checkpoint of {job} was lost: restore {checkpoint}, or replay into a new warehouse")
+            raise RuntimeError(f"the checkpoint of {job} was lost: restore {checkpoint}, or start a new warehouse")
         write(rows, batch)
         if shown:
             shown.register()
