@@ -90,7 +90,8 @@ def test_shards_draw_multinomial_counts(spark):
 
 def test_permutations_fit_any_size_and_differ_by_key(spark):
     def order(size, key):
-        return [row[0] for row in spark.range(size).select(mixing.permuted(F.col("id"), F.lit(size), F.lit(key))).collect()]
+        places = spark.range(size).select(mixing.permuted(F.col("id"), F.lit(size), F.lit(key)))
+        return [row[0] for row in places.collect()]
 
     assert all(sorted(order(size, 1)) == list(range(size)) for size in (1, 2, 97, 1000))
     assert abs(statistics.correlation(order(1000, 1), order(1000, 2))) < 0.1

@@ -70,7 +70,8 @@ def test_lookups_by_url_and_by_site(spark, stored):
     index = CaptureIndex(spark, stored[1].folder)
     wanted = urls(spark, "HTTP://Site0.example:80/0#top", "http://busy.example", "http://absent.example/", "zz.zz")
     assert sorted(row.page_id for row in index.find(wanted).collect()) == [0, *range(200, 260)]
-    assert sorted(row.page_id for row in index.find_sites(urls(spark, "site1.example")).collect()) == [*range(1, 120, 7)]
+    site = index.find_sites(urls(spark, "site1.example"))
+    assert sorted(row.page_id for row in site.collect()) == [*range(1, 120, 7)]
 
 
 def test_a_lookup_reads_only_its_blocks(spark, tmp_path):

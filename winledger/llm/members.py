@@ -40,7 +40,8 @@ def write_members(
                 members = [gzip.compress(content, compresslevel=4, mtime=0) for content in contents]
                 offsets = size + offsets_of(list(map(len, members)))
                 place = [pa.repeat(name, len(members)), offsets[:-1], offsets[1:] - offsets[:-1]]
-                placed.append(pa.record_batch([*rows.columns, *place], [*rows.column_names, "file", "offset", "length"]))
+                names = [*rows.column_names, "file", "offset", "length"]
+                placed.append(pa.record_batch([*rows.columns, *place], names))
                 size += file.write(b"".join(members))
                 if size >= file_bytes:
                     break

@@ -171,10 +171,11 @@ def _block_pieces(documents: DataFrame, block_words: int) -> DataFrame:
     words = F.col("size") * F.col("copies")
     order = ["doc_id", "variant", "size"]
     laid_out = sliced_window(documents.where("size > 0"), ["source"], order, SLICE_ROWS, running={"upto": words})
+    blocks = F.expr(f"sequence(first DIV {block_words}, (first + size - 1) DIV {block_words})")
     return (
         _each_copy(laid_out)
         .withColumn("first", F.expr("upto - size * (copies - copy)"))
-        .withColumn("block", F.expr(f"explode(sequence(first DIV {block_words}, (first + size - 1) DIV {block_words}))"))
+        .withColumn("block", F.explode(blocks))
         .withColumn("start", F.expr(f"greatest(block * {block_words} - first, 0)"))
         .withColumn("offset", F.expr(f"first + start - block * {block_words}"))
         .withColumn("length", F.expr(f"least(size - start, {block_words} - offset)"))

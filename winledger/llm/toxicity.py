@@ -51,7 +51,8 @@ class _SparseRows:
     @classmethod
     def from_table(cls, table: pa.Table) -> "_SparseRows":
         terms, values = (table[name].combine_chunks() for name in ("terms", "values"))
-        return cls(len(terms), *(part.to_numpy() for part in (terms.value_parent_indices(), terms.values, values.values)))
+        cells = (terms.value_parent_indices(), terms.flatten(), values.flatten())
+        return cls(len(terms), *(part.to_numpy() for part in cells))
 
     def columns(self) -> dict[str, pa.Array]:
         offsets = np.searchsorted(self.rows, np.arange(self.height + 1))
@@ -126,7 +127,7 @@ class ToxicityModel:
 def swap_identities(sentence: str, identity_terms: Sequence[Sequence[str]], variant: int = 0) -> str:
     """Replace each identity term among space-separated words by another of its list, the same in every run."""
     choose = random.Random(f"{variant} {sentence}").choice
-    swaps = {term: choose([other for other in group if other != term]) for group in identity_terms for term in group[1:]}
+    swaps = {term: choose(sorted(set(group) - {term})) for group in identity_terms for term in group[1:]}
     return " ".join(swaps.get(word, word) for word in sentence.split())
 
 
@@ -137,8 +138,12 @@ def _plain_words(text: Column) -> Column:
 def _term_forms(spellings: pa.Array) -> list[pa.Array]:
     """The words themselves and their stems of each length, null where a word is too short."""
     words = spellings.cast(pa.string())
-    stems = {size: pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), "", "-") for size in _STEM_LENGTHS}
-    return [words, *(pc.if_else(pc.greater_equal(pc.utf8_length(words), n), stem, None) for n, stem in stems.items())]
+
+    def stems(length: int) -> pa.Array:
+        marked = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "", "-")
+        return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), marked, None)
+
+    return [words, *map(stems, _STEM_LENGTHS)]
 
 
 def _count_terms(words: Words, codes: np.ndarray, numbers: Sequence[pa.Array]) -> tuple[np.ndarray, ...]:
@@ -188,7 +193,8 @@ def _examples(texts: DataFrame, terms: list[str]) -> tuple[_SparseRows, np.ndarr
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in portions(batches):
-            yield pa.record_batch({"key": rows["key"], "label": rows["label"], **_term_rates(rows["text"], terms).columns()})
+            rates = _term_rates(rows["text"], terms)
+            yield pa.record_batch({"key": rows["key"], "label": rows["label"], **rates.columns()})
 
     keyed = texts.withColumn("key", F.xxhash64("text", "label"))
     table = keyed.mapInArrow(of_batches, f"key long, label int, {_SPARSE_ROW}").toArrow().sort_by("key")
@@ -216,7 +222,8 @@ def _changes_by_swap(
 
 
 def _difference(left: _SparseRows, right: _SparseRows) -> _SparseRows:
-    cells, place = np.unique(np.append(left.rows << 32 | left.terms, right.rows << 32 | right.terms), return_inverse=True)
+    both = np.concatenate([side.rows << 32 | side.terms for side in (left, right)])
+    cells, place = np.unique(both, return_inverse=True)
     values = np.bincount(place, np.append(left.values, -right.values))
     cells = cells[values != 0]
     return _SparseRows(left.height, cells >> 32, cells & 0xFFFFFFFF, values[values != 0])
