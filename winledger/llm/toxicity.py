@@ -185,7 +185,9 @@ def _telling_terms(texts: DataFrame, max_terms: int) -> tuple[list[str], np.ndar
         ranked = counts.rows.select("term", ratio.alias("ratio"), (2 * sum(surprise.values())).alias("evidence"))
         telling = ranked.where((F.col("ratio") > 0) & (F.col("evidence") > _LEAST_EVIDENCE))
         chosen = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
-    return chosen["term"].to_pylist(), (chosen["ratio"].to_numpy() / 3) ** 2
+    # Among many terms some pass the bar by chance, so a ratio counts only as far as its evidence exceeds it.
+    trusted = chosen["ratio"].to_numpy() * (1 - _LEAST_EVIDENCE / chosen["evidence"].to_numpy())
+    return chosen["term"].to_pylist(), (trusted / 3) ** 2
 
 
 def _examples(texts: DataFrame, terms: list[str]) -> tuple[_SparseRows, np.ndarray]:
