@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import timedelta
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
@@ -22,7 +23,9 @@ from winledger.plans.quarters import LiveQuarters
 from winledger.sources.parquet import stream_source
 from winledger.sources.schemas import SCHEMAS
 from winledger.storage.tables import Table
+from winledger.storage.upserts import KeyedTable
 from winledger.storage.warehouse import Warehouse
+from winledger.streaming.alerts import IdleDealAlerts
 from winledger.streaming.batches import catch_up
 from winledger.streaming.rep_totals import RepTotals
 
@@ -156,3 +159,24 @@ def test_a_batch_of_rep_totals_reads_no_more_after_ten_times_the_history(spark,
         return last
 
     assert cost(1_000) == cost(100)
+
+
+def test_a_batch_of_alerts_scans_no_more_after_ten_times_the_history(spark, configure, monkeypatch):
+    def cost(history):
+        job = IdleDealAlerts(Warehouse(spark))
+        for batch, numbers in enumerate([range(history), [-1], [-2]]):
+            opened = {"deal_stage": "Engaging", "changed_at": START + timedelta(days=100 * batch)}
+            job.write_batch(source_frame(spark, CHANGES, [save | opened for save in saves(numbers)]), batch)
+        upserted[-1].collect()
+        leaves = upserted[-1]._jdf.queryExecution().executedPlan().collectLeaves()
+        scans = [leaves.apply(number).metrics().get("numOutputRows") for number in range(leaves.size())]
+        return sum(rows.get().value() for rows in scans if rows.isDefined())
+
+    def recording(table, rows, **marks):
+        upserted.append(rows)
+        upsert(table, rows, **marks)
+
+    upsert, upserted = KeyedTable.upsert, []
+    monkeypatch.setattr(KeyedTable, "upsert", recording)
+    configure("spark.sql.adaptive.enabled", False)
+    assert 0 < cost(1_000) == cost(100)

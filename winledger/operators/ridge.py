@@ -1,7 +1,7 @@
 """Ridge regression on crossed categorical factors with any number of levels.
 
 The normal equations are solved by preconditioned conjugate gradients, in the form of Chronopoulos and
-Gear (1989), which needs one pass per step. Coefficients are rows of a table, never on the driver. The
+Gear (1989), which needs one pass per step. Coefficients are rows of a table, and never collected. The
 data is partitioned once by its largest factor, so that steps move coefficients and leave it in place.
 """
 
