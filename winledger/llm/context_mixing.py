@@ -12,7 +12,7 @@ in the model, so a document's score does not depend on which others are scored w
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -84,14 +84,15 @@ class _Stretch:
         return _MAP_ROWS.take(self.previous, axis=0) + levels
 
 
-@dataclass(frozen=True)
+@dataclass
 class ContextMixer:
-    """A trained model: the predictors' log odds, the mixer's `weights`, and the `bit_costs` after refinement."""
+    """A trained model: the predictors' compressed log odds, the mixer's `weights`, and the refined `bit_costs`."""
 
     contexts: Contexts
     predictions: Broadcast
     weights: np.ndarray
     bit_costs: Broadcast
+    _log_odds: np.ndarray | None = field(default=None, init=False, repr=False)
 
     @classmethod
     def train(cls, docs: DataFrame, contexts: Contexts = Contexts(), shard_bytes: int = 16 << 20) -> "ContextMixer":
@@ -109,11 +110,11 @@ class ContextMixer:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return segments_of(_count_cells(batches, contexts))
 
-        for_scoring, for_learning = _predictions(summed(texts.select("text").mapInArrow(count, SEGMENTS)), contexts)
+        for_scoring, for_learning = _predictions(summed(texts.select("text").mapInArrow(count, SEGMENTS)))
         held_back = share(for_learning)
 
         def learn(shard: pa.Table) -> pa.Table:
-            lessons = _learn_online(shard.sort_by("draw").to_batches(), contexts, held_back.value)
+            lessons = _learn_online(shard.sort_by("draw").to_batches(), contexts, _inflated(held_back.value, contexts))
             return pa.Table.from_batches(segments_of(lessons))
 
         dealt = texts.withColumn("shard", F.pmod("draw", F.lit(shards))).repartition(shards, "shard")
@@ -132,9 +133,17 @@ class ContextMixer:
             for rows in portions(batches):
                 yield pa.record_batch({"doc_id": rows["doc_id"], **self.measure(Words.of(rows["text"], lower=True))})
 
-        scored = docs.select(document_id(), text_bytes()).mapInArrow(of_batches, "doc_id long, n_bytes long, bits double")
+        texts = docs.select(document_id(), text_bytes())
+        scored = texts.mapInArrow(of_batches, "doc_id long, n_bytes long, bits double")
         return scored.withColumn("bits_per_byte", F.col("bits") / F.col("n_bytes"))
 
+    @property
+    def log_odds(self) -> np.ndarray:
+        """The predictions in full, unpacked once by each task that needs them."""
+        if self._log_odds is None:
+            self._log_odds = _inflated(self.predictions.value, self.contexts)
+        return self._log_odds
+
     def measure(self, words: Words) -> dict[str, np.ndarray]:
         """The `n_bytes` and `bits` of each text: its words, each with one space, and then an end byte.
 
@@ -143,7 +152,7 @@ class ContextMixer:
         stream, offsets = _stream(words)
         bits = np.zeros(len(stream), np.float32)
         for stretch in _stretches(stream, offsets, self.contexts):
-            levels = stretch.levels(stretch.inputs(self.predictions.value), self.weights)
+            levels = stretch.levels(stretch.inputs(self.log_odds), self.weights)
             costs = self.bit_costs.value.take(stretch.map_cells(levels))
             bits[stretch.start :][:_STRETCH_BYTES] = sum(costs.T)
         return {"n_bytes": np.diff(offsets), "bits": np.add.reduceat(bits.astype(np.float64), offsets[:-1])}
@@ -194,24 +203,28 @@ def _count_cells(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> np.nd
     return counts if carried is None else carried + counts
 
 
-def _predictions(counts: DataFrame, contexts: Contexts) -> np.ndarray:
-    """Two tables with four log odds in each cell: one for scoring, and one for learning the weights.
+def _predictions(counts: DataFrame) -> tuple[dict[int, bytes], dict[int, bytes]]:
+    """Two tables with four log odds in each cell, as compressed segments: for scoring, and for learning.
 
     The second leaves one use of the cell out, so that the mixer never sees a prediction that
     was counted from the very bit it predicts.
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            seen = map(unpacked, rows["packed"].to_pylist())
-            both = [zstandard.compress(np.stack([_log_odds(cells, 0), _log_odds(cells, 1)]), 1) for cells in seen]
-            yield pa.record_batch({"segment": rows["segment"], "packed": pa.array(both, pa.binary())})
-
-    tables = np.zeros((2, contexts.cells), np.uint32)
-    for segment, packed in counts.mapInArrow(convert, SEGMENTS).collect():
-        cells = np.frombuffer(zstandard.decompress(packed), np.uint32).reshape(2, -1)
-        tables[:, segment * SEGMENT_CELLS :][:, :SEGMENT_CELLS] = cells
-    return tables
+        for row in (row for rows in batches for row in rows.to_pylist()):
+            seen = unpacked(row["packed"])
+            whole, held_back = ([zstandard.compress(_log_odds(seen, left_out), 1)] for left_out in (0, 1))
+            yield pa.record_batch({"segment": [row["segment"]], "whole": whole, "held_back": held_back})
+
+    segments = counts.mapInArrow(convert, "segment long, whole binary, held_back binary").collect()
+    return {row.segment: row.whole for row in segments}, {row.segment: row.held_back for row in segments}
+
+
+def _inflated(segments: dict[int, bytes], contexts: Contexts) -> np.ndarray:
+    table = np.zeros(contexts.cells, np.uint32)
+    for segment, packed in segments.items():
+        table[segment * SEGMENT_CELLS :][:SEGMENT_CELLS] = np.frombuffer(zstandard.decompress(packed), np.uint32)
+    return table
 
 
 def _log_odds(counts: np.ndarray, left_out: int) -> np.ndarray:
