@@ -34,7 +34,8 @@ def rows():
 
 
 @pytest.mark.parametrize(
-    "size, minimiser, bucket_bytes, partitions", [(13, 3, 8 << 20, 1), (13, 3, 4_000, 7), (4, 4, 50_000, 3), (1, 1, 9_000, 2)]
+    "size, minimiser, bucket_bytes, partitions",
+    [(13, None, 8 << 20, 1), (13, 3, 4_000, 7), (4, 4, 50_000, 3), (1, 1, 9_000, 2)],
 )
 def test_removal_equals_brute_force(spark, rows, size, minimiser, bucket_bytes, partitions):
     docs = documents(spark, rows, partitions, clashing=True)
@@ -54,7 +55,7 @@ def test_a_frequent_minimiser_is_spread_over_the_buckets(spark):
     rng = random.Random(4)
     words = [f"w{number}" for number in range(400)]
     common = words[substrings.Words.of(pa.array([" ".join(words)])).hashes().argmin()]
-    rows = [(i, " ".join(rng.choice([common, *rng.sample(words, 2)]) for _ in range(300))) for i in range(40)]
+    rows = [(i, " ".join(rng.choice([common, *rng.sample(words, 2)]) for _ in range(300))) for i in range(400)]
     texts = documents(spark, rows).select("doc_id", text_variant(), text_bytes())
     parcels = substrings._plan(texts, 13, 1, 20_000).parcels(texts.toArrow().combine_chunks().to_batches()[0])
     sizes = list(map(len, parcels["parcel"].to_pylist()))

@@ -7,8 +7,8 @@ windows are sorted by their words, which brings equal ones together (Deorowicz e
 Hashes only route and shortlist; no verdict rests on one.
 
 Two things keep a bucket small. A task sends each distinct string once, for the least document that
-has it, and settles the other documents itself. And the windows of a minimiser that a sample shows
-to be very frequent are spread over all buckets by a hash of the whole window.
+has it, and settles the other documents itself. And a minimiser that a sample shows to be very
+frequent is salted over all buckets; those of its windows that no bucket can settle meet in a second round.
 """
 
 import math
@@ -18,17 +18,21 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winledger.llm.batches import GOLDEN, Words, offsets_of, pack, portions, ranges, run_starts, scramble, unpack
+from winledger.llm.batches import GOLDEN, SPACE, Words, offsets_of, portions, ranges, run_starts, scramble, unpack
 from winledger.llm.columns import document_id, match_rows, text_bytes, text_variant, word_count, word_ranges
-from winledger.storage.scratch import materialize
+from winledger.operators.joins import lookup
+from winledger.storage.scratch import ScratchTable, materialize, temporaries
 
 _NO_ID = 2**63 - 1
 # How a super-k-mer travels: with its words, as a repeat of the one before, or known to be removed.
 _SPELLED, _AS_BEFORE, _SETTLED = 0, 1, 2
-_HEADER = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("windows", "u1"), ("kind", "u1")])
+_HEADER = np.dtype(
+    [("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("windows", "u1"), ("kind", "u1"), ("is_salted", "?")]
+)
 _MOST_WINDOWS = 128
 _PORTION_BYTES = 3 << 20
 # A minimiser is frequent if a sample that holds this many bytes per bucket gives it half of them.
@@ -36,7 +40,7 @@ _SAMPLED_BUCKET_BYTES = 40_000
 
 
 def remove_repeats(
-    docs: DataFrame, window_words: int = 13, minimiser_words: int = 3, bucket_bytes: int = 8 << 20
+    docs: DataFrame, window_words: int = 13, minimiser_words: int | None = None, bucket_bytes: int = 8 << 20
 ) -> DataFrame:
     """Remove each word covered by a window that also occurs in a document with a smaller id.
 
@@ -45,11 +49,12 @@ def remove_repeats(
     included, is unchanged. Windows are judged on the input. Repeats within one id, repeated rows
     included, stay. A null id counts as the greatest. The last two arguments only affect the cost.
     """
-    spans = repeated_spans(docs, window_words, minimiser_words, bucket_bytes)
-    listed = spans.groupBy("doc_id", "variant").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+    with temporaries():
+        spans = repeated_spans(docs, window_words, minimiser_words, bucket_bytes).groupBy("doc_id", "variant")
+        listed = ScratchTable(spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts")))
     text, untouched = F.col("document.text"), F.isnull("cuts")
     n_words = word_count(F.coalesce(text, F.lit("")))
-    counted = match_rows(docs, materialize(listed), "left").withColumn("n_words", n_words)
+    counted = match_rows(docs, listed.rows, "left").withColumn("n_words", n_words)
     kept_words = F.aggregate("kept", F.lit(0), lambda total, kept: total + kept["length"])
     return counted.withColumn("kept", _gaps(F.col("cuts"), F.col("n_words").cast("int"))).select(
         "document",
@@ -67,10 +72,13 @@ def _gaps(cuts: Column, n_words: Column) -> Column:
 
 
 def repeated_spans(
-    docs: DataFrame, window_words: int = 13, minimiser_words: int = 3, bucket_bytes: int = 8 << 20
+    docs: DataFrame, window_words: int = 13, minimiser_words: int | None = None, bucket_bytes: int = 8 << 20
 ) -> DataFrame:
-    """Ranges of words (`doc_id`, `variant`, `start`, `end`) that repeated windows cover. They may overlap."""
-    if not 1 <= minimiser_words <= window_words:
+    """Ranges of words (`doc_id`, `variant`, `start`, `end`) that repeated windows cover. They may overlap.
+
+    By default, minimisers are the longer the more buckets they have to fill evenly.
+    """
+    if not 1 <= (minimiser_words or 1) <= window_words:
         raise ValueError("a minimiser needs between one word and a whole window")
     texts = docs.select(F.coalesce(document_id(), F.lit(_NO_ID)).alias("doc_id"), text_variant(), text_bytes())
     plan = docs.sparkSession.sparkContext.broadcast(vars(_plan(texts, window_words, minimiser_words, bucket_bytes)))
@@ -82,8 +90,12 @@ def repeated_spans(
         return _repeats_in_bucket(bucket["parcel"].to_pylist(), window_words)
 
     buckets = texts.mapInArrow(send, "bucket long, parcel binary").groupBy("bucket")
-    spans = buckets.applyInArrow(count, "doc_id long, variant int, start int, end int")
-    return spans.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
+    spans = materialize(buckets.applyInArrow(count, "doc_id long, variant int, start int, end int, window binary"))
+    undecided = spans.where("window IS NOT NULL")
+    least = undecided.groupBy("window").agg(F.min("doc_id").alias("least"))
+    later = lookup(undecided, least, ["window"]).where("doc_id > least").drop("least")
+    repeated = spans.where("window IS NULL").union(later).drop("window")
+    return repeated.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
 @dataclass(frozen=True)
@@ -96,15 +108,11 @@ class _Router:
     frequent: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
 
     def super_kmers(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each super-k-mer's first word, its number of windows and the hash that picks its bucket."""
-        hashes = words.hashes()
+        """Each super-k-mer's first word, its number of windows and its minimiser."""
         per_text = np.maximum(words.counts - self.window_words + 1, 0)
         firsts = ranges(words.offsets[:-1], per_text)
-        short_phrases = _phrase_hashes(hashes, self.minimiser_words)
+        short_phrases = _phrase_hashes(words.hashes(), self.minimiser_words)
         routes = _sliding_minimum(short_phrases, self.window_words - self.minimiser_words + 1)[firsts]
-        if len(self.frequent):
-            spread = self.frequent.take(np.searchsorted(self.frequent, routes), mode="clip") == routes
-            routes[spread] = _phrase_hashes(hashes, self.window_words)[firsts[spread]]
         places = firsts - np.repeat(words.offsets[:-1], per_text)
         heads = np.flatnonzero(run_starts(routes) | (places % _MOST_WINDOWS == 0))
         return firsts[heads], np.diff(heads, append=len(firsts)), routes[heads]
@@ -129,19 +137,22 @@ class _Router:
         earliest = np.unique(codes, return_index=True)[1]
         kinds = np.where(ids > ids[earliest][codes], _SETTLED, _AS_BEFORE)
         kinds[earliest] = _SPELLED
-        headers = np.rec.fromarrays([ids, variants, firsts - words.offsets[owners], windows, kinds], _HEADER)
+        is_salted = np.searchsorted(self.frequent, routes) < np.searchsorted(self.frequent, routes, side="right")
+        headers = np.rec.fromarrays([ids, variants, firsts - words.offsets[owners], windows, kinds, is_salted], _HEADER)
 
-        routes = scramble(np.where(kinds == _SETTLED, ids.view(np.uint64), routes))
+        salts = scramble(ids.view(np.uint64)) + codes.astype(np.uint64)
+        routes = scramble(np.where(kinds == _SETTLED, ids.view(np.uint64), np.where(is_salted, salts, routes)))
         buckets = (routes >> np.uint64(16)).astype(np.int64) % self.buckets
         order = np.lexsort((codes, buckets))
         spelled = strings.dictionary.take(codes[order][kinds[order] == _SPELLED])
         return _wrap(buckets[order], np.asarray(headers).take(order), spelled)
 
 
-def _plan(texts: DataFrame, window_words: int, minimiser_words: int, bucket_bytes: int) -> _Router:
+def _plan(texts: DataFrame, window_words: int, minimiser_words: int | None, bucket_bytes: int) -> _Router:
     """Size the buckets and find the frequent minimisers, of which there are about two per bucket at most."""
-    windows_per_string = (window_words - minimiser_words + 2) / 2
     text_size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    minimiser_words = minimiser_words or min(math.ceil(math.log(64 + text_size / bucket_bytes, 32)), window_words)
+    windows_per_string = (window_words - minimiser_words + 2) / 2
     sent = text_size * (windows_per_string + window_words - 1) / windows_per_string
     router = _Router(window_words, minimiser_words, max(math.ceil(sent / bucket_bytes), 32))
 
@@ -178,7 +189,7 @@ def _wrap(buckets: np.ndarray, headers: np.ndarray, spelled: pa.Array) -> pa.Rec
     cuts = np.append(np.flatnonzero(run_starts(buckets)), len(buckets))
     text_cuts = offsets[offsets_of(headers["kind"] == _SPELLED)[cuts]]
     planes = headers.view(np.uint8).reshape(-1, _HEADER.itemsize).T
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=5).compress
     parcels = [
         compress(int(last - first).to_bytes(4, "little") + planes[:, first:last].tobytes() + data[start:end].tobytes())
         for first, last, start, end in zip(cuts, cuts[1:], text_cuts, text_cuts[1:])
@@ -186,36 +197,43 @@ def _wrap(buckets: np.ndarray, headers: np.ndarray, spelled: pa.Array) -> pa.Rec
     return pa.record_batch({"bucket": buckets[cuts[:-1]], "parcel": pa.array(parcels, pa.binary())})
 
 
-def _unwrap(parcels: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The headers in the parcels, and a number for each of their words that only equal words share."""
+def _unwrap(parcels: list[bytes]) -> tuple[np.ndarray, Words]:
+    """The headers in the parcels, and all their words."""
     planes, texts = [], []
     for content in map(zstandard.ZstdDecompressor().decompress, parcels):
         size = int.from_bytes(content[:4], "little") * _HEADER.itemsize
         planes.append(np.frombuffer(content, np.uint8, size, 4).reshape(_HEADER.itemsize, -1))
         texts.append(content[4 + size :])
     data = np.frombuffer(b"".join(texts), np.uint8)
-    words = pack(data, np.append(0, np.flatnonzero(data == ord(" ")) + 1))
-    return np.frombuffer(np.hstack(planes).T.tobytes(), _HEADER), words.dictionary_encode().indices.to_numpy()
+    bounds = np.append(0, np.flatnonzero(data == SPACE) + 1)
+    return np.frombuffer(np.hstack(planes).T.tobytes(), _HEADER), Words(data, bounds, np.array([0, len(bounds) - 1]))
 
 
 def _repeats_in_bucket(parcels: list[bytes], window_words: int) -> pa.Table:
-    headers, codes = _unwrap(parcels)
+    """The spans known to be repeats, and with its words in `window`, each salted window that still may be."""
+    headers, words = _unwrap(parcels)
     settled, asking = headers[headers["kind"] == _SETTLED], headers[headers["kind"] != _SETTLED]
     windows, spelled = asking["windows"].astype(np.int64), asking["kind"] == _SPELLED
     firsts = ranges(offsets_of(windows[spelled] + window_words - 1)[:-1], windows[spelled])
-    repeated = _seen_earlier(codes, firsts, np.repeat(asking["doc_id"][spelled], windows[spelled]), window_words)
-
-    # Hand each string's verdicts to all of its places, then join neighbouring windows into spans.
-    hits = np.flatnonzero(repeated[ranges(offsets_of(windows[spelled])[np.cumsum(spelled) - 1], windows)])
-    offsets = offsets_of(windows)
-    owners = np.searchsorted(offsets, hits, side="right") - 1
-    heads = np.flatnonzero(run_starts(owners, hits - np.arange(len(hits))))
-    found = asking[owners[heads]]
-    found["start"] += hits[heads] - offsets[owners[heads]]
-    found["windows"] = np.diff(heads, append=len(hits))
-    spans = np.concatenate([found, settled])
-    ends = spans["start"] + spans["windows"] + np.int32(window_words - 1)
-    return pa.table({**{name: spans[name].copy() for name in ("doc_id", "variant", "start")}, "end": ends})
+    ids = np.repeat(asking["doc_id"][spelled], windows[spelled])
+    # For every window of every header, which window of the spelled strings it is.
+    spelling = ranges(offsets_of(windows[spelled])[np.cumsum(spelled) - 1], windows)
+    repeated = _seen_earlier(words.encoded()[0], firsts, ids, window_words)[spelling]
+
+    owners, steps = np.repeat(np.arange(len(asking)), windows), ranges(np.zeros_like(windows), windows)
+    hits, undecided = np.flatnonzero(repeated), np.flatnonzero(~repeated & asking["is_salted"][owners])
+    heads = np.flatnonzero(run_starts(owners[hits], hits - np.arange(len(hits))))
+    passages = words.phrases(firsts[spelling[undecided]], np.full(len(undecided), window_words))
+
+    def spans(origins: np.ndarray, step: ArrayLike, count: ArrayLike, window: pa.Array | None) -> pa.Table:
+        start = (origins["start"] + step).astype(np.int32)
+        end = (start + count + (window_words - 1)).astype(np.int32)
+        keys = {name: origins[name].copy() for name in ("doc_id", "variant")}
+        return pa.table({**keys, "start": start, "end": end, "window": window or pa.nulls(len(start), pa.binary())})
+
+    runs = spans(asking[owners[hits[heads]]], steps[hits[heads]], np.diff(heads, append=len(hits)), None)
+    open_windows = spans(asking[owners[undecided]], steps[undecided], 1, passages)
+    return pa.concat_tables([spans(settled, 0, settled["windows"], None), runs, open_windows])
 
 
 def _seen_earlier(codes: np.ndarray, firsts: np.ndarray, ids: np.ndarray, window_words: int) -> np.ndarray:
