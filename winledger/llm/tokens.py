@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from winledger.llm.batches import SPACE, offsets_of, pack, unpack
 
 _REMEMBERED_FRAGMENTS = 400_000
-_FRAGMENTS_PER_CALL = 2_000
+_FRAGMENTS_PER_CALL = 500
 
 
 def _byte_class(members: bytes) -> np.ndarray:
@@ -75,15 +75,19 @@ class Encoder:
         missing = np.flatnonzero(np.equal(found, None))
         for first in range(0, len(missing), _FRAGMENTS_PER_CALL):
             some = missing[first : first + _FRAGMENTS_PER_CALL]
-            found[some] = self._tokenize(spellings[some])
+            found[some] = self._tokenize(fragments.take(some))
         self._known.update(islice(zip(spellings[missing], found[missing]), _REMEMBERED_FRAGMENTS - len(self._known)))
         return pa.array(found, pa.large_binary())
 
-    def _tokenize(self, fragments: np.ndarray) -> np.ndarray:
-        texts = [fragment.decode() for fragment in fragments]
+    def _tokenize(self, fragments: pa.Array) -> np.ndarray:
+        """A fragment that opens with a space and a word splits from any text before it, so it rides on that."""
+        data, bounds = unpack(fragments)
+        first, second = data[bounds[1:-1]], data.take(bounds[1:-1] + 1, mode="clip")
+        rides = (first == SPACE) & ~_MAYBE_WHITE[second] & (np.diff(bounds[1:]) > 1)
+        texts = pack(data, np.delete(bounds, np.flatnonzero(rides) + 1)).cast(pa.string()).to_pylist()
         encoding = self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)[0]
         ids = np.array(encoding.ids, "<u4")
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, fragments))))
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
         return pack(ids, offsets).to_numpy(zero_copy_only=False)
 
 
