@@ -51,9 +51,10 @@ def test_the_probabilities_of_the_next_byte_sum_to_one(model):
     def cost(byte):
         stream = np.frombuffer(b"baker mi" + bytes([byte]) + b"\n", np.uint8)
         (stretch,) = context_mixing._stretches(stream, np.array([0, len(stream)]), SMALL)
-        levels = stretch.levels(stretch.inputs(model.log_odds), model.weights)
+        levels = stretch.levels(stretch.inputs(log_odds), model.weights)
         return model.bit_costs.value[stretch.map_cells(levels)][-2].sum()
 
+    log_odds = context_mixing._inflated(model.predictions.value, SMALL)
     assert sum(2.0 ** -cost(byte) for byte in range(256)) == pytest.approx(1, abs=1e-4)
 
 

@@ -15,7 +15,10 @@ _ROW_BYTES = 256
 
 
 def portions(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows, regrouped so that each portion ends with the row that takes it to `limit` bytes."""
+    """The same rows, regrouped so that each portion ends with the row that takes it to `limit` bytes.
+
+    Arrow keeps freed memory for itself, so what a portion needed is handed back to the system after it.
+    """
     held, room = [], limit
     for batch in batches:
         ends = offsets_of(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES)
@@ -28,6 +31,7 @@ def portions(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20, column: st
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], limit
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 

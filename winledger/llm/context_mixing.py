@@ -12,7 +12,7 @@ in the model, so a document's score does not depend on which others are scored w
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ _LEVELS_PER_UNIT, _TOP_LEVEL = 8, 96
 _LEVEL_PROBABILITY = (1 / (1 + np.exp(-np.arange(-_TOP_LEVEL, _TOP_LEVEL + 1) / _LEVELS_PER_UNIT))).astype(np.float32)
 _MAP_SHAPE = (256, 8, len(_LEVEL_PROBABILITY))
 _MAP_ROWS = np.arange(256 * 8).reshape(256, 8) * _MAP_SHAPE[2]
-_STRETCH_BYTES = 4096
+_PORTION_BYTES, _STRETCH_BYTES = 1 << 18, 1 << 12
 _LEARNING_RATE = 0.05
 # Weights are summed as whole multiples of this, so that the order of summing cannot matter.
 _WEIGHT_UNIT = 2.0**-16
@@ -84,7 +84,7 @@ class _Stretch:
         return _MAP_ROWS.take(self.previous, axis=0) + levels
 
 
-@dataclass
+@dataclass(frozen=True)
 class ContextMixer:
     """A trained model: the predictors' compressed log odds, the mixer's `weights`, and the refined `bit_costs`."""
 
@@ -92,7 +92,6 @@ class ContextMixer:
     predictions: Broadcast
     weights: np.ndarray
     bit_costs: Broadcast
-    _log_odds: np.ndarray | None = field(default=None, init=False, repr=False)
 
     @classmethod
     def train(cls, docs: DataFrame, contexts: Contexts = Contexts(), shard_bytes: int = 16 << 20) -> "ContextMixer":
@@ -121,7 +120,7 @@ class ContextMixer:
         lessons = np.zeros(1 + contexts.count * _GATES * 8 + math.prod(_MAP_SHAPE), np.int64)
         for segment, packed in summed(dealt.groupBy("shard").applyInArrow(learn, SEGMENTS)).collect():
             lessons[segment * SEGMENT_CELLS :][:SEGMENT_CELLS] = unpacked(packed)
-        held_back.unpersist()
+        held_back.destroy()
         steps, weight_sums, outcomes = np.split(lessons, [1, -math.prod(_MAP_SHAPE)])
         weights = weight_sums.reshape(-1, _GATES, 8) * _WEIGHT_UNIT / max(steps[0], 1)
         return cls(contexts, share(for_scoring), weights, share(_refined_costs(outcomes.reshape(_MAP_SHAPE))))
@@ -130,32 +129,29 @@ class ContextMixer:
         """For each row: `doc_id`, `n_bytes`, its total `bits` and `bits_per_byte`; see `measure`."""
 
         def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in portions(batches):
-                yield pa.record_batch({"doc_id": rows["doc_id"], **self.measure(Words.of(rows["text"], lower=True))})
+            return (measured for measured, _ in self.measure(batches))
 
         texts = docs.select(document_id(), text_bytes())
         scored = texts.mapInArrow(of_batches, "doc_id long, n_bytes long, bits double")
         return scored.withColumn("bits_per_byte", F.col("bits") / F.col("n_bytes"))
 
-    @property
-    def log_odds(self) -> np.ndarray:
-        """The predictions in full, unpacked once by each task that needs them."""
-        if self._log_odds is None:
-            self._log_odds = _inflated(self.predictions.value, self.contexts)
-        return self._log_odds
-
-    def measure(self, words: Words) -> dict[str, np.ndarray]:
-        """The `n_bytes` and `bits` of each text: its words, each with one space, and then an end byte.
+    def measure(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+        """A task's rows in portions, with `n_bytes` and `bits` in place of `text`, and each portion's words.
 
-        A null or empty text is the end byte alone.
+        What is measured is a text's words, with A to Z lowered and one space each, and then an end
+        byte. A null or empty text is the end byte alone.
         """
-        stream, offsets = _stream(words)
-        bits = np.zeros(len(stream), np.float32)
-        for stretch in _stretches(stream, offsets, self.contexts):
-            levels = stretch.levels(stretch.inputs(self.log_odds), self.weights)
-            costs = self.bit_costs.value.take(stretch.map_cells(levels))
-            bits[stretch.start :][:_STRETCH_BYTES] = sum(costs.T)
-        return {"n_bytes": np.diff(offsets), "bits": np.add.reduceat(bits.astype(np.float64), offsets[:-1])}
+        log_odds = None
+        for rows in portions(batches, _PORTION_BYTES):
+            log_odds = _inflated(self.predictions.value, self.contexts) if log_odds is None else log_odds
+            words = Words.of(rows["text"], lower=True)
+            stream, offsets = _stream(words)
+            bits = np.zeros(len(stream))
+            for stretch in _stretches(stream, offsets, self.contexts):
+                levels = stretch.levels(stretch.inputs(log_odds), self.weights)
+                bits[stretch.start :][:_STRETCH_BYTES] = sum(self.bit_costs.value.take(stretch.map_cells(levels)).T)
+            measured = rows.drop_columns("text").append_column("n_bytes", pa.array(np.diff(offsets)))
+            yield measured.append_column("bits", pa.array(np.add.reduceat(bits, offsets[:-1]))), words
 
 
 def _stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +184,7 @@ def _stretches(stream: np.ndarray, offsets: np.ndarray, contexts: Contexts) -> I
 
 
 def _all_stretches(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> Iterator[_Stretch]:
-    for rows in portions(batches):
+    for rows in portions(batches, _PORTION_BYTES):
         yield from _stretches(*_stream(Words.of(rows["text"], lower=True)), contexts)
 
 

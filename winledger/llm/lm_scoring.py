@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from winledger.llm.batches import Words, count_pairs, portions
 from winledger.llm.columns import document_id, text_bytes, text_variant
 from winledger.llm.context_mixing import ContextMixer, Contexts
+from winledger.llm.settings import SMALL_BATCHES, setting
 from winledger.operators.joins import lookup
 from winledger.storage.scratch import ScratchTable, materialize
 
@@ -40,15 +41,17 @@ def score_documents(
     A null or empty text is the end token alone. Repeated rows each count in training and each get
     their row. Without training rows no token is known.
     """
-    model = ContextMixer.train(training, contexts)
-    counts = ScratchTable(word_counts(training), words=F.sum("count"), distinct=F.count("*"))
+    with setting(docs.sparkSession, *SMALL_BATCHES):
+        model = ContextMixer.train(training, contexts)
+        counts = ScratchTable(word_counts(training), words=F.sum("count"), distinct=F.count("*"))
+        common = counts.rows.where(F.col("count") >= _least_common_count(counts.rows, common_words))
+        partial = materialize(_partial_scores(docs, model, common.toArrow()))
+    model.predictions.unpersist()
     ends = training.count()
     tokens, distinct = (counts.measures["words"] or 0) + ends, counts.measures["distinct"] + min(ends, 1)
     unknown_score = math.log10(0.5 / (tokens + 0.5 * (distinct + 1)))
 
-    is_common = F.col("count") >= _least_common_count(counts.rows, common_words)
-    partial = materialize(_partial_scores(docs, model, counts.rows.where(is_common).toArrow()))
-    rare = _rare_scores(partial, counts.rows.where(~is_common))
+    rare = _rare_scores(partial, counts.rows)
     scored = lookup(partial, rare, ["doc_id", "variant"], nulls_match=True).fillna(0, ["n_rare", "rare_score"])
     n_tokens = F.col("n_words") + 1
     gains = F.col("common_score") + F.col("rare_score") + math.log10(2 * ends + 1)
@@ -67,7 +70,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """Each distinct `word`, in UTF-8 with A to Z lowered, and its `count`."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in portions(batches, 4 << 20):
+        for rows in portions(batches, 2 << 20):
             codes, spellings = Words.of(rows["text"], lower=True).encoded()
             yield pa.record_batch({"word": spellings, "count": np.bincount(codes)})
 
@@ -84,13 +87,13 @@ def _least_common_count(counts: DataFrame, common_words: int) -> float:
 
 def _partial_scores(docs: DataFrame, model: ContextMixer, common: pa.Table) -> DataFrame:
     """Each row's bits, what its common words gain over unknown ones, and its other words."""
-    listed = docs.sparkSession.sparkContext.broadcast(common.combine_chunks())
+    hashed = common.append_column("hash", pa.array(Words.of(common["word"].combine_chunks()).hashes()))
+    listed = docs.sparkSession.sparkContext.broadcast(hashed.sort_by("hash"))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in portions(batches, 2 << 20):
-            words = Words.of(rows["text"], lower=True)
-            keys = {name: rows[name] for name in ("doc_id", "variant")}
-            yield pa.record_batch({**keys, **model.measure(words), **_price_common_words(words, listed.value)})
+        for measured, words in model.measure(batches):
+            priced = _price_common_words(words, listed.value)
+            yield pa.record_batch([*measured.columns, *priced.values()], [*measured.column_names, *priced])
 
     return docs.select(document_id(), text_variant(), text_bytes()).mapInArrow(of_batches, _PARTIAL_SCORES)
 
@@ -98,9 +101,10 @@ def _partial_scores(docs: DataFrame, model: ContextMixer, common: pa.Table) -> D
 def _price_common_words(words: Words, common: pa.Table) -> dict[str, np.ndarray | pa.Array]:
     codes, spellings = words.encoded()
     owners, codes, times = count_pairs(words.owners(), codes)
-    places = pc.index_in(spellings, common["word"]).fill_null(-1).to_numpy()[codes]
-    is_rare, texts = places < 0, len(words.counts)
-    gains = np.log10(2 * np.append(common["count"].to_numpy(), 0) + 1)[places]
+    places = np.searchsorted(common["hash"].to_numpy(), Words.of(spellings).hashes())
+    nearest = common.take(pa.array(places, mask=places == len(common)))
+    counts = pc.if_else(pc.equal(nearest["word"], spellings), nearest["count"], 0).fill_null(0).to_numpy()
+    is_rare, gains, texts = (counts == 0)[codes], np.log10(2 * counts + 1)[codes], len(words.counts)
     rare = pa.StructArray.from_arrays([spellings.take(codes[is_rare]), times[is_rare]], ["word", "times"])
     return {
         "n_words": words.counts,
