@@ -7,6 +7,7 @@ neighbours in its row, padded with -1. Every search starts at node 0.
 import numpy as np
 
 _MOST_AT_ONCE = 256
+_NO_ENTRY = 0x7FFFFFFF << 32
 
 
 def single_precision(vectors: np.ndarray) -> np.ndarray:
@@ -38,28 +39,41 @@ def beam_search(points: np.ndarray, graph: np.ndarray, targets: np.ndarray, beam
 
     Each step visits the nearest node in the beam that is still open, until none is.
     """
-    rows = np.arange(len(targets))[:, None]
     # The extra column stands for the padding, which is thereby never new.
     seen = np.zeros((len(targets), len(points) + 1), bool)
     seen[:, [0, -1]] = True
-    nodes, scores, is_open = np.zeros_like(rows), targets @ points[:1].T, np.ones(rows.shape, bool)
+    entries = np.full((len(targets), beam + graph.shape[1]), _NO_ENTRY)
+    entries[:, 0] = _open_entries(targets @ points[0], 0)
     visited = []
-    while (active := is_open.any(axis=1, keepdims=True)).any():
-        place = is_open.argmax(axis=1, keepdims=True)
-        is_open[rows, place] = False
-        visited.append(np.where(active, nodes[rows, place], -1))
-        reached = graph[nodes[rows, place].ravel()]
-        is_new = ~seen[rows, reached]
-        seen[rows, reached] = True
-        nearness = np.where(is_new, (points.take(reached, axis=0) @ targets[:, :, None])[..., 0], -np.inf)
-        scores = np.hstack([scores, nearness])
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :beam]
-        nodes = np.hstack([nodes, np.where(is_new, reached, -1)])[rows, best]
-        scores, is_open = scores[rows, best], np.hstack([is_open, is_new])[rows, best]
-    return nodes, np.hstack(visited)
-
-
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+    while len(rows := np.flatnonzero((is_open := entries[:, :beam] & 1).any(axis=1))):
+        places = is_open[rows].argmax(axis=1)
+        entries[rows, places] -= 1
+        visited.append(np.full(len(targets), -1))
+        visited[-1][rows] = _nodes_of(entries[rows, places])
+        reached = graph[visited[-1][rows]]
+        row, slot = np.nonzero(~seen[rows[:, None], reached])
+        owners, nodes = rows[row], reached[row, slot]
+        seen[owners, nodes] = True
+        entries[:, beam:] = _NO_ENTRY
+        nearness = np.einsum("ij,ij->i", points.take(nodes, axis=0), targets.take(owners, axis=0))
+        entries[owners, beam + slot] = _open_entries(nearness, nodes)
+        entries.sort(axis=1)
+    return _nodes_of(entries[:, :beam]), np.column_stack(visited)
+
+
+def _open_entries(nearness: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+    """Beam entries as numbers that sort nearest first: the nearness, the node, and a last bit for open."""
+    bits = (-nearness).view(np.int32)
+    return (bits ^ (bits >> 31 & 0x7FFFFFFF)).astype(np.int64) << 32 | (nodes + 1) << 1 | 1
+
+
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    return ((entries & 0xFFFFFFFF) >> 1) - 1
+
+
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Up to `degree` of each node's candidates, nearest first.
 
     A kept candidate rules out those to which it is at least `alpha` times closer than the node is.
