@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import documents, lower_ascii, odd_texts, ordered, prose, words_of
 from winledger.llm import context_mixing
-from winledger.llm.context_mixing import ContextMixer, Contexts
+from winledger.llm.context_mixing import Contexts, train_mixer
 from winledger.llm.lm_scoring import score_documents
 
 SMALL = Contexts(slot_bits=14)
@@ -23,7 +23,7 @@ def rows():
 
 @pytest.fixture(scope="module")
 def model(spark, rows):
-    return ContextMixer.train(documents(spark, rows), SMALL, shard_bytes=100_000)
+    return train_mixer(documents(spark, rows), SMALL, shard_bytes=100_000)
 
 
 def baseline(rows, training):
@@ -67,7 +67,7 @@ def test_unseen_prose_beats_scrambled_prose_and_word_order_counts(spark, model):
 
 
 def test_a_score_depends_neither_on_partitions_nor_on_other_rows(spark, rows, model):
-    again = ContextMixer.train(documents(spark, rows[::-1], 7), SMALL, shard_bytes=100_000)
+    again = train_mixer(documents(spark, rows[::-1], 7), SMALL, shard_bytes=100_000)
     assert again.score(documents(spark, rows[5:6])).first() in model.score(documents(spark, rows)).collect()
 
 

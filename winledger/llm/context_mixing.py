@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from winledger.llm.batches import GOLDEN, SPACE, Words, eight_bytes, portions
 from winledger.llm.columns import document_id, text_bytes
 from winledger.llm.vector_sums import SEGMENT_CELLS, SEGMENTS, segments_of, summed, unpacked
+from winledger.storage.scratch import ScratchTable
 
 _END = ord("\n")
 _GATES = 8
@@ -93,38 +94,6 @@ class ContextMixer:
     weights: np.ndarray
     bit_costs: Broadcast
 
-    @classmethod
-    def train(cls, docs: DataFrame, contexts: Contexts = Contexts(), shard_bytes: int = 16 << 20) -> "ContextMixer":
-        """Learn from every text. The size of the model is set by `contexts` and not by the corpus.
-
-        Texts are dealt to shards and ordered by a hash, because online learning needs a shuffled
-        order; it also frees the model from the input's partitioning. Without texts, every bit costs one.
-        """
-        if not all(1 <= order <= 8 for order in contexts.orders):
-            raise ValueError("a context holds between one and eight bytes")
-        share = docs.sparkSession.sparkContext.broadcast
-        texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), text_bytes())
-        shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return segments_of(_count_cells(batches, contexts))
-
-        for_scoring, for_learning = _predictions(summed(texts.select("text").mapInArrow(count, SEGMENTS)))
-        held_back = share(for_learning)
-
-        def learn(shard: pa.Table) -> pa.Table:
-            lessons = _learn_online(shard.sort_by("draw").to_batches(), contexts, _inflated(held_back.value, contexts))
-            return pa.Table.from_batches(segments_of(lessons))
-
-        dealt = texts.withColumn("shard", F.pmod("draw", F.lit(shards))).repartition(shards, "shard")
-        lessons = np.zeros(1 + contexts.count * _GATES * 8 + math.prod(_MAP_SHAPE), np.int64)
-        for segment, packed in summed(dealt.groupBy("shard").applyInArrow(learn, SEGMENTS)).collect():
-            lessons[segment * SEGMENT_CELLS :][:SEGMENT_CELLS] = unpacked(packed)
-        held_back.destroy()
-        steps, weight_sums, outcomes = np.split(lessons, [1, -math.prod(_MAP_SHAPE)])
-        weights = weight_sums.reshape(-1, _GATES, 8) * _WEIGHT_UNIT / max(steps[0], 1)
-        return cls(contexts, share(for_scoring), weights, share(_refined_costs(outcomes.reshape(_MAP_SHAPE))))
-
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `n_bytes`, its total `bits` and `bits_per_byte`; see `measure`."""
 
@@ -154,6 +123,37 @@ class ContextMixer:
             yield measured.append_column("bits", pa.array(np.add.reduceat(bits, offsets[:-1]))), words
 
 
+def train_mixer(docs: DataFrame, contexts: Contexts = Contexts(), shard_bytes: int = 16 << 20) -> ContextMixer:
+    """Learn from every text. The size of the model is set by `contexts` and not by the corpus.
+
+    Texts are dealt to shards and ordered by a hash, because online learning needs a shuffled
+    order; it also frees the model from the input's partitioning. Without texts, every bit costs one.
+    """
+    if not all(1 <= order <= 8 for order in contexts.orders):
+        raise ValueError("a context holds between one and eight bytes")
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), text_bytes())
+    shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return segments_of(_count_cells(batches, contexts))
+
+    predictions, held_back = _predictions(summed(texts.select("text").mapInArrow(count, SEGMENTS)))
+
+    def learn(shard: pa.Table) -> pa.Table:
+        lessons = _learn_online(shard.sort_by("draw").to_batches(), contexts, _inflated(held_back.value, contexts))
+        return pa.Table.from_batches(segments_of(lessons))
+
+    dealt = texts.withColumn("shard", F.pmod("draw", F.lit(shards))).repartition(shards, "shard")
+    lessons = np.zeros(1 + contexts.count * _GATES * 8 + math.prod(_MAP_SHAPE), np.int64)
+    for segment, packed in summed(dealt.groupBy("shard").applyInArrow(learn, SEGMENTS)).collect():
+        lessons[segment * SEGMENT_CELLS :][:SEGMENT_CELLS] = unpacked(packed)
+    held_back.destroy()
+    steps, weight_sums, outcomes = np.split(lessons, [1, -math.prod(_MAP_SHAPE)])
+    weights = weight_sums.reshape(-1, _GATES, 8) * _WEIGHT_UNIT / max(steps[0], 1)
+    bit_costs = docs.sparkSession.sparkContext.broadcast(_refined_costs(outcomes.reshape(_MAP_SHAPE)))
+    return ContextMixer(contexts, predictions, weights, bit_costs)
+
+
 def _stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The modelled bytes of all texts in a row, and the offsets of the texts."""
     bounds = words.bounds[words.offsets]
@@ -199,7 +199,7 @@ def _count_cells(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> np.nd
     return counts if carried is None else carried + counts
 
 
-def _predictions(counts: DataFrame) -> tuple[dict[int, bytes], dict[int, bytes]]:
+def _predictions(counts: DataFrame) -> list[Broadcast]:
     """Two tables with four log odds in each cell, as compressed segments: for scoring, and for learning.
 
     The second leaves one use of the cell out, so that the mixer never sees a prediction that
@@ -212,8 +212,9 @@ def _predictions(counts: DataFrame) -> tuple[dict[int, bytes], dict[int, bytes]]
             whole, held_back = ([zstandard.compress(_log_odds(seen, left_out), 1)] for left_out in (0, 1))
             yield pa.record_batch({"segment": [row["segment"]], "whole": whole, "held_back": held_back})
 
-    segments = counts.mapInArrow(convert, "segment long, whole binary, held_back binary").collect()
-    return {row.segment: row.whole for row in segments}, {row.segment: row.held_back for row in segments}
+    share = counts.sparkSession.sparkContext.broadcast
+    with ScratchTable(counts.mapInArrow(convert, "segment long, whole binary, held_back binary")) as tables:
+        return [share(dict(tables.rows.select("segment", name).toLocalIterator())) for name in ("whole", "held_back")]
 
 
 def _inflated(segments: dict[int, bytes], contexts: Contexts) -> np.ndarray:

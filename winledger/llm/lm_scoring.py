@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from winledger.llm.batches import Words, count_pairs, portions
 from winledger.llm.columns import document_id, text_bytes, text_variant
-from winledger.llm.context_mixing import ContextMixer, Contexts
+from winledger.llm.context_mixing import ContextMixer, Contexts, train_mixer
 from winledger.llm.settings import SMALL_BATCHES, setting
 from winledger.operators.joins import lookup
 from winledger.storage.scratch import ScratchTable, materialize
@@ -42,7 +42,7 @@ def score_documents(
     their row. Without training rows no token is known.
     """
     with setting(docs.sparkSession, *SMALL_BATCHES):
-        model = ContextMixer.train(training, contexts)
+        model = train_mixer(training, contexts)
         counts = ScratchTable(word_counts(training), words=F.sum("count"), distinct=F.count("*"))
         common = counts.rows.where(F.col("count") >= _least_common_count(counts.rows, common_words))
         partial = materialize(_partial_scores(docs, model, common.toArrow()))
