@@ -54,15 +54,11 @@ class OrderedGroups:
 
         slice_rows = max(smallest, row_count // (2 * shuffle_partitions(spark)))
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        cuts = ScratchTable(
-            rows.select(*keys, *order)
-            .sample(fraction=stride / slice_rows, seed=0)
-            .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-            .where(F.col("_place") % stride == 0)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts")),
-            most=F.max(F.size("_cuts")),
-        )
+        sample = rows.select(*keys, *order).sample(fraction=stride / slice_rows, seed=0)
+        in_order = F.sort_array(F.collect_list(F.struct(*order)))
+        spaced = F.array_distinct(F.filter(in_order, lambda _, place: (place + 1) % stride == 0))
+        large = sample.groupBy(*keys).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0)
+        cuts = ScratchTable(large, most=F.max(F.size("_cuts")))
         most = cuts.measures["most"]
         return cls(keys, order, cuts.rows, most) if most else cls(keys, order)
 
