@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.llm.batches import GOLDEN, Words, count_pairs, pack, portions, scramble, unpack
-from winledger.llm.columns import SLICE_ROWS, document_id, match_rows, text_bytes, text_variant
+from winledger.llm.columns import SLICE_ROWS, document_id, text_bytes
 from winledger.llm.fitting import logistic_loss, minimize
 from winledger.llm.labels import clean_labels, sampled_labels
 from winledger.operators.joins import lookup
@@ -79,17 +79,20 @@ class Ranker:
 
         return cls(minimize(objective, _FEATURES))
 
-    def strengths(self, docs: DataFrame) -> DataFrame:
-        """For each row: `doc_id`, `variant` and the `strength` of its whole text."""
+    def strength(self) -> Column:
+        """The strength of the whole text in the column `text`."""
         weights = self.weights
 
-        def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in portions(batches):
-                strengths = (text_features(rows["text"]) * weights).sum(axis=1)
-                yield rows.drop_columns("text").append_column("strength", pa.array(strengths))
+        @F.arrow_udf("double")
+        def of_texts(texts: pa.Array) -> pa.Array:
+            features = (text_features(rows["text"]) for rows in portions([pa.record_batch({"text": texts})]))
+            return pa.array(np.concatenate([[], *((some * weights).sum(axis=1) for some in features)]))
+
+        return of_texts(text_bytes())
 
-        texts = docs.select(document_id(), text_variant(), text_bytes())
-        return texts.mapInArrow(of_batches, "doc_id long, variant int, strength double")
+    def strengths(self, docs: DataFrame) -> DataFrame:
+        """For each row: `doc_id` and `strength`."""
+        return docs.select(document_id(), self.strength().alias("strength"))
 
 
 def judge_quality(
@@ -99,7 +102,7 @@ def judge_quality(
     pass_score: float = 0.3,
     max_documents: int = 30_000,
 ) -> DataFrame:
-    """For each row: `doc_id`, `variant`, `strength`, a `score` from 0 to 1, and whether it is `kept`.
+    """For each row: `doc_id`, `strength`, a `score` from 0 to 1, and whether it is `kept`.
 
     `labels` has `doc_id` and `label`, 1 for good and 0 for bad; the ranker is fitted on at most
     `max_documents` of them. The score is the strength as a probability, shifted so that the threshold
@@ -109,14 +112,21 @@ def judge_quality(
     ranker = Ranker.fit(docs, preferences_from_labels(labels, max_documents), max_documents)
     strengths = materialize(ranker.strengths(docs))
     threshold = quantile_threshold(strengths, labels, reject_share, pass_score)
-    log_odds = F.col("strength") - threshold + math.log(pass_score / (1 - pass_score))
-    return strengths.withColumn("score", 1 / (1 + F.exp(-log_odds))).withColumn("kept", F.col("score") >= pass_score)
+    score = _score(F.col("strength"), threshold, pass_score)
+    return strengths.withColumns({"score": score, "kept": score >= pass_score})
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, **settings: float) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns."""
-    rejected = judge_quality(docs, labels, **settings).where("NOT kept").select("doc_id", "variant")
-    return match_rows(docs, materialize(rejected), "left_anti").select("document.*")
+def keep_good(
+    docs: DataFrame,
+    labels: DataFrame,
+    reject_share: float | None = None,
+    pass_score: float = 0.3,
+    max_documents: int = 30_000,
+) -> DataFrame:
+    """The rows that `judge_quality` keeps, with all their columns. Scoring twice spares shuffling the texts."""
+    ranker = Ranker.fit(docs, preferences_from_labels(labels, max_documents), max_documents)
+    threshold = quantile_threshold(ranker.strengths(docs), labels, reject_share, pass_score)
+    return docs.where(_score(ranker.strength(), threshold, pass_score) >= pass_score)
 
 
 def preferences_from_labels(labels: DataFrame, max_documents: int = 30_000, rivals: int = 8) -> DataFrame:
@@ -188,6 +198,10 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.column_stack([np.log1p(10 * kind_shares) / 2, *shape, vocabulary / n_words[:, None]]).astype("<f4")
 
 
+def _score(strength: Column, threshold: float, pass_score: float) -> Column:
+    return 1 / (1 + F.exp(threshold - strength - math.log(pass_score / (1 - pass_score))))
+
+
 def _sample_features(docs: DataFrame, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Those of the bounded `ids` that have a document, in order, and the features of one text of each."""
 
