@@ -28,11 +28,11 @@ from winledger.storage.scratch import ScratchTable, materialize
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 # Blocks are added until unrelated fingerprints fill a bucket with no more than this on average.
 _CHANCE_BUCKET_ROWS = 64
-_PENDING_LINKS = 1 << 20
+_MEMBERS_AT_ONCE, _PENDING_LINKS = 1 << 15, 1 << 20
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, seed: int = 42, tile_rows: int = 512
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, seed: int = 42, tile_rows: int = 4096
 ) -> DataFrame:
     """For each row: `doc_id`, `variant`, `fingerprint`, `component_id` and `is_first`.
 
@@ -45,7 +45,9 @@ def near_duplicates(
     rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "variant")
     distinct = ScratchTable(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")), count=F.count("*"))
     links = close_links(distinct.rows, max_distance, block_count(distinct.measures["count"], max_distance), tile_rows)
-    members = connected_components(links).withColumnRenamed("node", "fingerprint")
+    # A retried task may choose other links, so they are stored before any shuffle can mix two attempts.
+    with ScratchTable(links) as stored:
+        members = connected_components(stored.rows).withColumnRenamed("node", "fingerprint")
 
     def with_component(rows: DataFrame) -> DataFrame:
         return lookup(rows, members, ["fingerprint"]).withColumn("component", F.coalesce("component", "fingerprint"))
@@ -106,7 +108,7 @@ def table_masks(blocks: int, max_distance: int) -> list[int]:
     return [mask - (mask >> 63 << 64) for mask in masks]
 
 
-def close_links(prints: DataFrame, max_distance: int, blocks: int, tile_rows: int = 512) -> DataFrame:
+def close_links(prints: DataFrame, max_distance: int, blocks: int, tile_rows: int = 4096) -> DataFrame:
     """Links (`node`, `neighbour`) that connect distinct `fingerprint` values just as all close pairs would.
 
     A bucket of more than `tile_rows` is hashed into slices, and every two slices form a tile.
@@ -130,25 +132,27 @@ def close_links(prints: DataFrame, max_distance: int, blocks: int, tile_rows: in
 
 def _verify_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first in range(0, batch.num_rows, 256):
-            tiles = batch["members"].slice(first, 256)
-            members, sizes = tiles.flatten().to_numpy(), tiles.value_lengths().to_numpy()
+        sizes = batch["members"].value_lengths().to_numpy()
+        largest_first = np.argsort(-sizes)
+        groups = np.cumsum(sizes[largest_first]) // _MEMBERS_AT_ONCE
+        for tiles in np.split(largest_first, np.flatnonzero(np.diff(groups)) + 1):
+            members = batch["members"].take(tiles).flatten().to_numpy()
             distinct, nodes = np.unique(members, return_inverse=True)
             roots = np.arange(len(distinct))
-            for left, right in _close_pairs(members.view(np.uint64), sizes, max_distance):
+            for left, right in _close_pairs(members.view(np.uint64), sizes[tiles], max_distance):
                 roots = _unite(roots, nodes[left], nodes[right])
             linked = roots != np.arange(len(distinct))
             yield pa.record_batch({"node": distinct[linked], "neighbour": distinct[roots[linked]]})
 
 
 def _close_pairs(members: np.ndarray, sizes: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
-    """The positions of the close pairs within each tile, a bounded number at a time."""
-    left = np.arange(len(members))
-    later = np.repeat(np.cumsum(sizes), sizes) - left - 1
+    """The positions of the close pairs within tiles of falling sizes, a bounded number at a time."""
+    tile_ends = np.repeat(np.cumsum(sizes), sizes)
     found, pending = [], 0
-    for lag in range(1, sizes.max()):
-        left = left[later[left] >= lag]
-        close = left[np.bitwise_count(members[left] ^ members[left + lag]) <= max_distance]
+    for lag in range(1, sizes.max(initial=0)):
+        in_reach = members[: sizes[sizes > lag].sum()]
+        close = np.flatnonzero(np.bitwise_count(in_reach[:-lag] ^ in_reach[lag:]) <= max_distance)
+        close = close[close + lag < tile_ends[close]]
         found.append(np.stack([close, close + lag]))
         pending += len(close)
         if pending > _PENDING_LINKS:
