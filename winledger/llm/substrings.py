@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from winledger.llm.batches import GOLDEN, SPACE, Words, offsets_of, portions, ranges, run_starts, scramble, unpack
 from winledger.llm.columns import document_id, match_rows, text_bytes, text_variant, word_count, word_ranges
+from winledger.llm.settings import FREE_SHUFFLES, setting
 from winledger.operators.joins import lookup
 from winledger.storage.scratch import ScratchTable, materialize, temporaries
 
@@ -37,6 +38,8 @@ _MOST_WINDOWS = 128
 _PORTION_BYTES = 3 << 20
 # A minimiser is frequent if a sample that holds this many bytes per bucket gives it half of them.
 _SAMPLED_BUCKET_BYTES = 40_000
+# The frequent minimisers are broadcast. The bar for them rises rather than let them outnumber this.
+_MOST_FREQUENT = 8_000_000
 
 
 def remove_repeats(
@@ -49,7 +52,7 @@ def remove_repeats(
     included, is unchanged. Windows are judged on the input. Repeats within one id, repeated rows
     included, stay. A null id counts as the greatest. The last two arguments only affect the cost.
     """
-    with temporaries():
+    with temporaries(), setting(docs.sparkSession, *FREE_SHUFFLES):
         spans = repeated_spans(docs, window_words, minimiser_words, bucket_bytes).groupBy("doc_id", "variant")
         listed = ScratchTable(spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts")))
     text, untouched = F.col("document.text"), F.isnull("cuts")
@@ -65,7 +68,7 @@ def remove_repeats(
 
 
 def _gaps(cuts: Column, n_words: Column) -> Column:
-    """The (`start`, `length`) ranges outside sorted cuts, which may overlap but never contain each other."""
+    """The (`start`, `length`) ranges outside sorted cuts, which may overlap."""
     starts, ends = F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], n_words)
     gaps = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")))
     return F.filter(gaps, lambda gap: gap["length"] > 0)
@@ -89,7 +92,9 @@ def repeated_spans(
     def count(bucket: pa.Table) -> pa.Table:
         return _repeats_in_bucket(bucket["parcel"].to_pylist(), window_words)
 
-    buckets = texts.mapInArrow(send, "bucket long, parcel binary").groupBy("bucket")
+    # What is sent where depends on a row's neighbours, so a retried task must see the same order.
+    in_order = texts.sortWithinPartitions("doc_id", "variant")
+    buckets = in_order.mapInArrow(send, "bucket long, parcel binary").groupBy("bucket")
     spans = materialize(buckets.applyInArrow(count, "doc_id long, variant int, start int, end int, window binary"))
     undecided = spans.where("window IS NOT NULL")
     least = undecided.groupBy("window").agg(F.min("doc_id").alias("least"))
@@ -149,7 +154,7 @@ class _Router:
 
 
 def _plan(texts: DataFrame, window_words: int, minimiser_words: int | None, bucket_bytes: int) -> _Router:
-    """Size the buckets and find the frequent minimisers, of which there are about two per bucket at most."""
+    """Size the buckets and find the frequent minimisers. Both decide balance, never a result."""
     text_size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     minimiser_words = minimiser_words or min(math.ceil(math.log(64 + text_size / bucket_bytes, 32)), window_words)
     windows_per_string = (window_words - minimiser_words + 2) / 2
@@ -161,7 +166,8 @@ def _plan(texts: DataFrame, window_words: int, minimiser_words: int | None, buck
 
     share = min(1.0, _SAMPLED_BUCKET_BYTES / bucket_bytes)
     loads = texts.sample(share, seed=0).mapInArrow(weigh, "minimiser long, size long")
-    heavy = loads.groupBy("minimiser").agg(F.sum("size").alias("size")).where(F.col("size") > share * bucket_bytes / 2)
+    is_heavy = F.col("size") > share * max(bucket_bytes / 2, 2 * sent / _MOST_FREQUENT)
+    heavy = loads.groupBy("minimiser").agg(F.sum("size").alias("size")).where(is_heavy).limit(_MOST_FREQUENT)
     return replace(router, frequent=np.sort(heavy.toArrow()["minimiser"].to_numpy().view(np.uint64)))
 
 
