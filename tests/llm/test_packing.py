@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -95,6 +96,19 @@ def test_cuts_fall_between_sentences_with_little_padding_however_the_input_is_sp
     assert sum(row.n_padding for row in sequences) < 0.04 * 1024 * len(sequences)
 
 
+@pytest.mark.parametrize("crowded_id, distinct_texts", [(None, 400), (7, 400), (7, 1)])
+def test_an_id_with_most_of_the_text_is_spread_over_runs(spark, plain_ids, crowded_id, distinct_texts):
+    rng = random.Random(6)
+    texts = [prose(rng, 60) for _ in range(distinct_texts)]
+    rows = [*((i, prose(rng, 60)) for i in range(20)), *((crowded_id, texts[i % distinct_texts]) for i in range(400))]
+    packed = packing.pack_documents(documents(spark, rows), tokenizer_path(), run_bytes=10_000)
+    firsts = packed.where("start = 0").orderBy("sequence_id", "offset").collect()
+    expected = ordered((doc_id, len(plain_ids(text)) + 1) for doc_id, text in rows)
+    assert ordered((piece.doc_id, piece.doc_tokens) for piece in firsts) == expected
+    assert [piece.doc_id for piece in firsts] == [doc_id for doc_id, _ in expected]
+    assert max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) <= 60
+
+
 def test_a_power_of_two_is_not_padded(spark):
     for count, padding in ((4, 0), (5, 1019)):
         pieces = packing.pack_documents(documents(spark, [(i, None) for i in range(count)]), tokenizer_path())

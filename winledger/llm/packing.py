@@ -6,16 +6,18 @@ one. The cuts minimize those penalties plus the padding.
 
 The stream is first divided, between documents, into runs of about equal size, each solved exactly
 by one task. That costs at most one partly filled sequence per run. The runs follow from the data
-alone, so the result does not depend on how the input is partitioned.
+alone, so the result does not depend on how the input is partitioned, unless the repeats of a single
+row fill several runs: each task then deals its own repeats among those.
 """
 
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.llm.batches import pack, portions, ranges, unpack
@@ -25,9 +27,11 @@ from winledger.operators.ordering import sliced_window
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _NO_ID = 2**63 - 1
-# The first id of every run is broadcast. Runs grow beyond their usual size rather than outnumber this.
+# The first key of every run is broadcast. Runs grow beyond their usual size rather than outnumber this.
 _MOST_RUNS = 10_000_000
 _ROW_BYTES = 64
+# Runs are cut by id and then by a hash of the text, so that the rows of one id can span many.
+_KEY = np.dtype([("rank", "<i8"), ("text_hash", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -54,19 +58,19 @@ def pack_documents(
     unsigned 32-bit numbers. `sequence_id` rises along the stream, but skips numbers between runs.
 
     A null or empty text is the end id alone. Rows that share an id are packed one after the other,
-    each in full, and rows without an id come last. No rows give no pieces.
+    each in full and by as many tasks as they need. Rows without an id come last. No rows give no pieces.
     """
     if max_tokens < 1:
         raise ValueError("a sequence must hold at least one token")
     share = docs.sparkSession.sparkContext.broadcast
-    texts = docs.select(document_id(), F.make_valid_utf8(whole_text()).cast("binary").alias("text"))
-    definition, run_firsts = share(read_tokenizer(tokenizer_path)), share(_first_ids_of_runs(docs, run_bytes))
+    texts = docs.select(document_id(), *_key_columns(), F.make_valid_utf8(whole_text()).cast("binary").alias("text"))
+    definition, run_firsts = share(read_tokenizer(tokenizer_path)), share(_first_keys_of_runs(docs, run_bytes))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder, dealt = None, Counter()
         for rows in portions(batches, 4 << 20):
             encoder = encoder or Encoder(definition.value)
-            runs = np.searchsorted(run_firsts.value, rows["doc_id"].fill_null(_NO_ID).to_numpy(), side="right") - 1
+            runs = _runs_of(_keys(rows), run_firsts.value, dealt, TaskContext.get().partitionId())
             yield pa.record_batch({"run": runs, "doc_id": rows["doc_id"], **_tokenized(encoder, rows["text"], end_id)})
 
     def cut(run: pa.Table) -> pa.Table:
@@ -118,15 +122,34 @@ def best_cuts(positions: Sequence[int], penalties: Sequence[int], max_tokens: in
     return cuts[::-1]
 
 
-def _first_ids_of_runs(docs: DataFrame, run_bytes: int) -> np.ndarray:
-    sizes = docs.select(
-        F.coalesce(document_id(), F.lit(_NO_ID)).alias("doc_id"),
-        (F.octet_length(whole_text()).cast("long") + _ROW_BYTES).alias("size"),
-    )
-    size = F.col("size")
-    placed = sliced_window(sizes, [], ["doc_id", "size"], SLICE_ROWS, running={"end": size}, totals={"total": size})
-    run = F.floor((F.col("end") - size) / F.greatest(F.lit(run_bytes), F.ceil(F.col("total") / _MOST_RUNS)))
-    return np.unique(placed.groupBy(run).agg(F.min("doc_id").alias("first")).select("first").toArrow()["first"])
+def _key_columns() -> list[Column]:
+    return [F.coalesce(document_id(), F.lit(_NO_ID)).alias("rank"), F.xxhash64(whole_text()).alias("text_hash")]
+
+
+def _keys(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays([rows[name].to_numpy() for name in _KEY.names], _KEY))
+
+
+def _first_keys_of_runs(docs: DataFrame, run_bytes: int) -> np.ndarray:
+    """The sorted keys at which runs begin. A row whose repeats fill several runs begins each of them."""
+    size, total = F.col("size"), F.col("total")
+    rows = docs.select(*_key_columns(), (F.octet_length(whole_text()).cast("long") + _ROW_BYTES).alias("row_size"))
+    sizes = rows.groupBy(*_KEY.names).agg(F.sum("row_size").alias("size"), F.max("row_size").alias("row_size"))
+    placed = sliced_window(sizes, [], _KEY.names, SLICE_ROWS, running={"end": size}, totals={"total": size})
+    run_size = F.greatest(F.lit(run_bytes), F.ceil(total / _MOST_RUNS))
+    first, last = (F.floor((F.col("end") - F.col(back)) / run_size) for back in ("size", "row_size"))
+    runs = placed.withColumn("run", F.explode(F.sequence(first, last))).groupBy("run")
+    return np.sort(_keys(runs.agg(F.min(F.struct(*_KEY.names)).alias("key")).select("key.*").toArrow()))
+
+
+def _runs_of(keys: np.ndarray, run_firsts: np.ndarray, dealt: Counter, task: int) -> np.ndarray:
+    """Each row's run. `dealt` counts the task's repeats by key, so a retry in another order deals them alike."""
+    runs = np.searchsorted(run_firsts, keys, side="right") - 1
+    choices = runs + 1 - np.searchsorted(run_firsts, keys)
+    for row in np.flatnonzero(choices > 1):
+        dealt[runs[row]] += 1
+        runs[row] -= hash((task, dealt[runs[row]])) % choices[row]
+    return runs
 
 
 def _tokenized(encoder: Encoder, texts: pa.Array, end_id: int) -> dict[str, pa.Array]:
