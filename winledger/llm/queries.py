@@ -9,6 +9,7 @@ from winledger.llm import lm_scoring, mixing, packing, ranking, rules, simhash,
 from winledger.llm.capture_index import CaptureIndex
 from winledger.llm.columns import in_fold, words
 from winledger.llm.neighbours import GraphIndex
+from winledger.llm.settings import retry_stalled_tasks
 from winledger.llm.toxicity import ToxicityModel
 from winledger.storage.scratch import new_folder
 
@@ -32,6 +33,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
+    retry_stalled_tasks(spark)
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir))
     return packing.with_checksums(pieces).drop("ids")
 

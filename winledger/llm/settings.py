@@ -10,6 +10,20 @@ SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
 # For jobs whose result is stored: their shuffle files would otherwise stay until garbage is collected.
 FREE_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
+IDLE_SECONDS = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
+END_IDLE_WORKERS = "spark.sql.execution.pyspark.udf.killOnIdleTimeout"
+
+
+def retry_stalled_tasks(spark: SparkSession, idle_seconds: int = 120) -> None:
+    """End a Python worker that neither reads nor writes for this long, so that Spark tries its task again.
+
+    Spark would otherwise wait for it forever. Results are computed lazily, so this holds for the rest
+    of the session. A session that has an idle timeout of its own is left as it is.
+    """
+    if spark.conf.get(IDLE_SECONDS, None) is None:
+        spark.conf.set(IDLE_SECONDS, f"{idle_seconds}s")
+        spark.conf.set(END_IDLE_WORKERS, "true")
+
 
 @contextlib.contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
