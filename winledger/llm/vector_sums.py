@@ -21,11 +21,20 @@ def segments_of(values: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def _packed(cells: np.ndarray) -> bytes:
-    return zstandard.compress(cells.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """The number of byte planes that the cells need, then those planes. Counts seldom need more than two."""
+    width = 8 if cells.min() < 0 else (int(cells.max()).bit_length() + 7) // 8
+    planes = b"".join((cells >> 8 * place).astype(np.uint8).tobytes() for place in range(width))
+    return bytes([width]) + zstandard.compress(planes, 1)
 
 
 def unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    """The cells of one segment as 64-bit numbers."""
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    cells = planes[-1].astype(np.int64)
+    for plane in planes[-2::-1]:
+        cells <<= 8
+        cells |= plane
+    return cells
 
 
 def summed(segments: DataFrame) -> DataFrame:
