@@ -143,7 +143,8 @@ def train_mixer(docs: DataFrame, contexts: Contexts = Contexts(), shard_bytes: i
         lessons = _learn_online(shard.sort_by("draw").to_batches(), contexts, _inflated(held_back.value, contexts))
         return pa.Table.from_batches(segments_of(lessons))
 
-    dealt = texts.withColumn("shard", F.pmod("draw", F.lit(shards))).repartition(shards, "shard")
+    # Hashing the shard numbers would give some tasks several shards and a third of them none.
+    dealt = texts.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
     lessons = np.zeros(1 + contexts.count * _GATES * 8 + math.prod(_MAP_SHAPE), np.int64)
     for segment, packed in summed(dealt.groupBy("shard").applyInArrow(learn, SEGMENTS)).collect():
         lessons[segment * SEGMENT_CELLS :][:SEGMENT_CELLS] = unpacked(packed)
