@@ -3,16 +3,17 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, lower_ascii, odd_texts, ordered, prose, words_of
-from winledger.llm import context_mixing
+from winledger.llm import context_counts, context_mixing
 from winledger.llm.context_mixing import Contexts, train_mixer
 from winledger.llm.lm_scoring import score_documents
 
-SMALL = Contexts(slot_bits=14)
+CONTEXTS = Contexts()
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,7 @@ def rows():
 
 @pytest.fixture(scope="module")
 def model(spark, rows):
-    return train_mixer(documents(spark, rows), SMALL, shard_bytes=100_000)
+    return train_mixer(documents(spark, rows), CONTEXTS, shard_bytes=100_000)
 
 
 def baseline(rows, training):
@@ -41,7 +42,7 @@ def baseline(rows, training):
 def test_the_baseline_equals_brute_force(spark, rows, training_rows, common_words):
     scored = [*odd_texts(), *rows[:40]]
     docs, training = documents(spark, scored, clashing=True), documents(spark, scored[:training_rows], clashing=True)
-    found = ordered(score_documents(docs, training, SMALL, common_words).collect())
+    found = ordered(score_documents(docs, training, CONTEXTS, common_words).collect())
     for actual, expected in zip(found, ordered(baseline(scored, scored[:training_rows])), strict=True):
         assert actual[:4] == expected[:4] and actual[4] == pytest.approx(expected[4], rel=1e-10)
         assert -math.inf < actual[5] < 0 and (training_rows or actual[6] == 8)
@@ -50,11 +51,14 @@ def test_the_baseline_equals_brute_force(spark, rows, training_rows, common_word
 def test_the_probabilities_of_the_next_byte_sum_to_one(model):
     def cost(byte):
         stream = np.frombuffer(b"baker mi" + bytes([byte]) + b"\n", np.uint8)
-        (stretch,) = context_mixing._stretches(stream, np.array([0, len(stream)]), SMALL)
-        levels = stretch.levels(stretch.inputs(log_odds), model.weights)
+        offsets = np.array([0, len(stream)])
+        asked = np.concatenate(list(context_mixing._tally([(stream, offsets)], CONTEXTS)))
+        (asked["value"],) = context_counts.log_odds([asked], counted)
+        (stretch,) = context_mixing._stretches(stream, offsets, CONTEXTS, context_mixing._predictions(asked, CONTEXTS))
+        levels = stretch.levels(stretch.inputs(), model.weights)
         return model.bit_costs.value[stretch.map_cells(levels)][-2].sum()
 
-    log_odds = context_mixing._inflated(model.predictions.value, SMALL)
+    counted = context_counts.grams_in(model.counts.table.rows.toArrow())
     assert sum(2.0 ** -cost(byte) for byte in range(256)) == pytest.approx(1, abs=1e-4)
 
 
@@ -67,9 +71,47 @@ def test_unseen_prose_beats_scrambled_prose_and_word_order_counts(spark, model):
 
 
 def test_a_score_depends_neither_on_partitions_nor_on_other_rows(spark, rows, model):
-    again = train_mixer(documents(spark, rows[::-1], 7), SMALL, shard_bytes=100_000)
+    again = train_mixer(documents(spark, rows[::-1], 7), CONTEXTS, shard_bytes=100_000)
     assert again.score(documents(spark, rows[5:6])).first() in model.score(documents(spark, rows)).collect()
 
 
+def test_a_great_many_unrelated_contexts_leave_a_score_unchanged(spark, rows):
+    rng = random.Random(15)
+    # Noise made up for the test, from characters that the prose lacks.
+    noise = "".join(rng.choices("0123456789#$%&*+-/<=>@", k=400_000))
+    quiet, noisy = (train_mixer(documents(spark, [*rows, (150, f"0{middle}0")])) for middle in ("", noise))
+    recounted, probes = replace(noisy, weights=quiet.weights, bit_costs=quiet.bit_costs), documents(spark, rows[:5])
+    assert ordered(recounted.score(probes).collect()) == ordered(quiet.score(probes).collect())
+
+
+def bits_in_context(text, orders):
+    """Each bit's gate, previous byte and place, its contexts, and its byte up to and including it."""
+    stream, in_word = b"\n" * 8 + "".join(f"{word} " for word in words_of(lower_ascii(text))).encode() + b"\n", 0
+    for at, byte in enumerate(stream[8:], 8):
+        gate = min(in_word, 7)
+        contexts = list(enumerate(stream[at - length : at] for length in (*orders, gate + 1)))
+        yield from ((gate, stream[at - 1], bit, contexts, byte >> 7 - bit) for bit in range(8))
+        in_word = 0 if byte == ord(" ") else in_word + 1
+
+
+@pytest.mark.parametrize("orders, shard_bytes", [((2, 4, 6), 1_500), ((1, 7, 8), 1_000_000)])
+def test_scores_equal_those_of_plainly_counted_contexts(spark, rows, orders, shard_bytes):
+    training, scored = [*odd_texts(), *rows[:5]], [*odd_texts(), *rows[4:7]]
+    model = train_mixer(documents(spark, training), Contexts(orders), shard_bytes)
+    steps = (step for _, text in training for step in bits_in_context(text, orders))
+    seen = Counter((context, bit, prefix) for *_, bit, contexts, prefix in steps for context in contexts)
+    costs, weights = model.bit_costs.value.reshape(256, 8, -1), (model.weights / 2).astype(np.float32)
+
+    def cost(gate, previous, bit, contexts, prefix):
+        ratios = [(seen[one, bit, prefix] + 0.25) / (seen[one, bit, prefix ^ 1] + 0.25) for one in contexts]
+        odds = [max(-127, min(127, round(16 * math.log(ratio)))) for ratio in ratios]
+        level = round(sum(weights[:, gate, bit] * np.float32(odds)))
+        return float(costs[previous, bit, 96 + max(-96, min(96, level))])
+
+    expected = ordered((i, sum(cost(*step) for step in bits_in_context(text, orders))) for i, text in scored)
+    found = ordered(model.score(documents(spark, scored)).select("doc_id", "bits").collect())
+    assert found == [(i, pytest.approx(bits, rel=1e-6)) for i, bits in expected]
+
+
 def test_no_documents(spark):
-    assert score_documents(documents(spark, []), documents(spark, []), SMALL).isEmpty()
+    assert score_documents(documents(spark, []), documents(spark, []), CONTEXTS).isEmpty()

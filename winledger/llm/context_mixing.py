@@ -1,6 +1,6 @@
 """A byte-level language model by logistic context mixing (Mahoney, "Adaptive Weighing of Context Models", 2005).
 
-Every bit of a text is predicted from several hashed contexts: the last few bytes, and the word so
+Every bit of a text is predicted from several contexts: the last few bytes, and the word so
 far. A mixer adds up those predictions as log odds, with weights that are selected by the bit's place
 in its byte and word. An adaptive probability map, chosen by the previous byte, refines the sum.
 
@@ -11,25 +11,34 @@ in the model, so a document's score does not depend on which others are scored w
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from winledger.llm.batches import GOLDEN, SPACE, Words, eight_bytes, portions
+from winledger.llm.batches import SPACE, Words, eight_bytes, offsets_of, portions
 from winledger.llm.columns import document_id, text_bytes
+from winledger.llm.context_counts import (
+    PARCELS,
+    STORED_UNIT,
+    ContextCounts,
+    Predictions,
+    grams_in,
+    parcels,
+    segment_count,
+    tally,
+)
 from winledger.llm.vector_sums import SEGMENT_CELLS, SEGMENTS, segments_of, summed, unpacked
-from winledger.storage.scratch import ScratchTable
+from winledger.operators.frames import union_all
+from winledger.storage.scratch import ScratchTable, materialize
 
 _END = ord("\n")
 _GATES = 8
-# Log odds are stored in sixteenths. The mixer's output is cut into eighths, up to 12 either way.
-_STORED_UNIT = 1 / 16
+# The mixer's output is cut into eighths, up to 12 either way.
 _LEVELS_PER_UNIT, _TOP_LEVEL = 8, 96
 _LEVEL_PROBABILITY = (1 / (1 + np.exp(-np.arange(-_TOP_LEVEL, _TOP_LEVEL + 1) / _LEVELS_PER_UNIT))).astype(np.float32)
 _MAP_SHAPE = (256, 8, len(_LEVEL_PROBABILITY))
@@ -42,41 +51,32 @@ _WEIGHT_UNIT = 2.0**-16
 
 @dataclass(frozen=True)
 class Contexts:
-    """The last `orders` bytes, up to eight each, and the current word. Each hashes into `2^slot_bits` slots.
-
-    A slot has one cell for each value of the next half byte, which serves all four of its bits.
-    """
+    """The last `orders` bytes, up to eight each, and the current word."""
 
     orders: tuple[int, ...] = (2, 4, 6)
-    slot_bits: int = 18
 
     @property
     def count(self) -> int:
         """The number of predictors."""
         return len(self.orders) + 1
 
-    @property
-    def cells(self) -> int:
-        """The number of cells of all predictors. A model takes four bytes for each."""
-        return self.count << self.slot_bits + 4
-
 
 @dataclass(frozen=True)
 class _Stretch:
-    """Consecutive bytes: each predictor's two cells for them, their gates, and their rows of the map."""
+    """Consecutive bytes: each predictor's log odds for them, their gates, and their rows of the map."""
 
     start: int
-    cells: np.ndarray
+    log_odds: np.ndarray
     gates: np.ndarray
     previous: np.ndarray
 
-    def inputs(self, predictions: np.ndarray) -> np.ndarray:
+    def inputs(self) -> np.ndarray:
         """Per predictor, byte and bit: the stored log odds of the bit that is there."""
-        return predictions.take(self.cells).view(np.int8).astype(np.float32)
+        return self.log_odds[..., None].view(np.int8).astype(np.float32)
 
     def levels(self, inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Per byte and bit: the mixed log odds of the bit that is there, as an index of `_LEVEL_PROBABILITY`."""
-        scaled = (weights * (_STORED_UNIT * _LEVELS_PER_UNIT)).astype(np.float32)
+        scaled = (weights * (STORED_UNIT * _LEVELS_PER_UNIT)).astype(np.float32)
         mixed = (scaled.take(self.gates, axis=1) * inputs).sum(axis=0)
         return (np.rint(mixed).clip(-_TOP_LEVEL, _TOP_LEVEL) + _TOP_LEVEL).astype(np.intp)
 
@@ -87,44 +87,56 @@ class _Stretch:
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """A trained model: the predictors' compressed log odds, the mixer's `weights`, and the refined `bit_costs`."""
+    """A trained model: the `counts` of its contexts, the mixer's `weights`, and the refined `bit_costs`."""
 
     contexts: Contexts
-    predictions: Broadcast
+    counts: ContextCounts
     weights: np.ndarray
     bit_costs: Broadcast
+    shard_bytes: int
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `n_bytes`, its total `bits` and `bits_per_byte`; see `measure`."""
-
-        def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (measured for measured, _ in self.measure(batches))
-
         texts = docs.select(document_id(), text_bytes())
-        scored = texts.mapInArrow(of_batches, "doc_id long, n_bytes long, bits double")
+        scored = self.measure(texts, lambda measured, _: measured, "doc_id long, n_bytes long, bits double")
         return scored.withColumn("bits_per_byte", F.col("bits") / F.col("n_bytes"))
 
-    def measure(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
-        """A task's rows in portions, with `n_bytes` and `bits` in place of `text`, and each portion's words.
+    def measure(
+        self, texts: DataFrame, finish: Callable[[pa.RecordBatch, Words], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """What `finish` makes of each portion of rows, with `n_bytes` and `bits` in place of `text`, and its words.
 
         What is measured is a text's words, with A to Z lowered and one space each, and then an end
-        byte. A null or empty text is the end byte alone.
+        byte. A null or empty text is the end byte alone. The result is stored.
         """
-        log_odds = None
-        for rows in portions(batches, _PORTION_BYTES):
-            log_odds = _inflated(self.predictions.value, self.contexts) if log_odds is None else log_odds
+        contexts, weights, bit_costs = self.contexts, self.weights, self.bit_costs
+
+        def of_portion(rows: pa.RecordBatch, predictions: list[Predictions]) -> pa.RecordBatch:
             words = Words.of(rows["text"], lower=True)
             stream, offsets = _stream(words)
             bits = np.zeros(len(stream))
-            for stretch in _stretches(stream, offsets, self.contexts):
-                levels = stretch.levels(stretch.inputs(log_odds), self.weights)
-                bits[stretch.start :][:_STRETCH_BYTES] = sum(self.bit_costs.value.take(stretch.map_cells(levels)).T)
-            measured = rows.drop_columns("text").append_column("n_bytes", pa.array(np.diff(offsets)))
-            yield measured.append_column("bits", pa.array(np.add.reduceat(bits, offsets[:-1]))), words
+            for stretch in _stretches(stream, offsets, contexts, predictions):
+                levels = stretch.levels(stretch.inputs(), weights)
+                bits[stretch.start :][:_STRETCH_BYTES] = sum(bit_costs.value.take(stretch.map_cells(levels)).T)
+            measured = rows.drop_columns(["text", "shard"]).append_column("n_bytes", pa.array(np.diff(offsets)))
+            return finish(measured.append_column("bits", pa.array(np.add.reduceat(bits, offsets[:-1]))), words)
+
+        def of_shard(shard: pa.Table, answers: pa.Table) -> pa.Table:
+            predictions = _predictions(grams_in(answers), contexts)
+            return pa.Table.from_batches(of_portion(rows, predictions) for rows in _portions(shard))
+
+        def of_wave(wave: range) -> DataFrame:
+            answers = self.counts.answer(_tallies(dealt, wave, contexts, self.counts.segments), len(wave))
+            return materialize(_by_shard(dealt, wave).cogroup(_by_shard(answers, wave)).applyInArrow(of_shard, schema))
+
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        shards = max(_shard_count(texts, self.shard_bytes), cores)
+        dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int"))
+        return union_all([of_wave(wave) for wave in _waves(shards, cores)])
 
 
 def train_mixer(docs: DataFrame, contexts: Contexts = Contexts(), shard_bytes: int = 16 << 20) -> ContextMixer:
-    """Learn from every text. The size of the model is set by `contexts` and not by the corpus.
+    """Learn from every text. Each distinct context has counts of its own, so the model grows with the corpus.
 
     Texts are dealt to shards and ordered by a hash, because online learning needs a shuffled
     order; it also frees the model from the input's partitioning. Without texts, every bit costs one.
@@ -132,27 +144,50 @@ def train_mixer(docs: DataFrame, contexts: Contexts = Contexts(), shard_bytes: i
     if not all(1 <= order <= 8 for order in contexts.orders):
         raise ValueError("a context holds between one and eight bytes")
     texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), text_bytes())
-    shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return segments_of(_count_cells(batches, contexts))
-
-    predictions, held_back = _predictions(summed(texts.select("text").mapInArrow(count, SEGMENTS)))
+    shards = _shard_count(texts, shard_bytes)
+    segments = segment_count(shards)
 
-    def learn(shard: pa.Table) -> pa.Table:
-        lessons = _learn_online(shard.sort_by("draw").to_batches(), contexts, _inflated(held_back.value, contexts))
-        return pa.Table.from_batches(segments_of(lessons))
+    def learn(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        predictions = _predictions(grams_in(answers), contexts)
+        return pa.Table.from_batches(segments_of(_learn_online(shard.sort_by("draw"), contexts, predictions)))
 
-    # Hashing the shard numbers would give some tasks several shards and a third of them none.
-    dealt = texts.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+    dealt = texts.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
     lessons = np.zeros(1 + contexts.count * _GATES * 8 + math.prod(_MAP_SHAPE), np.int64)
-    for segment, packed in summed(dealt.groupBy("shard").applyInArrow(learn, SEGMENTS)).collect():
-        lessons[segment * SEGMENT_CELLS :][:SEGMENT_CELLS] = unpacked(packed)
-    held_back.destroy()
+    with ScratchTable(_tallies(dealt, range(shards), contexts, segments)) as tallies:
+        counts = ContextCounts.of(tallies.rows, segments)
+        for wave in _waves(shards, docs.sparkSession.sparkContext.defaultParallelism):
+            # One use is left out, so that no prediction for the mixer was counted from the very bit it predicts.
+            held_back = counts.answer(_within(tallies.rows, wave), len(wave), left_out=1)
+            learned = _by_shard(dealt, wave).cogroup(_by_shard(held_back, wave)).applyInArrow(learn, SEGMENTS)
+            for segment, packed in summed(learned).collect():
+                lessons[segment * SEGMENT_CELLS :][:SEGMENT_CELLS] += unpacked(packed)
     steps, weight_sums, outcomes = np.split(lessons, [1, -math.prod(_MAP_SHAPE)])
     weights = weight_sums.reshape(-1, _GATES, 8) * _WEIGHT_UNIT / max(steps[0], 1)
     bit_costs = docs.sparkSession.sparkContext.broadcast(_refined_costs(outcomes.reshape(_MAP_SHAPE)))
-    return ContextMixer(contexts, predictions, weights, bit_costs)
+    return ContextMixer(contexts, counts, weights, bit_costs, shard_bytes)
+
+
+def _shard_count(texts: DataFrame, shard_bytes: int) -> int:
+    return math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
+
+
+def _waves(shards: int, cores: int) -> list[range]:
+    """Shards that cannot all run at once go in two jobs, so that the first one's shuffle files can be freed."""
+    size = math.ceil(shards / cores / 2) * cores
+    return [range(first, min(first + size, shards)) for first in range(0, shards, size)]
+
+
+def _within(rows: DataFrame, shards: range) -> DataFrame:
+    return rows.where(F.col("shard").between(shards[0], shards[-1]))
+
+
+def _by_shard(rows: DataFrame, shards: range) -> GroupedData:
+    # Hashing the shard numbers would give some tasks several shards and a third of them none.
+    return _within(rows, shards).repartitionById(len(shards), "shard").groupBy("shard")
+
+
+def _portions(shard: pa.Table) -> Iterator[pa.RecordBatch]:
+    return portions(shard.to_batches(), _PORTION_BYTES)
 
 
 def _stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -161,91 +196,83 @@ def _stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.data, bounds[1:], _END), bounds + np.arange(len(bounds))
 
 
-def _stretches(stream: np.ndarray, offsets: np.ndarray, contexts: Contexts) -> Iterator[_Stretch]:
-    """The stream in pieces that fit a processor's cache. No context reaches back into another text."""
-    history = eight_bytes(np.pad(stream, (8, 0)))[:-1].copy()
+def _streams(shard: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (_stream(Words.of(rows["text"], lower=True)) for rows in _portions(shard))
+
+
+def _history(stream: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The eight bytes before each byte. None reaches back into another text.
+
+    Bytes are renumbered so that zero is the end byte, which no context holds. Padding then never passes for text.
+    """
+    history = eight_bytes(np.pad(stream ^ _END, (8, 0)))[:-1].copy()
     for place in range(8):
         early = (offsets[:-1] + place)[np.diff(offsets) > place]
         history[early] &= ~np.uint64(2 ** (64 - 8 * place) - 1)
+    return history
+
+
+def _gates(stream: np.ndarray) -> np.ndarray:
+    """Each byte's place in its word, as far as the mixer tells places apart."""
     word_starts = np.append(0, np.flatnonzero((stream == SPACE) | (stream == _END)) + 1)
-    in_word = np.arange(len(stream)) - np.repeat(word_starts[:-1], np.diff(word_starts))
+    return np.minimum(np.arange(len(stream)) - np.repeat(word_starts[:-1], np.diff(word_starts)), _GATES - 1)
 
-    shifts = np.array([[64 - 8 * order] for order in contexts.orders], np.uint64)
-    to_slot, table_size = np.uint64(64 - contexts.slot_bits), np.uint64(contexts.cells // contexts.count)
-    tables = np.arange(contexts.count, dtype=np.uint64)[:, None] * table_size
-    for start in range(0, len(stream), _STRETCH_BYTES):
-        here = slice(start, start + _STRETCH_BYTES)
-        before, gates = history[here], np.minimum(in_word[here], _GATES - 1)
-        high, low = (stream[here] >> 4).astype(np.uint64), (stream[here] & 15).astype(np.uint64)
-        hashes = np.vstack([before >> shifts, before >> (56 - 8 * gates).view(np.uint64)]) * GOLDEN
-        cells = np.empty((*hashes.shape, 2), np.uint64)
-        np.add(hashes >> to_slot << 4 | high, tables, out=cells[..., 0])
-        np.add((hashes + (high + 1)) * GOLDEN >> to_slot << 4 | low, tables, out=cells[..., 1])
-        yield _Stretch(start, cells.view(np.intp), gates, (before >> 56).view(np.intp))
 
+def _last_bytes(history: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    return history >> np.asarray(64 - 8 * length, np.int64).view(np.uint64)
 
-def _all_stretches(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> Iterator[_Stretch]:
-    for rows in portions(batches, _PORTION_BYTES):
-        yield from _stretches(*_stream(Words.of(rows["text"], lower=True)), contexts)
 
+def _tally(streams: list[tuple[np.ndarray, np.ndarray]], contexts: Contexts) -> Iterator[np.ndarray]:
+    """The counted grams of the streams, one predictor at a time."""
+    following = np.concatenate([stream for stream, _ in streams])
+    starts = offsets_of([len(stream) for stream, _ in streams])
 
-def _count_cells(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> np.ndarray:
-    """How often each cell is used. The narrow counters are emptied into wide ones before any can overflow."""
-    counts, carried = np.zeros(contexts.cells, np.uint32), None
-    for number, stretch in enumerate(_all_stretches(batches, contexts), 1):
-        np.add.at(counts, stretch.cells.ravel(), np.uint32(1))
-        if number % (2**30 // _STRETCH_BYTES) == 0:
-            carried = counts.astype(np.int64) + (0 if carried is None else carried)
-            counts[:] = 0
-    return counts if carried is None else carried + counts
+    def preceding(order: int | None) -> np.ndarray:
+        values = np.empty(len(following), np.uint64)
+        for start, (stream, offsets) in zip(starts, streams):
+            values[start : start + len(stream)] = _last_bytes(_history(stream, offsets), order or _gates(stream) + 1)
+        return values
 
+    return (tally(predictor, preceding(order), following) for predictor, order in enumerate([*contexts.orders, None]))
 
-def _predictions(counts: DataFrame) -> list[Broadcast]:
-    """Two tables with four log odds in each cell, as compressed segments: for scoring, and for learning.
 
-    The second leaves one use of the cell out, so that the mixer never sees a prediction that
-    was counted from the very bit it predicts.
-    """
+def _tallies(dealt: DataFrame, shards: range, contexts: Contexts, segments: int) -> DataFrame:
+    """The counted grams of each shard, addressed to their segments."""
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for rows in batches for row in rows.to_pylist()):
-            seen = unpacked(row["packed"])
-            whole, held_back = ([zstandard.compress(_log_odds(seen, left_out), 1)] for left_out in (0, 1))
-            yield pa.record_batch({"segment": [row["segment"]], "whole": whole, "held_back": held_back})
+    def of_shard(shard: pa.Table) -> pa.Table:
+        return parcels(shard["shard"][0].as_py(), _tally(list(_streams(shard)), contexts), segments)
 
-    share = counts.sparkSession.sparkContext.broadcast
-    with ScratchTable(counts.mapInArrow(convert, "segment long, whole binary, held_back binary")) as tables:
-        return [share(dict(tables.rows.select("segment", name).toLocalIterator())) for name in ("whole", "held_back")]
+    return _by_shard(dealt, shards).applyInArrow(of_shard, PARCELS)
 
 
-def _inflated(segments: dict[int, bytes], contexts: Contexts) -> np.ndarray:
-    table = np.zeros(contexts.cells, np.uint32)
-    for segment, packed in segments.items():
-        table[segment * SEGMENT_CELLS :][:SEGMENT_CELLS] = np.frombuffer(zstandard.decompress(packed), np.uint32)
-    return table
+def _predictions(answered: np.ndarray, contexts: Contexts) -> list[Predictions]:
+    return [Predictions(answered.compress(answered["predictor"] == number)) for number in range(contexts.count)]
 
 
-def _log_odds(counts: np.ndarray, left_out: int) -> np.ndarray:
-    """For each cell and each of its four bits: the log odds of that bit, given the bits before it."""
-    odds, counts = np.empty((len(counts), 4), np.int8), counts.astype(np.float32)
-    for bit in (3, 2, 1, 0):
-        siblings = counts.reshape(-1, 2)
-        ratio = (np.maximum(siblings - left_out, 0) + 0.25) / (siblings[:, ::-1] + 0.25)
-        odds[:, bit] = np.rint(np.log(ratio) / _STORED_UNIT).clip(-127, 127).repeat(8 >> bit)
-        counts = siblings[:, 0] + siblings[:, 1]
-    return odds
+def _stretches(
+    stream: np.ndarray, offsets: np.ndarray, contexts: Contexts, predictions: list[Predictions]
+) -> Iterator[_Stretch]:
+    """The stream in pieces that fit a processor's cache."""
+    history, gates = _history(stream, offsets), _gates(stream)
+    log_odds = np.empty((contexts.count, len(stream)), np.int64)
+    for predictor, length in enumerate([*contexts.orders, gates + 1]):
+        log_odds[predictor] = predictions[predictor].find(_last_bytes(history, length), stream)
+    for start in range(0, len(stream), _STRETCH_BYTES):
+        here = slice(start, start + _STRETCH_BYTES)
+        yield _Stretch(start, log_odds[:, here], gates[here], (history[here] >> 56 ^ _END).view(np.intp))
 
 
-def _learn_online(batches: Iterable[pa.RecordBatch], contexts: Contexts, predictions: np.ndarray) -> np.ndarray:
+def _learn_online(shard: pa.Table, contexts: Contexts, predictions: list[Predictions]) -> np.ndarray:
     """One pass of AdaGrad. Returns the steps taken, the weights times that, and the map's counts, in a row."""
     weights = np.full((contexts.count, _GATES, 8), 1 / contexts.count)
     squares, outcomes, steps = np.ones_like(weights), np.zeros(math.prod(_MAP_SHAPE), np.int64), 0
-    for steps, stretch in enumerate(_all_stretches(batches, contexts), 1):
-        inputs = stretch.inputs(predictions)
+    stretches = (stretch for stream in _streams(shard) for stretch in _stretches(*stream, contexts, predictions))
+    for steps, stretch in enumerate(stretches, 1):
+        inputs = stretch.inputs()
         levels = stretch.levels(inputs, weights)
         np.add.at(outcomes, stretch.map_cells(levels).ravel(), 1)
         inputs *= (1 - _LEVEL_PROBABILITY).take(levels)
-        gradient = (stretch.gates == np.arange(_GATES)[:, None]).astype(np.float32) @ inputs * _STORED_UNIT
+        gradient = (stretch.gates == np.arange(_GATES)[:, None]).astype(np.float32) @ inputs * STORED_UNIT
         squares += gradient**2
         weights += _LEARNING_RATE * gradient / np.sqrt(squares)
     return np.concatenate([[steps], np.rint(weights.ravel() / _WEIGHT_UNIT).astype(np.int64) * steps, outcomes])

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from winledger.llm.batches import Words, count_pairs, portions
 from winledger.llm.columns import document_id, text_bytes, text_variant
 from winledger.llm.context_mixing import ContextMixer, Contexts, train_mixer
-from winledger.llm.settings import SMALL_BATCHES, setting
+from winledger.llm.settings import FREE_SHUFFLES, SMALL_BATCHES, setting
 from winledger.operators.joins import lookup
-from winledger.storage.scratch import ScratchTable, materialize
+from winledger.storage.scratch import ScratchTable
 
 _PARTIAL_SCORES = (
     "doc_id long, variant int, n_bytes long, bits double, n_words long, n_common long, common_score double, "
@@ -41,12 +41,12 @@ def score_documents(
     A null or empty text is the end token alone. Repeated rows each count in training and each get
     their row. Without training rows no token is known.
     """
-    with setting(docs.sparkSession, *SMALL_BATCHES):
+    with setting(docs.sparkSession, *SMALL_BATCHES), setting(docs.sparkSession, *FREE_SHUFFLES):
         model = train_mixer(training, contexts)
         counts = ScratchTable(word_counts(training), words=F.sum("count"), distinct=F.count("*"))
         common = counts.rows.where(F.col("count") >= _least_common_count(counts.rows, common_words))
-        partial = materialize(_partial_scores(docs, model, common.toArrow()))
-    model.predictions.unpersist()
+        partial = _partial_scores(docs, model, common.toArrow())
+    model.counts.table.discard()
     ends = training.count()
     tokens, distinct = (counts.measures["words"] or 0) + ends, counts.measures["distinct"] + min(ends, 1)
     unknown_score = math.log10(0.5 / (tokens + 0.5 * (distinct + 1)))
@@ -90,12 +90,11 @@ def _partial_scores(docs: DataFrame, model: ContextMixer, common: pa.Table) -> D
     hashed = common.append_column("hash", pa.array(Words.of(common["word"].combine_chunks()).hashes()))
     listed = docs.sparkSession.sparkContext.broadcast(hashed.sort_by("hash"))
 
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for measured, words in model.measure(batches):
-            priced = _price_common_words(words, listed.value)
-            yield pa.record_batch([*measured.columns, *priced.values()], [*measured.column_names, *priced])
+    def with_prices(measured: pa.RecordBatch, words: Words) -> pa.RecordBatch:
+        priced = _price_common_words(words, listed.value)
+        return pa.record_batch([*measured.columns, *priced.values()], [*measured.column_names, *priced])
 
-    return docs.select(document_id(), text_variant(), text_bytes()).mapInArrow(of_batches, _PARTIAL_SCORES)
+    return model.measure(docs.select(document_id(), text_variant(), text_bytes()), with_prices, _PARTIAL_SCORES)
 
 
 def _price_common_words(words: Words, common: pa.Table) -> dict[str, np.ndarray | pa.Array]:
