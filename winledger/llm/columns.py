@@ -12,9 +12,9 @@ SPACE = r"[\x20\x09-\x0D]"
 SLICE_ROWS = 1_000
 
 
-def whole_text() -> Column:
-    """The column `text`, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """A column of text, with null read as empty."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def text_bytes() -> Column:
@@ -29,7 +29,7 @@ def document_id() -> Column:
 
 def text_variant() -> Column:
     """Tells apart rows that share an id but not their text."""
-    return F.hash(whole_text()).alias("variant")
+    return F.xxhash64(whole_text()).alias("variant")
 
 
 def words(text: Column) -> Column:
@@ -74,7 +74,9 @@ def match_rows(docs: DataFrame, verdicts: DataFrame, how: str, once_per: Column
     if once_per is None:
         nested = keyed(docs.select(*columns))
     else:
-        nested = keyed(docs.select(*columns, F.struct(once_per).alias("kind")))
+        nested = keyed(docs.select(*columns, once_per.alias("kind"))).repartition(*key)
+        # Equal hashes do not prove equal texts. The text is added after the shuffle, so that it travels once.
+        nested = nested.withColumn("kind", F.struct("kind", whole_text("document.text")))
         before = F.lag("kind").over(Window.partitionBy(*key).orderBy("kind"))
         nested = nested.withColumn("before", before).where("NOT kind <=> before").drop("kind", "before")
     return nested.join(keyed(verdicts), key, how).drop(*key)

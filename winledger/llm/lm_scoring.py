@@ -22,7 +22,7 @@ from winledger.operators.joins import lookup
 from winledger.storage.scratch import ScratchTable
 
 _PARTIAL_SCORES = (
-    "doc_id long, variant int, n_bytes long, bits double, n_words long, n_common long, common_score double, "
+    "doc_id long, variant long, n_bytes long, bits double, n_words long, n_common long, common_score double, "
     "rare array<struct<word binary, times long>>"
 )
 

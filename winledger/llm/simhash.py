@@ -77,7 +77,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, seed: int = 42) -> Dat
             yield rows.drop_columns("text").append_column("fingerprint", pa.array(prints))
 
     texts = docs.select(document_id(), text_variant(), text_bytes())
-    return texts.mapInArrow(of_batches, "doc_id long, variant int, fingerprint long")
+    return texts.mapInArrow(of_batches, "doc_id long, variant long, fingerprint long")
 
 
 def _fingerprints(words: Words, shingle_words: int, seed: int) -> np.ndarray:

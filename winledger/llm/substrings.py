@@ -32,7 +32,7 @@ _NO_ID = 2**63 - 1
 # How a super-k-mer travels: with its words, as a repeat of the one before, or known to be removed.
 _SPELLED, _AS_BEFORE, _SETTLED = 0, 1, 2
 _HEADER = np.dtype(
-    [("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("windows", "u1"), ("kind", "u1"), ("is_salted", "?")]
+    [("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("windows", "u1"), ("kind", "u1"), ("is_salted", "?")]
 )
 _MOST_WINDOWS = 128
 _PORTION_BYTES = 3 << 20
@@ -95,7 +95,7 @@ def repeated_spans(
     # What is sent where depends on a row's neighbours, so a retried task must see the same order.
     in_order = texts.sortWithinPartitions("doc_id", "variant")
     buckets = in_order.mapInArrow(send, "bucket long, parcel binary").groupBy("bucket")
-    spans = materialize(buckets.applyInArrow(count, "doc_id long, variant int, start int, end int, window binary"))
+    spans = materialize(buckets.applyInArrow(count, "doc_id long, variant long, start int, end int, window binary"))
     undecided = spans.where("window IS NOT NULL")
     least = undecided.groupBy("window").agg(F.min("doc_id").alias("least"))
     later = lookup(undecided, least, ["window"]).where("doc_id > least").drop("least")
