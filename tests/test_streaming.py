@@ -127,3 +127,22 @@ def test_late_bookings_are_listed_once(spark, warehouse):
         job.write_batch(source_frame(spark, BOOKINGS, rows * 2), batch)
     assert rows_of(job.late.read().select("booking_id")) == [(2,)]
     assert rows_of(job.result()) == [(START.date(), 1, 0.0, 1, 0.0)]
+
+
+def test_rep_totals_handle_many_deals_per_state_entry_and_stay_exact(spark, warehouse, empty_dir, tmp_path):
+    def save(change_id, deal, agent, value, days=0, **more):
+        details = {"sales_agent": agent, "deal_stage": "Won", "close_value": str(value), "is_deleted": False, **more}
+        return {"change_id": change_id, "opportunity_id": f"D{deal}", "changed_at": START + timedelta(days), **details}
+
+    def entries_updated(name, saves):
+        write_source(tmp_path / CHANGES / f"{name}.parquet", CHANGES, saves)
+        query = job.writer(stream_source(spark, str(tmp_path / CHANGES), CHANGES)).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query.recentProgress[0].stateOperators[0].numRowsUpdated
+
+    job, huge = RepTotals(warehouse, SalesData(spark, empty_dir).staged("products")), 2**53 + 1
+    assert 0 < entries_updated("first", [save(deal, deal, "Ann", 1) for deal in range(10_000)]) < 2_500
+    moved, deleted = save(10_000, 0, None, huge), save(10_001, 1, "Ann", 1, is_deleted=True)
+    late, repeated = save(10_002, 2, "Bo", 5, days=-1), save(3, 3, "Ann", 1)
+    assert entries_updated("second", [moved, moved, deleted, late, repeated]) == 2
+    assert rows_of(job.result()) == [("ann", 9_998, 0, 0, 9_998, 0, 100.0), (None, 1, 0, 0, huge, 0, 100.0)]

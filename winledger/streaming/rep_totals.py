@@ -4,8 +4,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -16,16 +18,19 @@ from winledger.functions.text import match_key
 from winledger.history.changes import DEAL
 from winledger.layers.fact import enrich
 from winledger.layers.staging import stage_changes
-from winledger.operators.frames import fan_out, named, union_all
+from winledger.operators.frames import named, union_all
 from winledger.storage.scratch import ScratchTable
 from winledger.storage.upserts import KeyedTable
 from winledger.storage.warehouse import STAGING, Warehouse
 from winledger.streaming.batches import LiveResult, for_each_batch
 
 _FIGURES = ("won_deals", "lost_deals", "open_deals", "won_revenue", "open_value")
-_COUNTS = ", ".join(["agent_key string", *[f"{name} bigint" for name in _FIGURES]])
+_MOVES = ", ".join(["agent_key string", *[f"{name} bigint" for name in _FIGURES], "sign tinyint"])
 _DEALS = "(won_deals + lost_deals + open_deals)"
 _WIN_RATE = f"double(round(try_divide(CAST(won_deals AS decimal(20, 0)) * 100, {_DEALS}), 1)) AS win_rate_pct"
+# A checkpoint finds its deals only under the number of buckets that it was started with.
+_BUCKETS = 2048
+_LEAST = -(2**63)
 
 
 class RepTotals:
@@ -45,19 +50,17 @@ class RepTotals:
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """The job over the raw change feed."""
         priced = enrich(stage_changes(feed), "products", self._products)
-        saves = priced.select(*DEAL, F.unix_micros("changed_at").alias("saved_at"), "change_id", _counts())
+        saves = priced.select(*DEAL, F.unix_micros("changed_at").alias("saved_at"), "change_id", *_counts())
+        saves = saves.fillna(_LEAST, ["saved_at", "change_id"]).fillna(0, _FIGURES)
         return for_each_batch(_replacements(saves), self._warehouse, "rep_totals", self.write_batch, self.shown)
 
     def write_batch(self, replacements: DataFrame, batch: int) -> None:
-        """Move the totals by what a batch's deals count `after` it, less what they counted `before`.
+        """Move the totals by what a batch's deals count after it, less what they counted before.
 
         A retry starts from the same state and finds the same moves, which the totals may have already.
         """
-        signs = {"after": 1, "before": -1}
-        sides = replacements.select(fan_out({"sign": F.lit(sign), "json": F.col(side)} for side, sign in signs.items()))
-        steps = sides.where("json IS NOT NULL").withColumn("counts", F.from_json("json", _COUNTS)).selectExpr(
-            "counts.agent_key", *[f"sign * counts.{name} AS {name}" for name in _FIGURES]
-        )
+        signed = [f"sign * {name} AS {name}" for name in _FIGURES]
+        steps = replacements.where(f"{_DEALS} > 0").selectExpr("agent_key", *signed)
         with ScratchTable(_summed(steps)) as moves:
             if not self.totals.table.has_batch(batch):
                 self.totals.create(moves.rows.schema)
@@ -70,36 +73,58 @@ class RepTotals:
 
 
 def _replacements(saves: DataFrame) -> DataFrame:
-    """Per batch: `before` and `after` for each deal whose newest save changes what it counts for."""
-    sides = pd.Index(["before", "after"])
+    """Per batch: the counts of each deal's newest save with `sign` 1, and of the save that it replaces with -1.
 
-    def newest_per_deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame.sort_values(["saved_at", "change_id"]).drop_duplicates("opportunity_id", keep="last")
-
-    def replace(_deal: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = (row[1:] for frame in frames for row in frame.to_numpy().tolist())
-        newest, known = tuple(max(rows, key=lambda row: row[:2])), state.getOption
-        if known is None or newest[:2] > known[:2]:
-            state.update(newest)
-            if (before := known and known[2]) != newest[2]:
-                yield pd.DataFrame(np.array([[before, newest[2]]], object), columns=sides)
+    A call into Python costs about a millisecond, so the state is kept per bucket of deals and not per deal.
+    """
+    schema = to_arrow_schema(saves.schema)
+
+    def newest_per_deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(_is_newest(pa.table(batch))) for batch in batches)
+
+    def replace(_bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else schema.empty_table()
+        arrived = (pa.table([frame[name].to_numpy() for name in schema.names], schema=schema) for frame in frames)
+        rivals = pa.concat_tables([known, *arrived]).combine_chunks()
+        is_newest = _is_newest(rivals)
+        signs = is_newest.astype(np.int8)
+        signs[: len(known)] -= 1
+        if len(moved := np.flatnonzero(signs)):
+            state.update((_serialized(rivals.filter(is_newest)),))
+            counts = {name: rivals[name].take(moved).to_numpy() for name in ("agent_key", *_FIGURES)}
+            yield pd.DataFrame({**counts, "sign": signs[moved]})
 
     # Thinning each task's rows first keeps a deal with very many saves from swamping its partition.
-    deals = saves.mapInPandas(newest_per_deal, saves.schema).groupBy(*DEAL)
-    remembered = saves.drop(*DEAL).schema
-    return deals.applyInPandasWithState(
-        replace, "before string, after string", remembered, "append", GroupStateTimeout.NoTimeout
-    )
+    thinned = saves.mapInArrow(newest_per_deal, saves.schema)
+    buckets = thinned.withColumn("bucket", F.pmod(F.xxhash64(*DEAL), F.lit(_BUCKETS))).groupBy("bucket")
+    return buckets.applyInPandasWithState(replace, _MOVES, "saves binary", "append", GroupStateTimeout.NoTimeout)
+
+
+def _is_newest(saves: pa.Table) -> np.ndarray:
+    """Flags for each deal's newest save; among copies of it, for the first."""
+    deals = saves["opportunity_id"].combine_chunks().dictionary_encode()
+    codes, rows = deals.indices.to_numpy(), np.arange(len(saves))
+    for order in (saves["saved_at"].to_numpy(), saves["change_id"].to_numpy(), -rows):
+        greatest = np.full(len(deals.dictionary), _LEAST)
+        np.maximum.at(greatest, codes[rows], order[rows])
+        rows = rows[order[rows] == greatest[codes[rows]]]
+    return np.bincount(rows, minlength=len(saves)) > 0
+
+
+def _serialized(saves: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, saves.schema, options=options) as writer:
+        writer.write_table(saves)
+    return sink.getvalue().to_pybytes()
 
 
 def _summed(steps: DataFrame) -> DataFrame:
     return steps.groupBy("agent_key").agg(*totals(*_FIGURES))
 
 
-def _counts() -> Column:
-    """What a deal adds to whose totals after a change, as JSON; null once it is deleted."""
-    figures = named(
+def _counts() -> list[Column]:
+    """What a deal adds to whose totals after a change; nulls once it is deleted."""
+    figures = dict(
         agent_key=match_key("sales_agent"),
         won_deals=F.col("is_won").cast("bigint"),
         lost_deals=F.col("is_lost").cast("bigint"),
@@ -107,4 +132,4 @@ def _counts() -> Column:
         won_revenue=if_won("close_value"),
         open_value=F.when(is_open(), F.col("list_price")),
     )
-    return F.when(~F.col("is_deleted"), F.to_json(F.struct(*figures))).alias("counts")
+    return [F.when(~F.col("is_deleted"), value).alias(name) for name, value in figures.items()]
