@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import pytest
+
 from tests.awkward_data import START
 from tests.support import assert_same, rows_of, run_sql, source_frame, stopping_before
 from winledger.dataset import ANALYTICS_TABLES, SalesData
@@ -15,6 +17,7 @@ from winledger.plans.quarters import LiveQuarters, merge_into_analytics
 from winledger.plans.refresh import rebuild, stale_tables
 from winledger.reports.queries import win_rate_trend
 from winledger.sources.schemas import EXPORTS
+from winledger.storage.tables import Table
 from winledger.storage.upserts import KeyedTable
 from winledger.storage.warehouse import ANALYTICS, RAW, STAGING
 
@@ -106,3 +109,35 @@ def test_reports_and_sql_are_current_after_each_refresh_and_merge(spark, warehou
     expect([100.0], 5000)
     merge("10", change_id=2, is_deleted=True)
     expect([], None)
+
+
+@pytest.mark.parametrize("filter_words, most_shuffled", [(1_000, 3_000), (1, 40_000)])
+def test_unchanged_rows_are_kept_and_only_a_full_filter_shuffles_them(
+    spark, warehouse, empty_dir, configure, monkeypatch, filter_words, most_shuffled
+):
+    def won(count, value):
+        details = {"deal_stage": "Won", "close_date": "2024-01-05", "close_value": value, "changed_at": START}
+        return [{"opportunity_id": f"D{n}", "change_id": n, "is_deleted": False, **details} for n in range(count)]
+
+    def shuffled_rows(plan):
+        own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        below = sum(shuffled_rows(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    def recording(rows, *arguments, **marks):
+        rows.collect()
+        shuffled.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return Table.draft_parts(quarters.fact_table, rows, *arguments, **marks)
+
+    dimensions, shuffled = SalesData(spark, empty_dir).dimensions(), []
+    publish_fact(warehouse, stage("opportunities", source_frame(spark, "opportunities", won(10_000, "1"))), dimensions)
+    quarters = LiveQuarters(warehouse, dimensions)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("winledger.operators.joins._MOST_WORDS", filter_words)
+    monkeypatch.setattr(quarters.fact_table, "draft_parts", recording)
+    quarters.apply(stage_changes(source_frame(spark, "opportunity_changes", won(400, "2"))))
+
+    values = warehouse.read(ANALYTICS, "sales_fact").select("opportunity_id", "close_value")
+    assert rows_of(values) == sorted((f"D{n}", 2 if n < 400 else 1) for n in range(10_000))
+    assert 0 < shuffled[0] < most_shuffled

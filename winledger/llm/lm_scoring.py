@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from winledger.llm.batches import Words, count_pairs, portions
 from winledger.llm.columns import document_id, text_bytes, text_variant
 from winledger.llm.context_mixing import ContextMixer, Contexts, train_mixer
-from winledger.llm.settings import FREE_SHUFFLES, SMALL_BATCHES, setting
+from winledger.llm.settings import FREE_SHUFFLES, SMALL_BATCHES
 from winledger.operators.joins import lookup
+from winledger.session import setting
 from winledger.storage.scratch import ScratchTable
 
 _PARTIAL_SCORES = (

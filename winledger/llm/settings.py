@@ -1,8 +1,5 @@
 """Session settings that an operator needs while its own jobs run."""
 
-import contextlib
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 # For tasks that hold a model: each batch of text is buffered several times over on its way to them.
@@ -23,14 +20,3 @@ def retry_stalled_tasks(spark: SparkSession, idle_seconds: int = 120) -> None:
     if spark.conf.get(IDLE_SECONDS, None) is None:
         spark.conf.set(IDLE_SECONDS, f"{idle_seconds}s")
         spark.conf.set(END_IDLE_WORKERS, "true")
-
-
-@contextlib.contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting inside the block, and restore it afterwards."""
-    earlier = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, earlier)

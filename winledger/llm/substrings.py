@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from winledger.llm.batches import GOLDEN, SPACE, Words, offsets_of, portions, ranges, run_starts, scramble, unpack
 from winledger.llm.columns import document_id, match_rows, text_bytes, text_variant, word_count, word_ranges
-from winledger.llm.settings import FREE_SHUFFLES, setting
+from winledger.llm.settings import FREE_SHUFFLES
 from winledger.operators.joins import lookup
+from winledger.session import setting
 from winledger.storage.scratch import ScratchTable, materialize, temporaries
 
 _NO_ID = 2**63 - 1

@@ -1,10 +1,16 @@
 """Many-to-one joins that survive a hot key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from winledger.storage.scratch import materialize
+
+_KEYS_PER_WORD = 4
+_MOST_WORDS = 2**21
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -23,3 +29,31 @@ def lookup(
     theirs = {key: f"looked_up_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+class KeyFilter:
+    """A Bloom filter of a table with `count` keys, so that rows which cannot match need not be shuffled.
+
+    It is broadcast, so its size is bounded. Further keys only make more rows `possible`.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], count: int) -> None:
+        words = min(max(math.ceil(count / _KEYS_PER_WORD), 1), _MOST_WORDS)
+        hashed = "xxhash64(" + ", ".join(f"`{key}`" for key in keys) + ")"
+        self._word = F.expr(f"pmod({hashed} >> 24, {words})")
+        self._bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12, 18)))
+        filled = table.groupBy(self._word.alias("filter_word")).agg(F.bit_or(self._bits).alias("filter_bits"))
+        self._words = F.broadcast(materialize(filled))
+
+    def possible(self, rows: DataFrame) -> DataFrame:
+        """All rows whose key is in the table, and a few others."""
+        return self._judged(rows, True)
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not `possible`."""
+        return self._judged(rows, False)
+
+    def _judged(self, rows: DataFrame, verdict: bool) -> DataFrame:
+        has_bits = F.col("filter_bits").bitwiseAND(self._bits).eqNullSafe(self._bits)
+        joined = rows.join(self._words, self._word == F.col("filter_word"), "left")
+        return joined.where(has_bits == verdict).drop(*self._words.columns)

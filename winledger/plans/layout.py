@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.quality import QualityError
+from winledger.session import setting
 from winledger.storage.tables import Table, Version
 
 BUCKET_ROWS_SETTING = "spark.winledger.dealsPerBucket"
 _DEFAULT_BUCKET_ROWS = 20_000_000
+# With a file open for each of its parts, a task need not sort and spill its rows before writing them.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "64")
 
 
 def draft_fact(table: Table, fact: DataFrame, deals: DataFrame, **marks: Any) -> Version:
@@ -21,16 +24,21 @@ def draft_fact(table: Table, fact: DataFrame, deals: DataFrame, **marks: Any) ->
     expected = deals.count()
     bucket_rows = int(table.spark.conf.get(BUCKET_ROWS_SETTING, str(_DEFAULT_BUCKET_ROWS)))
     buckets = max(math.ceil(expected / bucket_rows), 1)
-    draft = draft_fact_parts(table, fact, list(table.current().parts), buckets=buckets, **marks)
+    draft = draft_fact_parts(table, gathered(fact, buckets), list(table.current().parts), buckets=buckets, **marks)
     if (found := table.read(draft).count()) != expected:
         raise QualityError(f"sales_fact: expected {expected} rows but found {found}")
     return draft
 
 
+def gathered(rows: DataFrame, buckets: int) -> DataFrame:
+    """Fact rows, shuffled so that each part gets few files, yet a large one many tasks."""
+    return rows.withColumn("part", fact_part(buckets)).hint("rebalance", "part").drop("part")
+
+
 def draft_fact_parts(table: Table, rows: DataFrame, replaced: list[str], **marks: Any) -> Version:
-    """Write fact rows in place of some parts. Each part gets few files, yet a large one many tasks."""
-    gathered = rows.withColumn("part", fact_part(marks["buckets"])).hint("rebalance", "part")
-    return table.draft_parts(gathered.drop("part"), fact_part(marks["buckets"]), replaced, **marks)
+    """Write fact rows in place of some parts, each from the task that holds it."""
+    with setting(rows.sparkSession, *_OPEN_FILES):
+        return table.draft_parts(rows, fact_part(marks["buckets"]), replaced, **marks)
 
 
 def draft_by_quarter(table: Table, rows: DataFrame, _source: DataFrame, **marks: Any) -> Version:

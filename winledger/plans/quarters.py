@@ -8,14 +8,15 @@ all merges, and that memory with them.
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.dataset import StoredSalesData
 from winledger.history.changes import CHANGE_ORDER, DEAL
 from winledger.layers.aggregates import quarterly_metrics
 from winledger.layers.fact import resolved, sales_fact
-from winledger.operators.joins import lookup
+from winledger.operators.frames import union_all
+from winledger.operators.joins import KeyFilter, lookup
 from winledger.plans import layout
 from winledger.plans.merging import CHANGE_COLUMNS, accepted_changes
 from winledger.plans.publishing import FACT
@@ -60,15 +61,18 @@ class LiveQuarters:
         fact = self.fact_table.current()
         marks = {"merged_onto": fact.number, **fact.marks}
         bucket = layout.bucket_part(marks["buckets"])
-        buckets = changes.agg(F.collect_set(bucket)).first()[0]
+        buckets, earliest = changes.agg(F.collect_set(bucket), F.min(_saved_at())).first()
         if self._merged.current().marks.get("merged_onto") != marks["merged_onto"]:
             self._merged.replace(changes.select(*DEAL, *CHANGE_ORDER).limit(0), merged_onto=marks["merged_onto"])
 
         known = self._merged.read(parts=buckets)
+        # What is older than the whole batch outranks none of it.
+        rivals = known.where(_saved_at() >= earliest)
         own_columns = [name for name in changes.columns if name in (*fact.schema.names, *CHANGE_COLUMNS)]
-        with ScratchTable(accepted_changes(known, changes.select(*own_columns)), deals=F.count("*")) as accepted:
+        newer = accepted_changes(rivals, changes.select(*own_columns))
+        with temporaries(), ScratchTable(newer, deals=F.count("*")) as accepted:
             if accepted.measures["deals"]:
-                self._warehouse.publish(ANALYTICS, FACT, self._draft_fact(fact, accepted.rows, buckets, marks))
+                self._warehouse.publish(ANALYTICS, FACT, self._draft_fact(fact, accepted, buckets, marks))
                 remembered = _replacing(known, accepted.rows, accepted.rows.select(*known.columns))
                 self._merged.replace_parts(remembered, bucket, buckets, merged_onto=marks["merged_onto"])
         self.update_metrics()
@@ -90,15 +94,30 @@ class LiveQuarters:
         draft = self.metrics_table.draft_parts(rows, layout.quarter_part(), replaced, **marks)
         self._warehouse.publish(ANALYTICS, METRICS, draft)
 
-    def _draft_fact(self, fact: Version, accepted: DataFrame, buckets: list[str], marks: dict) -> Version:
-        nearby = [part for part in fact.parts if layout.bucket_and_quarter(part)[0] in buckets]
-        leaving = lookup(self.fact_table.read(fact, nearby), accepted.select(*DEAL), DEAL, "left_semi")
-        staying = accepted.where("NOT is_deleted")
+    def _draft_fact(self, fact: Version, accepted: ScratchTable, buckets: list[str], marks: dict) -> Version:
+        """Rewrite the touched parts. Their unchanged rows go from file to file, so shuffles follow the batch."""
+        changed = KeyFilter(accepted.rows, DEAL, accepted.measures["deals"])
+        staying = accepted.rows.where("NOT is_deleted")
         part = layout.fact_part(marks["buckets"]).alias("part")
-        touched = leaving.select(part).union(sales_fact(staying, {}).select(part)).agg(F.collect_set("part")).first()[0]
-        entering = self._warehouse.stamped(sales_fact(staying, self._dimensions)).select(*fact.schema.names)
-        rows = _replacing(self.fact_table.read(fact, touched), accepted, entering)
-        return layout.draft_fact_parts(self.fact_table, rows, touched, **marks)
+        nearby = [name for name in fact.parts if layout.bucket_and_quarter(name)[0] in buckets]
+        suspects = changed.possible(self.fact_table.read(fact, nearby)).select(*DEAL, part)
+        # A changed deal is noted by its part, and one that the filter let through in error by its id.
+        verdicts = lookup(suspects, accepted.rows.selectExpr(*DEAL, "true AS leaves"), DEAL).selectExpr(
+            "if(leaves, part, NULL) AS part", "if(leaves, NULL, opportunity_id) AS opportunity_id"
+        )
+        notes = union_all([verdicts, sales_fact(staying, {}).select(part)]).distinct()
+        with ScratchTable(notes, touched=F.collect_set("part")) as noted:
+            touched, spared = noted.measures["touched"], noted.rows.where("part IS NULL").select(*DEAL)
+            stored = self.fact_table.read(fact, touched)
+            cleared = lookup(changed.possible(stored), spared, DEAL, "inner", nulls_match=True)
+            entering = self._warehouse.stamped(sales_fact(staying, self._dimensions)).select(*fact.schema.names)
+            rows = changed.ruled_out(stored).union(layout.gathered(cleared.union(entering), marks["buckets"]))
+            return layout.draft_fact_parts(self.fact_table, rows, touched, **marks)
+
+
+def _saved_at() -> Column:
+    """The time of a save as a number; a save without one comes first."""
+    return F.coalesce(F.unix_micros("changed_at"), F.lit(-(2**63)))
 
 
 def _replacing(stored: DataFrame, deals: DataFrame, new_rows: DataFrame) -> DataFrame:
