@@ -20,6 +20,7 @@ from winledger.operators.ordering import SLICE_ROWS_SETTING, OrderedGroups
 from winledger.plans.layout import BUCKET_ROWS_SETTING
 from winledger.plans.publishing import publish_fact
 from winledger.plans.quarters import LiveQuarters
+from winledger.reports.regions import org_drilldown
 from winledger.sources.parquet import stream_source
 from winledger.sources.schemas import SCHEMAS
 from winledger.storage.tables import Table
@@ -112,6 +113,15 @@ def test_reconciliation_joins_the_fact_once_and_the_drilldown_sums_before_it_exp
     assert drilled.count("FileScan") == 2 and "HashAggregate" in drilled.partition("Expand")[2]
 
 
+@pytest.mark.parametrize("deals", [5_000_000, 50_000_000])
+def test_a_task_of_the_drilldown_expands_a_bounded_number_of_deals(spark, deals):
+    names = ["regional_office", "manager", "sales_agent", "account", "deal_close_quarter"]
+    fact = spark.range(deals).selectExpr("id AS close_value", "true AS is_won", *[f"hex(id) AS {n}" for n in names])
+    below_expansion = org_drilldown(fact)._jdf.queryExecution().executedPlan().toString().partition("Expand")[2]
+    tasks, origin = re.search(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", below_expansion).groups()
+    assert deals / int(tasks) <= 100_000 and origin == "REPARTITION_BY_NUM"
+
+
 @pytest.fixture
 def rows_read(monkeypatch):
     """Runs an action, and gives the rows in the files of stored tables that it opens."""

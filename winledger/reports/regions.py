@@ -3,6 +3,7 @@
 The windows here run over aggregates that have one row per office and calendar period.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,7 @@ from winledger.layers.fact import enrich
 from winledger.operators.frames import named
 
 _OFFICE_RATES = ["deal_close_quarter", "regional_office", "total_deals", "win_rate_pct"]
+_DEALS_PER_TASK = 100_000
 
 
 def win_rate_by_manager(fact: DataFrame) -> DataFrame:
@@ -137,6 +139,7 @@ def org_drilldown(fact: DataFrame) -> DataFrame:
     """Totals for the company and each office, manager and rep, per close quarter and for all time.
 
     Deals are summed per rep, quarter and account before they are repeated for the eight levels.
+    A task holds all its repeated rows at once, so the number of tasks follows the number of deals.
     Distinct accounts are exact. Spark spreads them over tasks by account, also at company level.
     """
     levels = {"company": None, "office": "regional_office", "manager": "manager", "rep": "sales_agent"}
@@ -146,6 +149,8 @@ def org_drilldown(fact: DataFrame) -> DataFrame:
         F.coalesce("deal_close_quarter", F.lit("undated")).alias("quarter"),
         filled_key("account").alias("account_key"),
     ).agg(*named(deals=metrics.deal_count(), wins=metrics.won_count(), revenue=metrics.won_revenue()))
+    tasks = max(math.ceil(fact.count() / _DEALS_PER_TASK), fact.sparkSession.sparkContext.defaultParallelism)
+    deals = deals.repartition(tasks, *path, "account_key")
     sets = [path[:depth] + period for depth in range(len(levels)) for period in ([], ["quarter"])]
     depth = len(path) - F.bit_count(F.shiftright(F.grouping_id(), 1))
     totals = deals.groupingSets(sets, *path, "quarter").agg(
