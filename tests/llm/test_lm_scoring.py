@@ -2,10 +2,12 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, lower_ascii, odd_texts, ordered, prose, words_of
@@ -113,5 +115,22 @@ def test_scores_equal_those_of_plainly_counted_contexts(spark, rows, orders, sha
     assert found == [(i, pytest.approx(bits, rel=1e-6)) for i, bits in expected]
 
 
+def test_counting_a_larger_shard_takes_no_more_memory_and_stays_exact(rows):
+    def counted(copies):
+        texts = [text.encode() for _, text in rows] * copies
+        shard = pa.table({"shard": [0] * len(texts), "text": texts})
+        tracemalloc.start()
+        try:
+            parcels = context_mixing._shard_tally(shard, CONTEXTS, 4)
+            return tracemalloc.get_traced_memory()[1], context_counts.grams_in(parcels)
+        finally:
+            tracemalloc.stop()
+
+    copies = math.ceil(4e6 / sum(len(text) for _, text in rows))
+    (_, expected), (small, _), (large, found) = map(counted, (1, copies, 4 * copies))
+    expected["value"] *= 4 * copies
+    assert np.array_equal(found, expected) and large < 1.5 * small
+
+
 def test_no_documents(spark):
     assert score_documents(documents(spark, []), documents(spark, []), CONTEXTS).isEmpty()

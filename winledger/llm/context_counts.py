@@ -119,14 +119,15 @@ def tally(predictor: int, contexts: np.ndarray, following: np.ndarray) -> np.nda
 
 
 def parcels(shard: int, tallies: Iterable[np.ndarray], segments: int) -> pa.Table:
-    """A shard's grams, in one compressed parcel per segment."""
+    """A shard's grams, in one compressed parcel per segment. Counts of one gram in several tallies are added."""
     pieces = []
     for grams in tallies:
         pa.default_memory_pool().release_unused()
         routes = ((scramble(grams["context"]) >> 32) * segments >> 32).astype(np.min_scalar_type(segments))
         ends = np.cumsum(np.bincount(routes, minlength=segments))
         pieces.append(np.split(grams.take(np.argsort(routes, kind="stable")), ends[:-1]))
-    packed = {segment: _packed(grams) for segment, grams in enumerate(map(_joined, zip(*pieces))) if len(grams)}
+    routed = enumerate(map(_joined, zip(*pieces)))
+    packed = {segment: _packed(_merged(grams)[0]) for segment, grams in routed if len(grams)}
     addresses = {"shard": np.full(len(packed), shard, np.int32), "segment": np.array(list(packed), np.int32)}
     return pa.table({**addresses, "parcel": list(packed.values())})
 

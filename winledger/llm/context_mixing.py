@@ -44,6 +44,8 @@ _LEVEL_PROBABILITY = (1 / (1 + np.exp(-np.arange(-_TOP_LEVEL, _TOP_LEVEL + 1) /
 _MAP_SHAPE = (256, 8, len(_LEVEL_PROBABILITY))
 _MAP_ROWS = np.arange(256 * 8).reshape(256, 8) * _MAP_SHAPE[2]
 _PORTION_BYTES, _STRETCH_BYTES = 1 << 18, 1 << 12
+# Counting needs about twenty bytes for each byte of text, so a shard is counted in blocks.
+_BLOCK_BYTES = 3 << 20
 _LEARNING_RATE = 0.05
 # Weights are summed as whole multiples of this, so that the order of summing cannot matter.
 _WEIGHT_UNIT = 2.0**-16
@@ -236,13 +238,15 @@ def _tally(streams: list[tuple[np.ndarray, np.ndarray]], contexts: Contexts) ->
     return (tally(predictor, preceding(order), following) for predictor, order in enumerate([*contexts.orders, None]))
 
 
-def _tallies(dealt: DataFrame, shards: range, contexts: Contexts, segments: int) -> DataFrame:
-    """The counted grams of each shard, addressed to their segments."""
+def _shard_tally(shard: pa.Table, contexts: Contexts, segments: int) -> pa.Table:
+    """The counted grams of one shard, addressed to their segments."""
+    blocks = (list(_streams(pa.table(block))) for block in portions(shard.to_batches(), _BLOCK_BYTES))
+    tallies = (grams for block in blocks for grams in _tally(block, contexts))
+    return parcels(shard["shard"][0].as_py(), tallies, segments)
 
-    def of_shard(shard: pa.Table) -> pa.Table:
-        return parcels(shard["shard"][0].as_py(), _tally(list(_streams(shard)), contexts), segments)
 
-    return _by_shard(dealt, shards).applyInArrow(of_shard, PARCELS)
+def _tallies(dealt: DataFrame, shards: range, contexts: Contexts, segments: int) -> DataFrame:
+    return _by_shard(dealt, shards).applyInArrow(lambda shard: _shard_tally(shard, contexts, segments), PARCELS)
 
 
 def _predictions(answered: np.ndarray, contexts: Contexts) -> list[Predictions]:
