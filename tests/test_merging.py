@@ -10,7 +10,7 @@ from winledger.dataset import ANALYTICS_TABLES, SalesData
 from winledger.definitions import sql_definition
 from winledger.history.changes import DEAL
 from winledger.layers.staging import stage, stage_changes
-from winledger.plans import merging
+from winledger.plans import layout, merging
 from winledger.plans.layout import BUCKET_ROWS_SETTING
 from winledger.plans.publishing import publish_fact
 from winledger.plans.quarters import LiveQuarters, merge_into_analytics
@@ -141,3 +141,29 @@ def test_unchanged_rows_are_kept_and_only_a_full_filter_shuffles_them(
     values = warehouse.read(ANALYTICS, "sales_fact").select("opportunity_id", "close_value")
     assert rows_of(values) == sorted((f"D{n}", 2 if n < 400 else 1) for n in range(10_000))
     assert 0 < shuffled[0] < most_shuffled
+
+
+@pytest.mark.parametrize("spared_bytes, scans", [(1 << 20, 1), (0, 2)])
+def test_a_fact_of_one_bucket_is_not_regrouped_and_few_false_hits_need_no_second_scan(
+    spark, warehouse, empty_dir, monkeypatch, spared_bytes, scans
+):
+    def won(count, value):
+        details = {"deal_stage": "Won", "close_date": "2024-01-05", "close_value": value, "changed_at": START}
+        return [{"opportunity_id": f"D{n}", "change_id": n, "is_deleted": False, **details} for n in range(count)]
+
+    def recording(table, rows, *arguments, **marks):
+        plans.append(rows._jdf.queryExecution().optimizedPlan())
+        return draft(table, rows, *arguments, **marks)
+
+    dimensions, plans, draft = SalesData(spark, empty_dir).dimensions(), [], layout.draft_fact_parts
+    monkeypatch.setattr(layout, "draft_fact_parts", recording)
+    monkeypatch.setattr("winledger.operators.joins._MOST_WORDS", 2)
+    monkeypatch.setattr("winledger.plans.quarters._MOST_SPARED_BYTES", spared_bytes)
+    publish_fact(warehouse, stage("opportunities", source_frame(spark, "opportunities", won(500, "1"))), dimensions)
+    LiveQuarters(warehouse, dimensions).apply(stage_changes(source_frame(spark, "opportunity_changes", won(50, "2"))))
+
+    values = warehouse.read(ANALYTICS, "sales_fact").select("opportunity_id", "close_value")
+    assert rows_of(values) == sorted((f"D{n}", 2 if n < 50 else 1) for n in range(500))
+    assert not any("Rebalance" in plan.toString() for plan in plans)
+    leaves = plans[1].collectLeaves()
+    assert sum("loaded_at" in leaves.apply(number).schema().toDDL() for number in range(leaves.size())) == scans

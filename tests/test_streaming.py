@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 
 from tests.awkward_data import START, awkward_tables
@@ -26,7 +27,7 @@ from winledger.streaming.bookings import DailyBookings
 from winledger.streaming.deals import CurrentDeals, FactChanges
 from winledger.streaming.exports import ExportStaging
 from winledger.streaming.matching import WinBookingMatch
-from winledger.streaming.rep_totals import RepTotals
+from winledger.streaming.rep_totals import RepTotals, _thinned
 
 TABLES = awkward_tables()
 CHANGES, BOOKINGS = "opportunity_changes", "bookings"
@@ -129,6 +130,13 @@ def test_late_bookings_are_listed_once(spark, warehouse):
     assert rows_of(job.result()) == [(START.date(), 1, 0.0, 1, 0.0)]
 
 
+@pytest.mark.parametrize("limit, kept", [(1 << 20, [4, 5]), (1, [0, 1, 2, 3, 4, 5])])
+def test_a_task_drops_replaced_saves_across_batches_in_bounded_memory(monkeypatch, limit, kept):
+    monkeypatch.setattr("winledger.streaming.rep_totals._THINNED_BYTES", limit)
+    saves = [{"opportunity_id": ["A", "B"], "saved_at": [n, n], "change_id": [2 * n, 2 * n + 1]} for n in range(3)]
+    assert pa.Table.from_batches(_thinned(map(pa.record_batch, saves)))["change_id"].to_pylist() == kept
+
+
 def test_rep_totals_handle_many_deals_per_state_entry_and_stay_exact(spark, warehouse, empty_dir, tmp_path):
     def save(change_id, deal, agent, value, days=0, **more):
         details = {"sales_agent": agent, "deal_stage": "Won", "close_value": str(value), "is_deleted": False, **more}

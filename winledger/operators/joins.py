@@ -47,13 +47,13 @@ class KeyFilter:
 
     def possible(self, rows: DataFrame) -> DataFrame:
         """All rows whose key is in the table, and a few others."""
-        return self._judged(rows, True)
+        return self._judged(rows).where("is_possible").drop("is_possible")
 
-    def ruled_out(self, rows: DataFrame) -> DataFrame:
-        """The rows that are not `possible`."""
-        return self._judged(rows, False)
+    def ruled_out(self, rows: DataFrame, also: str = "false") -> DataFrame:
+        """The rows that are not `possible`, and `also` those that meet this condition."""
+        return self._judged(rows).where(f"NOT is_possible OR ({also})").drop("is_possible")
 
-    def _judged(self, rows: DataFrame, verdict: bool) -> DataFrame:
+    def _judged(self, rows: DataFrame) -> DataFrame:
         has_bits = F.col("filter_bits").bitwiseAND(self._bits).eqNullSafe(self._bits)
         joined = rows.join(self._words, self._word == F.col("filter_word"), "left")
-        return joined.where(has_bits == verdict).drop(*self._words.columns)
+        return joined.withColumn("is_possible", has_bits).drop(*self._words.columns)

@@ -7,13 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.quality import QualityError
-from winledger.session import setting
+from winledger.session import by_default, setting
 from winledger.storage.tables import Table, Version
 
 BUCKET_ROWS_SETTING = "spark.winledger.dealsPerBucket"
 _DEFAULT_BUCKET_ROWS = 20_000_000
 # With a file open for each of its parts, a task need not sort and spill its rows before writing them.
 _OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "64")
+JOIN_SETTINGS = {
+    # A partition that is measured to be small is hashed, which spares sorting the deals that it is joined to.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The task that joins a hot account may also write its rows, so it is split early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 
 def draft_fact(table: Table, fact: DataFrame, deals: DataFrame, **marks: Any) -> Version:
@@ -31,13 +38,18 @@ def draft_fact(table: Table, fact: DataFrame, deals: DataFrame, **marks: Any) ->
 
 
 def gathered(rows: DataFrame, buckets: int) -> DataFrame:
-    """Fact rows, shuffled so that each part gets few files, yet a large one many tasks."""
+    """Fact rows, shuffled so that each part gets few files, yet a large one many tasks.
+
+    With a single bucket a task writes only one file per quarter anyway, so the wide rows stay where they are.
+    """
+    if buckets == 1:
+        return rows
     return rows.withColumn("part", fact_part(buckets)).hint("rebalance", "part").drop("part")
 
 
 def draft_fact_parts(table: Table, rows: DataFrame, replaced: list[str], **marks: Any) -> Version:
     """Write fact rows in place of some parts, each from the task that holds it."""
-    with setting(rows.sparkSession, *_OPEN_FILES):
+    with setting(rows.sparkSession, *_OPEN_FILES), by_default(rows.sparkSession, JOIN_SETTINGS):
         return table.draft_parts(rows, fact_part(marks["buckets"]), replaced, **marks)
 
 

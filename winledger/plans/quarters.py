@@ -7,6 +7,7 @@ all merges, and that memory with them.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +16,20 @@ from winledger.dataset import StoredSalesData
 from winledger.history.changes import CHANGE_ORDER, DEAL
 from winledger.layers.aggregates import quarterly_metrics
 from winledger.layers.fact import resolved, sales_fact
-from winledger.operators.frames import union_all
+from winledger.operators.frames import run_together, union_all
 from winledger.operators.joins import KeyFilter, lookup
 from winledger.plans import layout
 from winledger.plans.merging import CHANGE_COLUMNS, accepted_changes
 from winledger.plans.publishing import FACT
 from winledger.plans.refresh import rebuild_table, stale_tables
+from winledger.session import by_default
 from winledger.storage.scratch import ScratchTable, temporaries
 from winledger.storage.tables import Version
 from winledger.storage.warehouse import ANALYTICS, STAGING, Warehouse
 
 METRICS, SCORECARD = "quarterly_metrics_agg", "rep_performance_agg"
+# The filter's false hits are broadcast up to this size, each counted with about what an entry costs beyond its id.
+_MOST_SPARED_BYTES, _ENTRY_BYTES = 16 << 20, 64
 
 
 def merge_into_analytics(warehouse: Warehouse, batches: Iterable[DataFrame]) -> None:
@@ -61,7 +65,8 @@ class LiveQuarters:
         fact = self.fact_table.current()
         marks = {"merged_onto": fact.number, **fact.marks}
         bucket = layout.bucket_part(marks["buckets"])
-        buckets, earliest = changes.agg(F.collect_set(bucket), F.min(_saved_at())).first()
+        by_bucket = changes.groupBy(bucket.alias("bucket")).agg(F.min(_saved_at()).alias("earliest"))
+        buckets, earliest = by_bucket.agg(F.collect_list("bucket"), F.min("earliest")).first()
         if self._merged.current().marks.get("merged_onto") != marks["merged_onto"]:
             self._merged.replace(changes.select(*DEAL, *CHANGE_ORDER).limit(0), merged_onto=marks["merged_onto"])
 
@@ -72,9 +77,16 @@ class LiveQuarters:
         newer = accepted_changes(rivals, changes.select(*own_columns))
         with temporaries(), ScratchTable(newer, deals=F.count("*")) as accepted:
             if accepted.measures["deals"]:
-                self._warehouse.publish(ANALYTICS, FACT, self._draft_fact(fact, accepted, buckets, marks))
                 remembered = _replacing(known, accepted.rows, accepted.rows.select(*known.columns))
-                self._merged.replace_parts(remembered, bucket, buckets, merged_onto=marks["merged_onto"])
+                draft_memory = partial(
+                    self._merged.draft_parts, remembered, bucket, buckets, merged_onto=marks["merged_onto"]
+                )
+                with by_default(changes.sparkSession, layout.JOIN_SETTINGS):
+                    draft, memory = run_together(
+                        [partial(self._draft_fact, fact, accepted, buckets, marks), draft_memory]
+                    )
+                self._warehouse.publish(ANALYTICS, FACT, draft)
+                self._merged.publish(memory)
         self.update_metrics()
 
     def update_metrics(self) -> None:
@@ -106,12 +118,19 @@ class LiveQuarters:
             "if(leaves, part, NULL) AS part", "if(leaves, NULL, opportunity_id) AS opportunity_id"
         )
         notes = union_all([verdicts, sales_fact(staying, {}).select(part)]).distinct()
-        with ScratchTable(notes, touched=F.collect_set("part")) as noted:
+        spared_bytes = F.coalesce(F.sum(F.octet_length(*DEAL) + _ENTRY_BYTES), F.lit(0))
+        with ScratchTable(notes, touched=F.collect_set("part"), spared_bytes=spared_bytes) as noted:
             touched, spared = noted.measures["touched"], noted.rows.where("part IS NULL").select(*DEAL)
             stored = self.fact_table.read(fact, touched)
-            cleared = lookup(changed.possible(stored), spared, DEAL, "inner", nulls_match=True)
-            entering = self._warehouse.stamped(sales_fact(staying, self._dimensions)).select(*fact.schema.names)
-            rows = changed.ruled_out(stored).union(layout.gathered(cleared.union(entering), marks["buckets"]))
+            moving = self._warehouse.stamped(sales_fact(staying, self._dimensions)).select(*fact.schema.names)
+            if noted.measures["spared_bytes"] <= _MOST_SPARED_BYTES:
+                listed = F.broadcast(spared.withColumn("is_spared", F.lit(True)))
+                marked = lookup(stored, listed, DEAL, nulls_match=True)
+                unmoved = changed.ruled_out(marked, also="is_spared").drop("is_spared")
+            else:
+                cleared = lookup(changed.possible(stored), spared, DEAL, "inner", nulls_match=True)
+                unmoved, moving = changed.ruled_out(stored), cleared.union(moving)
+            rows = unmoved.union(layout.gathered(moving, marks["buckets"]))
             return layout.draft_fact_parts(self.fact_table, rows, touched, **marks)
 
 

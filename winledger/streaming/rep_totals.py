@@ -1,6 +1,7 @@
 """A live board of each rep's deals."""
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ _WIN_RATE = f"double(round(try_divide(CAST(won_deals AS decimal(20, 0)) * 100, {
 # A checkpoint finds its deals only under the number of buckets that it was started with.
 _BUCKETS = 2048
 _LEAST = -(2**63)
+# A deal's saves lie far apart in the feed, so a task compares this many bytes of them at a time.
+_THINNED_BYTES = 32 << 20
 
 
 class RepTotals:
@@ -79,9 +82,6 @@ def _replacements(saves: DataFrame) -> DataFrame:
     """
     schema = to_arrow_schema(saves.schema)
 
-    def newest_per_deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.filter(_is_newest(pa.table(batch))) for batch in batches)
-
     def replace(_bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         known = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else schema.empty_table()
         arrived = (pa.table([frame[name].to_numpy() for name in schema.names], schema=schema) for frame in frames)
@@ -95,11 +95,24 @@ def _replacements(saves: DataFrame) -> DataFrame:
             yield pd.DataFrame({**counts, "sign": signs[moved]})
 
     # Thinning each task's rows first keeps a deal with very many saves from swamping its partition.
-    thinned = saves.mapInArrow(newest_per_deal, saves.schema)
+    thinned = saves.mapInArrow(_thinned, saves.schema)
     buckets = thinned.withColumn("bucket", F.pmod(F.xxhash64(*DEAL), F.lit(_BUCKETS))).groupBy("bucket")
     return buckets.applyInPandasWithState(replace, _MOVES, "saves binary", "append", GroupStateTimeout.NoTimeout)
 
 
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The saves that no other in the same stretch of a task's rows replaces."""
+    held, size = [], 0
+    for batch in chain(batches, [None]):
+        if held and (batch is None or size >= _THINNED_BYTES):
+            saves = pa.Table.from_batches(held)
+            yield from saves.filter(_is_newest(saves)).to_batches()
+            held, size = [], 0
+        if batch is not None:
+            held.append(batch)
+            size += batch.nbytes
+
+
 def _is_newest(saves: pa.Table) -> np.ndarray:
     """Flags for each deal's newest save; among copies of it, for the first."""
     deals = saves["opportunity_id"].combine_chunks().dictionary_encode()
