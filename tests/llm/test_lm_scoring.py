@@ -9,6 +9,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, lower_ascii, odd_texts, ordered, prose, words_of
 from winledger.llm import context_counts, context_mixing
@@ -132,5 +133,18 @@ def test_counting_a_larger_shard_takes_no_more_memory_and_stays_exact(rows):
     assert np.array_equal(found, expected) and large < 1.5 * small
 
 
+def test_training_rows_picked_by_a_condition_are_listed_once_and_score_alike(spark, rows, monkeypatch):
+    def recording(dealt, shards, *arguments):
+        listed.append(context_mixing._within(dealt, shards).count())
+        return tallies(dealt, shards, *arguments)
+
+    docs, picked = documents(spark, [*odd_texts(), *rows[:20]]), F.when(F.col("doc_id") > 1, F.col("doc_id") % 3 > 0)
+    expected, listed, tallies = score_documents(docs, docs.where(picked)).collect(), [], context_mixing._tallies
+    monkeypatch.setattr(context_mixing, "_tallies", recording)
+    for actual, wanted in zip(ordered(score_documents(docs, picked).collect()), ordered(expected), strict=True):
+        assert actual[:4] == wanted[:4] and actual[4:] == pytest.approx(wanted[4:], rel=1e-12)
+    assert sum(listed) == docs.count()
+
+
 def test_no_documents(spark):
     assert score_documents(documents(spark, []), documents(spark, []), CONTEXTS).isEmpty()

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from winledger.llm.batches import run_starts, scramble
+from winledger.llm.batches import offsets_of, run_starts, scramble
 from winledger.storage.scratch import ScratchTable
 
 PARCELS = "shard int, segment int, parcel binary"
@@ -23,8 +23,12 @@ PARCELS = "shard int, segment int, parcel binary"
 STORED_UNIT = 1 / 16
 # The value is a count on the way to a segment, and the log odds of the byte's eight bits on the way back.
 _GRAM = np.dtype([("predictor", "u1"), ("context", "<u8"), ("byte", "u1"), ("value", "<i8")])
-# No gram has this value, since log odds end at -127.
-_CONTESTED = -(2**63)
+_KEY_BYTES = _GRAM.fields["value"][1]
+_CONTESTED = -1
+# Contexts from here on leave no room in 64 bits for their predictor and the next byte.
+_LONG = 2**48
+# Byte planes hold few repeats, so little effort goes into finding them.
+_COMPRESSION = dict(strategy=zstandard.STRATEGY_FAST, min_match=7, hash_log=6)
 _SEGMENTS_PER_SHARD = 4
 
 
@@ -40,7 +44,7 @@ class ContextCounts:
         """Add up the `parcels` of all shards."""
 
         def add(rows: pa.Table) -> pa.Table:
-            return pa.table({"segment": rows["segment"][:1], "parcel": [_packed(_merged(grams_in(rows))[0])]})
+            return pa.table({"segment": rows["segment"][:1], "parcel": [_packed(_merged(grams_in(rows)))]})
 
         added = _by_segment(tallies, segments).applyInArrow(add, "segment int, parcel binary")
         return cls(ScratchTable(added), segments)
@@ -52,10 +56,9 @@ class ContextCounts:
         """
 
         def of_segment(asking: pa.Table, counted: pa.Table) -> pa.Table:
-            asked = [_unpacked(parcel.as_buffer()) for parcel in asking["parcel"]]
-            for grams, odds in zip(asked, log_odds(asked, grams_in(counted), left_out)):
-                grams["value"] = odds
-            return pa.table({"shard": asking["shard"], "parcel": pa.array(map(_packed, asked), pa.binary())})
+            sent = [memoryview(parcel.as_buffer()) for parcel in asking["parcel"]]
+            odds = log_odds(list(map(_unpacked_keys, sent)), grams_in(counted), left_out)
+            return pa.table({"shard": asking["shard"], "parcel": pa.array(map(_refilled, sent, odds), pa.binary())})
 
         copies = math.ceil(2 * shards / self.segments)
         first, groups = F.col("segment") * copies, self.segments * copies
@@ -65,30 +68,29 @@ class ContextCounts:
         return met.applyInArrow(of_segment, "shard int, parcel binary")
 
 
-class Predictions:
-    """The values of one predictor's distinct grams. Only those grams may be looked up.
+class GramIndex:
+    """Tells where a context and its following byte stand among some distinct ones. Only those may be looked up.
 
     Grams that hash to the same place all move on to a further table, until each has a place of its own.
     """
 
-    def __init__(self, grams: np.ndarray) -> None:
-        self._tables = []
-        while len(grams):
-            table = np.zeros(1 << (2 * len(grams)).bit_length(), np.int64)
+    def __init__(self, contexts: np.ndarray, following: np.ndarray) -> None:
+        self._tables, numbers = [], np.arange(len(contexts), dtype=np.int32)
+        while len(numbers):
+            table = np.zeros(1 << (3 * len(numbers)).bit_length(), np.int32)
             self._tables.append(table)
-            places = self._places(grams["context"], grams["byte"], len(self._tables) - 1)
-            table[places] = numbers = np.arange(len(grams))
-            contested = places[table.take(places) != numbers]
-            table[places] = grams["value"]
-            table[contested] = _CONTESTED
-            grams = grams.compress(table.take(places) == _CONTESTED)
+            places = self._places(contexts, following, len(self._tables) - 1)
+            table[places] = numbers
+            table[places.compress(table.take(places) != numbers)] = _CONTESTED
+            moved = np.flatnonzero(table.take(places) == _CONTESTED)
+            contexts, following, numbers = contexts.take(moved), following.take(moved), numbers.take(moved)
 
     def find(self, contexts: np.ndarray, following: np.ndarray, level: int = 0) -> np.ndarray:
-        """The value of each context with the byte that follows it."""
-        values = self._tables[level].take(self._places(contexts, following, level))
-        if len(moved := np.flatnonzero(values == _CONTESTED)):
-            values[moved] = self.find(contexts.take(moved), following.take(moved), level + 1)
-        return values
+        """The number of each context with the byte that follows it."""
+        numbers = self._tables[level].take(self._places(contexts, following, level))
+        if len(moved := np.flatnonzero(numbers == _CONTESTED)):
+            numbers[moved] = self.find(contexts.take(moved), following.take(moved), level + 1)
+        return numbers
 
     def _places(self, contexts: np.ndarray, following: np.ndarray, level: int) -> np.ndarray:
         factor = scramble(np.array([level + 1], np.uint64))[0] | 1
@@ -104,37 +106,33 @@ def segment_count(shards: int) -> int:
     return _SEGMENTS_PER_SHARD * shards
 
 
-def tally(predictor: int, contexts: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """The distinct grams of one predictor in order, with their counts. `contexts` is used as working space."""
-    is_long = contexts >= 2**56
-    # Eight bytes of context leave no room for the next byte, so their ranks are sorted in their place.
-    names, ranks = _ranked(contexts[is_long])
-    long = _runs(predictor, np.sort(ranks << 8 | following[is_long]))
-    long["context"] = names[long["context"]]
-    contexts <<= 8
-    contexts |= following
-    contexts[is_long] = 0
-    contexts.sort()
-    return _joined([_runs(predictor, contexts[len(ranks) :]), long])
+def tally(predictor: int, contexts: np.ndarray, following: np.ndarray, running: np.ndarray) -> np.ndarray:
+    """One predictor's counted grams. Equal ones must be neighbours; `running` has the `offsets_of` their counts."""
+    firsts = np.flatnonzero(run_starts(contexts, following))
+    grams = np.empty(len(firsts), _GRAM)
+    grams["predictor"], grams["context"], grams["byte"] = predictor, contexts.take(firsts), following.take(firsts)
+    grams["value"] = np.diff(running.take(firsts), append=running[-1])
+    return grams
 
 
 def parcels(shard: int, tallies: Iterable[np.ndarray], segments: int) -> pa.Table:
-    """A shard's grams, in one compressed parcel per segment. Counts of one gram in several tallies are added."""
+    """A shard's distinct grams, in one compressed parcel per segment."""
     pieces = []
     for grams in tallies:
         pa.default_memory_pool().release_unused()
         routes = ((scramble(grams["context"]) >> 32) * segments >> 32).astype(np.min_scalar_type(segments))
         ends = np.cumsum(np.bincount(routes, minlength=segments))
-        pieces.append(np.split(grams.take(np.argsort(routes, kind="stable")), ends[:-1]))
+        shares = np.split(grams.take(np.argsort(routes, kind="stable")), ends[:-1])
+        pieces.append(share.take(np.argsort(share["context"].copy())) for share in shares)
     routed = enumerate(map(_joined, zip(*pieces)))
-    packed = {segment: _packed(_merged(grams)[0]) for segment, grams in routed if len(grams)}
+    packed = {segment: _packed(grams) for segment, grams in routed if len(grams)}
     addresses = {"shard": np.full(len(packed), shard, np.int32), "segment": np.array(list(packed), np.int32)}
     return pa.table({**addresses, "parcel": list(packed.values())})
 
 
 def grams_in(rows: pa.Table) -> np.ndarray:
     """The grams of every `parcel` in a row."""
-    return _joined(_unpacked(parcel.as_buffer()) for parcel in rows["parcel"])
+    return _joined(_unpacked(memoryview(parcel.as_buffer())) for parcel in rows["parcel"])
 
 
 def log_odds(asked: list[np.ndarray], counted: np.ndarray, left_out: int = 0) -> list[np.ndarray]:
@@ -142,51 +140,86 @@ def log_odds(asked: list[np.ndarray], counted: np.ndarray, left_out: int = 0) ->
 
     `left_out` uses of the gram itself are not counted. A context that was never counted gives even odds.
     """
-    grams = _joined([*asked, counted])
-    grams["value"][: len(grams) - len(counted)] = 0
-    merged, keys, places = _merged(grams)
-    odds, counts = np.empty((len(keys), 8), np.int8), merged["value"].copy()
-    own = counts
-    for bit in reversed(range(8)):
-        firsts = np.flatnonzero(run_starts(keys >> 8 - bit))
-        both = np.add.reduceat(counts, firsts).repeat(np.diff(firsts, append=len(keys)))
-        ratio = (np.maximum(own - left_out, 0).astype(np.float32) + 0.25) / ((both - own).astype(np.float32) + 0.25)
-        odds[:, bit] = np.rint(np.log(ratio) / STORED_UNIT).clip(-127, 127)
-        own = both
-    return np.split(odds.view(np.int64).ravel().take(places), np.cumsum([len(part) for part in asked], dtype=int))[:-1]
+    keys, places = _ranked(_keys([*asked, counted]))
+    *wanted, known = np.split(places, np.cumsum([len(part) for part in asked], dtype=int))
+    counts = np.zeros(len(keys), np.int64)
+    np.add.at(counts, known, counted["value"].copy())
+    # Where a context has one following byte only, all eight bits have the same odds.
+    odds = _stored_odds(counts, np.int64(0), left_out).view(np.uint8) * np.uint64(0x0101010101010101)
+    starts = run_starts(keys >> 8)
+    rivals = np.flatnonzero(~(starts & np.roll(starts, -1)))
+    odds[rivals] = _odds_by_bit(keys.take(rivals), counts.take(rivals), left_out)
+    return [odds.view(np.int64).take(part) for part in wanted]
+
+
+def _odds_by_bit(keys: np.ndarray, counts: np.ndarray, left_out: int, bit: int = 7) -> np.ndarray:
+    """The odds of the bits up to `bit`, one in each byte, for rising keys that end in that bit."""
+    starts = run_starts(keys >> 1)
+    firsts, seconds = np.flatnonzero(starts), np.flatnonzero(~starts)
+    others = np.zeros_like(counts)
+    others[seconds], others[seconds - 1] = counts.take(seconds - 1), counts.take(seconds)
+    odds = _stored_odds(counts, others, left_out).view(np.uint8) << np.uint64(8 * bit)
+    if bit:
+        earlier = _odds_by_bit(keys.take(firsts) >> 1, (counts + others).take(firsts), left_out, bit - 1)
+        odds |= earlier.take(np.cumsum(starts) - 1)
+    return odds
+
+
+def _stored_odds(own: np.ndarray, others: np.ndarray, left_out: int) -> np.ndarray:
+    ratio = (np.maximum(own - left_out, 0).astype(np.float32) + 0.25) / (others.astype(np.float32) + 0.25)
+    return np.rint(np.log(ratio) / STORED_UNIT).clip(-127, 127).astype(np.int8)
 
 
 def _by_segment(rows: DataFrame, segments: int) -> GroupedData:
     return rows.repartitionById(math.ceil(segments / _SEGMENTS_PER_SHARD), "segment").groupBy("segment")
 
 
-def _runs(predictor: int, keys: np.ndarray) -> np.ndarray:
-    """The counted grams of sorted keys, each of which is a context and then a byte."""
-    firsts = np.flatnonzero(run_starts(keys))
-    distinct = keys[firsts]
-    return _grams(predictor, distinct >> 8, distinct.astype(np.uint8), np.diff(firsts, append=len(keys)))
+def _keys(parts: list[np.ndarray]) -> np.ndarray:
+    """For the grams of all parts: numbers that end in the byte, and begin alike for one predictor's context only."""
+    keys, following, predictors = (
+        np.concatenate([part[name] for part in parts]) for name in ("context", "byte", "predictor")
+    )
+    long = np.flatnonzero(keys >= _LONG)
+    keys[long] = _twins(keys.take(long)) + _LONG
+    keys <<= 8
+    keys |= following
+    keys |= predictors << np.uint64(57)
+    return keys
 
 
-def _merged(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct grams with their counts added, their rising keys that end in the byte, and each gram's place."""
-    names, ranks = _ranked(grams["context"])
-    keys, places = _ranked(grams["predictor"].astype(np.int64) << 40 | ranks << 8 | grams["byte"])
-    counts = np.zeros(len(keys), np.int64)
-    np.add.at(counts, places, grams["value"].copy())
-    return _grams(keys >> 40, names[keys >> 8 & 0xFFFFFFFF], keys & 255, counts), keys, places
+def _merged(grams: np.ndarray) -> np.ndarray:
+    """The distinct grams with their counts added."""
+    twins = _twins(_keys([grams]))
+    counts = np.zeros(len(grams), np.int64)
+    np.add.at(counts, twins, grams["value"].copy())
+    chosen = np.flatnonzero(twins == np.arange(len(twins)))
+    chosen = chosen.take(np.argsort(grams["context"][chosen]))
+    merged = grams.take(chosen)
+    merged["value"] = counts.take(chosen)
+    return merged
 
 
-def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order, and each value's place among them. Only the distinct ones are sorted."""
-    coded = pa.array(values).dictionary_encode()
-    distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, ranks.take(coded.indices.to_numpy())
+def _twins(values: np.ndarray) -> np.ndarray:
+    """For each value, the position of the one that stands for all that equal it.
 
+    That is the one which holds its slot of a hash table. Values that lose theirs to a different one try again.
+    """
+    values, bits = scramble(values), len(values).bit_length()
+    slots, table = (values >> 64 - bits).view(np.int64), np.empty(1 << bits, np.int32)
+    table[slots] = np.arange(len(values), dtype=np.int32)
+    twins = table.take(slots).astype(np.intp)
+    if len(lost := np.flatnonzero(values.take(twins) != values)):
+        twins[lost] = lost.take(_twins(values.take(lost)))
+    return twins
 
-def _grams(predictors: np.ndarray | int, contexts: np.ndarray, following: np.ndarray, values: np.ndarray) -> np.ndarray:
-    grams = np.empty(len(contexts), _GRAM)
-    grams["predictor"], grams["context"], grams["byte"], grams["value"] = predictors, contexts, following, values
-    return grams
+
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and each value's place among them. Only the distinct ones are sorted."""
+    twins, ranks = _twins(values), np.empty(len(values), np.int32)
+    chosen = np.flatnonzero(twins == np.arange(len(twins)))
+    chosen = chosen.take(np.argsort(values.take(chosen)))
+    ranks[chosen] = np.arange(len(chosen), dtype=np.int32)
+    return values.take(chosen), ranks.take(twins)
 
 
 def _joined(parts: Iterable[np.ndarray]) -> np.ndarray:
@@ -197,17 +230,50 @@ def _joined(parts: Iterable[np.ndarray]) -> np.ndarray:
 
 
 def _packed(grams: np.ndarray) -> bytes:
-    """The grams byte plane by byte plane, each context as its step from the one before, which compresses best."""
+    """Where the values start, then the keys, then the values. Contexts compress best as steps from the one before."""
     steps = _joined([grams])
     steps["context"][1:] -= grams["context"][:-1]
-    planes = steps.view(np.uint8).reshape(-1, _GRAM.itemsize).T.copy()
-    frame = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    blocks = [frame.compress(plane) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*blocks, frame.flush()])
+    keys, values = map(_compressed, np.split(_planes(steps), [_KEY_BYTES]))
+    return b"".join([(4 + len(keys)).to_bytes(4, "little"), keys, values])
 
 
-def _unpacked(parcel: pa.Buffer) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(_GRAM.itemsize, -1)
-    grams = planes.T.copy().view(_GRAM).ravel()
+def _refilled(parcel: memoryview, values: np.ndarray) -> bytes:
+    """A parcel with other values. Its keys stay as they were packed."""
+    return b"".join([parcel[: _values_start(parcel)], _compressed(_planes(values))])
+
+
+def _unpacked(parcel: memoryview) -> np.ndarray:
+    grams = _unpacked_keys(parcel)
+    for place, plane in enumerate(_decompressed(parcel[_values_start(parcel) :], 8), _KEY_BYTES):
+        _planes(grams)[place] = plane
+    return grams
+
+
+def _unpacked_keys(parcel: memoryview) -> np.ndarray:
+    """The grams of a parcel, with zeros for values."""
+    planes = _decompressed(parcel[4 : _values_start(parcel)], _KEY_BYTES)
+    grams = np.zeros(planes.shape[1], _GRAM)
+    for target, plane in zip(_planes(grams), planes):
+        target[:] = plane
     grams["context"] = np.cumsum(grams["context"])
     return grams
+
+
+def _values_start(parcel: memoryview) -> int:
+    return int.from_bytes(parcel[:4], "little")
+
+
+def _planes(items: np.ndarray) -> np.ndarray:
+    """A view with one row for the first bytes of all items, one for their second bytes, and so on."""
+    return items.view(np.uint8).reshape(-1, items.itemsize).T
+
+
+def _compressed(planes: np.ndarray) -> bytes:
+    parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    frame = zstandard.ZstdCompressor(compression_params=parameters).compressobj(size=planes.size)
+    blocks = [frame.compress(plane.copy()) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*blocks, frame.flush()])
+
+
+def _decompressed(frame: memoryview, planes: int) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(frame), np.uint8).reshape(planes, -1)

@@ -8,25 +8,29 @@ Training takes two passes over all training text. The first counts what follows
 second, each shard of the text learns the mixer and the map online, predicting every stretch before
 it learns from it; the shards' weights are then averaged and their maps added. Scoring changes nothing
 in the model, so a document's score does not depend on which others are scored with it.
+
+A byte's longest context holds all its others. So the text itself is sorted, or looked up, by that context
+alone, and the work of the single predictors is done once for each distinct longest gram of a shard.
 """
 
+import contextlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from winledger.llm.batches import SPACE, Words, eight_bytes, offsets_of, portions
+from winledger.llm.batches import SPACE, Words, eight_bytes, offsets_of, portions, run_starts
 from winledger.llm.columns import document_id, text_bytes
 from winledger.llm.context_counts import (
     PARCELS,
     STORED_UNIT,
     ContextCounts,
-    Predictions,
+    GramIndex,
     grams_in,
     parcels,
     segment_count,
@@ -38,13 +42,14 @@ from winledger.storage.scratch import ScratchTable, materialize
 
 _END = ord("\n")
 _GATES = 8
+_EACH_GATE = np.arange(_GATES, dtype=np.uint8)[:, None]
 # The mixer's output is cut into eighths, up to 12 either way.
 _LEVELS_PER_UNIT, _TOP_LEVEL = 8, 96
 _LEVEL_PROBABILITY = (1 / (1 + np.exp(-np.arange(-_TOP_LEVEL, _TOP_LEVEL + 1) / _LEVELS_PER_UNIT))).astype(np.float32)
 _MAP_SHAPE = (256, 8, len(_LEVEL_PROBABILITY))
 _MAP_ROWS = np.arange(256 * 8).reshape(256, 8) * _MAP_SHAPE[2]
 _PORTION_BYTES, _STRETCH_BYTES = 1 << 18, 1 << 12
-# Counting needs about twenty bytes for each byte of text, so a shard is counted in blocks.
+# Counting needs about eight bytes for each byte of text, so a shard is counted in blocks.
 _BLOCK_BYTES = 3 << 20
 _LEARNING_RATE = 0.05
 # Weights are summed as whole multiples of this, so that the order of summing cannot matter.
@@ -62,40 +67,88 @@ class Contexts:
         """The number of predictors."""
         return len(self.orders) + 1
 
+    def lengths(self, gates: np.ndarray) -> list[np.ndarray | int]:
+        """How many bytes each predictor's context holds, for bytes with these gates."""
+        return [*self.orders, gates + 1]
+
+    def longest(self, gates: np.ndarray) -> np.ndarray:
+        """The greatest of those `lengths`."""
+        return np.maximum(gates + 1, np.full_like(gates, max(self.orders, default=0)))
+
 
 @dataclass(frozen=True)
 class _Stretch:
-    """Consecutive bytes: each predictor's log odds for them, their gates, and their rows of the map."""
+    """Some bytes: each one's log odds by every predictor, its gate, and its row of the map."""
 
-    start: int
     log_odds: np.ndarray
     gates: np.ndarray
     previous: np.ndarray
 
     def inputs(self) -> np.ndarray:
         """Per predictor, byte and bit: the stored log odds of the bit that is there."""
-        return self.log_odds[..., None].view(np.int8).astype(np.float32)
+        return self.log_odds.T.copy()[..., None].view(np.int8).astype(np.float32)
 
     def levels(self, inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Per byte and bit: the mixed log odds of the bit that is there, as an index of `_LEVEL_PROBABILITY`."""
         scaled = (weights * (STORED_UNIT * _LEVELS_PER_UNIT)).astype(np.float32)
-        mixed = (scaled.take(self.gates, axis=1) * inputs).sum(axis=0)
-        return (np.rint(mixed).clip(-_TOP_LEVEL, _TOP_LEVEL) + _TOP_LEVEL).astype(np.intp)
+        gates, mixed = self.gates.astype(np.intp), np.zeros_like(inputs[0])
+        for own_weights, own_inputs in zip(scaled, inputs):
+            term = own_weights.take(gates, axis=0, mode="wrap")
+            term *= own_inputs
+            mixed += term
+        np.rint(mixed, out=mixed).clip(-_TOP_LEVEL, _TOP_LEVEL, out=mixed)
+        mixed += _TOP_LEVEL
+        return mixed.astype(np.intp)
 
     def map_cells(self, levels: np.ndarray) -> np.ndarray:
         """Where those levels lie in the flattened probability map."""
-        return _MAP_ROWS.take(self.previous, axis=0) + levels
+        cells = _MAP_ROWS.take(self.previous, axis=0)
+        cells += levels
+        return cells
+
+
+@dataclass(frozen=True)
+class _Predictions:
+    """The distinct longest grams of a shard, numbered by `index`, with all that the mixer needs of each."""
+
+    index: GramIndex
+    log_odds: np.ndarray
+    gates: np.ndarray
+    previous: np.ndarray
+
+    def costs(self, weights: np.ndarray, bit_costs: np.ndarray) -> np.ndarray:
+        """The bits that each gram's byte costs."""
+        costs = []
+        for here in _slices(len(self.gates), _STRETCH_BYTES):
+            stretch = _Stretch(self.log_odds[here], self.gates[here], self.previous[here])
+            costs.append(sum(bit_costs.take(stretch.map_cells(stretch.levels(stretch.inputs(), weights))).T))
+        return np.concatenate(costs)
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """A trained model: the `counts` of its contexts, the mixer's `weights`, and the refined `bit_costs`."""
+    """A trained model: the `counts` of its contexts, the mixer's `weights`, and the refined `bit_costs`.
+
+    It was learned in that many `shards`. Their `tallies`, if kept, spare listing the grams of those texts again.
+    """
 
     contexts: Contexts
     counts: ContextCounts
     weights: np.ndarray
     bit_costs: Broadcast
     shard_bytes: int
+    shards: int
+    tallies: ScratchTable | None
+
+    def training_shard(self) -> Column:
+        """For a row of the documents that the model was trained on: the shard in which it was counted."""
+        return _shard(_draw(), self.shards)
+
+    def discard(self) -> None:
+        """Free the model's tables; it cannot score afterwards."""
+        self.counts.table.discard()
+        if self.tallies:
+            self.tallies.discard()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `n_bytes`, its total `bits` and `bits_per_byte`; see `measure`."""
@@ -110,42 +163,51 @@ class ContextMixer:
 
         What is measured is a text's words, with A to Z lowered and one space each, and then an end
         byte. A null or empty text is the end byte alone. The result is stored.
+
+        `texts` may have a column `shard`, with the `training_shard` of training rows and null for all others.
         """
         contexts, weights, bit_costs = self.contexts, self.weights, self.bit_costs
 
-        def of_portion(rows: pa.RecordBatch, predictions: list[Predictions]) -> pa.RecordBatch:
+        def of_portion(rows: pa.RecordBatch, index: GramIndex, costs: np.ndarray) -> pa.RecordBatch:
             words = Words.of(rows["text"], lower=True)
             stream, offsets = _stream(words)
-            bits = np.zeros(len(stream))
-            for stretch in _stretches(stream, offsets, contexts, predictions):
-                levels = stretch.levels(stretch.inputs(), weights)
-                bits[stretch.start :][:_STRETCH_BYTES] = sum(bit_costs.value.take(stretch.map_cells(levels)).T)
+            longest = _last_bytes(_history(stream, offsets), contexts.longest(_gates(stream)))
+            bits = costs.take(index.find(longest, stream)).astype(np.float64)
             measured = rows.drop_columns(["text", "shard"]).append_column("n_bytes", pa.array(np.diff(offsets)))
             return finish(measured.append_column("bits", pa.array(np.add.reduceat(bits, offsets[:-1]))), words)
 
         def of_shard(shard: pa.Table, answers: pa.Table) -> pa.Table:
             predictions = _predictions(grams_in(answers), contexts)
-            return pa.Table.from_batches(of_portion(rows, predictions) for rows in _portions(shard))
+            costs = predictions.costs(weights, bit_costs.value)
+            return pa.Table.from_batches(of_portion(rows, predictions.index, costs) for rows in _portions(shard))
 
         def of_wave(wave: range) -> DataFrame:
-            answers = self.counts.answer(_tallies(dealt, wave, contexts, self.counts.segments), len(wave))
+            requests = [_within(self.tallies.rows, wave)] if wave.start < tallied else []
+            if fresh := range(max(wave.start, tallied), wave.stop):
+                requests.append(_tallies(dealt, fresh, contexts, self.counts.segments))
+            answers = self.counts.answer(union_all(requests), len(wave))
             return materialize(_by_shard(dealt, wave).cogroup(_by_shard(answers, wave)).applyInArrow(of_shard, schema))
 
+        tallied = self.shards if self.tallies and "shard" in texts.columns else 0
+        known = F.col("shard") if tallied else F.lit(None)
         cores = texts.sparkSession.sparkContext.defaultParallelism
-        shards = max(_shard_count(texts, self.shard_bytes), cores)
-        dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int"))
-        return union_all([of_wave(wave) for wave in _waves(shards, cores)])
+        others = max(_shard_count(texts.where(known.isNull()), self.shard_bytes), cores - tallied)
+        dealt = texts.withColumn("shard", F.coalesce(known, tallied + _shard(_draw(), others)))
+        return union_all([of_wave(wave) for wave in _waves(tallied + others, cores)])
 
 
-def train_mixer(docs: DataFrame, contexts: Contexts = Contexts(), shard_bytes: int = 16 << 20) -> ContextMixer:
+def train_mixer(
+    docs: DataFrame, contexts: Contexts = Contexts(), shard_bytes: int = 16 << 20, keep_tallies: bool = False
+) -> ContextMixer:
     """Learn from every text. Each distinct context has counts of its own, so the model grows with the corpus.
 
     Texts are dealt to shards and ordered by a hash, because online learning needs a shuffled
     order; it also frees the model from the input's partitioning. Without texts, every bit costs one.
+    `keep_tallies` trades disk for time where the same texts will be measured.
     """
     if not all(1 <= order <= 8 for order in contexts.orders):
         raise ValueError("a context holds between one and eight bytes")
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), text_bytes())
+    texts = docs.select(_draw().alias("draw"), text_bytes())
     shards = _shard_count(texts, shard_bytes)
     segments = segment_count(shards)
 
@@ -153,9 +215,10 @@ def train_mixer(docs: DataFrame, contexts: Contexts = Contexts(), shard_bytes: i
         predictions = _predictions(grams_in(answers), contexts)
         return pa.Table.from_batches(segments_of(_learn_online(shard.sort_by("draw"), contexts, predictions)))
 
-    dealt = texts.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+    dealt = texts.withColumn("shard", _shard(F.col("draw"), shards))
     lessons = np.zeros(1 + contexts.count * _GATES * 8 + math.prod(_MAP_SHAPE), np.int64)
-    with ScratchTable(_tallies(dealt, range(shards), contexts, segments)) as tallies:
+    with contextlib.ExitStack() as cleanup:
+        tallies = cleanup.enter_context(ScratchTable(_tallies(dealt, range(shards), contexts, segments)))
         counts = ContextCounts.of(tallies.rows, segments)
         for wave in _waves(shards, docs.sparkSession.sparkContext.defaultParallelism):
             # One use is left out, so that no prediction for the mixer was counted from the very bit it predicts.
@@ -163,10 +226,20 @@ def train_mixer(docs: DataFrame, contexts: Contexts = Contexts(), shard_bytes: i
             learned = _by_shard(dealt, wave).cogroup(_by_shard(held_back, wave)).applyInArrow(learn, SEGMENTS)
             for segment, packed in summed(learned).collect():
                 lessons[segment * SEGMENT_CELLS :][:SEGMENT_CELLS] += unpacked(packed)
+        if keep_tallies:
+            cleanup.pop_all()
     steps, weight_sums, outcomes = np.split(lessons, [1, -math.prod(_MAP_SHAPE)])
     weights = weight_sums.reshape(-1, _GATES, 8) * _WEIGHT_UNIT / max(steps[0], 1)
     bit_costs = docs.sparkSession.sparkContext.broadcast(_refined_costs(outcomes.reshape(_MAP_SHAPE)))
-    return ContextMixer(contexts, counts, weights, bit_costs, shard_bytes)
+    return ContextMixer(contexts, counts, weights, bit_costs, shard_bytes, shards, tallies if keep_tallies else None)
+
+
+def _draw() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _shard(draw: Column, shards: int) -> Column:
+    return F.pmod(draw, F.lit(shards)).cast("int")
 
 
 def _shard_count(texts: DataFrame, shard_bytes: int) -> int:
@@ -216,57 +289,145 @@ def _history(stream: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _gates(stream: np.ndarray) -> np.ndarray:
     """Each byte's place in its word, as far as the mixer tells places apart."""
-    word_starts = np.append(0, np.flatnonzero((stream == SPACE) | (stream == _END)) + 1)
-    return np.minimum(np.arange(len(stream)) - np.repeat(word_starts[:-1], np.diff(word_starts)), _GATES - 1)
+    gates = np.zeros_like(stream)
+    gates[1:] = ((stream != SPACE) & (stream != _END))[:-1] * np.uint8(_GATES - 1)
+    for step in (1, 2, 4):
+        np.minimum(gates[step:], gates[:-step] + step, out=gates[step:])
+    return gates
 
 
-def _last_bytes(history: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-    return history >> np.asarray(64 - 8 * length, np.int64).view(np.uint64)
+def _gates_after(history: np.ndarray) -> np.ndarray:
+    """The `_gates` of the bytes that follow these histories."""
+    earlier = history.view(np.uint8)
+    return 8 - _last_flagged((earlier == 0) | (earlier == SPACE ^ _END))
+
 
+def _last_flagged(flags: np.ndarray) -> np.ndarray:
+    """For every eight flags, the place of the last that is set, from one; one if none is. Overwrites the flags."""
+    eights = flags.view(np.uint64)
+    for shift in (8, 16, 32):
+        eights |= eights >> shift
+    eights |= 1
+    return np.bitwise_count(eights)
 
-def _tally(streams: list[tuple[np.ndarray, np.ndarray]], contexts: Contexts) -> Iterator[np.ndarray]:
-    """The counted grams of the streams, one predictor at a time."""
-    following = np.concatenate([stream for stream, _ in streams])
-    starts = offsets_of([len(stream) for stream, _ in streams])
 
-    def preceding(order: int | None) -> np.ndarray:
-        values = np.empty(len(following), np.uint64)
-        for start, (stream, offsets) in zip(starts, streams):
-            values[start : start + len(stream)] = _last_bytes(_history(stream, offsets), order or _gates(stream) + 1)
-        return values
+def _spare_bits(length: np.ndarray | int) -> np.ndarray | int:
+    return 64 - 8 * length
 
-    return (tally(predictor, preceding(order), following) for predictor, order in enumerate([*contexts.orders, None]))
+
+def _last_bytes(history: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    return history >> _spare_bits(length)
+
+
+def _previous(history: np.ndarray) -> np.ndarray:
+    return history.view(np.uint8)[7::8] ^ _END
+
+
+def _slices(length: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, length, size))
+
+
+def _blocks(streams: Iterable[tuple[np.ndarray, np.ndarray]], contexts: Contexts) -> Iterator[dict[int, list]]:
+    """Block by block: for each byte that occurs, the histories before it, cleared beyond their longest context."""
+    block, size = {}, 0
+    for stream, offsets in streams:
+        history, spare = _history(stream, offsets), _spare_bits(contexts.longest(_gates(stream)))
+        history >>= spare
+        history <<= spare
+        history, bounds = history.take(np.argsort(stream, kind="stable")), offsets_of(np.bincount(stream))
+        for byte in np.flatnonzero(np.diff(bounds)).tolist():
+            block.setdefault(byte, []).append(history[bounds[byte] : bounds[byte + 1]])
+        size += len(stream)
+        if size >= _BLOCK_BYTES:
+            yield block
+            block, size = {}, 0
+    yield block
+
+
+def _longest_grams(streams: Iterable[tuple[np.ndarray, np.ndarray]], contexts: Contexts) -> tuple[np.ndarray, ...]:
+    """The distinct longest grams, ordered by byte and history: those two, and the `offsets_of` their counts."""
+    counted, merged = {}, []
+    for block in _blocks(streams, contexts):
+        while block:
+            byte, histories = block.popitem()
+            counted.setdefault(byte, []).append(np.unique(np.concatenate(histories), return_counts=True))
+    for byte in sorted(counted):
+        history, counts = map(np.concatenate, zip(*counted.pop(byte)))
+        order = np.argsort(history, kind="stable")
+        history, running = history.take(order), offsets_of(counts.take(order))
+        firsts = np.flatnonzero(run_starts(history))
+        counts = np.diff(running.take(firsts), append=running[-1])
+        merged.append((np.full(len(firsts), byte, np.uint8), history.take(firsts), counts))
+    following, history, counts = map(np.concatenate, zip(*merged))
+    return following, history, offsets_of(counts)
+
+
+def _tally(streams: Iterable[tuple[np.ndarray, np.ndarray]], contexts: Contexts) -> Iterator[np.ndarray]:
+    """The counted grams of the streams, one predictor at a time.
+
+    Histories sort by their latest bytes first, so the equal grams of every predictor are neighbours already.
+    """
+    following, history, running = _longest_grams(streams, contexts)
+    for predictor, length in enumerate(contexts.lengths(_gates_after(history))):
+        yield tally(predictor, _last_bytes(history, length), following, running)
 
 
 def _shard_tally(shard: pa.Table, contexts: Contexts, segments: int) -> pa.Table:
     """The counted grams of one shard, addressed to their segments."""
-    blocks = (list(_streams(pa.table(block))) for block in portions(shard.to_batches(), _BLOCK_BYTES))
-    tallies = (grams for block in blocks for grams in _tally(block, contexts))
-    return parcels(shard["shard"][0].as_py(), tallies, segments)
+    return parcels(shard["shard"][0].as_py(), _tally(_streams(shard), contexts), segments)
 
 
 def _tallies(dealt: DataFrame, shards: range, contexts: Contexts, segments: int) -> DataFrame:
     return _by_shard(dealt, shards).applyInArrow(lambda shard: _shard_tally(shard, contexts, segments), PARCELS)
 
 
-def _predictions(answered: np.ndarray, contexts: Contexts) -> list[Predictions]:
-    return [Predictions(answered.compress(answered["predictor"] == number)) for number in range(contexts.count)]
+def _longest_among(answered: np.ndarray, contexts: Contexts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In pieces: the history, byte and gate of each gram whose context is the longest that its byte has."""
+    order = max(contexts.orders, default=0)
+    for here in _slices(len(answered), _PORTION_BYTES):
+        grams = answered[here]
+        words = grams.compress(grams["predictor"] == len(contexts.orders))
+        lengths = _last_flagged(words["context"].copy().view(np.uint8) != 0)
+        kept = np.flatnonzero(lengths > order)
+        yield words["context"][kept] << _spare_bits(lengths[kept]), words["byte"][kept], lengths[kept] - 1
+        if order:
+            highest = grams.compress(grams["predictor"] == contexts.orders.index(order))
+            history = highest["context"] << _spare_bits(order)
+            gates = _gates_after(history)
+            # Where a word's context is as long, this gram stands for both.
+            kept = np.flatnonzero(gates < order)
+            yield history[kept], highest["byte"][kept], gates[kept]
+
+
+def _predictions(answered: np.ndarray, contexts: Contexts) -> _Predictions:
+    history, following, gates = map(np.concatenate, zip(*_longest_among(answered, contexts)))
+    log_odds = np.empty((len(history), contexts.count), np.int64)
+
+    def fill(predictor: int) -> None:
+        is_own = answered["predictor"] == predictor
+        index = GramIndex(answered["context"][is_own], answered["byte"][is_own])
+        values = answered["value"][is_own]
+        for here in _slices(len(history), _PORTION_BYTES):
+            shorter = _last_bytes(history[here], contexts.lengths(gates[here])[predictor])
+            log_odds[here, predictor] = values.take(index.find(shorter, following[here]))
+
+    for predictor in range(contexts.count):
+        fill(predictor)
+    index = GramIndex(_last_bytes(history, contexts.longest(gates)), following)
+    return _Predictions(index, log_odds, gates, _previous(history))
 
 
 def _stretches(
-    stream: np.ndarray, offsets: np.ndarray, contexts: Contexts, predictions: list[Predictions]
+    stream: np.ndarray, offsets: np.ndarray, contexts: Contexts, predictions: _Predictions
 ) -> Iterator[_Stretch]:
     """The stream in pieces that fit a processor's cache."""
     history, gates = _history(stream, offsets), _gates(stream)
-    log_odds = np.empty((contexts.count, len(stream)), np.int64)
-    for predictor, length in enumerate([*contexts.orders, gates + 1]):
-        log_odds[predictor] = predictions[predictor].find(_last_bytes(history, length), stream)
-    for start in range(0, len(stream), _STRETCH_BYTES):
-        here = slice(start, start + _STRETCH_BYTES)
-        yield _Stretch(start, log_odds[:, here], gates[here], (history[here] >> 56 ^ _END).view(np.intp))
+    numbers = predictions.index.find(_last_bytes(history, contexts.longest(gates)), stream)
+    for here in _slices(len(stream), _STRETCH_BYTES):
+        yield _Stretch(predictions.log_odds.take(numbers[here], axis=0), gates[here], _previous(history[here]))
 
 
-def _learn_online(shard: pa.Table, contexts: Contexts, predictions: list[Predictions]) -> np.ndarray:
+def _learn_online(shard: pa.Table, contexts: Contexts, predictions: _Predictions) -> np.ndarray:
     """One pass of AdaGrad. Returns the steps taken, the weights times that, and the map's counts, in a row."""
     weights = np.full((contexts.count, _GATES, 8), 1 / contexts.count)
     squares, outcomes, steps = np.ones_like(weights), np.zeros(math.prod(_MAP_SHAPE), np.int64), 0
@@ -275,8 +436,8 @@ def _learn_online(shard: pa.Table, contexts: Contexts, predictions: list[Predict
         inputs = stretch.inputs()
         levels = stretch.levels(inputs, weights)
         np.add.at(outcomes, stretch.map_cells(levels).ravel(), 1)
-        inputs *= (1 - _LEVEL_PROBABILITY).take(levels)
-        gradient = (stretch.gates == np.arange(_GATES)[:, None]).astype(np.float32) @ inputs * STORED_UNIT
+        inputs *= (1 - _LEVEL_PROBABILITY).take(levels, mode="wrap")
+        gradient = (stretch.gates == _EACH_GATE).astype(np.float32) @ inputs * STORED_UNIT
         squares += gradient**2
         weights += _LEARNING_RATE * gradient / np.sqrt(squares)
     return np.concatenate([[steps], np.rint(weights.ravel() / _WEIGHT_UNIT).astype(np.int64) * steps, outcomes])

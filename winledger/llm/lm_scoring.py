@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winledger.llm.batches import Words, count_pairs, portions
@@ -29,10 +29,13 @@ _PARTIAL_SCORES = (
 
 
 def score_documents(
-    docs: DataFrame, training: DataFrame, contexts: Contexts = Contexts(), common_words: int = 300_000
+    docs: DataFrame, training: DataFrame | Column, contexts: Contexts = Contexts(), common_words: int = 300_000
 ) -> DataFrame:
     """Score each row of `docs` with what is learned from all of `training`.
 
+    That is a table, or a deterministic condition that picks rows of `docs`. A condition gives the same
+    scores for less work, since the grams of those rows are then listed once for learning and scoring.
+
     Tokens are the words, with A to Z lowered, and one end token. Returns `doc_id` and:
 
     - `n_tokens`, `n_known` of which occur among the `train_tokens`.
@@ -42,12 +45,14 @@ def score_documents(
     A null or empty text is the end token alone. Repeated rows each count in training and each get
     their row. Without training rows no token is known.
     """
+    is_picked = isinstance(training, Column)
+    is_training, training = (training, docs.where(training)) if is_picked else (None, training)
     with setting(docs.sparkSession, *SMALL_BATCHES), setting(docs.sparkSession, *FREE_SHUFFLES):
-        model = train_mixer(training, contexts)
+        model = train_mixer(training, contexts, keep_tallies=is_picked)
         counts = ScratchTable(word_counts(training), words=F.sum("count"), distinct=F.count("*"))
         common = counts.rows.where(F.col("count") >= _least_common_count(counts.rows, common_words))
-        partial = _partial_scores(docs, model, common.toArrow())
-    model.counts.table.discard()
+        partial = _partial_scores(docs, is_training, model, common.toArrow())
+    model.discard()
     ends = training.count()
     tokens, distinct = (counts.measures["words"] or 0) + ends, counts.measures["distinct"] + min(ends, 1)
     unknown_score = math.log10(0.5 / (tokens + 0.5 * (distinct + 1)))
@@ -86,7 +91,7 @@ def _least_common_count(counts: DataFrame, common_words: int) -> float:
     return min(fitting.tolist(), default=math.inf)
 
 
-def _partial_scores(docs: DataFrame, model: ContextMixer, common: pa.Table) -> DataFrame:
+def _partial_scores(docs: DataFrame, is_training: Column | None, model: ContextMixer, common: pa.Table) -> DataFrame:
     """Each row's bits, what its common words gain over unknown ones, and its other words."""
     hashed = common.append_column("hash", pa.array(Words.of(common["word"].combine_chunks()).hashes()))
     listed = docs.sparkSession.sparkContext.broadcast(hashed.sort_by("hash"))
@@ -95,13 +100,16 @@ def _partial_scores(docs: DataFrame, model: ContextMixer, common: pa.Table) -> D
         priced = _price_common_words(words, listed.value)
         return pa.record_batch([*measured.columns, *priced.values()], [*measured.column_names, *priced])
 
-    return model.measure(docs.select(document_id(), text_variant(), text_bytes()), with_prices, _PARTIAL_SCORES)
+    shard = [] if is_training is None else [F.when(is_training, model.training_shard()).alias("shard")]
+    return model.measure(docs.select(document_id(), text_variant(), text_bytes(), *shard), with_prices, _PARTIAL_SCORES)
 
 
 def _price_common_words(words: Words, common: pa.Table) -> dict[str, np.ndarray | pa.Array]:
     codes, spellings = words.encoded()
     owners, codes, times = count_pairs(words.owners(), codes)
-    places = np.searchsorted(common["hash"].to_numpy(), Words.of(spellings).hashes())
+    # Searching in order keeps the list in the processor's cache.
+    hashes, ranks = np.unique(Words.of(spellings).hashes(), return_inverse=True)
+    places = np.searchsorted(common["hash"].to_numpy(), hashes).take(ranks)
     nearest = common.take(pa.array(places, mask=places == len(common)))
     counts = pc.if_else(pc.equal(nearest["word"], spellings), nearest["count"], 0).fill_null(0).to_numpy()
     is_rare, gains, texts = (counts == 0)[codes], np.log10(2 * counts + 1)[codes], len(words.counts)

@@ -56,7 +56,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str, target: str | None =
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a context-mixing model and under word frequencies."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*FLUENCY_HOLDOUT)
-    scored = lm_scoring.score_documents(docs, docs.where(~held_out))
+    scored = lm_scoring.score_documents(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
