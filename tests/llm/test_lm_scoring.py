@@ -9,10 +9,12 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, lower_ascii, odd_texts, ordered, prose, words_of
 from winledger.llm import context_counts, context_mixing
+from winledger.llm.columns import text_bytes
 from winledger.llm.context_mixing import Contexts, train_mixer
 from winledger.llm.lm_scoring import score_documents
 
@@ -133,6 +135,41 @@ def test_counting_a_larger_shard_takes_no_more_memory_and_stays_exact(rows):
     assert np.array_equal(found, expected) and large < 1.5 * small
 
 
+def test_learning_and_scoring_a_shard_take_little_memory_for_each_distinct_gram(spark, monkeypatch):
+    def traced(groups, function, schema):
+        peak = peaks.setdefault(function.__name__, spark.sparkContext.accumulator(0))
+
+        def run(left, right):
+            tracemalloc.start()
+            try:
+                return function(left, right)
+            finally:
+                peak.add(tracemalloc.get_traced_memory()[1])
+                tracemalloc.stop()
+
+        return apply(groups, run, schema)
+
+    rng, peaks, apply = random.Random(16), {}, PandasCogroupedOps.applyInArrow
+    # Words made up for the test, in random order so that the text has over a million distinct grams.
+    vocabulary = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 5))) for _ in range(5_000)]
+    docs = documents(spark, [(i, " ".join(rng.choices(vocabulary, k=500))) for i in range(1_200)])
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", traced)
+    model = train_mixer(docs, keep_tallies=True)
+    texts = docs.select("doc_id", text_bytes(), model.training_shard().alias("shard"))
+    scored = model.measure(texts, lambda measured, _: measured, "doc_id long, n_bytes long, bits double")
+    grams = len(context_counts.grams_in(model.counts.table.rows.toArrow()))
+    assert scored.count() == 1_200 and grams > 1_000_000
+    assert 0 < peaks["learn"].value / grams < 80
+    assert 0 < peaks["of_shard"].value / grams < 55
+
+
+def test_a_shard_is_learned_in_the_order_of_its_draws():
+    rng = random.Random(17)
+    draws = [2**63 - 1, 0, -1, -(2**63), 0, *(rng.randrange(-(2**63), 2**63) for _ in range(200))]
+    shard = pa.table({"draw": draws, "row": range(len(draws))})
+    assert pa.Table.from_batches(context_mixing._as_drawn(shard)) == shard.sort_by("draw")
+
+
 def test_training_rows_picked_by_a_condition_are_listed_once_and_score_alike(spark, rows, monkeypatch):
     def recording(dealt, shards, *arguments):
         listed.append(context_mixing._within(dealt, shards).count())

@@ -6,7 +6,7 @@ and gets the log odds back, so a frequent context costs no more than a rare one.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,8 @@ from winledger.storage.scratch import ScratchTable
 PARCELS = "shard int, segment int, parcel binary"
 # Log odds are stored in sixteenths.
 STORED_UNIT = 1 / 16
+# A shard has millions of grams. They are worked on in slices, so that intermediate arrays stay small.
+SLICE_GRAMS = 1 << 16
 # The value is a count on the way to a segment, and the log odds of the byte's eight bits on the way back.
 _GRAM = np.dtype([("predictor", "u1"), ("context", "<u8"), ("byte", "u1"), ("value", "<i8")])
 _KEY_BYTES = _GRAM.fields["value"][1]
@@ -56,7 +58,7 @@ class ContextCounts:
         """
 
         def of_segment(asking: pa.Table, counted: pa.Table) -> pa.Table:
-            sent = [memoryview(parcel.as_buffer()) for parcel in asking["parcel"]]
+            sent = list(_parcels_in(asking))
             odds = log_odds(list(map(_unpacked_keys, sent)), grams_in(counted), left_out)
             return pa.table({"shard": asking["shard"], "parcel": pa.array(map(_refilled, sent, odds), pa.binary())})
 
@@ -68,71 +70,116 @@ class ContextCounts:
         return met.applyInArrow(of_segment, "shard int, parcel binary")
 
 
+@dataclass(frozen=True)
+class Answers:
+    """The grams in the `rows` that `ContextCounts.answer` sent to a shard, unpacked about a slice at a time."""
+
+    rows: pa.Table
+
+    def __len__(self) -> int:
+        """The number of grams."""
+        return sum(zstandard.frame_content_size(parcel[4:]) for parcel in _parcels_in(self.rows)) // _KEY_BYTES
+
+    def pieces(self) -> Iterator[np.ndarray]:
+        """The grams with their log odds."""
+        held, size = [], 0
+        for number, parcel in enumerate(_parcels_in(self.rows), 1):
+            held.append(_unpacked(parcel))
+            size += len(held[-1])
+            if size >= SLICE_GRAMS or number == self.rows.num_rows:
+                grams, held, size = _joined(held), [], 0
+                odds = grams["value"].copy()
+                for shift in (8, 16, 32):
+                    odds ^= odds << shift
+                grams["value"] = odds
+                yield grams
+
+
 class GramIndex:
-    """Tells where a context and its following byte stand among some distinct ones. Only those may be looked up.
+    """A 32-bit value, other than -1, for each of some distinct grams. Only those may be looked up.
 
-    Grams that hash to the same place all move on to a further table, until each has a place of its own.
+    Grams that hash to the same place all move on to a further table, until no place has two different values.
     """
 
-    def __init__(self, contexts: np.ndarray, following: np.ndarray) -> None:
-        self._tables, numbers = [], np.arange(len(contexts), dtype=np.int32)
-        while len(numbers):
-            table = np.zeros(1 << (3 * len(numbers)).bit_length(), np.int32)
-            self._tables.append(table)
-            places = self._places(contexts, following, len(self._tables) - 1)
-            table[places] = numbers
-            table[places.compress(table.take(places) != numbers)] = _CONTESTED
-            moved = np.flatnonzero(table.take(places) == _CONTESTED)
-            contexts, following, numbers = contexts.take(moved), following.take(moved), numbers.take(moved)
+    def __init__(self, contexts: np.ndarray, following: np.ndarray, values: np.ndarray) -> None:
+        self._tables, self._factors = [], []
+        while len(values):
+            moved = self._add_table(contexts, following, values)
+            contexts, following, values = contexts.take(moved), following.take(moved), values.take(moved)
 
     def find(self, contexts: np.ndarray, following: np.ndarray, level: int = 0) -> np.ndarray:
-        """The number of each context with the byte that follows it."""
-        numbers = self._tables[level].take(self._places(contexts, following, level))
-        if len(moved := np.flatnonzero(numbers == _CONTESTED)):
-            numbers[moved] = self.find(contexts.take(moved), following.take(moved), level + 1)
-        return numbers
+        """The value of each context with the byte that follows it."""
+        values = self._tables[level].take(self._places(contexts, following, level))
+        if len(moved := np.flatnonzero(values == _CONTESTED)):
+            values[moved] = self.find(contexts.take(moved), following.take(moved), level + 1)
+        return values
+
+    def _add_table(self, contexts: np.ndarray, following: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Enter the grams in a new table. Returns the positions of those that have to move on."""
+
+        def placed() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            return ((self._places(contexts[here], following[here], -1), values[here]) for here in slices(len(values)))
+
+        table = np.zeros(1 << (3 * len(values)).bit_length(), np.int32)
+        self._tables.append(table)
+        self._factors.append(scramble(np.array([len(self._tables)], np.uint64))[0] | 1)
+        for places, own in placed():
+            table[places] = own
+        for places, own in placed():
+            table[places.compress(table.take(places) != own)] = _CONTESTED
+        return np.flatnonzero(np.concatenate([table.take(places) == _CONTESTED for places, _ in placed()]))
 
     def _places(self, contexts: np.ndarray, following: np.ndarray, level: int) -> np.ndarray:
-        factor = scramble(np.array([level + 1], np.uint64))[0] | 1
-        places = contexts * factor
+        places = contexts * self._factors[level]
         places += following
-        places *= factor
+        places *= self._factors[level]
         places >>= 65 - len(self._tables[level]).bit_length()
         return places.view(np.int64)
 
 
+def slices(length: int, size: int = SLICE_GRAMS) -> Iterator[slice]:
+    """Consecutive slices that cover that many items."""
+    return (slice(start, start + size) for start in range(0, length, size))
+
+
 def segment_count(shards: int) -> int:
     """How many segments the counts of that many shards are cut into. It decides balance, never a result."""
     return _SEGMENTS_PER_SHARD * shards
 
 
-def tally(predictor: int, contexts: np.ndarray, following: np.ndarray, running: np.ndarray) -> np.ndarray:
-    """One predictor's counted grams. Equal ones must be neighbours; `running` has the `offsets_of` their counts."""
-    firsts = np.flatnonzero(run_starts(contexts, following))
-    grams = np.empty(len(firsts), _GRAM)
-    grams["predictor"], grams["context"], grams["byte"] = predictor, contexts.take(firsts), following.take(firsts)
-    grams["value"] = np.diff(running.take(firsts), append=running[-1])
-    return grams
+def tally(contexts: Iterable[np.ndarray], following: np.ndarray, running: np.ndarray) -> np.ndarray:
+    """Counted grams, given each predictor's contexts.
+
+    Equal grams must be neighbours; `running` has the `offsets_of` their counts.
+    """
+
+    def of_predictor(predictor: int, own: np.ndarray) -> np.ndarray:
+        firsts = np.flatnonzero(run_starts(own, following))
+        grams = np.empty(len(firsts), _GRAM)
+        grams["predictor"], grams["context"], grams["byte"] = predictor, own.take(firsts), following.take(firsts)
+        grams["value"] = np.diff(running.take(firsts), append=running[-1])
+        return grams
+
+    return _joined(of_predictor(*numbered) for numbered in enumerate(contexts))
 
 
 def parcels(shard: int, tallies: Iterable[np.ndarray], segments: int) -> pa.Table:
     """A shard's distinct grams, in one compressed parcel per segment."""
-    pieces = []
+    pieces, packed = [], {}
     for grams in tallies:
-        pa.default_memory_pool().release_unused()
         routes = ((scramble(grams["context"]) >> 32) * segments >> 32).astype(np.min_scalar_type(segments))
-        ends = np.cumsum(np.bincount(routes, minlength=segments))
-        shares = np.split(grams.take(np.argsort(routes, kind="stable")), ends[:-1])
-        pieces.append(share.take(np.argsort(share["context"].copy())) for share in shares)
-    routed = enumerate(map(_joined, zip(*pieces)))
-    packed = {segment: _packed(grams) for segment, grams in routed if len(grams)}
+        bounds = offsets_of(np.bincount(routes, minlength=segments))
+        pieces.append((grams.take(np.argsort(routes, kind="stable")), bounds))
+    for segment in range(segments):
+        if len(share := _joined(grams[bounds[segment] : bounds[segment + 1]] for grams, bounds in pieces)):
+            packed[segment] = _packed(share)
     addresses = {"shard": np.full(len(packed), shard, np.int32), "segment": np.array(list(packed), np.int32)}
     return pa.table({**addresses, "parcel": list(packed.values())})
 
 
 def grams_in(rows: pa.Table) -> np.ndarray:
     """The grams of every `parcel` in a row."""
-    return _joined(_unpacked(memoryview(parcel.as_buffer())) for parcel in rows["parcel"])
+    return _joined(map(_unpacked, _parcels_in(rows)))
 
 
 def log_odds(asked: list[np.ndarray], counted: np.ndarray, left_out: int = 0) -> list[np.ndarray]:
@@ -193,7 +240,6 @@ def _merged(grams: np.ndarray) -> np.ndarray:
     counts = np.zeros(len(grams), np.int64)
     np.add.at(counts, twins, grams["value"].copy())
     chosen = np.flatnonzero(twins == np.arange(len(twins)))
-    chosen = chosen.take(np.argsort(grams["context"][chosen]))
     merged = grams.take(chosen)
     merged["value"] = counts.take(chosen)
     return merged
@@ -222,6 +268,10 @@ def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values.take(chosen), ranks.take(twins)
 
 
+def _parcels_in(rows: pa.Table) -> Iterator[memoryview]:
+    return (memoryview(parcel.as_buffer()) for parcel in rows["parcel"])
+
+
 def _joined(parts: Iterable[np.ndarray]) -> np.ndarray:
     joined = bytearray()
     for part in parts:
@@ -231,27 +281,29 @@ def _joined(parts: Iterable[np.ndarray]) -> np.ndarray:
 
 def _packed(grams: np.ndarray) -> bytes:
     """Where the values start, then the keys, then the values. Contexts compress best as steps from the one before."""
-    steps = _joined([grams])
-    steps["context"][1:] -= grams["context"][:-1]
-    keys, values = map(_compressed, np.split(_planes(steps), [_KEY_BYTES]))
+    steps = grams.take(np.argsort(grams["context"].copy()))
+    steps["context"][1:] = np.diff(steps["context"].copy())
+    count_bytes = int(grams["value"].max()).bit_length() // 8 + 1
+    keys, values = map(_compressed, np.split(_planes(steps)[: _KEY_BYTES + count_bytes], [_KEY_BYTES]))
     return b"".join([(4 + len(keys)).to_bytes(4, "little"), keys, values])
 
 
-def _refilled(parcel: memoryview, values: np.ndarray) -> bytes:
-    """A parcel with other values. Its keys stay as they were packed."""
-    return b"".join([parcel[: _values_start(parcel)], _compressed(_planes(values))])
+def _refilled(parcel: memoryview, odds: np.ndarray) -> bytes:
+    """A parcel with odds for values. Most bits have the odds of the bit before, so only the changes are packed."""
+    return b"".join([parcel[: _values_start(parcel)], _compressed(_planes(odds ^ odds << 8))])
 
 
 def _unpacked(parcel: memoryview) -> np.ndarray:
     grams = _unpacked_keys(parcel)
-    for place, plane in enumerate(_decompressed(parcel[_values_start(parcel) :], 8), _KEY_BYTES):
-        _planes(grams)[place] = plane
+    planes = _decompressed(parcel[_values_start(parcel) :]).reshape(-1, len(grams))
+    for target, plane in zip(_planes(grams)[_KEY_BYTES:], planes):
+        target[:] = plane
     return grams
 
 
 def _unpacked_keys(parcel: memoryview) -> np.ndarray:
     """The grams of a parcel, with zeros for values."""
-    planes = _decompressed(parcel[4 : _values_start(parcel)], _KEY_BYTES)
+    planes = _decompressed(parcel[4 : _values_start(parcel)]).reshape(_KEY_BYTES, -1)
     grams = np.zeros(planes.shape[1], _GRAM)
     for target, plane in zip(_planes(grams), planes):
         target[:] = plane
@@ -275,5 +327,5 @@ def _compressed(planes: np.ndarray) -> bytes:
     return b"".join([*blocks, frame.flush()])
 
 
-def _decompressed(frame: memoryview, planes: int) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(frame), np.uint8).reshape(planes, -1)
+def _decompressed(frame: memoryview) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(frame), np.uint8)

@@ -29,11 +29,12 @@ from winledger.llm.columns import document_id, text_bytes
 from winledger.llm.context_counts import (
     PARCELS,
     STORED_UNIT,
+    Answers,
     ContextCounts,
     GramIndex,
-    grams_in,
     parcels,
     segment_count,
+    slices,
     tally,
 )
 from winledger.llm.vector_sums import SEGMENT_CELLS, SEGMENTS, segments_of, summed, unpacked
@@ -46,11 +47,12 @@ _EACH_GATE = np.arange(_GATES, dtype=np.uint8)[:, None]
 # The mixer's output is cut into eighths, up to 12 either way.
 _LEVELS_PER_UNIT, _TOP_LEVEL = 8, 96
 _LEVEL_PROBABILITY = (1 / (1 + np.exp(-np.arange(-_TOP_LEVEL, _TOP_LEVEL + 1) / _LEVELS_PER_UNIT))).astype(np.float32)
+_LEVEL_ERROR = 1 - _LEVEL_PROBABILITY
 _MAP_SHAPE = (256, 8, len(_LEVEL_PROBABILITY))
 _MAP_ROWS = np.arange(256 * 8).reshape(256, 8) * _MAP_SHAPE[2]
 _PORTION_BYTES, _STRETCH_BYTES = 1 << 18, 1 << 12
 # Counting needs about eight bytes for each byte of text, so a shard is counted in blocks.
-_BLOCK_BYTES = 3 << 20
+_BLOCK_BYTES, _PIECE_GRAMS = 3 << 20, 1 << 17
 _LEARNING_RATE = 0.05
 # Weights are summed as whole multiples of this, so that the order of summing cannot matter.
 _WEIGHT_UNIT = 2.0**-16
@@ -91,14 +93,10 @@ class _Stretch:
     def levels(self, inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Per byte and bit: the mixed log odds of the bit that is there, as an index of `_LEVEL_PROBABILITY`."""
         scaled = (weights * (STORED_UNIT * _LEVELS_PER_UNIT)).astype(np.float32)
-        gates, mixed = self.gates.astype(np.intp), np.zeros_like(inputs[0])
-        for own_weights, own_inputs in zip(scaled, inputs):
-            term = own_weights.take(gates, axis=0, mode="wrap")
-            term *= own_inputs
-            mixed += term
+        mixed = np.einsum("pij,pij->ij", scaled.take(self.gates, axis=1, mode="wrap"), inputs)
         np.rint(mixed, out=mixed).clip(-_TOP_LEVEL, _TOP_LEVEL, out=mixed)
         mixed += _TOP_LEVEL
-        return mixed.astype(np.intp)
+        return mixed.astype(np.int32).astype(np.intp)
 
     def map_cells(self, levels: np.ndarray) -> np.ndarray:
         """Where those levels lie in the flattened probability map."""
@@ -106,23 +104,21 @@ class _Stretch:
         cells += levels
         return cells
 
+    def costs(self, weights: np.ndarray, bit_costs: np.ndarray) -> np.ndarray:
+        """The bits that each byte costs."""
+        costs = np.empty(len(self.gates), np.float32)
+        for here in slices(len(costs), _STRETCH_BYTES):
+            part = _Stretch(self.log_odds[here], self.gates[here], self.previous[here])
+            costs[here] = sum(bit_costs.take(part.map_cells(part.levels(part.inputs(), weights))).T)
+        return costs
+
 
 @dataclass(frozen=True)
 class _Predictions:
-    """The distinct longest grams of a shard, numbered by `index`, with all that the mixer needs of each."""
+    """The distinct longest grams of a shard, numbered by `index`, with each one's log odds by every predictor."""
 
     index: GramIndex
     log_odds: np.ndarray
-    gates: np.ndarray
-    previous: np.ndarray
-
-    def costs(self, weights: np.ndarray, bit_costs: np.ndarray) -> np.ndarray:
-        """The bits that each gram's byte costs."""
-        costs = []
-        for here in _slices(len(self.gates), _STRETCH_BYTES):
-            stretch = _Stretch(self.log_odds[here], self.gates[here], self.previous[here])
-            costs.append(sum(bit_costs.take(stretch.map_cells(stretch.levels(stretch.inputs(), weights))).T))
-        return np.concatenate(costs)
 
 
 @dataclass(frozen=True)
@@ -168,18 +164,17 @@ class ContextMixer:
         """
         contexts, weights, bit_costs = self.contexts, self.weights, self.bit_costs
 
-        def of_portion(rows: pa.RecordBatch, index: GramIndex, costs: np.ndarray) -> pa.RecordBatch:
+        def of_portion(rows: pa.RecordBatch, costs: GramIndex) -> pa.RecordBatch:
             words = Words.of(rows["text"], lower=True)
             stream, offsets = _stream(words)
-            longest = _last_bytes(_history(stream, offsets), contexts.longest(_gates(stream)))
-            bits = costs.take(index.find(longest, stream)).astype(np.float64)
+            found = _look_up(stream, offsets, contexts.longest(_gates(stream)), costs)
+            bits = found.view(np.float32).astype(np.float64)
             measured = rows.drop_columns(["text", "shard"]).append_column("n_bytes", pa.array(np.diff(offsets)))
             return finish(measured.append_column("bits", pa.array(np.add.reduceat(bits, offsets[:-1]))), words)
 
         def of_shard(shard: pa.Table, answers: pa.Table) -> pa.Table:
-            predictions = _predictions(grams_in(answers), contexts)
-            costs = predictions.costs(weights, bit_costs.value)
-            return pa.Table.from_batches(of_portion(rows, predictions.index, costs) for rows in _portions(shard))
+            costs = _costs(Answers(answers), contexts, weights, bit_costs.value)
+            return pa.Table.from_batches(of_portion(rows, costs) for rows in portions(shard.to_batches()))
 
         def of_wave(wave: range) -> DataFrame:
             requests = [_within(self.tallies.rows, wave)] if wave.start < tallied else []
@@ -212,8 +207,8 @@ def train_mixer(
     segments = segment_count(shards)
 
     def learn(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        predictions = _predictions(grams_in(answers), contexts)
-        return pa.Table.from_batches(segments_of(_learn_online(shard.sort_by("draw"), contexts, predictions)))
+        predictions = _predictions(Answers(answers), contexts)
+        return pa.Table.from_batches(segments_of(_learn_online(_as_drawn(shard), contexts, predictions)))
 
     dealt = texts.withColumn("shard", _shard(F.col("draw"), shards))
     lessons = np.zeros(1 + contexts.count * _GATES * 8 + math.prod(_MAP_SHAPE), np.int64)
@@ -261,8 +256,11 @@ def _by_shard(rows: DataFrame, shards: range) -> GroupedData:
     return _within(rows, shards).repartitionById(len(shards), "shard").groupBy("shard")
 
 
-def _portions(shard: pa.Table) -> Iterator[pa.RecordBatch]:
-    return portions(shard.to_batches(), _PORTION_BYTES)
+def _as_drawn(shard: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The rows in the order of their `draw`. They are sorted a sixteenth at a time, since sorting copies the text."""
+    parts = shard["draw"].to_numpy() >> 60
+    for part in np.unique(parts):
+        yield from shard.filter(parts == part).sort_by("draw").to_batches()
 
 
 def _stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -271,8 +269,8 @@ def _stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.data, bounds[1:], _END), bounds + np.arange(len(bounds))
 
 
-def _streams(shard: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (_stream(Words.of(rows["text"], lower=True)) for rows in _portions(shard))
+def _streams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (_stream(Words.of(rows["text"], lower=True)) for rows in portions(batches, _PORTION_BYTES))
 
 
 def _history(stream: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -323,8 +321,12 @@ def _previous(history: np.ndarray) -> np.ndarray:
     return history.view(np.uint8)[7::8] ^ _END
 
 
-def _slices(length: int, size: int) -> Iterator[slice]:
-    return (slice(start, start + size) for start in range(0, length, size))
+def _look_up(stream: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, index: GramIndex) -> np.ndarray:
+    """What the index has for each byte, after a context of that length."""
+    history, found = _history(stream, offsets), np.empty(len(stream), np.int32)
+    for here in slices(len(stream)):
+        found[here] = index.find(_last_bytes(history[here], lengths[here]), stream[here])
+    return found
 
 
 def _blocks(streams: Iterable[tuple[np.ndarray, np.ndarray]], contexts: Contexts) -> Iterator[dict[int, list]]:
@@ -334,7 +336,9 @@ def _blocks(streams: Iterable[tuple[np.ndarray, np.ndarray]], contexts: Contexts
         history, spare = _history(stream, offsets), _spare_bits(contexts.longest(_gates(stream)))
         history >>= spare
         history <<= spare
-        history, bounds = history.take(np.argsort(stream, kind="stable")), offsets_of(np.bincount(stream))
+        order = np.argsort(stream, kind="stable")
+        history = history.take(order)
+        bounds = np.append(0, np.searchsorted(stream, np.arange(256, dtype=np.uint8), "right", order))
         for byte in np.flatnonzero(np.diff(bounds)).tolist():
             block.setdefault(byte, []).append(history[bounds[byte] : bounds[byte + 1]])
         size += len(stream)
@@ -344,8 +348,8 @@ def _blocks(streams: Iterable[tuple[np.ndarray, np.ndarray]], contexts: Contexts
     yield block
 
 
-def _longest_grams(streams: Iterable[tuple[np.ndarray, np.ndarray]], contexts: Contexts) -> tuple[np.ndarray, ...]:
-    """The distinct longest grams, ordered by byte and history: those two, and the `offsets_of` their counts."""
+def _longest_grams(streams: Iterable[tuple[np.ndarray, np.ndarray]], contexts: Contexts) -> Iterator[tuple]:
+    """In pieces, the distinct longest grams by byte and history: those two, and the `offsets_of` their counts."""
     counted, merged = {}, []
     for block in _blocks(streams, contexts):
         while block:
@@ -358,85 +362,128 @@ def _longest_grams(streams: Iterable[tuple[np.ndarray, np.ndarray]], contexts: C
         firsts = np.flatnonzero(run_starts(history))
         counts = np.diff(running.take(firsts), append=running[-1])
         merged.append((np.full(len(firsts), byte, np.uint8), history.take(firsts), counts))
-    following, history, counts = map(np.concatenate, zip(*merged))
-    return following, history, offsets_of(counts)
+        if not counted or sum(len(following) for following, *_ in merged) >= _PIECE_GRAMS:
+            following, history, counts = map(np.concatenate, zip(*merged))
+            merged.clear()
+            yield following, history, offsets_of(counts)
 
 
 def _tally(streams: Iterable[tuple[np.ndarray, np.ndarray]], contexts: Contexts) -> Iterator[np.ndarray]:
-    """The counted grams of the streams, one predictor at a time.
+    """The counted grams of the streams, for a few following bytes at a time.
 
     Histories sort by their latest bytes first, so the equal grams of every predictor are neighbours already.
     """
-    following, history, running = _longest_grams(streams, contexts)
-    for predictor, length in enumerate(contexts.lengths(_gates_after(history))):
-        yield tally(predictor, _last_bytes(history, length), following, running)
+    for following, history, running in _longest_grams(streams, contexts):
+        lengths = contexts.lengths(_gates_after(history))
+        yield tally((_last_bytes(history, length) for length in lengths), following, running)
 
 
 def _shard_tally(shard: pa.Table, contexts: Contexts, segments: int) -> pa.Table:
     """The counted grams of one shard, addressed to their segments."""
-    return parcels(shard["shard"][0].as_py(), _tally(_streams(shard), contexts), segments)
+    return parcels(shard["shard"][0].as_py(), _tally(_streams(shard.to_batches()), contexts), segments)
 
 
 def _tallies(dealt: DataFrame, shards: range, contexts: Contexts, segments: int) -> DataFrame:
     return _by_shard(dealt, shards).applyInArrow(lambda shard: _shard_tally(shard, contexts, segments), PARCELS)
 
 
-def _longest_among(answered: np.ndarray, contexts: Contexts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """In pieces: the history, byte and gate of each gram whose context is the longest that its byte has."""
-    order = max(contexts.orders, default=0)
-    for here in _slices(len(answered), _PORTION_BYTES):
-        grams = answered[here]
-        words = grams.compress(grams["predictor"] == len(contexts.orders))
-        lengths = _last_flagged(words["context"].copy().view(np.uint8) != 0)
-        kept = np.flatnonzero(lengths > order)
-        yield words["context"][kept] << _spare_bits(lengths[kept]), words["byte"][kept], lengths[kept] - 1
-        if order:
-            highest = grams.compress(grams["predictor"] == contexts.orders.index(order))
-            history = highest["context"] << _spare_bits(order)
-            gates = _gates_after(history)
-            # Where a word's context is as long, this gram stands for both.
-            kept = np.flatnonzero(gates < order)
-            yield history[kept], highest["byte"][kept], gates[kept]
-
-
-def _predictions(answered: np.ndarray, contexts: Contexts) -> _Predictions:
-    history, following, gates = map(np.concatenate, zip(*_longest_among(answered, contexts)))
-    log_odds = np.empty((len(history), contexts.count), np.int64)
-
-    def fill(predictor: int) -> None:
-        is_own = answered["predictor"] == predictor
-        index = GramIndex(answered["context"][is_own], answered["byte"][is_own])
-        values = answered["value"][is_own]
-        for here in _slices(len(history), _PORTION_BYTES):
-            shorter = _last_bytes(history[here], contexts.lengths(gates[here])[predictor])
-            log_odds[here, predictor] = values.take(index.find(shorter, following[here]))
+def _longest_gates(own: np.ndarray, predictors: np.ndarray, contexts: Contexts) -> np.ndarray:
+    """The gate of each gram whose `own` context is the longest that its byte has, and `_GATES` for all others."""
+    order, gates = max(contexts.orders, default=0), np.full(len(own), _GATES, np.uint8)
+    in_word = _last_flagged(own.view(np.uint8) != 0) - 1
+    gates -= (_GATES - in_word) * ((predictors == len(contexts.orders)) & (in_word >= order))
+    if order:
+        # Where a word's context is as long, this gram stands for both.
+        in_word = _gates_after(own << _spare_bits(order))
+        gates -= (_GATES - in_word) * ((predictors == contexts.orders.index(order)) & (in_word < order))
+    return gates
+
 
+def _sorted_out(
+    answered: Answers | np.ndarray, contexts: Contexts, own_odds: np.ndarray
+) -> tuple[list[np.ndarray], list[tuple[GramIndex, np.ndarray]]]:
+    """The context, byte and gate of the longest grams, whose odds go to `own_odds`, and each predictor's other grams.
+
+    Only those others, which are the lesser part, need an index to find their odds.
+    """
+    columns = [*(np.empty(len(own_odds), kind) for kind in (np.uint64, np.uint8, np.uint8)), own_odds]
+    shorter, size = [[] for _ in range(contexts.count)], 0
+    for grams in answered.pieces() if isinstance(answered, Answers) else [answered]:
+        predictors, own, following, odds = (grams[name].copy() for name in ("predictor", "context", "byte", "value"))
+        gates = _longest_gates(own, predictors, contexts)
+        longest = np.flatnonzero(gates < _GATES)
+        for column, values in zip(columns, (own, following, gates, odds)):
+            column[size : size + len(longest)] = values.take(longest)
+        size += len(longest)
+        for predictor, pieces in enumerate(shorter):
+            chosen = np.flatnonzero((gates == _GATES) & (predictors == predictor))
+            pieces.append([values.take(chosen) for values in (own, following, odds)])
     for predictor in range(contexts.count):
-        fill(predictor)
-    index = GramIndex(_last_bytes(history, contexts.longest(gates)), following)
-    return _Predictions(index, log_odds, gates, _previous(history))
+        own, following, odds = map(np.concatenate, zip(*shorter[predictor]))
+        shorter[predictor] = GramIndex(own, following, np.arange(len(odds), dtype=np.int32)), odds
+    return [column[:size] for column in columns[:-1]], shorter
+
+
+def _tabulate(
+    answered: Answers | np.ndarray, contexts: Contexts, table: np.ndarray, keep: Callable[[_Stretch], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fill a row of `table` with what `keep` makes of each longest gram. Returns their contexts and bytes.
+
+    Until it is filled, a row holds the odds by the gram's own predictor. Spare rows stay untouched and take no memory.
+    """
+    (longest, following, gates), shorter = _sorted_out(answered, contexts, table[:, 0])
+    owners = np.array([np.argmax(contexts.lengths(gate)) for gate in range(_GATES)])
+    for here in slices(len(longest)):
+        rows, owner = table[: len(longest)][here], owners.take(gates[here])
+        history = longest[here] << _spare_bits(contexts.longest(gates[here]))
+        odds = np.tile(rows[:, 0], (contexts.count, 1))
+        for predictor, (length, (index, values)) in enumerate(zip(contexts.lengths(gates[here]), shorter)):
+            asking = np.flatnonzero(owner != predictor) if predictor in owners else slice(None)
+            if len(own := _last_bytes(history, length)[asking]):
+                odds[predictor][asking] = values.take(index.find(own, following[here][asking]))
+        rows[:] = keep(_Stretch(odds.T, gates[here], _previous(history)))
+    return longest, following
+
+
+def _predictions(answered: Answers | np.ndarray, contexts: Contexts) -> _Predictions:
+    log_odds = np.empty((len(answered), contexts.count), np.int64)
+    longest, following = _tabulate(answered, contexts, log_odds, lambda stretch: stretch.log_odds)
+    return _Predictions(GramIndex(longest, following, np.arange(len(longest), dtype=np.int32)), log_odds)
+
+
+def _costs(answered: Answers, contexts: Contexts, weights: np.ndarray, bit_costs: np.ndarray) -> GramIndex:
+    """The bits that each longest gram's byte costs, as 32-bit floats. Scoring needs no more, so no odds are kept."""
+
+    def keep(stretch: _Stretch) -> np.ndarray:
+        return stretch.costs(weights, bit_costs).view(np.int32)[:, None]
+
+    costs = np.empty((len(answered), 1), np.int64)
+    longest, following = _tabulate(answered, contexts, costs, keep)
+    costs = costs[: len(longest), 0].astype(np.int32)
+    return GramIndex(longest, following, costs)
 
 
 def _stretches(
     stream: np.ndarray, offsets: np.ndarray, contexts: Contexts, predictions: _Predictions
 ) -> Iterator[_Stretch]:
     """The stream in pieces that fit a processor's cache."""
-    history, gates = _history(stream, offsets), _gates(stream)
-    numbers = predictions.index.find(_last_bytes(history, contexts.longest(gates)), stream)
-    for here in _slices(len(stream), _STRETCH_BYTES):
-        yield _Stretch(predictions.log_odds.take(numbers[here], axis=0), gates[here], _previous(history[here]))
+    # Every text closes with the end byte, which is also what stands before the first byte of each.
+    gates, previous = _gates(stream), np.roll(stream, 1)
+    numbers = _look_up(stream, offsets, contexts.longest(gates), predictions.index)
+    for here in slices(len(stream), _STRETCH_BYTES):
+        yield _Stretch(predictions.log_odds.take(numbers[here], axis=0), gates[here], previous[here])
 
 
-def _learn_online(shard: pa.Table, contexts: Contexts, predictions: _Predictions) -> np.ndarray:
+def _learn_online(batches: Iterable[pa.RecordBatch], contexts: Contexts, predictions: _Predictions) -> np.ndarray:
     """One pass of AdaGrad. Returns the steps taken, the weights times that, and the map's counts, in a row."""
     weights = np.full((contexts.count, _GATES, 8), 1 / contexts.count)
     squares, outcomes, steps = np.ones_like(weights), np.zeros(math.prod(_MAP_SHAPE), np.int64), 0
-    stretches = (stretch for stream in _streams(shard) for stretch in _stretches(*stream, contexts, predictions))
+    stretches = (stretch for stream in _streams(batches) for stretch in _stretches(*stream, contexts, predictions))
     for steps, stretch in enumerate(stretches, 1):
         inputs = stretch.inputs()
         levels = stretch.levels(inputs, weights)
         np.add.at(outcomes, stretch.map_cells(levels).ravel(), 1)
-        inputs *= (1 - _LEVEL_PROBABILITY).take(levels, mode="wrap")
+        inputs *= _LEVEL_ERROR.take(levels, mode="wrap")
         gradient = (stretch.gates == _EACH_GATE).astype(np.float32) @ inputs * STORED_UNIT
         squares += gradient**2
         weights += _LEARNING_RATE * gradient / np.sqrt(squares)
